@@ -10,8 +10,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiffin.plans import advanced as adv
+from tiffin.plans import exploratory as ex
 from tiffin.plans import sql_analyses as sq
-from tiffin.sources.tables import MarketTables
+from tiffin.sources.tables import CORE_TABLES, MarketTables
 
 # Reference date for churn reports when none is given: the day after the
 # order window in the bundled sample tables ends two months later.
@@ -99,3 +101,102 @@ def monthly_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 def peak_months(spark: SparkSession, folder: str) -> DataFrame:
     return sq.peak_months(_t(spark, folder).orders)
+
+
+def table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return ex.table_profile({name: t[name] for name in CORE_TABLES})
+
+
+def headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return ex.headline_kpis(t.orders, t.deliveries)
+
+
+def monthly_revenue_normalized(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return ex.monthly_revenue_normalized(t.orders, t.deliveries)
+
+
+def hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return ex.hourly_volume(_t(spark, folder).orders)
+
+
+def city_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return ex.city_revenue(t.orders, t.deliveries, t.customers)
+
+
+def cuisine_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return ex.cuisine_popularity(t.orders, t.deliveries, t.restaurants)
+
+
+def delivery_time_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return ex.delivery_time_distribution(t.orders, t.deliveries)
+
+
+def top_restaurants_labeled(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return ex.top_restaurants_labeled(t.orders, t.deliveries, t.restaurants)
+
+
+def weekday_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return ex.weekday_volume(_t(spark, folder).orders)
+
+
+def partner_performance(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return ex.partner_performance(t.deliveries, t.partners)
+
+
+def distance_time_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return ex.distance_time_trend(_t(spark, folder).deliveries)
+
+
+def payment_method_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return ex.payment_method_counts(_t(spark, folder).orders)
+
+
+def order_counts(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return adv.order_counts(t.orders, t.deliveries)
+
+
+def restaurant_scores(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return adv.restaurant_scores(t.orders, t.deliveries, t.restaurants)
+
+
+def top_scored_restaurants(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return adv.top_scored_restaurants(t.orders, t.deliveries, t.restaurants)
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return adv.customer_segments(t.orders, t.deliveries, t.customers)
+
+
+def segment_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return adv.segment_distribution(t.orders, t.deliveries, t.customers)
+
+
+def demand_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    return adv.demand_heatmap(_t(spark, folder).orders)
+
+
+def monthly_order_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return adv.monthly_order_volume(_t(spark, folder).orders)
+
+
+def partner_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return adv.partner_tiers(t.deliveries, t.partners)
+
+
+def city_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return adv.city_hotspots(t.orders, t.deliveries, t.customers)
