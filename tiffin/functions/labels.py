@@ -62,3 +62,14 @@ def cut_left_closed(value: Column | str, edges: Sequence[float],
         cond = (v >= lo_c) & ((v <= hi_c) if i == last else (v < hi_c))
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return expr
+
+
+# DuckDB SQL stating the right-closed rating tiers of the stored partner ratings.
+CUT_BINS_SQL = """
+SELECT partner_id, CAST(avg_rating AS DOUBLE) AS avg_rating,
+       CASE WHEN avg_rating > 0 AND avg_rating <= 3.0 THEN 'Poor'
+            WHEN avg_rating > 3.0 AND avg_rating <= 3.7 THEN 'Average'
+            WHEN avg_rating > 3.7 AND avg_rating <= 4.3 THEN 'Good'
+            WHEN avg_rating > 4.3 AND avg_rating <= 5.0 THEN 'Excellent' END AS tier
+FROM delivery_partners
+"""

@@ -6,14 +6,27 @@ table), runs one analysis and returns its DataFrame without collecting it.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
+import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tiffin.functions import labels
+from tiffin.operators import assignment, cleaning, facts, merge, quality, scaling, stats
+from tiffin.plans import demand as dm
+from tiffin.plans import insights as ins
+from tiffin.plans import reports
 
 from tiffin.plans import advanced as adv
 from tiffin.plans import exploratory as ex
 from tiffin.plans import sql_analyses as sq
-from tiffin.sources.tables import CORE_TABLES, MarketTables
+from tiffin.session import shared_dir
+from tiffin.sources import catalog, csv_io, loading
+from tiffin.sources.tables import CORE_TABLES, MarketTables, conform
+from tiffin.streaming import running_tables as rt
 
 # Reference date for churn reports when none is given: the day after the
 # order window in the bundled sample tables ends two months later.
@@ -200,3 +213,335 @@ def partner_tiers(spark: SparkSession, folder: str) -> DataFrame:
 def city_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return adv.city_hotspots(t.orders, t.deliveries, t.customers)
+
+
+# ---------------------------------------------------------------------------
+# Operators, quality checks, demand models, sources, streams and reports.
+# Jobs that write put their output under the session's shared folder
+# (spark.checkpoint.dir), in a subfolder named after the job and input folder.
+
+def _out(spark: SparkSession, job: str, folder: str) -> str:
+    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/tiffin/{job}/{tag}"
+
+
+def _core(t: MarketTables) -> dict[str, DataFrame]:
+    return {name: t[name] for name in CORE_TABLES}
+
+
+def deduplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.deduplicate(_t(spark, folder).orders)
+
+
+def impute_median(spark: SparkSession, folder: str) -> DataFrame:
+    return ex.clean_deliveries(_t(spark, folder).deliveries)
+
+
+def order_time_features(spark: SparkSession, folder: str) -> DataFrame:
+    return dm.order_time_features(_t(spark, folder).orders)
+
+
+def delivered_fact(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return facts.delivered_fact(t.orders, t.deliveries)
+
+
+def min_max_scale(spark: SparkSession, folder: str) -> DataFrame:
+    r = _t(spark, folder).restaurants
+    scaled = scaling.min_max_scale(r, ["rating", "avg_prep_time_minutes"], invert=["avg_prep_time_minutes"])
+    return scaled.select("restaurant_id", "rating_n", F.col("avg_prep_time_minutes_n").alias("prep_n"))
+
+
+def linear_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.linear_trend(_t(spark, folder).deliveries, "distance_km", "delivery_time_minutes")
+
+
+def histogram(spark: SparkSession, folder: str, bins: int = 10) -> DataFrame:
+    return stats.histogram(_t(spark, folder).deliveries, "distance_km", bins)
+
+
+def cut_bins(spark: SparkSession, folder: str) -> DataFrame:
+    p = _t(spark, folder).partners
+    return p.select("partner_id", F.col("avg_rating").cast("double").alias("avg_rating"),
+                    labels.cut_right_closed("avg_rating", labels.RATING_TIER_EDGES,
+                                            labels.RATING_TIER_LABELS).alias("tier"))
+
+
+def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.primary_key_violations(_core(_t(spark, folder)))
+
+
+def foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.foreign_key_violations(_core(_t(spark, folder)))
+
+
+def quarantine_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Write accepted and rejected rows per table, then count outcomes."""
+    t = _t(spark, folder)
+    out = _out(spark, "quarantine", folder)
+    core = _core(t)
+    for name in CORE_TABLES:
+        rows = quality.classify_rows(name, core)
+        rows.filter(F.col("outcome") == "accepted").drop("outcome") \
+            .write.mode("overwrite").parquet(f"{out}/accepted/{name}")
+        rows.filter(F.col("outcome") != "accepted").withColumnRenamed("outcome", "reason") \
+            .write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
+    parts = []
+    for name in CORE_TABLES:
+        acc = spark.read.parquet(f"{out}/accepted/{name}").agg(F.count(F.lit(1)).alias("row_count")) \
+            .select(F.lit(name).alias("table_name"), F.lit("accepted").alias("outcome"), "row_count")
+        rej = spark.read.parquet(f"{out}/quarantine/{name}").groupBy(F.col("reason").alias("outcome")) \
+            .agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "outcome", "row_count")
+        parts += [acc.filter(F.col("row_count") > 0), rej]
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
+
+
+def order_delivery_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return quality.order_delivery_reconciliation(t.orders, t.deliveries)
+
+
+def city_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return quality.city_name_variants(t.customers, t.restaurants, t.partners)
+
+
+def loyalty_tier_order_value(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return ins.loyalty_tier_order_value(t.orders, t.customers)
+
+
+def rating_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return ins.rating_comparison(t.partners, t.restaurants)
+
+
+def city_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return ins.city_revenue_share(t.orders, t.customers)
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return ins.cohort_retention(_t(spark, folder).orders)
+
+
+def customer_360(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, folder)
+    return ins.customer_360(t.customers, t.orders, as_of)
+
+
+def delivery_time_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return ins.delivery_time_quantiles_approx(t.deliveries, t.partners)
+
+
+def active_customers_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return ins.active_customers_approx(_t(spark, folder).orders)
+
+
+def event_calendar_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return dm.event_calendar_enrich(t.orders, t.event_calendar)
+
+
+def expected_demand(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return dm.expected_demand(t.orders, t.event_calendar, t.rainy_days)
+
+
+def peak_period_flags(spark: SparkSession, folder: str) -> DataFrame:
+    return dm.peak_period_flags(_t(spark, folder).orders)
+
+
+def expected_delivery_time(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return dm.expected_delivery_time(t.deliveries, t.orders, t.restaurants, t.partners, t.rainy_days)
+
+
+def delivery_band_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return dm.delivery_band_summary(_t(spark, folder).deliveries)
+
+
+def disambiguate_names(spark: SparkSession, folder: str) -> DataFrame:
+    return assignment.disambiguate_names(_t(spark, folder).restaurants)
+
+
+def allocate_quota(spark: SparkSession, folder: str, total: int | None = None) -> DataFrame:
+    """Split ``total`` orders (default: twice the number of customers) across
+    customers in proportion to their past orders."""
+    t = _t(spark, folder)
+    counts = cleaning.deduplicate(t.orders).filter(F.col("customer_id").isNotNull()) \
+        .groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"))
+    weights = t.customers.select("customer_id").join(counts, "customer_id", "left") \
+        .select("customer_id", F.coalesce("orders", F.lit(0)).alias("orders"))
+    if total is None:
+        total = 2 * t.customers.count()
+    return assignment.allocate_quota(weights, "customer_id", "orders", total)
+
+
+def assign_partner(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    o = cleaning.distinct_by_key(t.orders, "order_id").filter(F.col("customer_id").isNotNull()) \
+        .select("order_id", "customer_id")
+    requests = o.join(t.customers.select("customer_id", "city"), "customer_id").select("order_id", "city")
+    picked = assignment.assign_evenly(requests, "order_id", t.partners.select("partner_id", "city"),
+                                      "partner_id", "city")
+    return picked.select("order_id", "city", "partner_id")
+
+
+def format_ids(spark: SparkSession, folder: str) -> DataFrame:
+    cal = _t(spark, folder).event_calendar.select("entry_no")
+    return assignment.format_ids(cal, "entry_no", "EVT", 6, "event_id")
+
+
+def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Column name, position and type of each conformed table, taken from the
+    conformed DataFrames themselves."""
+    t = _t(spark, folder)
+    rows = [(name, f.name, i + 1, f.dataType.simpleString())
+            for name in CORE_TABLES for i, f in enumerate(t[name].schema.fields)]
+    return spark.createDataFrame(rows, "table_name string, column_name string, position int, data_type string")
+
+
+def csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    names = list(CORE_TABLES) + ["event_calendar", "rainy_days"]
+    return csv_io.csv_roundtrip(spark, {n: t[n] for n in names}, _out(spark, "csv", folder))
+
+
+def register_tables(spark: SparkSession, folder: str, namespace: str = "food_delivery") -> DataFrame:
+    catalog.register_tables(spark, folder, namespace, _out(spark, "catalog", folder) + f"/{namespace}.db")
+    return catalog.scan_registered(spark, namespace)
+
+
+def load_marketplace_tables(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return loading.load_summary(spark, _core(t), _out(spark, "marketplace", folder))
+
+
+def orders_upsert_merge(spark: SparkSession, folder: str, batch_rows: int = 5_000) -> DataFrame:
+    target = _out(spark, "orders_merge", folder) + f"/{uuid.uuid4().hex}"
+    return merge.merge_in_batches(spark, _t(spark, folder).orders, target, "order_id", batch_rows)
+
+
+def deliveries_upsert_merge(spark: SparkSession, folder: str, batch_rows: int = 5_000) -> DataFrame:
+    target = _out(spark, "deliveries_merge", folder) + f"/{uuid.uuid4().hex}"
+    return merge.merge_in_batches(spark, _t(spark, folder).deliveries, target, "delivery_id", batch_rows)
+
+
+def delivered_orders_stream(spark: SparkSession, folder: str) -> DataFrame:
+    base = _out(spark, "delivered_orders_stream", folder) + f"/{uuid.uuid4().hex}"
+    return rt.delivered_orders_stream(spark, f"{folder.rstrip('/')}/food_orders.parquet",
+                                      f"{base}/table", f"{base}/checkpoint")
+
+
+def partner_rating_stream(spark: SparkSession, folder: str) -> DataFrame:
+    base = _out(spark, "partner_rating_stream", folder) + f"/{uuid.uuid4().hex}"
+    return rt.partner_rating_stream(spark, f"{folder.rstrip('/')}/deliveries.parquet",
+                                    f"{base}/table", f"{base}/checkpoint")
+
+
+EXPLORATORY_OUTPUTS = ("headline_kpis", "monthly_revenue_normalized", "hourly_volume", "city_revenue",
+                       "cuisine_popularity", "delivery_time_distribution", "top_restaurants_labeled",
+                       "weekday_volume", "partner_performance", "distance_time_trend",
+                       "payment_method_counts")
+
+
+def exploratory_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the eleven exploratory outputs and the table profile."""
+    out = {name: (lambda name=name: globals()[name](spark, folder)) for name in EXPLORATORY_OUTPUTS}
+    out["table_profile"] = lambda: table_profile(spark, folder)
+    counts = reports.write_run(spark, _out(spark, "exploratory_report", folder), out, "output_name")
+    return counts.filter(F.col("output_name") != "table_profile")
+
+
+def advanced_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the four advanced result tables and their chart data."""
+    result_tables = {"restaurant_scores": lambda: restaurant_scores(spark, folder),
+                     "customer_segments": lambda: customer_segments(spark, folder),
+                     "partner_efficiency": lambda: partner_tiers(spark, folder),
+                     "city_hotspots": lambda: city_hotspots(spark, folder)}
+    charts = {name: (lambda name=name: globals()[name](spark, folder)) for name in (
+        "segment_distribution", "demand_heatmap", "monthly_order_volume", "top_scored_restaurants",
+        "order_counts")}
+    base = _out(spark, "advanced_report", folder)
+    reports.write_run(spark, base + "/charts", charts)
+    return reports.write_run(spark, base, result_tables)
+
+
+SQL_ANALYSES = ("business_overview", "avg_delivery_time", "payment_breakdown", "top_restaurants_by_revenue",
+                "cuisine_performance", "restaurant_ranking", "most_active_customers",
+                "customer_lifetime_value", "customer_rfm", "churn_risk", "partner_efficiency",
+                "vehicle_performance", "city_performance", "busiest_hours", "weekday_revenue",
+                "monthly_revenue_growth", "peak_months")
+
+
+def sql_analysis_report(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                        namespace: str = "food_delivery") -> DataFrame:
+    """Register the tables by name, run the seventeen SQL analyses over the
+    registered tables and write each result."""
+    catalog.register_tables(spark, folder, namespace, _out(spark, "catalog", folder) + f"/{namespace}.db")
+    reg = RegisteredTables(spark, namespace)
+    fns = {name: getattr(sq, name) for name in SQL_ANALYSES}
+    args = {"business_overview": ("orders",), "avg_delivery_time": ("orders", "deliveries"),
+            "payment_breakdown": ("orders",), "top_restaurants_by_revenue": ("orders", "restaurants"),
+            "cuisine_performance": ("orders", "restaurants"),
+            "restaurant_ranking": ("orders", "restaurants", "deliveries"),
+            "most_active_customers": ("orders", "customers"), "customer_lifetime_value": ("orders", "customers"),
+            "customer_rfm": ("orders", "customers"), "churn_risk": ("orders", "customers"),
+            "partner_efficiency": ("deliveries", "partners"), "vehicle_performance": ("deliveries", "partners"),
+            "city_performance": ("orders", "customers", "deliveries"), "busiest_hours": ("orders",),
+            "weekday_revenue": ("orders",), "monthly_revenue_growth": ("orders",), "peak_months": ("orders",)}
+    outputs = {}
+    for name in SQL_ANALYSES:
+        def build(name=name):
+            inputs = [getattr(reg, a) for a in args[name]]
+            return fns[name](*inputs, as_of=as_of) if name == "churn_risk" else fns[name](*inputs)
+        outputs[name] = build
+    return reports.write_run(spark, _out(spark, "sql_analysis_report", folder), outputs)
+
+
+@dataclasses.dataclass
+class RegisteredTables:
+    """The five tables read by qualified name from a catalog namespace."""
+
+    spark: SparkSession
+    namespace: str
+
+    def _read(self, table: str) -> DataFrame:
+        return conform(self.spark.table(f"`{self.namespace}`.`{table}`"), table)
+
+    @property
+    def orders(self) -> DataFrame:
+        return self._read("food_orders")
+
+    @property
+    def deliveries(self) -> DataFrame:
+        return self._read("deliveries")
+
+    @property
+    def customers(self) -> DataFrame:
+        return self._read("customers")
+
+    @property
+    def restaurants(self) -> DataFrame:
+        return self._read("restaurants")
+
+    @property
+    def partners(self) -> DataFrame:
+        return self._read("delivery_partners")
+
+
+# DuckDB SQL stating the row counts each report writes.
+EXPLORATORY_REPORT_SQL = reports.row_count_sql(
+    {name: getattr(ex, name.upper() + "_SQL") for name in EXPLORATORY_OUTPUTS}, "output_name")
+
+ADVANCED_REPORT_SQL = reports.row_count_sql(
+    {"restaurant_scores": adv.RESTAURANT_SCORES_SQL, "customer_segments": adv.CUSTOMER_SEGMENTS_SQL,
+     "partner_efficiency": adv.PARTNER_TIERS_SQL, "city_hotspots": adv.CITY_HOTSPOTS_SQL}, "table_name")
+
+SQL_ANALYSIS_REPORT_SQL = reports.row_count_sql(
+    {name: getattr(sq, name.upper() + "_SQL") for name in SQL_ANALYSES}, "table_name")

@@ -61,3 +61,16 @@ def impute_median(df: DataFrame, column: str, widen_to: str | None = None) -> Da
 def drop_nulls(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop rows with a NULL in any of ``columns``."""
     return df.dropna(subset=list(columns))
+
+
+# DuckDB SQL stating the results of de-duplication and median imputation.
+DEDUPLICATE_ROWS_SQL = "SELECT DISTINCT * FROM food_orders"
+
+IMPUTE_MEDIAN_SQL = """
+WITH d0 AS (SELECT DISTINCT * FROM deliveries),
+med AS (SELECT median(CAST(delivery_time_minutes AS DOUBLE)) AS m FROM d0)
+SELECT delivery_id, order_id, partner_id, distance_km,
+       COALESCE(CAST(delivery_time_minutes AS DECIMAL(6,2)), CAST((SELECT m FROM med) AS DECIMAL(6,2)))
+       AS delivery_time_minutes, delivery_rating, restaurant_rating
+FROM d0
+"""

@@ -28,3 +28,11 @@ def delivered_fact(orders: DataFrame, deliveries: DataFrame,
     d = deliveries.select("order_id", *delivery_columns)
     return delivered(orders).join(d, "order_id", "left").select(
         *orders.columns, *delivery_columns)
+
+
+# DuckDB SQL stating the raw delivered-order fact.
+DELIVERED_FACT_SQL = """
+SELECT o.order_id, o.customer_id, o.restaurant_id, o.order_date, o.order_time, o.order_value, o.payment_method,
+       o.order_status, d.delivery_time_minutes, d.delivery_rating, d.distance_km
+FROM food_orders o LEFT JOIN deliveries d ON o.order_id = d.order_id WHERE o.order_status = 'Delivered'
+"""

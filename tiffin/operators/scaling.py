@@ -46,3 +46,16 @@ def weighted_score(weights: Mapping[str, float], places: int | None = 4) -> Colu
         term = F.lit(float(w)) * F.col(col)
         expr = term if expr is None else expr + term
     return round_half_even(expr, places) if places is not None else expr
+
+
+# DuckDB SQL stating min-max scaled restaurant rating and inverted prep time.
+MIN_MAX_SCALE_SQL = """
+WITH b AS (SELECT min(rating) AS r0, max(rating) AS r1, min(avg_prep_time_minutes) AS p0,
+                  max(avg_prep_time_minutes) AS p1 FROM restaurants)
+SELECT restaurant_id,
+       CASE WHEN rating IS NULL THEN NULL WHEN r1 = r0 THEN 0.0
+            ELSE CAST(rating - r0 AS DOUBLE) / CAST(r1 - r0 AS DOUBLE) END AS rating_n,
+       1.0 - CASE WHEN avg_prep_time_minutes IS NULL THEN NULL WHEN p1 = p0 THEN 0.0
+                  ELSE CAST(avg_prep_time_minutes - p0 AS DOUBLE) / CAST(p1 - p0 AS DOUBLE) END AS prep_n
+FROM restaurants, b
+"""

@@ -112,3 +112,35 @@ def share_of_total(df: DataFrame, column: str, name: str = "pct") -> DataFrame:
             .withColumn(name, F.try_divide(F.col(column).cast("double") * 100.0,
                                            F.col("__total").cast("double")))
             .drop("__total"))
+
+
+# DuckDB SQL stating the regression and histogram of raw delivery distances.
+LINEAR_TREND_SQL = """
+WITH pts AS (SELECT distance_km AS x, delivery_time_minutes AS y FROM deliveries
+             WHERE distance_km IS NOT NULL AND delivery_time_minutes IS NOT NULL),
+s AS (SELECT CAST(count(*) AS HUGEINT) AS n, CAST(sum(x) * 100 AS HUGEINT) AS sx, CAST(sum(y) * 10 AS HUGEINT) AS sy,
+             CAST(sum(x * y) * 1000 AS HUGEINT) AS sxy, CAST(sum(x * x) * 10000 AS HUGEINT) AS sxx,
+             CAST(min(x) AS DOUBLE) AS x_min, CAST(max(x) AS DOUBLE) AS x_max FROM pts)
+SELECT CAST(n AS BIGINT) AS n_points,
+       CASE WHEN n * sxx - sx * sx <> 0 THEN CAST(n * sxy - sx * sy AS DOUBLE) / CAST(n * sxx - sx * sx AS DOUBLE) * 10 END
+       AS slope,
+       CASE WHEN n * sxx - sx * sx <> 0 THEN CAST(sy * sxx - sx * sxy AS DOUBLE) / CAST(n * sxx - sx * sx AS DOUBLE) / 10 END
+       AS intercept,
+       x_min, x_max
+FROM s
+"""
+
+HISTOGRAM_SQL = """
+WITH v AS (SELECT distance_km AS v FROM deliveries WHERE distance_km IS NOT NULL),
+r0 AS (SELECT min(v) AS mn, max(v) AS mx, count(*) AS n FROM v),
+r AS (SELECT CASE WHEN mn = mx THEN mn - 0.5 ELSE mn END AS lo, CASE WHEN mn = mx THEN mx + 0.5 ELSE mx END AS hi
+      FROM r0 WHERE n > 0),
+b AS (SELECT least(CAST(CAST((v.v - r.lo) * 100 AS BIGINT) * 10 // CAST((r.hi - r.lo) * 100 AS BIGINT) AS INTEGER), 9)
+             AS bin FROM v, r),
+c AS (SELECT bin, count(*) AS cnt FROM b GROUP BY bin)
+SELECT CAST(s.i AS INTEGER) AS bin,
+       CAST(r.lo AS DOUBLE) + s.i * ((CAST(r.hi AS DOUBLE) - CAST(r.lo AS DOUBLE)) / 10.0) AS bin_start,
+       CAST(r.lo AS DOUBLE) + (s.i + 1) * ((CAST(r.hi AS DOUBLE) - CAST(r.lo AS DOUBLE)) / 10.0) AS bin_end,
+       COALESCE(c.cnt, 0) AS count
+FROM range(10) s(i) CROSS JOIN r LEFT JOIN c ON c.bin = s.i ORDER BY bin
+"""
