@@ -246,11 +246,12 @@ j AS (SELECT d.delivery_id, d.order_id, d.distance_km, d.delivery_time_minutes,
       FROM d JOIN o ON d.order_id = o.order_id JOIN restaurants r ON o.restaurant_id = r.restaurant_id
       JOIN delivery_partners p ON d.partner_id = p.partner_id LEFT JOIN rainy_days rd ON rd.rain_date = o.order_date),
 k AS (SELECT *,
-        (CASE WHEN vehicle_type = 'Bike' THEN 25.0 WHEN vehicle_type IS NOT NULL THEN 28.0 END)
-          + 0.3 * CAST(experience_years AS DOUBLE) AS speed,
-        (CASE WHEN (h BETWEEN 12 AND 14) OR (h BETWEEN 19 AND 22) THEN 1.3 WHEN h IS NOT NULL THEN 1.05 END)
-          * (CASE WHEN order_date IS NULL THEN NULL WHEN rainy THEN 1.1 ELSE 1.0 END) AS traffic FROM j),
-e AS (SELECT *, 1.05 * CAST(prep AS DOUBLE) + 60.0 * CAST(distance_km AS DOUBLE) / speed * traffic + 2.5 AS raw FROM k)
+        (CASE WHEN vehicle_type = 'Bike' THEN 25.0::DOUBLE WHEN vehicle_type IS NOT NULL THEN 28.0::DOUBLE END)
+          + 0.3::DOUBLE * CAST(experience_years AS DOUBLE) AS speed,
+        (CASE WHEN (h BETWEEN 12 AND 14) OR (h BETWEEN 19 AND 22) THEN 1.3::DOUBLE WHEN h IS NOT NULL THEN 1.05::DOUBLE END)
+          * (CASE WHEN order_date IS NULL THEN NULL WHEN rainy THEN 1.1::DOUBLE ELSE 1.0::DOUBLE END) AS traffic FROM j),
+e AS (SELECT *, 1.05::DOUBLE * CAST(prep AS DOUBLE) + 60.0::DOUBLE * CAST(distance_km AS DOUBLE) / speed * traffic
+                + 2.5::DOUBLE AS raw FROM k)
 SELECT delivery_id, order_id, CASE WHEN raw IS NOT NULL THEN least(greatest(raw, 10.0), 90.0) END AS expected_minutes,
        CAST(delivery_time_minutes AS DOUBLE) AS actual_minutes,
        CAST(delivery_time_minutes AS DOUBLE) - CASE WHEN raw IS NOT NULL THEN least(greatest(raw, 10.0), 90.0) END
