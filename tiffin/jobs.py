@@ -26,7 +26,6 @@ from tiffin.plans import sql_analyses as sq
 from tiffin.session import shared_dir
 from tiffin.sources import catalog, csv_io, loading
 from tiffin.sources.tables import CORE_TABLES, MarketTables, conform
-from tiffin.streaming import running_tables as rt
 
 # Reference date for churn reports when none is given: the day after the
 # order window in the bundled sample tables ends two months later.
@@ -422,26 +421,22 @@ def load_marketplace_tables(spark: SparkSession, folder: str) -> DataFrame:
     return loading.load_summary(spark, _core(t), _out(spark, "marketplace", folder))
 
 
-def orders_upsert_merge(spark: SparkSession, folder: str, batch_rows: int = 5_000) -> DataFrame:
-    target = _out(spark, "orders_merge", folder) + f"/{uuid.uuid4().hex}"
-    return merge.merge_in_batches(spark, _t(spark, folder).orders, target, "order_id", batch_rows)
-
-
-def deliveries_upsert_merge(spark: SparkSession, folder: str, batch_rows: int = 5_000) -> DataFrame:
-    target = _out(spark, "deliveries_merge", folder) + f"/{uuid.uuid4().hex}"
-    return merge.merge_in_batches(spark, _t(spark, folder).deliveries, target, "delivery_id", batch_rows)
+def _batch_rows(df: DataFrame, batches: int) -> int:
+    return max(1, -(-df.count() // batches))
 
 
-def delivered_orders_stream(spark: SparkSession, folder: str) -> DataFrame:
-    base = _out(spark, "delivered_orders_stream", folder) + f"/{uuid.uuid4().hex}"
-    return rt.delivered_orders_stream(spark, f"{folder.rstrip('/')}/food_orders.parquet",
-                                      f"{base}/table", f"{base}/checkpoint")
+def orders_upsert_merge(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
+    """Merge the stored orders, in ``batches`` stored-order batches, into a new target."""
+    orders = _t(spark, folder).orders
+    target = _out(spark, "orders_merge", folder) + f"/{uuid.uuid4().hex}"
+    return merge.merge_in_batches(spark, orders, target, "order_id", _batch_rows(orders, batches))
 
 
-def partner_rating_stream(spark: SparkSession, folder: str) -> DataFrame:
-    base = _out(spark, "partner_rating_stream", folder) + f"/{uuid.uuid4().hex}"
-    return rt.partner_rating_stream(spark, f"{folder.rstrip('/')}/deliveries.parquet",
-                                    f"{base}/table", f"{base}/checkpoint")
+def deliveries_upsert_merge(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
+    """Merge the stored deliveries, in ``batches`` stored-order batches, into a new target."""
+    deliveries = _t(spark, folder).deliveries
+    target = _out(spark, "deliveries_merge", folder) + f"/{uuid.uuid4().hex}"
+    return merge.merge_in_batches(spark, deliveries, target, "delivery_id", _batch_rows(deliveries, batches))
 
 
 EXPLORATORY_OUTPUTS = ("headline_kpis", "monthly_revenue_normalized", "hourly_volume", "city_revenue",
