@@ -28,6 +28,20 @@ def distinct_by_key(df: DataFrame, key: str) -> DataFrame:
     return df.dropDuplicates([key])
 
 
+def distinct_deliveries_by_order(deliveries: DataFrame) -> DataFrame:
+    """Distinct delivery rows, hash-partitioned by ``order_id``.
+
+    Rows sharing a delivery_id are copies, so they also share order_id: one
+    shuffle on order_id both removes the copies and places each delivery
+    where a join or aggregate on order_id needs it, so that join adds no
+    second exchange of the deliveries. Each order has at most a few delivery
+    rows, so order_id is not a skewed key. Rows with a NULL order_id match no
+    order and are dropped first, so they cannot pile into one partition.
+    """
+    return (deliveries.filter(F.col("order_id").isNotNull()).repartition("order_id")
+            .dropDuplicates(["order_id", "delivery_id"]))
+
+
 def duplicate_count(df: DataFrame) -> DataFrame:
     """One row, ``duplicates``: rows beyond the first among identical rows."""
     return (df.groupBy(*df.columns).count()

@@ -48,7 +48,7 @@ def city_revenue_share(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each customer city's share of delivered revenue and the running share
     from the largest city down (one row per city, so the ordered window over
     cities is small)."""
-    o = delivered(distinct_by_key(orders, "order_id")).filter(F.col("customer_id").isNotNull())
+    o = distinct_by_key(delivered(orders).filter(F.col("customer_id").isNotNull()), "order_id")
     per = o.groupBy("customer_id").agg(F.sum("order_value").alias("s"))
     g = per.join(customers.select("customer_id", "city"), "customer_id").groupBy("city") \
         .agg(F.sum("s").alias("s"))
@@ -74,8 +74,8 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     Activity is reduced to distinct (customer, month) pairs by a partial
     aggregate first, so a customer's window holds at most one row per month.
     """
-    o = delivered(distinct_by_key(orders, "order_id")) \
-        .filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    o = distinct_by_key(delivered(orders).filter(
+        F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()), "order_id")
     activity = o.select("customer_id", month_key().alias("month")).distinct()
     activity = activity.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
     activity = activity.withColumn("month_offset", _month_index("month") - _month_index("cohort_month"))
@@ -100,7 +100,7 @@ def customer_360(customers: DataFrame, orders: DataFrame, as_of: dt.date | str,
                  churn_days: int = 60) -> DataFrame:
     """One profile row per customer: delivered orders, spend, last order,
     segment and churn flag (customers without orders included)."""
-    o = delivered(distinct_by_key(orders, "order_id")).filter(F.col("customer_id").isNotNull())
+    o = distinct_by_key(delivered(orders).filter(F.col("customer_id").isNotNull()), "order_id")
     per = o.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"), F.sum("order_value").alias("s"),
                                        F.max("order_date").alias("last_order_date"))
     c = customers.select("customer_id", "city", "loyalty_tier")
