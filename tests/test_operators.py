@@ -164,3 +164,19 @@ def test_format_ids_pads_without_cutting(spark):
 def test_dates_stay_dates(spark):
     df = spark.createDataFrame([(dt.date(2024, 2, 29),)], "d date")
     assert df.select(F.dayofmonth(F.last_day("d")).alias("n")).first().n == 29
+
+
+def test_weighted_match_stays_in_group_and_follows_weights(spark):
+    from tiffin.operators.assignment import weighted_match
+    cands = spark.createDataFrame([("r1", "north", D("1.0")), ("r2", "north", D("3.0")),
+                                   ("r3", "south", D("4.5")), ("r4", None, D("4.0"))],
+                                  "restaurant_id string, city string, rating decimal(3,1)")
+    reqs = spark.createDataFrame([(f"o{i}", "north" if i % 3 else "south") for i in range(3000)] +
+                                 [("o-x", "west")], "order_id string, city string")
+    out = weighted_match(reqs, "order_id", cands, "restaurant_id", "city", "rating").collect()
+    assert len(out) == 3000 and len({r.order_id for r in out}) == 3000
+    home = {"r1": "north", "r2": "north", "r3": "south"}
+    assert all(home[r.restaurant_id] == r.city for r in out)
+    north = [r.restaurant_id for r in out if r.city == "north"]
+    share = north.count("r2") / len(north)
+    assert abs(share - 0.75) < 0.05

@@ -43,3 +43,15 @@ def rounded_mean(total: Column | str, count: Column | str, places: int) -> Colum
 def share_pct(part: Column | str, whole: Column | str) -> Column:
     """100 × part / whole as a double; NULL when whole is 0."""
     return F.try_divide(_col(part).cast("double") * F.lit(100.0), _col(whole).cast("double"))
+
+
+# Indian money units used in report labels.
+LAKH = 100_000
+CRORE = 10_000_000
+
+
+def money_label(c: Column | str, unit: str = "lakh", places: int = 1) -> Column:
+    """Money as a label in lakhs ('14.2 L'), crores ('2.75 Cr') or thousands ('549.9 K')."""
+    divisor, suffix = {"lakh": (LAKH, "L"), "crore": (CRORE, "Cr"), "thousand": (1000, "K")}[unit]
+    value = _col(c).cast("double") / F.lit(float(divisor))
+    return F.when(value.isNotNull(), F.concat(F.format_number(value, places), F.lit(f" {suffix}")))

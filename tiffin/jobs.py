@@ -540,3 +540,23 @@ ADVANCED_REPORT_SQL = reports.row_count_sql(
 
 SQL_ANALYSIS_REPORT_SQL = reports.row_count_sql(
     {name: getattr(sq, name.upper() + "_SQL") for name in SQL_ANALYSES}, "table_name")
+
+
+def rating_weighted_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Actual orders per restaurant beside the orders it would get if each
+    order went to a restaurant of the customer's city with probability
+    proportional to rating (a seeded, repeatable draw per order)."""
+    t = _t(spark, folder)
+    o = cleaning.distinct_by_key(t.orders, "order_id").filter(F.col("customer_id").isNotNull())
+    requests = o.select("order_id", "customer_id").join(
+        t.customers.select("customer_id", "city"), "customer_id").select("order_id", "city")
+    cands = t.restaurants.select("restaurant_id", "city", "rating").filter(F.col("rating").isNotNull())
+    picks = assignment.weighted_match(requests, "order_id", cands, "restaurant_id", "city", "rating")
+    drawn = picks.groupBy("restaurant_id").agg(F.count(F.lit(1)).alias("rating_share_orders"))
+    actual = o.filter(F.col("restaurant_id").isNotNull()).groupBy("restaurant_id") \
+        .agg(F.count(F.lit(1)).alias("actual_orders"))
+    return (t.restaurants.select("restaurant_id", "city", F.col("rating").cast("double").alias("rating"))
+            .join(actual, "restaurant_id", "left").join(drawn, "restaurant_id", "left")
+            .select("restaurant_id", "city", "rating",
+                    F.coalesce("actual_orders", F.lit(0)).alias("actual_orders"),
+                    F.coalesce("rating_share_orders", F.lit(0)).alias("rating_share_orders")))

@@ -57,3 +57,27 @@ def add_rank(df: DataFrame, value: str, tiebreak: Sequence[str], descending: boo
     firsts = numbered.groupBy(F.col(value).alias("__v")).agg(F.min("__rn").alias("__first"))
     return (numbered.join(firsts, numbered[value].eqNullSafe(firsts["__v"]))
             .select(*[numbered[c] for c in df.columns], F.col("__first").cast("int").alias(name)))
+
+
+def add_running_sum(df: DataFrame, order: Sequence[Column], weight: str,
+                    name: str = "running_sum") -> DataFrame:
+    """Add ``name`` = the sum of ``weight`` over all rows before this one in the
+    global order ``order`` (exclusive; 0 for the first row).
+
+    Rows are range-sorted and checkpointed as in :func:`add_row_number`; each
+    row's sum is its partition's offset plus a running sum inside its own
+    partition, so no window spans more than one sorted partition.
+    """
+    shared_dir(df.sparkSession)
+    ordered = df.orderBy(*order).checkpoint(eager=True)
+    tagged = ordered.withColumn("__mid", F.monotonically_increasing_id()) \
+        .withColumn("__pid", F.shiftright(F.col("__mid"), _LOCAL_BITS))
+    inside = F.sum(weight).over(Window.partitionBy("__pid").orderBy("__mid")
+                                .rowsBetween(Window.unboundedPreceding, -1))
+    totals = tagged.groupBy("__pid").agg(F.sum(weight).alias("__t"))
+    offsets = totals.select("__pid", (F.sum("__t").over(Window.orderBy("__pid")) - F.col("__t"))
+                            .alias("__offset"))
+    return (tagged.withColumn("__inside", F.coalesce(inside, F.lit(0)))
+            .join(F.broadcast(offsets), "__pid")
+            .select(*[F.col(c) for c in df.columns],
+                    (F.col("__offset") + F.col("__inside")).alias(name)))

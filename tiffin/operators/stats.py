@@ -54,22 +54,26 @@ def bin_index(value: str, lo: str, hi: str, bins: int):
     return F.least(idx, F.lit(bins - 1))
 
 
-def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
+def histogram(df: DataFrame, column: str, bins: int = 10, extra_aggs=()) -> DataFrame:
     """Equal-width histogram of the non-null values of ``column``, empty bins kept.
 
     Bin i holds lo + i·w ≤ v < lo + (i+1)·w with w = (hi - lo) / bins; the last
     bin also holds hi. When every value is equal the range is widened by 0.5
-    on each side. Counting is a partial aggregate per bin; only the (lo, hi)
-    pair and the per-bin counts are combined with the bin spine. No rows when
-    there are no values.
+    on each side. The data is read twice: one aggregate finds lo and hi (and
+    any ``extra_aggs``, which are repeated on every output row), then a
+    partial aggregate counts rows per bin. No rows when there are no values.
     """
     vals = df.select(F.col(column).alias("v")).filter(F.col("v").isNotNull())
-    rng = vals.agg(F.min("v").alias("mn"), F.max("v").alias("mx")).filter(F.col("mn").isNotNull())
+    extra = [e for e in extra_aggs]
+    rng = vals.agg(F.min("v").alias("mn"), F.max("v").alias("mx"), *extra) \
+        .filter(F.col("mn").isNotNull())
+    extra_names = [c for c in rng.columns if c not in ("mn", "mx")]
     half = F.lit("0.5").cast("decimal(2,1)")
     rng = rng.select(
         F.when(F.col("mn") == F.col("mx"), F.col("mn") - half).otherwise(F.col("mn")).alias("lo"),
-        F.when(F.col("mn") == F.col("mx"), F.col("mx") + half).otherwise(F.col("mx")).alias("hi"))
-    binned = vals.crossJoin(F.broadcast(rng)).select(
+        F.when(F.col("mn") == F.col("mx"), F.col("mx") + half).otherwise(F.col("mx")).alias("hi"),
+        *extra_names)
+    binned = vals.crossJoin(F.broadcast(rng.select("lo", "hi"))).select(
         bin_index("v", "lo", "hi", bins).alias("bin"))
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
     spine = df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
@@ -77,10 +81,11 @@ def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
     edges = spine.crossJoin(F.broadcast(rng)).select(
         "bin",
         (F.col("lo").cast("double") + F.col("bin") * width).alias("bin_start"),
-        (F.col("lo").cast("double") + (F.col("bin") + 1) * width).alias("bin_end"))
+        (F.col("lo").cast("double") + (F.col("bin") + 1) * width).alias("bin_end"),
+        *extra_names)
     return (edges.join(counts, "bin", "left")
             .select("bin", "bin_start", "bin_end",
-                    F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"))
+                    F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"), *extra_names)
             .orderBy("bin"))
 
 

@@ -123,13 +123,10 @@ def cuisine_popularity(orders: DataFrame, deliveries: DataFrame, restaurants: Da
 
 def delivery_time_distribution(orders: DataFrame, deliveries: DataFrame, bins: int = 30) -> DataFrame:
     """Equal-width histogram of the fact's delivery minutes, with mean and median."""
-    fact = clean_fact(orders, deliveries)
-    mins = fact.select("delivery_time_minutes")
-    stats = mins.agg(
-        double_mean(F.sum("delivery_time_minutes"), F.count("delivery_time_minutes")).alias("mean_minutes"),
-        F.median(F.col("delivery_time_minutes").cast("double")).alias("median_minutes"))
-    return (histogram(mins, "delivery_time_minutes", bins).crossJoin(F.broadcast(stats))
-            .orderBy("bin"))
+    mins = clean_fact(orders, deliveries).select("delivery_time_minutes")
+    stats = [double_mean(F.sum("v"), F.count("v")).alias("mean_minutes"),
+             F.median(F.col("v").cast("double")).alias("median_minutes")]
+    return histogram(mins, "delivery_time_minutes", bins, extra_aggs=stats)
 
 
 def top_restaurants_labeled(orders: DataFrame, deliveries: DataFrame, restaurants: DataFrame,
