@@ -7,6 +7,7 @@ import decimal
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tiffin.functions.labels import (RATING_TIER_EDGES, RATING_TIER_LABELS, cut_right_closed,
@@ -15,7 +16,7 @@ from tiffin.functions.numeric import round_half_even, round_half_up
 from tiffin.functions.time import order_hour
 from tiffin.operators.assignment import allocate_quota, assign_evenly, format_ids
 from tiffin.operators.cleaning import impute_median
-from tiffin.operators.ranking import add_rank, add_row_number
+from tiffin.operators.ranking import add_rank, add_row_number, add_running_sum
 from tiffin.operators.scaling import min_max_scale
 from tiffin.operators.stats import histogram, linear_trend
 
@@ -113,16 +114,25 @@ def test_histogram_constant_column_widens(spark):
     assert sum(r["count"] for r in rows) == 2
 
 
-def test_row_number_and_rank_match_brute_force(spark):
+@pytest.mark.parametrize("limit", [0, 1_000_000])
+def test_row_number_rank_and_running_sum_match_brute_force(spark, limit):
+    # limit 0 forces the distributed path; the default takes the one-task window.
     vals = [5, 3, None, 5, 7, 3, 3, None, 1]
     df = spark.createDataFrame([(f"k{i}", v) for i, v in enumerate(vals)], "k string, v int").repartition(3)
-    numbered = {r.k: r.rn for r in add_row_number(df, [F.col("v").desc_nulls_last(), F.col("k")], "rn").collect()}
-    order = sorted(range(len(vals)), key=lambda i: (vals[i] is None, -(vals[i] or 0), f"k{i}"))
-    assert numbered == {f"k{i}": pos + 1 for pos, i in enumerate(order)}
-    ranked = {r.k: r.rank for r in add_rank(df, "v", ["k"]).collect()}
+    order = [F.col("v").desc_nulls_last(), F.col("k")]
+    numbered = {r.k: r.rn for r in add_row_number(df, order, "rn", single_task_limit=limit).collect()}
+    expected = sorted(range(len(vals)), key=lambda i: (vals[i] is None, -(vals[i] or 0), f"k{i}"))
+    assert numbered == {f"k{i}": pos + 1 for pos, i in enumerate(expected)}
+    ranked = {r.k: r.rank for r in add_rank(df, "v", ["k"], single_task_limit=limit).collect()}
     for i, v in enumerate(vals):
         better = sum(1 for w in vals if w is not None and (v is None or w > v))
         assert ranked[f"k{i}"] == 1 + better
+    weighted = df.withColumn("w", F.coalesce("v", F.lit(0)))
+    sums = {r.k: r.s for r in add_running_sum(weighted, order, "w", "s", single_task_limit=limit).collect()}
+    running = 0
+    for i in expected:
+        assert sums[f"k{i}"] == running
+        running += vals[i] or 0
 
 
 def test_assign_evenly_stays_in_group_and_falls_back(spark):

@@ -7,6 +7,7 @@ table), runs one analysis and returns its DataFrame without collecting it.
 from __future__ import annotations
 
 import dataclasses
+import functools
 import datetime as dt
 import hashlib
 import uuid
@@ -447,8 +448,14 @@ EXPLORATORY_OUTPUTS = ("headline_kpis", "monthly_revenue_normalized", "hourly_vo
 
 def exploratory_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the eleven exploratory outputs and the table profile."""
-    out = {name: (lambda name=name: globals()[name](spark, folder)) for name in EXPLORATORY_OUTPUTS}
-    out["table_profile"] = lambda: table_profile(spark, folder)
+    jobs_by_name = {"headline_kpis": headline_kpis, "monthly_revenue_normalized": monthly_revenue_normalized,
+                    "hourly_volume": hourly_volume, "city_revenue": city_revenue,
+                    "cuisine_popularity": cuisine_popularity,
+                    "delivery_time_distribution": delivery_time_distribution,
+                    "top_restaurants_labeled": top_restaurants_labeled, "weekday_volume": weekday_volume,
+                    "partner_performance": partner_performance, "distance_time_trend": distance_time_trend,
+                    "payment_method_counts": payment_method_counts, "table_profile": table_profile}
+    out = {name: functools.partial(job, spark, folder) for name, job in jobs_by_name.items()}
     counts = reports.write_run(spark, _out(spark, "exploratory_report", folder), out, "output_name")
     return counts.filter(F.col("output_name") != "table_profile")
 
@@ -459,9 +466,10 @@ def advanced_report(spark: SparkSession, folder: str) -> DataFrame:
                      "customer_segments": lambda: customer_segments(spark, folder),
                      "partner_efficiency": lambda: partner_tiers(spark, folder),
                      "city_hotspots": lambda: city_hotspots(spark, folder)}
-    charts = {name: (lambda name=name: globals()[name](spark, folder)) for name in (
-        "segment_distribution", "demand_heatmap", "monthly_order_volume", "top_scored_restaurants",
-        "order_counts")}
+    charts = {name: functools.partial(job, spark, folder) for name, job in (
+        ("segment_distribution", segment_distribution), ("demand_heatmap", demand_heatmap),
+        ("monthly_order_volume", monthly_order_volume), ("top_scored_restaurants", top_scored_restaurants),
+        ("order_counts", order_counts))}
     base = _out(spark, "advanced_report", folder)
     reports.write_run(spark, base + "/charts", charts)
     return reports.write_run(spark, base, result_tables)

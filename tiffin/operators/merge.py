@@ -59,7 +59,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target: str, key: str, bu
 def number_batches(rows: DataFrame, batch_rows: int) -> DataFrame:
     """Tag rows with ``batch_id`` = stored position div ``batch_rows``."""
     pos = rows.withColumn("__pos", F.monotonically_increasing_id())
-    numbered = add_row_number(pos, [F.col("__pos")], "__rn")
+    numbered = add_row_number(pos, [F.col("__pos")], "__rn", bound=rows)
     return numbered.withColumn("batch_id", ((F.col("__rn") - 1) / F.lit(batch_rows)).cast("int")).drop("__pos", "__rn")
 
 

@@ -1,8 +1,9 @@
-"""Global row numbers and ranks that never gather a table into one task.
+"""Global row numbers, ranks and running sums that scale past one task.
 
 A window with ``orderBy`` but no ``partitionBy`` moves every row to a single
 partition. That is fine for a few hundred months or cities, but not for a
-table with one row per restaurant or customer at cluster scale. Here the rows
+table with one row per restaurant or customer at cluster scale. Each function
+first checks (with a bounded count) whether the rows fit one task; if not, the rows
 are range-partitioned and sorted by Spark, the sorted partitions are written
 to the checkpoint folder (which also fixes their order for re-reads), and a
 row's number is its partition's offset plus its position inside the
@@ -21,13 +22,30 @@ from tiffin.session import shared_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
+# Up to this many rows, one task sorts the rows for a plain window; beyond it
+# the distributed path below is used. The check is a bounded count
+# (limit + 1), so it never scans more than needed to decide.
+SINGLE_TASK_ROW_LIMIT = 1_000_000
 
-def add_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number") -> DataFrame:
+
+def _fits_one_task(df: DataFrame, limit: int, bound: DataFrame | None = None) -> bool:
+    """True when ``df`` has at most ``limit`` rows. ``bound`` is an optional
+    cheaper frame known to have at least as many rows (such as the dimension
+    table a grouped result was joined to), counted instead of ``df``."""
+    target = df if bound is None else bound
+    return limit > 0 and target.limit(limit + 1).count() <= limit
+
+
+def add_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number",
+                   single_task_limit: int = SINGLE_TASK_ROW_LIMIT,
+                   bound: DataFrame | None = None) -> DataFrame:
     """Add ``name`` = 1 ... N in the global order ``order``.
 
     The order should be total (end it with a unique key) for a repeatable
-    result.
+    result. ``bound`` is as in the size check above.
     """
+    if _fits_one_task(df, single_task_limit, bound):
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
     shared_dir(df.sparkSession)
     ordered = df.orderBy(*order).checkpoint(eager=True)
     tagged = ordered.withColumn("__mid", F.monotonically_increasing_id())
@@ -43,7 +61,8 @@ def add_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_numb
 
 
 def add_rank(df: DataFrame, value: str, tiebreak: Sequence[str], descending: bool = True,
-             name: str = "rank") -> DataFrame:
+             name: str = "rank", single_task_limit: int = SINGLE_TASK_ROW_LIMIT,
+             bound: DataFrame | None = None) -> DataFrame:
     """Add ``name`` = 1 + the number of rows with a strictly better ``value``.
 
     Ties share a rank and leave gaps; NULL values rank after all others. The
@@ -51,16 +70,19 @@ def add_rank(df: DataFrame, value: str, tiebreak: Sequence[str], descending: boo
     minimum (partial aggregation absorbs a hot value) joined back null-safely.
     """
     v = F.col(value)
-    order = [v.desc_nulls_last() if descending else v.asc_nulls_last()]
-    order += [F.col(c).asc_nulls_last() for c in tiebreak]
-    numbered = add_row_number(df, order, "__rn")
+    by_value = v.desc_nulls_last() if descending else v.asc_nulls_last()
+    if _fits_one_task(df, single_task_limit, bound):
+        return df.withColumn(name, F.rank().over(Window.orderBy(by_value)))
+    order = [by_value] + [F.col(c).asc_nulls_last() for c in tiebreak]
+    numbered = add_row_number(df, order, "__rn", single_task_limit=0)
     firsts = numbered.groupBy(F.col(value).alias("__v")).agg(F.min("__rn").alias("__first"))
     return (numbered.join(firsts, numbered[value].eqNullSafe(firsts["__v"]))
             .select(*[numbered[c] for c in df.columns], F.col("__first").cast("int").alias(name)))
 
 
 def add_running_sum(df: DataFrame, order: Sequence[Column], weight: str,
-                    name: str = "running_sum") -> DataFrame:
+                    name: str = "running_sum", single_task_limit: int = SINGLE_TASK_ROW_LIMIT,
+                    bound: DataFrame | None = None) -> DataFrame:
     """Add ``name`` = the sum of ``weight`` over all rows before this one in the
     global order ``order`` (exclusive; 0 for the first row).
 
@@ -68,6 +90,9 @@ def add_running_sum(df: DataFrame, order: Sequence[Column], weight: str,
     row's sum is its partition's offset plus a running sum inside its own
     partition, so no window spans more than one sorted partition.
     """
+    if _fits_one_task(df, single_task_limit, bound):
+        before = F.sum(weight).over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+        return df.withColumn(name, F.coalesce(before, F.lit(0)))
     shared_dir(df.sparkSession)
     ordered = df.orderBy(*order).checkpoint(eager=True)
     tagged = ordered.withColumn("__mid", F.monotonically_increasing_id()) \

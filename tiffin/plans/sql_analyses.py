@@ -124,8 +124,9 @@ def restaurant_ranking(orders: DataFrame, restaurants: DataFrame, deliveries: Da
         F.count("delivery_time_minutes").alias("n_min"))
     r = restaurants.select("restaurant_id", "restaurant_name", "cuisine", "city", "rating")
     joined = per.join(r, "restaurant_id")
-    ranked = add_rank(joined, "s_value", ["restaurant_id"], name="revenue_rank")
-    ranked = add_rank(ranked, "total_orders", ["restaurant_id"], name="order_rank")
+    # At most one row per restaurant: the dimension bounds the size check.
+    ranked = add_rank(joined, "s_value", ["restaurant_id"], name="revenue_rank", bound=restaurants)
+    ranked = add_rank(ranked, "total_orders", ["restaurant_id"], name="order_rank", bound=restaurants)
     return ranked.select(
         "restaurant_name", "cuisine", "city", F.col("rating").cast("double").alias("rating"),
         "total_orders", round_half_up("s_value", 2).alias("total_revenue"),
