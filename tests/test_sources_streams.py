@@ -8,7 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tiffin.operators.merge import merge_batch, merge_in_batches
+from tiffin.operators.merge import merge_batch, merge_in_batches, read_target
 from tiffin.sources.catalog import register_tables, scan_registered
 from tiffin.sources.csv_io import csv_roundtrip
 from tiffin.sources.tables import CUSTOMERS, FOOD_ORDERS, conform
@@ -68,7 +68,7 @@ def test_merge_in_batches_equals_distinct_rows_and_replays(spark, scratch):
     again = merge_in_batches(spark, src, target, "order_id", batch_rows=7, buckets=4)
     assert again.count() == 40
     merge_batch(spark, src.limit(10), target, "order_id", 4)   # replaying a batch changes nothing
-    final = spark.read.parquet(target).drop("key_bucket")
+    final = read_target(spark, target)
     assert sorted(map(tuple, final.select(*src.columns).collect())) == sorted(map(tuple, src.distinct().collect()))
 
 

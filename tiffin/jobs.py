@@ -25,7 +25,7 @@ from tiffin.plans import advanced as adv
 from tiffin.plans import exploratory as ex
 from tiffin.plans import sql_analyses as sq
 from tiffin.session import shared_dir
-from tiffin.sources import catalog, csv_io, loading
+from tiffin.sources import catalog, csv_io, loading, runs
 from tiffin.sources.tables import CORE_TABLES, MarketTables, conform
 
 # Reference date for churn reports when none is given: the day after the
@@ -278,14 +278,16 @@ def foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Write accepted and rejected rows per table, then count outcomes."""
     t = _t(spark, folder)
-    out = _out(spark, "quarantine", folder)
+    run = runs.new_run_id()
+    out = runs.run_path(_out(spark, "quarantine", folder), run)
     core = _core(t)
     for name in CORE_TABLES:
         rows = quality.classify_rows(name, core)
         rows.filter(F.col("outcome") == "accepted").drop("outcome") \
-            .write.mode("overwrite").parquet(f"{out}/accepted/{name}")
+            .write.mode("errorifexists").parquet(f"{out}/accepted/{name}")
         rows.filter(F.col("outcome") != "accepted").withColumnRenamed("outcome", "reason") \
-            .write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
+            .write.mode("errorifexists").parquet(f"{out}/quarantine/{name}")
+    runs.record_run(spark, _out(spark, "quarantine", folder), run)
     parts = []
     for name in CORE_TABLES:
         acc = spark.read.parquet(f"{out}/accepted/{name}").agg(F.count(F.lit(1)).alias("row_count")) \

@@ -1,59 +1,68 @@
-"""Keyed upsert merge of arriving batches into a Parquet table.
-
-The target is partitioned into hash buckets of the key. Merging a batch
-rewrites only the buckets the batch touches (dynamic partition overwrite):
-their old rows minus the batch's keys, plus the batch rows. The merged buckets
-are checkpointed first, which cuts their lineage to the files being replaced.
-A commit marker per batch lets a resumed run skip batches already merged, and
-because a merge replaces by key, replaying a batch leaves the same target.
+"""Keyed upsert merge of arriving batches into a versioned Parquet table.
+
+The target keeps its rows in hash buckets of the key, and every merged batch
+writes a new version of only the buckets it touches: their current rows minus
+the batch's keys, plus the batch rows. A version becomes visible when it is
+appended to the target's log, and a bucket's current content is its latest
+logged version. Nothing is deleted or overwritten, so a failed merge leaves
+the previous state readable, replaying a batch writes an identical version,
+and a resumed run skips batches already logged.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tiffin.operators.ranking import add_row_number
-from tiffin.session import shared_dir
+from tiffin.sources.runs import new_run_id, run_log
 
 BUCKET = "key_bucket"
+VERSION = "version"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+def _log(spark: SparkSession, target: str) -> DataFrame | None:
+    return run_log(spark, target)
 
 
 def committed_batches(spark: SparkSession, target: str) -> set[int]:
-    marker = f"{target.rstrip('/')}/_merge_commits"
-    if not _exists(spark, marker):
+    """Batch ids already merged into ``target``."""
+    log = _log(spark, target)
+    if log is None:
         return set()
-    return {r.batch_id for r in spark.read.parquet(marker).select("batch_id").distinct().collect()}
+    return {int(r.tag) for r in log.filter(F.col("tag") != "").select("tag").distinct().collect()}
+
+
+def read_target(spark: SparkSession, target: str) -> DataFrame | None:
+    """Current rows of ``target``: each bucket's latest logged version."""
+    log = _log(spark, target)
+    if log is None:
+        return None
+    data = spark.read.parquet(f"{target.rstrip('/')}/data")
+    versions = log.select(F.col("run_id").alias(VERSION))
+    logged = data.join(F.broadcast(versions), VERSION, "left_semi")
+    latest = logged.groupBy(BUCKET).agg(F.max(VERSION).alias(VERSION))
+    return logged.join(F.broadcast(latest), [BUCKET, VERSION], "left_semi").drop(VERSION)
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, target: str, key: str, buckets: int,
                 batch_id: int | None = None) -> None:
     """Insert rows with new keys and replace rows with existing keys."""
-    shared_dir(spark)
     b = batch.dropDuplicates([key]).withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
-    if _exists(spark, target):
-        current = spark.read.parquet(target)
+    current = read_target(spark, target)
+    if current is not None:
         touched = b.select(BUCKET).distinct()
         kept = (current.join(F.broadcast(touched), BUCKET, "left_semi")
                 .join(b.select(key), key, "left_anti"))
         merged = kept.unionByName(b.select(*current.columns))
     else:
         merged = b
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(target))
-    if batch_id is not None:
-        spark.createDataFrame([(batch_id,)], "batch_id int").write.mode("append") \
-            .parquet(f"{target.rstrip('/')}/_merge_commits")
+    version = new_run_id()
+    merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(
+        f"{target.rstrip('/')}/data/{VERSION}={version}")
+    spark.createDataFrame([(version, "" if batch_id is None else str(batch_id))],
+                          "run_id string, tag string").coalesce(1).write.mode("append") \
+        .parquet(f"{target.rstrip('/')}/_runs")
 
 
 def number_batches(rows: DataFrame, batch_rows: int) -> DataFrame:
@@ -66,8 +75,7 @@ def number_batches(rows: DataFrame, batch_rows: int) -> DataFrame:
 def merge_in_batches(spark: SparkSession, rows: DataFrame, target: str, key: str,
                      batch_rows: int, buckets: int = 16) -> DataFrame:
     """Merge ``rows`` into ``target`` in stored-order batches of ``batch_rows``,
-    skipping batches already committed, and return the target without its
-    bucket column."""
+    skipping batches already committed, and return the current target."""
     tagged = number_batches(rows, batch_rows)
     n_batches = tagged.agg(F.max("batch_id")).first()[0]
     done = committed_batches(spark, target)
@@ -76,7 +84,7 @@ def merge_in_batches(spark: SparkSession, rows: DataFrame, target: str, key: str
             continue
         merge_batch(spark, tagged.filter(F.col("batch_id") == batch_id).drop("batch_id"),
                     target, key, buckets, batch_id)
-    return spark.read.parquet(target).drop(BUCKET).select(*rows.columns)
+    return read_target(spark, target).select(*rows.columns)
 
 
 # DuckDB SQL stating the merged targets: one row per key, which under the

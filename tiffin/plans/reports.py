@@ -7,32 +7,32 @@ behind the latest pointer, and a rerun replaces every table at once.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LATEST = "_latest_run"
+from tiffin.sources.runs import latest_run, new_run_id, record_run, run_path
 
 
 def write_run(spark: SparkSession, out_folder: str, outputs: dict[str, Callable[[], DataFrame]],
               name_column: str = "table_name") -> DataFrame:
     """Write each output to ``{out_folder}/runs/{run}/{name}``, then mark the run
     latest. Returns one row per output with its written row count."""
-    run = uuid.uuid4().hex
-    base = f"{out_folder.rstrip('/')}/runs/{run}"
+    run = new_run_id()
+    base = run_path(out_folder, run)
     for name, build in outputs.items():
-        build().write.mode("overwrite").parquet(f"{base}/{name}")
-    spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("overwrite") \
-        .parquet(f"{out_folder.rstrip('/')}/{LATEST}")
+        build().write.mode("errorifexists").parquet(f"{base}/{name}")
+    record_run(spark, out_folder, run)
     return latest_counts(spark, out_folder, list(outputs), name_column)
 
 
 def read_latest(spark: SparkSession, out_folder: str, name: str) -> DataFrame:
     """Read output ``name`` of the latest completed run under ``out_folder``."""
-    run = spark.read.parquet(f"{out_folder.rstrip('/')}/{LATEST}").first()["run"]
-    return spark.read.parquet(f"{out_folder.rstrip('/')}/runs/{run}/{name}")
+    run = latest_run(spark, out_folder)
+    if run is None:
+        raise FileNotFoundError(f"no completed run under {out_folder}")
+    return spark.read.parquet(f"{run_path(out_folder, run)}/{name}")
 
 
 def latest_counts(spark: SparkSession, out_folder: str, names: list[str],

@@ -5,26 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.sources.runs import new_run_id, record_run, run_path
 from tiffin.sources.tables import CORE_TABLES, FOREIGN_KEYS, PRIMARY_KEYS
 
 
 def load_summary(spark: SparkSession, tables: dict[str, DataFrame], out_folder: str) -> DataFrame:
-    """Write each table's distinct rows to ``{out_folder}/{table}`` (parents
-    first, replacing earlier output) and report what the load found.
+    """Write each table's distinct rows into a new run folder under
+    ``out_folder`` (parents first; the run is logged as latest once all five
+    are written, which replaces earlier output without deleting it) and
+    report what the load found.
 
     One row per table: rows_read, rows_written (distinct rows, counted from the
     written files), duplicate_rows, key_violations (distinct rows whose key is
     NULL or shared with another distinct row) and orphan_rows (distinct rows
     with a non-null foreign key naming no parent row; each row counted once).
     """
+    run = new_run_id()
+    for name in CORE_TABLES:
+        tables[name].distinct().write.mode("errorifexists").parquet(f"{run_path(out_folder, run)}/{name}")
+    record_run(spark, out_folder, run)
     parts = []
     for name in CORE_TABLES:
         df = tables[name]
         key = PRIMARY_KEYS[name]
-        distinct_rows = df.distinct()
-        path = f"{out_folder.rstrip('/')}/{name}"
-        distinct_rows.write.mode("overwrite").parquet(path)
-        written = spark.read.parquet(path)
+        written = spark.read.parquet(f"{run_path(out_folder, run)}/{name}")
         key_n = written.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
         key_viol = key_n.agg(F.coalesce(F.sum(F.when(F.col(key).isNull() | (F.col("n") > 1), F.col("n"))),
                                         F.lit(0)).cast("bigint").alias("key_violations"))

@@ -4,8 +4,10 @@ Rows may arrive late (weeks after later-dated rows) and more than once. A
 repeated key is dropped by streaming de-duplication, whose state lives in the
 query's checkpoint, so a restart neither loses nor double-counts rows; no
 watermark is used because every row must count however late it arrives.
-The aggregate is written whole after each micro-batch (complete mode), so a
-replayed batch rewrites the same table.
+The aggregate is written whole after each micro-batch (complete mode) into
+a new snapshot folder that is logged once written; readers take the latest
+logged snapshot, so a replayed batch only adds an identical snapshot and no
+earlier file is deleted.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.functions.numeric import double_mean, round_half_up
 from tiffin.operators.facts import delivered
+from tiffin.sources.runs import latest_run, new_run_id, record_run, run_path
 from tiffin.sources.tables import DELIVERIES, FOOD_ORDERS
 
 
@@ -47,12 +50,22 @@ def partner_ratings_output(agg: DataFrame) -> DataFrame:
                       double_mean("rating_sum", "rated").alias("avg_rating"))
 
 
-def _overwrite_each_batch(out_path: str) -> Callable[[DataFrame, int], None]:
+def _snapshot_each_batch(out_path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+        run = f"{batch_id:012d}-{new_run_id()}"
+        batch.write.mode("errorifexists").parquet(run_path(out_path, run))
+        record_run(batch.sparkSession, out_path, run)
     return write
 
 
+def read_snapshot(spark: SparkSession, out_path: str) -> DataFrame:
+    """The latest snapshot of a running table."""
+    run = latest_run(spark, out_path)
+    if run is None:
+        raise FileNotFoundError(f"no snapshot under {out_path}")
+    return spark.read.parquet(run_path(out_path, run))
+
+
 def start_running_table(spark: SparkSession, source_path: str, schema, build: Callable[[DataFrame], DataFrame],
                         out_path: str, checkpoint_path: str, max_files_per_trigger: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
@@ -64,7 +77,7 @@ def start_running_table(spark: SparkSession, source_path: str, schema, build: Ca
     stream = reader.parquet(source_path)
     writer = (build(stream).writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint_path)
-              .foreachBatch(_overwrite_each_batch(out_path)))
+              .foreachBatch(_snapshot_each_batch(out_path)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -85,7 +98,7 @@ def delivered_orders_stream(spark: SparkSession, source_path: str, out_path: str
     return the running table."""
     run_to_end(spark, source_path, FOOD_ORDERS, daily_delivered, out_path, checkpoint_path,
                max_files_per_trigger)
-    return daily_delivered_output(spark.read.parquet(out_path))
+    return daily_delivered_output(read_snapshot(spark, out_path))
 
 
 def partner_rating_stream(spark: SparkSession, source_path: str, out_path: str,
@@ -94,5 +107,5 @@ def partner_rating_stream(spark: SparkSession, source_path: str, out_path: str,
     return the running table."""
     run_to_end(spark, source_path, DELIVERIES, partner_ratings, out_path, checkpoint_path,
                max_files_per_trigger)
-    return partner_ratings_output(spark.read.parquet(out_path))
+    return partner_ratings_output(read_snapshot(spark, out_path))
 
