@@ -43,6 +43,8 @@ CASES = {
     "city_revenue_share": (jobs.city_revenue_share, ins.CITY_REVENUE_SHARE_SQL),
     "cohort_retention": (jobs.cohort_retention, ins.COHORT_RETENTION_SQL),
     "customer_360": (jobs.customer_360, ins.CUSTOMER_360_SQL),
+    "repeat_rate_by_city": (jobs.repeat_rate_by_city, ins.REPEAT_RATE_BY_CITY_SQL),
+    "partner_utilization": (jobs.partner_utilization, ins.PARTNER_UTILIZATION_SQL),
     "order_time_features": (jobs.order_time_features, dm.ORDER_TIME_FEATURES_SQL),
     "peak_period_flags": (jobs.peak_period_flags, dm.PEAK_PERIOD_FLAGS_SQL),
     "event_calendar_enrich": (jobs.event_calendar_enrich, dm.EVENT_CALENDAR_ENRICH_SQL),

@@ -335,6 +335,16 @@ def customer_360(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_O
     return ins.customer_360(t.customers, t.orders, as_of)
 
 
+def repeat_rate_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return ins.repeat_rate_by_city(t.orders, t.customers)
+
+
+def partner_utilization(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return ins.partner_utilization(t.deliveries, t.orders, t.partners)
+
+
 def delivery_time_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return ins.delivery_time_quantiles_approx(t.deliveries, t.partners)

@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 from tiffin.functions.labels import value_segment
 from tiffin.functions.numeric import exact_mean, round_half_up, rounded_mean
 from tiffin.functions.time import month_key
-from tiffin.operators.cleaning import distinct_by_key
+from tiffin.operators.cleaning import distinct_by_key, distinct_deliveries_by_order
 from tiffin.operators.facts import delivered
 
 # Sketch accuracy for approximate percentiles: rank error ≤ n / accuracy.
@@ -136,6 +136,71 @@ def active_customers_approx(orders: DataFrame, rsd: float = DISTINCT_RSD) -> Dat
     return g.orderBy("month")
 
 
+def repeat_rate_by_city(orders: DataFrame, customers: DataFrame, within_days: int = 30) -> DataFrame:
+    """Per customer city: customers with a delivered order, and the share of
+    them whose next delivered order came within ``within_days`` of their first.
+
+    A customer's first date is a grouped minimum; orders are then counted per
+    customer up to first + within_days (a second grouped pass after a join on
+    customer_id), so no customer's orders are gathered into one window.
+    """
+    o = distinct_by_key(delivered(orders).filter(
+        F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()), "order_id") \
+        .select("customer_id", "order_date")
+    first = o.groupBy("customer_id").agg(F.min("order_date").alias("first_date"))
+    early = (o.join(first, "customer_id")
+             .filter(F.col("order_date") <= F.date_add("first_date", within_days))
+             .groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_early")))
+    per = early.join(customers.select("customer_id", "city"), "customer_id")
+    g = per.groupBy("city").agg(F.count(F.lit(1)).alias("customers"),
+                                F.count_if(F.col("n_early") >= 2).alias("repeat_customers"))
+    return g.select("city", "customers", "repeat_customers",
+                    (F.col("repeat_customers").cast("double") * 100.0 / F.col("customers").cast("double"))
+                    .alias("repeat_rate_pct")).orderBy(F.col("city").asc_nulls_last())
+
+
+def partner_utilization(deliveries: DataFrame, orders: DataFrame, partners: DataFrame) -> DataFrame:
+    """Per partner city and order date: deliveries, active partners and
+    deliveries per active partner (distinct rows; deliveries matched to their
+    order for the date and to their partner for the city)."""
+    d = distinct_deliveries_by_order(deliveries).filter(F.col("partner_id").isNotNull()) \
+        .select("order_id", "partner_id")
+    o = distinct_by_key(orders.filter(F.col("order_date").isNotNull()), "order_id") \
+        .select("order_id", "order_date")
+    per_partner_day = (d.join(o, "order_id").groupBy("partner_id", "order_date")
+                       .agg(F.count(F.lit(1)).alias("n")))
+    j = per_partner_day.join(partners.select("partner_id", "city"), "partner_id")
+    g = j.groupBy("city", "order_date").agg(F.sum("n").cast("bigint").alias("deliveries"),
+                                            F.count(F.lit(1)).alias("active_partners"))
+    return g.select("city", "order_date", "deliveries", "active_partners",
+                    (F.col("deliveries").cast("double") / F.col("active_partners").cast("double"))
+                    .alias("deliveries_per_partner")).orderBy("order_date", F.col("city").asc_nulls_last())
+
+
+REPEAT_RATE_BY_CITY_SQL = """
+WITH o AS (SELECT DISTINCT * FROM food_orders
+           WHERE order_status = 'Delivered' AND customer_id IS NOT NULL AND order_date IS NOT NULL),
+f AS (SELECT customer_id, min(order_date) AS fd FROM o GROUP BY customer_id),
+e AS (SELECT o.customer_id, count(*) AS n FROM o JOIN f USING (customer_id)
+      WHERE o.order_date <= f.fd + 30 GROUP BY o.customer_id),
+g AS (SELECT c.city, count(*) AS customers, count(*) FILTER (WHERE e.n >= 2) AS repeat_customers
+      FROM e JOIN customers c USING (customer_id) GROUP BY c.city)
+SELECT city, customers, repeat_customers,
+       CAST(repeat_customers AS DOUBLE) * 100.0 / CAST(customers AS DOUBLE) AS repeat_rate_pct
+FROM g
+"""
+
+PARTNER_UTILIZATION_SQL = """
+WITH d AS (SELECT DISTINCT * FROM deliveries WHERE order_id IS NOT NULL AND partner_id IS NOT NULL),
+o AS (SELECT DISTINCT * FROM food_orders WHERE order_date IS NOT NULL),
+j AS (SELECT p.city, o.order_date, d.partner_id FROM d JOIN o USING (order_id)
+      JOIN delivery_partners p ON d.partner_id = p.partner_id)
+SELECT city, order_date, count(*) AS deliveries, count(DISTINCT partner_id) AS active_partners,
+       CAST(count(*) AS DOUBLE) / CAST(count(DISTINCT partner_id) AS DOUBLE) AS deliveries_per_partner
+FROM j GROUP BY city, order_date
+"""
+
+
 LOYALTY_TIER_ORDER_VALUE_SQL = """
 WITH o AS (SELECT DISTINCT * FROM food_orders),
 g AS (SELECT c.loyalty_tier, count(*) AS n, sum(o.order_value) AS s, count(o.order_value) AS nv
