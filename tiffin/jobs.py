@@ -345,6 +345,11 @@ def partner_utilization(spark: SparkSession, folder: str) -> DataFrame:
     return ins.partner_utilization(t.deliveries, t.orders, t.partners)
 
 
+def late_delivery_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return ins.late_delivery_hotspots(t.deliveries, t.orders, t.customers)
+
+
 def delivery_time_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return ins.delivery_time_quantiles_approx(t.deliveries, t.partners)

@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 
 from tiffin.functions.labels import value_segment
 from tiffin.functions.numeric import exact_mean, round_half_up, rounded_mean
-from tiffin.functions.time import month_key
+from tiffin.functions.time import month_key, order_hour
 from tiffin.operators.cleaning import distinct_by_key, distinct_deliveries_by_order
 from tiffin.operators.facts import delivered
 
@@ -177,6 +177,42 @@ def partner_utilization(deliveries: DataFrame, orders: DataFrame, partners: Data
                     .alias("deliveries_per_partner")).orderBy("order_date", F.col("city").asc_nulls_last())
 
 
+def late_delivery_hotspots(deliveries: DataFrame, orders: DataFrame, customers: DataFrame,
+                           late_minutes: int = 45, very_late_minutes: int = 60) -> DataFrame:
+    """Per customer city and order hour: timed deliveries and the share over
+    ``late_minutes`` and over ``very_late_minutes`` (distinct rows; orders with
+    a malformed time are left out). Counts are pre-aggregated per customer
+    before the city is looked up."""
+    d = distinct_deliveries_by_order(deliveries).filter(F.col("delivery_time_minutes").isNotNull()) \
+        .select("order_id", "delivery_time_minutes")
+    o = distinct_by_key(orders.filter(F.col("customer_id").isNotNull()), "order_id") \
+        .select("order_id", "customer_id", order_hour().alias("order_hour")) \
+        .filter(F.col("order_hour").isNotNull())
+    m = F.col("delivery_time_minutes")
+    per = d.join(o, "order_id").groupBy("customer_id", "order_hour").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(m > late_minutes).alias("late"),
+        F.count_if(m > very_late_minutes).alias("very_late"))
+    g = per.join(customers.select("customer_id", "city"), "customer_id").groupBy("city", "order_hour").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("n", "late", "very_late")])
+    return g.select("city", "order_hour", F.col("n").alias("deliveries"),
+                    (F.col("late").cast("double") * 100.0 / F.col("n").cast("double")).alias("late_pct"),
+                    (F.col("very_late").cast("double") * 100.0 / F.col("n").cast("double")).alias("very_late_pct")) \
+        .orderBy(F.col("city").asc_nulls_last(), "order_hour")
+
+
+LATE_DELIVERY_HOTSPOTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM deliveries WHERE order_id IS NOT NULL AND delivery_time_minutes IS NOT NULL),
+o AS (SELECT DISTINCT * FROM food_orders WHERE customer_id IS NOT NULL
+        AND regexp_full_match(order_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')),
+j AS (SELECT c.city, CAST(substr(o.order_time, 1, 2) AS INTEGER) AS order_hour, d.delivery_time_minutes AS m
+      FROM d JOIN o USING (order_id) JOIN customers c ON o.customer_id = c.customer_id)
+SELECT city, order_hour, count(*) AS deliveries,
+       CAST(count(*) FILTER (WHERE m > 45) AS DOUBLE) * 100.0 / CAST(count(*) AS DOUBLE) AS late_pct,
+       CAST(count(*) FILTER (WHERE m > 60) AS DOUBLE) * 100.0 / CAST(count(*) AS DOUBLE) AS very_late_pct
+FROM j GROUP BY city, order_hour
+"""
+
+
 REPEAT_RATE_BY_CITY_SQL = """
 WITH o AS (SELECT DISTINCT * FROM food_orders
            WHERE order_status = 'Delivered' AND customer_id IS NOT NULL AND order_date IS NOT NULL),
