@@ -8,7 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tiffin.operators.merge import merge_batch, merge_in_batches, read_target
+from tiffin.operators.merge import committed_batches, merge_batch, merge_in_batches, read_target
 from tiffin.sources.catalog import register_tables, scan_registered
 from tiffin.sources.csv_io import csv_roundtrip
 from tiffin.sources.tables import CUSTOMERS, FOOD_ORDERS, conform
@@ -61,11 +61,12 @@ def test_conform_casts_and_fills_missing_columns(spark):
 def test_merge_in_batches_equals_distinct_rows_and_replays(spark, scratch):
     rows = [_order(i, dt.date(2024, 1, 1 + i % 20)) for i in range(40)]
     rows += rows[:5] + [rows[7]]           # repeated copies arrive later
-    src = _orders(spark, rows)
+    src = _orders(spark, rows).repartition(6)
     target = os.path.join(scratch, "orders")
-    out = merge_in_batches(spark, src, target, "order_id", batch_rows=7, buckets=4)
+    out = merge_in_batches(spark, src, target, "order_id", batches=6, buckets=4)
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, src.distinct().collect()))
-    again = merge_in_batches(spark, src, target, "order_id", batch_rows=7, buckets=4)
+    assert len(committed_batches(spark, target)) == 6
+    again = merge_in_batches(spark, src, target, "order_id", batches=6, buckets=4)
     assert again.count() == 40
     merge_batch(spark, src.limit(10), target, "order_id", 4)   # replaying a batch changes nothing
     final = read_target(spark, target)

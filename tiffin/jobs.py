@@ -439,22 +439,18 @@ def load_marketplace_tables(spark: SparkSession, folder: str) -> DataFrame:
     return loading.load_summary(spark, _core(t), _out(spark, "marketplace", folder))
 
 
-def _batch_rows(df: DataFrame, batches: int) -> int:
-    return max(1, -(-df.count() // batches))
-
-
 def orders_upsert_merge(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
-    """Merge the stored orders, in ``batches`` stored-order batches, into a new target."""
+    """Merge the stored orders, in up to ``batches`` stored-order batches, into a new target."""
     orders = _t(spark, folder).orders
     target = _out(spark, "orders_merge", folder) + f"/{uuid.uuid4().hex}"
-    return merge.merge_in_batches(spark, orders, target, "order_id", _batch_rows(orders, batches))
+    return merge.merge_in_batches(spark, orders, target, "order_id", batches)
 
 
 def deliveries_upsert_merge(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
     """Merge the stored deliveries, in ``batches`` stored-order batches, into a new target."""
     deliveries = _t(spark, folder).deliveries
     target = _out(spark, "deliveries_merge", folder) + f"/{uuid.uuid4().hex}"
-    return merge.merge_in_batches(spark, deliveries, target, "delivery_id", _batch_rows(deliveries, batches))
+    return merge.merge_in_batches(spark, deliveries, target, "delivery_id", batches)
 
 
 EXPLORATORY_OUTPUTS = ("headline_kpis", "monthly_revenue_normalized", "hourly_volume", "city_revenue",

@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.operators.ranking import add_row_number
 from tiffin.sources.runs import new_run_id, run_log
 
 BUCKET = "key_bucket"
@@ -46,8 +45,17 @@ def read_target(spark: SparkSession, target: str) -> DataFrame | None:
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, target: str, key: str, buckets: int,
-                batch_id: int | None = None) -> None:
-    """Insert rows with new keys and replace rows with existing keys."""
+                batch_id: int | None = None, staged: bool = False) -> None:
+    """Insert rows with new keys and replace rows with existing keys.
+
+    The batch is read three times (touched buckets, replaced keys, new rows),
+    so unless ``staged`` says it already reads back identically, it is first
+    written once to a new staging folder under the target.
+    """
+    if not staged:
+        stage = f"{target.rstrip('/')}/_staging/{new_run_id()}"
+        batch.write.mode("errorifexists").parquet(stage)
+        batch = spark.read.schema(batch.schema).parquet(stage)
     b = batch.dropDuplicates([key]).withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
     current = read_target(spark, target)
     if current is not None:
@@ -65,25 +73,38 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target: str, key: str, bu
         .parquet(f"{target.rstrip('/')}/_runs")
 
 
-def number_batches(rows: DataFrame, batch_rows: int) -> DataFrame:
-    """Tag rows with ``batch_id`` = stored position div ``batch_rows``."""
-    pos = rows.withColumn("__pos", F.monotonically_increasing_id())
-    numbered = add_row_number(pos, [F.col("__pos")], "__rn", bound=rows)
-    return numbered.withColumn("batch_id", ((F.col("__rn") - 1) / F.lit(batch_rows)).cast("int")).drop("__pos", "__rn")
+def number_batches(rows: DataFrame, batches: int) -> tuple[DataFrame, int]:
+    """Tag rows with ``batch_id`` 0 … batches-1 by input partition.
+
+    Input partitions of a file scan follow the stored order, so consecutive
+    partitions form each batch; no sort of the rows is needed. Returns the
+    tagged rows and the number of batches (at most the partition count).
+    """
+    parts = rows.rdd.getNumPartitions()
+    n = max(1, min(batches, parts))
+    tagged = rows.withColumn("batch_id", (F.spark_partition_id() * F.lit(n) / F.lit(parts)).cast("int"))
+    return tagged, n
 
 
 def merge_in_batches(spark: SparkSession, rows: DataFrame, target: str, key: str,
-                     batch_rows: int, buckets: int = 16) -> DataFrame:
-    """Merge ``rows`` into ``target`` in stored-order batches of ``batch_rows``,
-    skipping batches already committed, and return the current target."""
-    tagged = number_batches(rows, batch_rows)
-    n_batches = tagged.agg(F.max("batch_id")).first()[0]
+                     batches: int, buckets: int = 16) -> DataFrame:
+    """Merge ``rows`` into ``target`` in up to ``batches`` stored-order batches,
+    skipping batches already committed, and return the current target.
+
+    The tagged rows are staged once, partitioned by batch, in a new folder
+    under the target, so every batch reads exactly its own rows (partition
+    pruning) even if ``rows`` would not recompute identically.
+    """
+    tagged, n_batches = number_batches(rows, batches)
+    stage = f"{target.rstrip('/')}/_staging/{new_run_id()}"
+    tagged.write.mode("errorifexists").partitionBy("batch_id").parquet(stage)
+    staged = spark.read.schema(tagged.schema).parquet(stage)
     done = committed_batches(spark, target)
-    for batch_id in range(0 if n_batches is None else n_batches + 1):
+    for batch_id in range(n_batches):
         if batch_id in done:
             continue
-        merge_batch(spark, tagged.filter(F.col("batch_id") == batch_id).drop("batch_id"),
-                    target, key, buckets, batch_id)
+        merge_batch(spark, staged.filter(F.col("batch_id") == batch_id).drop("batch_id"),
+                    target, key, buckets, batch_id, staged=True)
     return read_target(spark, target).select(*rows.columns)
 
 
