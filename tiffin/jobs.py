@@ -7,8 +7,8 @@ table), runs one analysis and returns its DataFrame without collecting it.
 from __future__ import annotations
 
 import dataclasses
-import functools
 import datetime as dt
+import functools
 import hashlib
 import uuid
 
@@ -17,19 +17,17 @@ from pyspark.sql import functions as F
 
 from tiffin.functions import labels
 from tiffin.operators import assignment, cleaning, facts, merge, quality, scaling, stats
+from tiffin.plans import advanced as adv
 from tiffin.plans import demand as dm
+from tiffin.plans import exploratory as ex
 from tiffin.plans import insights as ins
 from tiffin.plans import reports
-
-from tiffin.plans import advanced as adv
-from tiffin.plans import exploratory as ex
 from tiffin.plans import sql_analyses as sq
 from tiffin.session import shared_dir
 from tiffin.sources import catalog, csv_io, loading, runs
 from tiffin.sources.tables import CORE_TABLES, MarketTables, conform
 
-# Reference date for churn reports when none is given: the day after the
-# order window in the bundled sample tables ends two months later.
+# As-of date used by the churn and customer-profile jobs when none is passed.
 DEFAULT_AS_OF = dt.date(2026, 3, 1)
 
 
