@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings the analyses are written for: ANSI arithmetic (division guarded with
-# try_divide), UTC for date arithmetic, and adaptive execution so shuffle
-# partition counts and skewed joins are re-planned from runtime statistics.
+# try_divide), UTC for date arithmetic, adaptive execution so shuffle
+# partition counts and skewed joins are re-planned from runtime statistics,
+# and cleanup of this application's own checkpoint files once unreferenced.
 DEFAULT_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
