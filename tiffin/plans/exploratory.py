@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.numeric import double_mean, share_pct
 from tiffin.functions.time import WEEKDAYS_MONDAY_FIRST, month_key, order_hour, weekday_index
-from tiffin.operators.cleaning import deduplicate, impute_median
-from tiffin.operators.facts import delivered_fact
+from tiffin.operators.cleaning import deduplicate, distinct_by_key, impute_median
+from tiffin.operators.facts import delivered, delivered_fact
 from tiffin.operators.stats import histogram, linear_trend, share_of_total, trend_points
 
 # Imputed minutes are widened by one decimal place: a median of an even count
@@ -24,8 +24,13 @@ IMPUTED_MINUTES_TYPE = "decimal(6,2)"
 
 
 def clean_orders(orders: DataFrame) -> DataFrame:
-    """Orders with identical repeated rows kept once."""
-    return deduplicate(orders)
+    """Orders with identical repeated rows kept once.
+
+    Rows sharing an order_id are identical copies, so keeping one row per
+    order_id is the same as keeping one of each repeated row, and leaves the
+    result partitioned by order_id for the join to deliveries.
+    """
+    return distinct_by_key(orders, "order_id")
 
 
 def clean_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -35,8 +40,12 @@ def clean_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def clean_fact(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Cleaned delivered orders left-joined to cleaned deliveries."""
-    return delivered_fact(clean_orders(orders), clean_deliveries(deliveries))
+    """Cleaned delivered orders left-joined to cleaned deliveries.
+
+    The status filter is applied before de-duplicating (copies share their
+    status), so it is pushed into the Parquet scan.
+    """
+    return delivered_fact(clean_orders(delivered(orders)), clean_deliveries(deliveries))
 
 
 def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
@@ -66,7 +75,7 @@ def headline_kpis(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     overall = o.agg(F.count(F.lit(1)).alias("total_orders"),
                     F.count_if(F.col("order_status") == "Cancelled").alias("c"))
     overall = overall.select("total_orders", share_pct("c", "total_orders").alias("cancel_rate"))
-    fact = delivered_fact(o, clean_deliveries(deliveries))
+    fact = clean_fact(orders, deliveries)
     fk = fact.agg(
         F.coalesce(F.sum("order_value"), F.lit(0)).cast("double").alias("total_revenue"),
         double_mean(F.sum("delivery_time_minutes"), F.count("delivery_time_minutes"))
