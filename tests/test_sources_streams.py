@@ -87,3 +87,26 @@ def test_stream_counts_late_and_repeated_rows_once_across_restart(spark, scratch
     assert sorted(map(tuple, result.collect())) == sorted(map(tuple, batch.collect()))
     jan2 = result.filter(F.col("order_date") == dt.date(2024, 1, 2)).first()
     assert jan2.delivered_orders == 10
+
+
+def test_partner_stream_counts_repeats_once_across_restart(spark, scratch):
+    from tiffin.sources.tables import DELIVERIES
+    from tiffin.streaming.running_tables import (partner_rating_stream, partner_ratings,
+                                                  partner_ratings_output)
+
+    def _delivery(i, partner, rating):
+        return (f"DEL{i:05d}", f"ORD{i:05d}", partner, D("2.00"), D("30.0"),
+                None if rating is None else D(rating), None)
+
+    first = [_delivery(i, f"P{i % 3}", "4.0" if i % 2 else None) for i in range(20)] + [_delivery(99, None, "5.0")]
+    second = first[:5] + [_delivery(i, "P7", "2.5") for i in range(100, 104)]
+    source = os.path.join(scratch, "source")
+    spark.createDataFrame(first, DELIVERIES).coalesce(1).write.mode("append").parquet(source)
+    out, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    partner_rating_stream(spark, source, out, ckpt, max_files_per_trigger=1)
+    spark.createDataFrame(second, DELIVERIES).coalesce(1).write.mode("append").parquet(source)
+    result = partner_rating_stream(spark, source, out, ckpt, max_files_per_trigger=1)
+    batch = partner_ratings_output(partner_ratings(spark.createDataFrame(first + second, DELIVERIES)))
+    assert sorted(map(tuple, result.collect())) == sorted(map(tuple, batch.collect()))
+    p7 = result.filter(F.col("partner_id") == "P7").first()
+    assert (p7.deliveries, p7.rated, p7.avg_rating) == (4, 4, 2.5)
