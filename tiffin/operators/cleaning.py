@@ -28,7 +28,19 @@ def distinct_by_key(df: DataFrame, key: str) -> DataFrame:
     return df.dropDuplicates([key])
 
 
-def distinct_deliveries_by_order(deliveries: DataFrame) -> DataFrame:
+def distinct_columns(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Distinct rows of ``df`` restricted to ``key`` and ``columns``.
+
+    Rows sharing ``key`` are identical copies, so distinct (key, columns)
+    tuples are exactly the needed columns of the distinct rows. Grouping on
+    the columns themselves keeps the aggregate hash-based (keeping text
+    columns beside a key would need a sort-based aggregate) and reads only the
+    needed columns from Parquet.
+    """
+    return df.select(key, *[c for c in columns if c != key]).distinct()
+
+
+def distinct_deliveries_by_order(deliveries: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Distinct delivery rows, hash-partitioned by ``order_id``.
 
     Rows sharing a delivery_id are copies, so they also share order_id: one
@@ -38,8 +50,11 @@ def distinct_deliveries_by_order(deliveries: DataFrame) -> DataFrame:
     rows, so order_id is not a skewed key. Rows with a NULL order_id match no
     order and are dropped first, so they cannot pile into one partition.
     """
-    return (deliveries.filter(F.col("order_id").isNotNull()).repartition("order_id")
-            .dropDuplicates(["order_id", "delivery_id"]))
+    cols = [c for c in columns if c not in ("order_id", "delivery_id")]
+    if not columns:
+        cols = [c for c in deliveries.columns if c not in ("order_id", "delivery_id")]
+    return (deliveries.filter(F.col("order_id").isNotNull())
+            .select("order_id", "delivery_id", *cols).repartition("order_id").distinct())
 
 
 def duplicate_count(df: DataFrame) -> DataFrame:

@@ -18,27 +18,27 @@ from pyspark.sql.window import Window
 from tiffin.functions.labels import value_segment
 from tiffin.functions.numeric import exact_mean, round_half_up, rounded_mean
 from tiffin.functions.time import month_key, order_hour, sunday_first_index, weekday_name
-from tiffin.operators.cleaning import distinct_by_key, distinct_deliveries_by_order
+from tiffin.operators.cleaning import distinct_columns, distinct_deliveries_by_order
 from tiffin.operators.facts import delivered
 from tiffin.operators.ranking import add_rank
 
 
-def _orders(orders: DataFrame) -> DataFrame:
-    return distinct_by_key(orders, "order_id")
+def _orders(orders: DataFrame, *columns: str) -> DataFrame:
+    return distinct_columns(orders, "order_id", columns)
 
 
-def _deliveries(deliveries: DataFrame) -> DataFrame:
-    return distinct_by_key(deliveries, "delivery_id")
+def _deliveries(deliveries: DataFrame, *columns: str) -> DataFrame:
+    return distinct_columns(deliveries, "delivery_id", columns)
 
 
-def _delivered_orders(orders: DataFrame) -> DataFrame:
+def _delivered_orders(orders: DataFrame, *columns: str) -> DataFrame:
     # Filter before de-duplicating (copies share their status), so the status
     # predicate is pushed into the Parquet scan.
-    return distinct_by_key(delivered(orders), "order_id")
+    return distinct_columns(delivered(orders), "order_id", columns)
 
 
-def _deliveries_by_order(deliveries: DataFrame) -> DataFrame:
-    return distinct_deliveries_by_order(deliveries)
+def _deliveries_by_order(deliveries: DataFrame, *columns: str) -> DataFrame:
+    return distinct_deliveries_by_order(deliveries, columns)
 
 
 def _money_aggs(value: str = "order_value"):
@@ -48,7 +48,7 @@ def _money_aggs(value: str = "order_value"):
 
 def business_overview(orders: DataFrame) -> DataFrame:
     """One row over all orders of every status: counts, revenue, cancellations."""
-    o = _orders(orders)
+    o = _orders(orders, "order_value", "order_status")
     agg = o.agg(F.count(F.lit(1)).alias("total_orders"), F.sum("order_value").alias("s"),
                 F.count("order_value").alias("n"),
                 F.count_if(F.col("order_status") == "Cancelled").alias("cancelled_orders"))
@@ -64,7 +64,7 @@ def business_overview(orders: DataFrame) -> DataFrame:
 def avg_delivery_time(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Mean delivery minutes over delivered orders paired with their delivery rows."""
     ids = _delivered_orders(orders).select("order_id")
-    pairs = _deliveries_by_order(deliveries).join(ids, "order_id", "left_semi")
+    pairs = _deliveries_by_order(deliveries, "delivery_time_minutes").join(ids, "order_id", "left_semi")
     return pairs.agg(
         rounded_mean(F.sum("delivery_time_minutes"), F.count("delivery_time_minutes"), 1)
         .alias("avg_delivery_time_mins"))
@@ -72,7 +72,7 @@ def avg_delivery_time(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def payment_breakdown(orders: DataFrame) -> DataFrame:
     """Orders, revenue and share of orders per payment method, every status."""
-    g = _orders(orders).groupBy("payment_method").agg(*_money_aggs())
+    g = _orders(orders, "payment_method", "order_value").groupBy("payment_method").agg(*_money_aggs())
     # One row per payment method: a global window over a handful of rows.
     total = F.sum("n_rows").over(Window.partitionBy())
     return g.select(
@@ -88,7 +88,7 @@ def _by_restaurant(o: DataFrame) -> DataFrame:
 
 def top_restaurants_by_revenue(orders: DataFrame, restaurants: DataFrame, n: int = 10) -> DataFrame:
     """The n restaurants with the most delivered revenue."""
-    per = _by_restaurant(_delivered_orders(orders))
+    per = _by_restaurant(_delivered_orders(orders, "restaurant_id", "order_value"))
     r = restaurants.select("restaurant_id", "restaurant_name", "city", "cuisine")
     joined = per.join(r, "restaurant_id")
     top = joined.orderBy(F.col("s_value").desc_nulls_last(), F.col("restaurant_id")).limit(n)
@@ -102,7 +102,7 @@ def top_restaurants_by_revenue(orders: DataFrame, restaurants: DataFrame, n: int
 
 def cuisine_performance(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Delivered orders, revenue and mean order value per cuisine."""
-    per = _by_restaurant(_delivered_orders(orders))
+    per = _by_restaurant(_delivered_orders(orders, "restaurant_id", "order_value"))
     joined = per.join(restaurants.select("restaurant_id", "cuisine"), "restaurant_id")
     g = joined.groupBy("cuisine").agg(F.sum("n_rows").alias("n"), F.sum("s_value").alias("s"),
                                       F.sum("n_value").alias("nv"))
@@ -115,8 +115,8 @@ def cuisine_performance(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
 
 def restaurant_ranking(orders: DataFrame, restaurants: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Rank restaurants by delivered revenue and order count (ties share a rank)."""
-    o = _delivered_orders(orders).select("order_id", "restaurant_id", "order_value")
-    d = _deliveries_by_order(deliveries).select("order_id", "delivery_time_minutes")
+    o = _delivered_orders(orders, "restaurant_id", "order_value")
+    d = _deliveries_by_order(deliveries, "delivery_time_minutes").select("order_id", "delivery_time_minutes")
     pairs = o.join(d, "order_id").filter(F.col("restaurant_id").isNotNull())
     per = pairs.groupBy("restaurant_id").agg(
         F.count(F.lit(1)).alias("total_orders"), F.sum("order_value").alias("s_value"),
@@ -143,7 +143,7 @@ def _by_customer(o: DataFrame) -> DataFrame:
 
 def most_active_customers(orders: DataFrame, customers: DataFrame, n: int = 10) -> DataFrame:
     """The n customers with the most delivered orders."""
-    per = _by_customer(_delivered_orders(orders))
+    per = _by_customer(_delivered_orders(orders, "customer_id", "order_value", "order_date"))
     c = customers.select("customer_id", "customer_name", "city", "loyalty_tier")
     top = per.join(c, "customer_id").orderBy(F.col("n_rows").desc(), "customer_id").limit(n)
     return top.select(
@@ -155,7 +155,7 @@ def most_active_customers(orders: DataFrame, customers: DataFrame, n: int = 10)
 
 def customer_lifetime_value(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per-customer delivered count, spend, first and last dates, span and segment."""
-    per = _by_customer(_delivered_orders(orders))
+    per = _by_customer(_delivered_orders(orders, "customer_id", "order_value", "order_date"))
     c = customers.select("customer_id", "customer_name", "city", "loyalty_tier")
     return per.join(c, "customer_id").select(
         "customer_id", "customer_name", "city", "loyalty_tier",
@@ -168,7 +168,7 @@ def customer_lifetime_value(orders: DataFrame, customers: DataFrame) -> DataFram
 
 def customer_rfm(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Recency (from the latest delivered date overall), frequency and monetary."""
-    per = _by_customer(_delivered_orders(orders))
+    per = _by_customer(_delivered_orders(orders, "customer_id", "order_value", "order_date"))
     c = customers.select("customer_id", "customer_name", "city")
     joined = per.join(c, "customer_id")
     # The latest date is a one-row aggregate, broadcast to every row.
@@ -185,7 +185,7 @@ def churn_risk(orders: DataFrame, customers: DataFrame, as_of: dt.date | str | N
                days: int = 60) -> DataFrame:
     """Customers whose last delivered order is more than ``days`` before ``as_of``."""
     as_of_col = F.current_date() if as_of is None else F.lit(str(as_of)).cast("date")
-    per = _by_customer(_delivered_orders(orders)).filter(F.col("last_date").isNotNull())
+    per = _by_customer(_delivered_orders(orders, "customer_id", "order_value", "order_date")).filter(F.col("last_date").isNotNull())
     c = customers.select("customer_id", "customer_name", "city", "loyalty_tier")
     out = per.join(c, "customer_id").select(
         "customer_id", "customer_name", "city", "loyalty_tier",
@@ -205,7 +205,8 @@ def _partner_aggs():
 
 def partner_efficiency(deliveries: DataFrame, partners: DataFrame) -> DataFrame:
     """Per-partner counts and means over all deliveries, with minutes per km."""
-    d = _deliveries(deliveries).filter(F.col("partner_id").isNotNull())
+    d = _deliveries(deliveries, "partner_id", "distance_km", "delivery_time_minutes", "delivery_rating") \
+        .filter(F.col("partner_id").isNotNull())
     per = d.groupBy("partner_id").agg(*_partner_aggs())
     p = partners.select("partner_id", "partner_name", "city", "vehicle_type", "experience_years")
     joined = per.join(p, "partner_id")
@@ -227,7 +228,8 @@ def partner_efficiency(deliveries: DataFrame, partners: DataFrame) -> DataFrame:
 
 def vehicle_performance(deliveries: DataFrame, partners: DataFrame) -> DataFrame:
     """Delivery count and means per vehicle type over all deliveries."""
-    d = _deliveries(deliveries).filter(F.col("partner_id").isNotNull())
+    d = _deliveries(deliveries, "partner_id", "distance_km", "delivery_time_minutes", "delivery_rating") \
+        .filter(F.col("partner_id").isNotNull())
     per = d.groupBy("partner_id").agg(*_partner_aggs())
     joined = per.join(partners.select("partner_id", "vehicle_type"), "partner_id")
     g = joined.groupBy("vehicle_type").agg(*[F.sum(c).alias(c) for c in (
@@ -241,8 +243,8 @@ def vehicle_performance(deliveries: DataFrame, partners: DataFrame) -> DataFrame
 
 def city_performance(orders: DataFrame, customers: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Delivered orders, revenue, order value and delivery time per customer city."""
-    o = _delivered_orders(orders).select("order_id", "customer_id", "order_value")
-    d = _deliveries_by_order(deliveries).select("order_id", "delivery_time_minutes")
+    o = _delivered_orders(orders, "customer_id", "order_value")
+    d = _deliveries_by_order(deliveries, "delivery_time_minutes").select("order_id", "delivery_time_minutes")
     pairs = o.join(d, "order_id").filter(F.col("customer_id").isNotNull())
     per = pairs.groupBy("customer_id").agg(
         *_money_aggs(), F.sum("delivery_time_minutes").alias("s_min"),
@@ -260,7 +262,8 @@ def city_performance(orders: DataFrame, customers: DataFrame, deliveries: DataFr
 
 def busiest_hours(orders: DataFrame) -> DataFrame:
     """Delivered orders and revenue per hour of day (bad or NULL times left out)."""
-    o = _delivered_orders(orders).select(order_hour().alias("order_hour"), "order_value")
+    o = _delivered_orders(orders, "order_time", "order_value").select(
+        order_hour().alias("order_hour"), "order_value")
     g = o.filter(F.col("order_hour").isNotNull()).groupBy("order_hour").agg(
         F.count(F.lit(1)).alias("total_orders"), F.sum("order_value").alias("s"))
     return g.select("order_hour", "total_orders", round_half_up("s", 2).alias("revenue")) \
@@ -269,7 +272,7 @@ def busiest_hours(orders: DataFrame) -> DataFrame:
 
 def weekday_revenue(orders: DataFrame) -> DataFrame:
     """Delivered orders and revenue per weekday, Sunday first."""
-    o = _delivered_orders(orders).filter(F.col("order_date").isNotNull())
+    o = _delivered_orders(orders, "order_date", "order_value").filter(F.col("order_date").isNotNull())
     g = o.groupBy(sunday_first_index().alias("dow"), weekday_name().alias("day_of_week")).agg(
         F.count(F.lit(1)).alias("total_orders"), F.sum("order_value").alias("s"))
     return g.orderBy("dow").select("day_of_week", "total_orders",
@@ -277,7 +280,7 @@ def weekday_revenue(orders: DataFrame) -> DataFrame:
 
 
 def _monthly_delivered(orders: DataFrame) -> DataFrame:
-    o = _delivered_orders(orders).filter(F.col("order_date").isNotNull())
+    o = _delivered_orders(orders, "order_date", "order_value").filter(F.col("order_date").isNotNull())
     return o.groupBy(month_key().alias("month")).agg(
         F.count(F.lit(1)).alias("total_orders"), F.sum("order_value").alias("s"))
 
