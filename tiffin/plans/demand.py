@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.labels import cut_left_closed
 from tiffin.functions.numeric import double_mean
 from tiffin.functions.time import month_key, order_hour, weekday_index, weekday_name
-from tiffin.operators.cleaning import deduplicate, distinct_by_key
+from tiffin.operators.cleaning import distinct_columns
 
 # Demand weight of each weekday, Monday first.
 WEEKDAY_WEIGHTS = (0.10, 0.11, 0.12, 0.12, 0.16, 0.20, 0.19)
@@ -64,7 +64,7 @@ def is_peak_hour(hour: Column) -> Column:
 
 def order_time_features(orders: DataFrame) -> DataFrame:
     """Hour, month number, month key and weekday name of every distinct order."""
-    o = deduplicate(orders)
+    o = distinct_columns(orders, "order_id", ["order_time", "order_date"])
     return o.select("order_id", order_hour().alias("order_hour"),
                     F.month("order_date").alias("month"), month_key().alias("order_month_str"),
                     weekday_name().alias("day_of_week"))
@@ -72,7 +72,8 @@ def order_time_features(orders: DataFrame) -> DataFrame:
 
 def peak_period_flags(orders: DataFrame) -> DataFrame:
     """Peak-hour and weekend flags of every distinct order."""
-    o = deduplicate(orders).select("order_id", order_hour().alias("order_hour"), "order_date")
+    o = distinct_columns(orders, "order_id", ["order_time", "order_date"]) \
+        .select("order_id", order_hour().alias("order_hour"), "order_date")
     return o.select(
         "order_id", "order_hour", is_peak_hour(F.col("order_hour")).alias("is_peak_hour"),
         (weekday_index() >= WEEKEND_FROM_INDEX).alias("is_weekend"))
@@ -94,7 +95,7 @@ def event_calendar_enrich(orders: DataFrame, calendar: DataFrame) -> DataFrame:
     No covering event gives NULL name and multiplier 1.0; a NULL date gives
     NULL for both.
     """
-    o = deduplicate(orders).select("order_id", "order_date")
+    o = distinct_columns(orders, "order_id", ["order_date"])
     by_date = _maybe_broadcast(calendar_by_date(calendar))
     j = o.join(by_date, o["order_date"] == by_date["event_date"], "left")
     return j.select(
@@ -113,7 +114,7 @@ def _weekday_weight(date: Column) -> Column:
 
 def expected_demand(orders: DataFrame, calendar: DataFrame, rainy_days: DataFrame) -> DataFrame:
     """Daily actual orders beside a demand weight and the expected count it implies."""
-    o = deduplicate(orders).filter(F.col("order_date").isNotNull())
+    o = distinct_columns(orders.filter(F.col("order_date").isNotNull()), "order_id", ["order_date"])
     daily = o.groupBy("order_date").agg(F.count(F.lit(1)).alias("actual_orders"))
     span = daily.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi"))
     spine = span.select(F.posexplode(F.sequence("lo", "hi")).alias("i", "order_date"),
@@ -144,10 +145,10 @@ def expected_delivery_time(deliveries: DataFrame, orders: DataFrame, restaurants
 
     Any NULL input gives NULL (never a clamp bound); gap = actual − expected.
     """
-    d = distinct_by_key(deliveries, "delivery_id").select(
-        "delivery_id", "order_id", "partner_id", "distance_km", "delivery_time_minutes")
-    o = distinct_by_key(orders, "order_id").select("order_id", "restaurant_id", "order_date",
-                                                   order_hour().alias("hour"))
+    d = distinct_columns(deliveries, "delivery_id",
+                         ["order_id", "partner_id", "distance_km", "delivery_time_minutes"])
+    o = distinct_columns(orders, "order_id", ["restaurant_id", "order_date", "order_time"]) \
+        .select("order_id", "restaurant_id", "order_date", order_hour().alias("hour"))
     r = restaurants.select("restaurant_id", "avg_prep_time_minutes")
     p = partners.select("partner_id", "vehicle_type", "experience_years")
     rain = rainy_days.select(F.col("rain_date").alias("order_date"), F.lit(True).alias("rainy"))
@@ -172,7 +173,7 @@ def expected_delivery_time(deliveries: DataFrame, orders: DataFrame, restaurants
 
 def delivery_band_summary(deliveries: DataFrame) -> DataFrame:
     """Delivery count and mean rating per distance band and lateness class."""
-    d = distinct_by_key(deliveries, "delivery_id")
+    d = distinct_columns(deliveries, "delivery_id", ["distance_km", "delivery_time_minutes", "delivery_rating"])
     m = F.col("delivery_time_minutes")
     lateness = (F.when(m <= ON_TIME_MINUTES, "on time").when(m <= LATE_MINUTES, "late")
                 .when(m.isNotNull(), "very late"))

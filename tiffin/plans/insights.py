@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 from tiffin.functions.labels import value_segment
 from tiffin.functions.numeric import exact_mean, round_half_up, rounded_mean
 from tiffin.functions.time import month_key, order_hour
-from tiffin.operators.cleaning import distinct_by_key, distinct_deliveries_by_order
+from tiffin.operators.cleaning import distinct_columns, distinct_deliveries_by_order
 from tiffin.operators.facts import delivered
 
 # Sketch accuracy for approximate percentiles: rank error ≤ n / accuracy.
@@ -25,7 +25,8 @@ DISTINCT_RSD = 0.01
 
 def loyalty_tier_order_value(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Order count and mean order value per loyalty tier, every status."""
-    o = distinct_by_key(orders, "order_id").filter(F.col("customer_id").isNotNull())
+    o = distinct_columns(orders.filter(F.col("customer_id").isNotNull()), "order_id",
+                         ["customer_id", "order_value"])
     per = o.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"), F.sum("order_value").alias("s"),
                                        F.count("order_value").alias("nv"))
     g = per.join(customers.select("customer_id", "loyalty_tier"), "customer_id").groupBy("loyalty_tier") \
@@ -48,7 +49,8 @@ def city_revenue_share(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each customer city's share of delivered revenue and the running share
     from the largest city down (one row per city, so the ordered window over
     cities is small)."""
-    o = distinct_by_key(delivered(orders).filter(F.col("customer_id").isNotNull()), "order_id")
+    o = distinct_columns(delivered(orders).filter(F.col("customer_id").isNotNull()), "order_id",
+                         ["customer_id", "order_value"])
     per = o.groupBy("customer_id").agg(F.sum("order_value").alias("s"))
     g = per.join(customers.select("customer_id", "city"), "customer_id").groupBy("city") \
         .agg(F.sum("s").alias("s"))
@@ -74,8 +76,9 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     Activity is reduced to distinct (customer, month) pairs by a partial
     aggregate first, so a customer's window holds at most one row per month.
     """
-    o = distinct_by_key(delivered(orders).filter(
-        F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()), "order_id")
+    o = distinct_columns(delivered(orders).filter(
+        F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()), "order_id",
+        ["customer_id", "order_date"])
     activity = o.select("customer_id", month_key().alias("month")).distinct()
     activity = activity.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
     activity = activity.withColumn("month_offset", _month_index("month") - _month_index("cohort_month"))
@@ -100,7 +103,8 @@ def customer_360(customers: DataFrame, orders: DataFrame, as_of: dt.date | str,
                  churn_days: int = 60) -> DataFrame:
     """One profile row per customer: delivered orders, spend, last order,
     segment and churn flag (customers without orders included)."""
-    o = distinct_by_key(delivered(orders).filter(F.col("customer_id").isNotNull()), "order_id")
+    o = distinct_columns(delivered(orders).filter(F.col("customer_id").isNotNull()), "order_id",
+                         ["customer_id", "order_value", "order_date"])
     per = o.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"), F.sum("order_value").alias("s"),
                                        F.max("order_date").alias("last_order_date"))
     c = customers.select("customer_id", "city", "loyalty_tier")
@@ -117,8 +121,9 @@ def delivery_time_quantiles_approx(deliveries: DataFrame, partners: DataFrame,
                                    accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
     """Approximate median, 90th and 95th percentile of delivery minutes per
     partner city, from a mergeable quantile sketch (rank error ≤ n / accuracy)."""
-    d = distinct_by_key(deliveries, "delivery_id").filter(
-        F.col("delivery_time_minutes").isNotNull() & F.col("partner_id").isNotNull()) \
+    d = distinct_columns(deliveries.filter(
+        F.col("delivery_time_minutes").isNotNull() & F.col("partner_id").isNotNull()), "delivery_id",
+        ["partner_id", "delivery_time_minutes"]) \
         .select("partner_id", F.col("delivery_time_minutes").cast("double").alias("m"))
     j = d.join(partners.select("partner_id", "city"), "partner_id")
     q = F.percentile_approx("m", [0.5, 0.9, 0.95], accuracy)
@@ -144,9 +149,9 @@ def repeat_rate_by_city(orders: DataFrame, customers: DataFrame, within_days: in
     customer up to first + within_days (a second grouped pass after a join on
     customer_id), so no customer's orders are gathered into one window.
     """
-    o = distinct_by_key(delivered(orders).filter(
-        F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()), "order_id") \
-        .select("customer_id", "order_date")
+    o = distinct_columns(delivered(orders).filter(
+        F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()), "order_id",
+        ["customer_id", "order_date"]).select("customer_id", "order_date")
     first = o.groupBy("customer_id").agg(F.min("order_date").alias("first_date"))
     early = (o.join(first, "customer_id")
              .filter(F.col("order_date") <= F.date_add("first_date", within_days))
@@ -163,10 +168,9 @@ def partner_utilization(deliveries: DataFrame, orders: DataFrame, partners: Data
     """Per partner city and order date: deliveries, active partners and
     deliveries per active partner (distinct rows; deliveries matched to their
     order for the date and to their partner for the city)."""
-    d = distinct_deliveries_by_order(deliveries).filter(F.col("partner_id").isNotNull()) \
+    d = distinct_deliveries_by_order(deliveries.filter(F.col("partner_id").isNotNull()), ["partner_id"]) \
         .select("order_id", "partner_id")
-    o = distinct_by_key(orders.filter(F.col("order_date").isNotNull()), "order_id") \
-        .select("order_id", "order_date")
+    o = distinct_columns(orders.filter(F.col("order_date").isNotNull()), "order_id", ["order_date"])
     per_partner_day = (d.join(o, "order_id").groupBy("partner_id", "order_date")
                        .agg(F.count(F.lit(1)).alias("n")))
     j = per_partner_day.join(partners.select("partner_id", "city"), "partner_id")
@@ -183,9 +187,10 @@ def late_delivery_hotspots(deliveries: DataFrame, orders: DataFrame, customers:
     ``late_minutes`` and over ``very_late_minutes`` (distinct rows; orders with
     a malformed time are left out). Counts are pre-aggregated per customer
     before the city is looked up."""
-    d = distinct_deliveries_by_order(deliveries).filter(F.col("delivery_time_minutes").isNotNull()) \
-        .select("order_id", "delivery_time_minutes")
-    o = distinct_by_key(orders.filter(F.col("customer_id").isNotNull()), "order_id") \
+    d = distinct_deliveries_by_order(deliveries.filter(F.col("delivery_time_minutes").isNotNull()),
+                                     ["delivery_time_minutes"]).select("order_id", "delivery_time_minutes")
+    o = distinct_columns(orders.filter(F.col("customer_id").isNotNull()), "order_id",
+                         ["customer_id", "order_time"]) \
         .select("order_id", "customer_id", order_hour().alias("order_hour")) \
         .filter(F.col("order_hour").isNotNull())
     m = F.col("delivery_time_minutes")
