@@ -9,13 +9,15 @@ values are unrounded.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.numeric import double_mean, share_pct
 from tiffin.functions.time import WEEKDAYS_MONDAY_FIRST, month_key, order_hour, weekday_index
-from tiffin.operators.cleaning import deduplicate, distinct_by_key, impute_median
-from tiffin.operators.facts import delivered, delivered_fact
+from tiffin.operators.cleaning import deduplicate, distinct_by_key, distinct_columns, impute_median
+from tiffin.operators.facts import FACT_DELIVERY_COLUMNS, delivered, delivered_fact
 from tiffin.operators.stats import histogram, linear_trend, share_of_total, trend_points
 
 # Imputed minutes are widened by one decimal place: a median of an even count
@@ -23,29 +25,44 @@ from tiffin.operators.stats import histogram, linear_trend, share_of_total, tren
 IMPUTED_MINUTES_TYPE = "decimal(6,2)"
 
 
-def clean_orders(orders: DataFrame) -> DataFrame:
+def clean_orders(orders: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Orders with identical repeated rows kept once.
 
     Rows sharing an order_id are identical copies, so keeping one row per
-    order_id is the same as keeping one of each repeated row, and leaves the
-    result partitioned by order_id for the join to deliveries.
+    order_id is the same as keeping one of each repeated row. With
+    ``columns``, only order_id and those columns are kept, which lets the
+    de-duplication group on the columns themselves and read only them.
     """
-    return distinct_by_key(orders, "order_id")
+    if columns is None:
+        return distinct_by_key(orders, "order_id")
+    return distinct_columns(orders, "order_id", columns)
+
 
+def clean_deliveries(deliveries: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Deliveries with repeats kept once and NULL minutes set to the exact median.
 
-def clean_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Deliveries with repeats kept once and NULL minutes set to the exact median."""
-    return impute_median(deduplicate(deliveries), "delivery_time_minutes",
-                         widen_to=IMPUTED_MINUTES_TYPE)
+    With ``columns`` only delivery_id, delivery_time_minutes and those columns
+    are kept; the median is the same, since each delivery keeps one row.
+    """
+    if columns is None:
+        base = deduplicate(deliveries)
+    else:
+        base = distinct_columns(deliveries, "delivery_id", ["delivery_time_minutes", *columns])
+    return impute_median(base, "delivery_time_minutes", widen_to=IMPUTED_MINUTES_TYPE)
 
 
-def clean_fact(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+def clean_fact(orders: DataFrame, deliveries: DataFrame, order_columns: Sequence[str] | None = None,
+               delivery_columns: Sequence[str] = FACT_DELIVERY_COLUMNS) -> DataFrame:
     """Cleaned delivered orders left-joined to cleaned deliveries.
 
     The status filter is applied before de-duplicating (copies share their
-    status), so it is pushed into the Parquet scan.
+    status), so it is pushed into the Parquet scan. ``order_columns`` narrows
+    the orders kept (order_id and order_status are always kept).
     """
-    return delivered_fact(clean_orders(delivered(orders)), clean_deliveries(deliveries))
+    cols = None if order_columns is None else ["order_status", *order_columns]
+    d_cols = [c for c in delivery_columns if c != "delivery_time_minutes"]
+    return delivered_fact(clean_orders(delivered(orders), cols),
+                          clean_deliveries(deliveries, ["order_id", *d_cols]), delivery_columns)
 
 
 def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
@@ -71,11 +88,11 @@ def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
 def headline_kpis(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     """One row: order count and cancel rate over all cleaned orders; revenue,
     mean delivery time and active customers over the cleaned fact."""
-    o = clean_orders(orders)
+    o = clean_orders(orders, ["order_status"])
     overall = o.agg(F.count(F.lit(1)).alias("total_orders"),
                     F.count_if(F.col("order_status") == "Cancelled").alias("c"))
     overall = overall.select("total_orders", share_pct("c", "total_orders").alias("cancel_rate"))
-    fact = clean_fact(orders, deliveries)
+    fact = clean_fact(orders, deliveries, ["customer_id", "order_value"], ["delivery_time_minutes"])
     fk = fact.agg(
         F.coalesce(F.sum("order_value"), F.lit(0)).cast("double").alias("total_revenue"),
         double_mean(F.sum("delivery_time_minutes"), F.count("delivery_time_minutes"))
@@ -86,7 +103,8 @@ def headline_kpis(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def monthly_revenue_normalized(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Delivered revenue per month, and scaled to a 30-day month."""
-    fact = clean_fact(orders, deliveries).filter(F.col("order_date").isNotNull())
+    fact = clean_fact(orders, deliveries, ["order_date", "order_value"], ["delivery_time_minutes"]) \
+        .filter(F.col("order_date").isNotNull())
     g = fact.groupBy(month_key().alias("order_month_str")).agg(
         F.coalesce(F.sum("order_value"), F.lit(0)).cast("double").alias("revenue"),
         F.min("order_date").alias("d"))
@@ -100,7 +118,7 @@ def monthly_revenue_normalized(orders: DataFrame, deliveries: DataFrame) -> Data
 
 def hourly_volume(orders: DataFrame, peak_ratio: float = 0.8) -> DataFrame:
     """Orders of every status per hour, flagging hours within peak_ratio of the busiest."""
-    o = clean_orders(orders).select(order_hour().alias("order_hour"))
+    o = clean_orders(orders, ["order_time"]).select(order_hour().alias("order_hour"))
     g = o.filter(F.col("order_hour").isNotNull()).groupBy("order_hour").agg(
         F.count(F.lit(1)).alias("orders"))
     busiest = g.agg(F.max("orders").alias("__max"))
@@ -113,7 +131,8 @@ def hourly_volume(orders: DataFrame, peak_ratio: float = 0.8) -> DataFrame:
 
 def city_revenue(orders: DataFrame, deliveries: DataFrame, customers: DataFrame) -> DataFrame:
     """Delivered revenue per customer city from the cleaned fact, smallest first."""
-    fact = clean_fact(orders, deliveries).filter(F.col("customer_id").isNotNull())
+    fact = clean_fact(orders, deliveries, ["customer_id", "order_value"], ["delivery_time_minutes"]) \
+        .filter(F.col("customer_id").isNotNull())
     per = fact.groupBy("customer_id").agg(F.sum("order_value").alias("s"))
     cities = customers.select("customer_id", "city").filter(F.col("city").isNotNull())
     g = per.join(cities, "customer_id").groupBy("city").agg(F.sum("s").alias("s"))
@@ -123,7 +142,8 @@ def city_revenue(orders: DataFrame, deliveries: DataFrame, customers: DataFrame)
 
 def cuisine_popularity(orders: DataFrame, deliveries: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Delivered order count per cuisine from the cleaned fact, with its share."""
-    fact = clean_fact(orders, deliveries).filter(F.col("restaurant_id").isNotNull())
+    fact = clean_fact(orders, deliveries, ["restaurant_id"], ["delivery_time_minutes"]) \
+        .filter(F.col("restaurant_id").isNotNull())
     per = fact.groupBy("restaurant_id").agg(F.count(F.lit(1)).alias("n"))
     r = restaurants.select("restaurant_id", "cuisine").filter(F.col("cuisine").isNotNull())
     g = per.join(r, "restaurant_id").groupBy("cuisine").agg(F.sum("n").cast("bigint").alias("orders"))
@@ -132,7 +152,7 @@ def cuisine_popularity(orders: DataFrame, deliveries: DataFrame, restaurants: Da
 
 def delivery_time_distribution(orders: DataFrame, deliveries: DataFrame, bins: int = 30) -> DataFrame:
     """Equal-width histogram of the fact's delivery minutes, with mean and median."""
-    mins = clean_fact(orders, deliveries).select("delivery_time_minutes")
+    mins = clean_fact(orders, deliveries, [], ["delivery_time_minutes"]).select("delivery_time_minutes")
     stats = [double_mean(F.sum("v"), F.count("v")).alias("mean_minutes"),
              F.median(F.col("v").cast("double")).alias("median_minutes")]
     return histogram(mins, "delivery_time_minutes", bins, extra_aggs=stats)
@@ -141,7 +161,8 @@ def delivery_time_distribution(orders: DataFrame, deliveries: DataFrame, bins: i
 def top_restaurants_labeled(orders: DataFrame, deliveries: DataFrame, restaurants: DataFrame,
                             n: int = 10) -> DataFrame:
     """The n largest restaurants by delivered revenue, smallest first, labelled."""
-    fact = clean_fact(orders, deliveries).filter(F.col("restaurant_id").isNotNull())
+    fact = clean_fact(orders, deliveries, ["restaurant_id", "order_value"], ["delivery_time_minutes"]) \
+        .filter(F.col("restaurant_id").isNotNull())
     per = fact.groupBy("restaurant_id").agg(
         F.coalesce(F.sum("order_value"), F.lit(0)).alias("s"))
     r = restaurants.select("restaurant_id", "restaurant_name", "cuisine") \
@@ -155,7 +176,7 @@ def top_restaurants_labeled(orders: DataFrame, deliveries: DataFrame, restaurant
 
 def weekday_volume(orders: DataFrame) -> DataFrame:
     """Orders of every status per weekday, Monday first, always seven rows."""
-    o = clean_orders(orders).filter(F.col("order_date").isNotNull())
+    o = clean_orders(orders, ["order_date"]).filter(F.col("order_date").isNotNull())
     g = o.groupBy(weekday_index().alias("wd")).agg(F.count(F.lit(1)).alias("orders"))
     spine = orders.sparkSession.createDataFrame(
         list(enumerate(WEEKDAYS_MONDAY_FIRST)), "wd int, day_of_week string")
@@ -165,7 +186,7 @@ def weekday_volume(orders: DataFrame) -> DataFrame:
 
 def partner_performance(deliveries: DataFrame, partners: DataFrame) -> DataFrame:
     """Per-partner delivery count, mean minutes and mean rating over cleaned deliveries."""
-    d = clean_deliveries(deliveries).filter(F.col("partner_id").isNotNull())
+    d = clean_deliveries(deliveries, ["partner_id", "delivery_rating"]).filter(F.col("partner_id").isNotNull())
     per = d.groupBy("partner_id").agg(
         F.count(F.lit(1)).alias("total_deliveries"),
         double_mean(F.sum("delivery_time_minutes"), F.count("delivery_time_minutes"))
@@ -180,13 +201,13 @@ def partner_performance(deliveries: DataFrame, partners: DataFrame) -> DataFrame
 
 def distance_time_trend(deliveries: DataFrame, points: int = 100) -> DataFrame:
     """Least-squares line of minutes on distance over cleaned deliveries, at even steps."""
-    d = clean_deliveries(deliveries).filter(F.col("distance_km").isNotNull())
+    d = clean_deliveries(deliveries, ["distance_km"]).filter(F.col("distance_km").isNotNull())
     return trend_points(linear_trend(d, "distance_km", "delivery_time_minutes"), points)
 
 
 def payment_method_counts(orders: DataFrame) -> DataFrame:
     """Order count of every status per non-null payment method, largest first."""
-    o = clean_orders(orders).filter(F.col("payment_method").isNotNull())
+    o = clean_orders(orders, ["payment_method"]).filter(F.col("payment_method").isNotNull())
     return o.groupBy("payment_method").agg(F.count(F.lit(1)).alias("orders")) \
         .orderBy(F.col("orders").desc(), "payment_method")
 
