@@ -34,3 +34,17 @@ def test_plan_is_native_and_has_no_cartesian_product(spark, sf001, name):
 def test_status_filter_reaches_the_scan(spark, sf001, name):
     plan = _plan(getattr(jobs, name)(spark, sf001))
     assert "EqualTo(order_status,Delivered)" in plan
+
+
+@pytest.mark.parametrize("name,exchanges", [("avg_delivery_time", 2), ("restaurant_ranking", 4),
+                                             ("city_performance", 5)])
+def test_order_delivery_join_shares_the_dedup_shuffle(spark, sf001, name, exchanges):
+    """Without broadcasts (as for large tables), each side is shuffled once on
+    order_id: the de-duplication exchange also serves the join."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(getattr(jobs, name)(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert plan.count("Exchange hashpartitioning") == exchanges

@@ -40,6 +40,17 @@ def distinct_columns(df: DataFrame, key: str, columns: Sequence[str]) -> DataFra
     return df.select(key, *[c for c in columns if c != key]).distinct()
 
 
+def distinct_orders_by_id(orders: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Distinct orders (order_id and ``columns``), hash-partitioned by order_id.
+
+    The same shuffle removes copies and places each order where a join on
+    order_id needs it; together with :func:`distinct_deliveries_by_order` the
+    order-delivery join then needs no further exchange on either side.
+    """
+    return orders.select("order_id", *[c for c in columns if c != "order_id"]) \
+        .repartition("order_id").distinct()
+
+
 def distinct_deliveries_by_order(deliveries: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Distinct delivery rows, hash-partitioned by ``order_id``.
 

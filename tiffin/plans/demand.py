@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.labels import cut_left_closed
 from tiffin.functions.numeric import double_mean
 from tiffin.functions.time import month_key, order_hour, weekday_index, weekday_name
-from tiffin.operators.cleaning import distinct_columns
+from tiffin.operators.cleaning import distinct_columns, distinct_deliveries_by_order, distinct_orders_by_id
 
 # Demand weight of each weekday, Monday first.
 WEEKDAY_WEIGHTS = (0.10, 0.11, 0.12, 0.12, 0.16, 0.20, 0.19)
@@ -145,9 +145,8 @@ def expected_delivery_time(deliveries: DataFrame, orders: DataFrame, restaurants
 
     Any NULL input gives NULL (never a clamp bound); gap = actual − expected.
     """
-    d = distinct_columns(deliveries, "delivery_id",
-                         ["order_id", "partner_id", "distance_km", "delivery_time_minutes"])
-    o = distinct_columns(orders, "order_id", ["restaurant_id", "order_date", "order_time"]) \
+    d = distinct_deliveries_by_order(deliveries, ["partner_id", "distance_km", "delivery_time_minutes"])
+    o = distinct_orders_by_id(orders, ["restaurant_id", "order_date", "order_time"]) \
         .select("order_id", "restaurant_id", "order_date", order_hour().alias("hour"))
     r = restaurants.select("restaurant_id", "avg_prep_time_minutes")
     p = partners.select("partner_id", "vehicle_type", "experience_years")

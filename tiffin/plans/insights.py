@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 from tiffin.functions.labels import value_segment
 from tiffin.functions.numeric import exact_mean, round_half_up, rounded_mean
 from tiffin.functions.time import month_key, order_hour
-from tiffin.operators.cleaning import distinct_columns, distinct_deliveries_by_order
+from tiffin.operators.cleaning import distinct_columns, distinct_deliveries_by_order, distinct_orders_by_id
 from tiffin.operators.facts import delivered
 
 # Sketch accuracy for approximate percentiles: rank error ≤ n / accuracy.
@@ -170,7 +170,7 @@ def partner_utilization(deliveries: DataFrame, orders: DataFrame, partners: Data
     order for the date and to their partner for the city)."""
     d = distinct_deliveries_by_order(deliveries.filter(F.col("partner_id").isNotNull()), ["partner_id"]) \
         .select("order_id", "partner_id")
-    o = distinct_columns(orders.filter(F.col("order_date").isNotNull()), "order_id", ["order_date"])
+    o = distinct_orders_by_id(orders.filter(F.col("order_date").isNotNull()), ["order_date"])
     per_partner_day = (d.join(o, "order_id").groupBy("partner_id", "order_date")
                        .agg(F.count(F.lit(1)).alias("n")))
     j = per_partner_day.join(partners.select("partner_id", "city"), "partner_id")
@@ -189,8 +189,7 @@ def late_delivery_hotspots(deliveries: DataFrame, orders: DataFrame, customers:
     before the city is looked up."""
     d = distinct_deliveries_by_order(deliveries.filter(F.col("delivery_time_minutes").isNotNull()),
                                      ["delivery_time_minutes"]).select("order_id", "delivery_time_minutes")
-    o = distinct_columns(orders.filter(F.col("customer_id").isNotNull()), "order_id",
-                         ["customer_id", "order_time"]) \
+    o = distinct_orders_by_id(orders.filter(F.col("customer_id").isNotNull()), ["customer_id", "order_time"]) \
         .select("order_id", "customer_id", order_hour().alias("order_hour")) \
         .filter(F.col("order_hour").isNotNull())
     m = F.col("delivery_time_minutes")

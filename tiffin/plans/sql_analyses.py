@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 from tiffin.functions.labels import value_segment
 from tiffin.functions.numeric import exact_mean, round_half_up, rounded_mean
 from tiffin.functions.time import month_key, order_hour, sunday_first_index, weekday_name
-from tiffin.operators.cleaning import distinct_columns, distinct_deliveries_by_order
+from tiffin.operators.cleaning import distinct_columns, distinct_deliveries_by_order, distinct_orders_by_id
 from tiffin.operators.facts import delivered
 from tiffin.operators.ranking import add_rank
 
@@ -41,6 +41,11 @@ def _deliveries_by_order(deliveries: DataFrame, *columns: str) -> DataFrame:
     return distinct_deliveries_by_order(deliveries, columns)
 
 
+def _delivered_orders_by_id(orders: DataFrame, *columns: str) -> DataFrame:
+    # Delivered orders clustered by order_id, ready for the join to deliveries.
+    return distinct_orders_by_id(delivered(orders), columns)
+
+
 def _money_aggs(value: str = "order_value"):
     return [F.count(F.lit(1)).alias("n_rows"), F.sum(value).alias("s_value"),
             F.count(value).alias("n_value")]
@@ -63,7 +68,7 @@ def business_overview(orders: DataFrame) -> DataFrame:
 
 def avg_delivery_time(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Mean delivery minutes over delivered orders paired with their delivery rows."""
-    ids = _delivered_orders(orders).select("order_id")
+    ids = _delivered_orders_by_id(orders)
     pairs = _deliveries_by_order(deliveries, "delivery_time_minutes").join(ids, "order_id", "left_semi")
     return pairs.agg(
         rounded_mean(F.sum("delivery_time_minutes"), F.count("delivery_time_minutes"), 1)
@@ -115,7 +120,7 @@ def cuisine_performance(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
 
 def restaurant_ranking(orders: DataFrame, restaurants: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Rank restaurants by delivered revenue and order count (ties share a rank)."""
-    o = _delivered_orders(orders, "restaurant_id", "order_value")
+    o = _delivered_orders_by_id(orders, "restaurant_id", "order_value")
     d = _deliveries_by_order(deliveries, "delivery_time_minutes").select("order_id", "delivery_time_minutes")
     pairs = o.join(d, "order_id").filter(F.col("restaurant_id").isNotNull())
     per = pairs.groupBy("restaurant_id").agg(
@@ -243,7 +248,7 @@ def vehicle_performance(deliveries: DataFrame, partners: DataFrame) -> DataFrame
 
 def city_performance(orders: DataFrame, customers: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Delivered orders, revenue, order value and delivery time per customer city."""
-    o = _delivered_orders(orders, "customer_id", "order_value")
+    o = _delivered_orders_by_id(orders, "customer_id", "order_value")
     d = _deliveries_by_order(deliveries, "delivery_time_minutes").select("order_id", "delivery_time_minutes")
     pairs = o.join(d, "order_id").filter(F.col("customer_id").isNotNull())
     per = pairs.groupBy("customer_id").agg(
