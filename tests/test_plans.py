@@ -36,11 +36,13 @@ def test_status_filter_reaches_the_scan(spark, sf001, name):
     assert "EqualTo(order_status,Delivered)" in plan
 
 
-@pytest.mark.parametrize("name,exchanges", [("avg_delivery_time", 2), ("restaurant_ranking", 4),
-                                             ("city_performance", 5)])
-def test_order_delivery_join_shares_the_dedup_shuffle(spark, sf001, name, exchanges):
-    """Without broadcasts (as for large tables), each side is shuffled once on
-    order_id: the de-duplication exchange also serves the join."""
+@pytest.mark.parametrize("name,exchanges", [("avg_delivery_time", 3), ("restaurant_ranking", 5),
+                                             ("city_performance", 6)])
+def test_order_delivery_join_shuffles_each_side_at_most_twice(spark, sf001, name, exchanges):
+    """Without broadcasts (as for large tables): orders are de-duplicated by
+    order_id after a map-side partial aggregate, and that exchange also serves
+    the join; deliveries are de-duplicated map-side first and shuffled once
+    more, as distinct rows, for the join. Then one exchange per grouping."""
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:

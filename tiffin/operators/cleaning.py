@@ -43,29 +43,29 @@ def distinct_columns(df: DataFrame, key: str, columns: Sequence[str]) -> DataFra
 def distinct_orders_by_id(orders: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Distinct orders (order_id and ``columns``), hash-partitioned by order_id.
 
-    The same shuffle removes copies and places each order where a join on
-    order_id needs it; together with :func:`distinct_deliveries_by_order` the
-    order-delivery join then needs no further exchange on either side.
+    Rows sharing an order_id are copies, so one row per order_id is kept. The
+    aggregate is partial on the map side, so even an order copied into a third
+    of all rows reaches the shuffle as one row per task, and its output is
+    already partitioned by order_id for a join on it.
     """
     return orders.select("order_id", *[c for c in columns if c != "order_id"]) \
-        .repartition("order_id").distinct()
+        .dropDuplicates(["order_id"])
 
 
 def distinct_deliveries_by_order(deliveries: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """Distinct delivery rows, hash-partitioned by ``order_id``.
-
-    Rows sharing a delivery_id are copies, so they also share order_id: one
-    shuffle on order_id both removes the copies and places each delivery
-    where a join or aggregate on order_id needs it, so that join adds no
-    second exchange of the deliveries. Each order has at most a few delivery
-    rows, so order_id is not a skewed key. Rows with a NULL order_id match no
-    order and are dropped first, so they cannot pile into one partition.
+    """Distinct delivery rows with a non-null order_id (order_id, delivery_id
+    and ``columns``; all columns when none are given).
+
+    Copies are collapsed by a partial (map-side) aggregate before any shuffle,
+    so a delivery copied into a large share of the rows cannot overload one
+    task; a join on order_id then shuffles only distinct rows. Rows with a
+    NULL order_id match no order and are dropped first.
     """
     cols = [c for c in columns if c not in ("order_id", "delivery_id")]
     if not columns:
         cols = [c for c in deliveries.columns if c not in ("order_id", "delivery_id")]
     return (deliveries.filter(F.col("order_id").isNotNull())
-            .select("order_id", "delivery_id", *cols).repartition("order_id").distinct())
+            .select("order_id", "delivery_id", *cols).distinct())
 
 
 def duplicate_count(df: DataFrame) -> DataFrame:
