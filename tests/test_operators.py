@@ -190,3 +190,11 @@ def test_weighted_match_stays_in_group_and_follows_weights(spark):
     north = [r.restaurant_id for r in out if r.city == "north"]
     share = north.count("r2") / len(north)
     assert abs(share - 0.75) < 0.05
+
+
+def test_money_labels(spark):
+    from tiffin.functions.numeric import money_label
+    df = spark.createDataFrame([(D("1420000.00"),), (D("27500000.00"),), (None,)], "x decimal(12,2)")
+    got = [(r.l, r.c) for r in df.select(money_label("x", "lakh").alias("l"),
+                                           money_label("x", "crore", 2).alias("c")).collect()]
+    assert got == [("14.2 L", "0.14 Cr"), ("275.0 L", "2.75 Cr"), (None, None)]
