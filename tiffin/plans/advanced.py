@@ -188,8 +188,13 @@ def city_hotspots(orders: DataFrame, deliveries: DataFrame, customers: DataFrame
         F.coalesce(F.col("s"), F.lit(0)).cast("double").alias("total_revenue"),
         double_mean("s", "nv").alias("avg_order_value"),
         double_mean("sm", "nm").alias("avg_del_time"))
-    scored = min_max_scale(both, ["total_orders"]).withColumnRenamed("total_orders_n", "demand_score")
-    return scored.orderBy(F.col("total_orders").desc(), "city")
+    # One row per city: the bounds come from a window over those few rows, so
+    # the city aggregate is not planned a second time for a bounds branch.
+    every_city = Window.partitionBy()
+    lo, hi = F.min("total_orders").over(every_city), F.max("total_orders").over(every_city)
+    score = F.when(hi == lo, F.lit(0.0)).otherwise((F.col("total_orders") - lo).cast("double")
+                                                    / (hi - lo).cast("double"))
+    return both.withColumn("demand_score", score).orderBy(F.col("total_orders").desc(), "city")
 
 
 # DuckDB SQL stating what each advanced analysis returns, over the raw tables.
