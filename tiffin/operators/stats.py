@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def _as_decimal(c: str, df: DataFrame):
@@ -109,14 +110,12 @@ def trend_points(fit: DataFrame, points: int = 100) -> DataFrame:
 def share_of_total(df: DataFrame, column: str, name: str = "pct") -> DataFrame:
     """Add ``name`` = 100 × column / total of column (unrounded double).
 
-    The total is a one-row aggregate broadcast to the rows, so no window
-    gathers the rows into one partition.
+    Meant for grouped results with few rows (segments, cuisines, payment
+    methods): the total is a window over those rows, so the grouped input is
+    planned once instead of again for a separate total branch.
     """
-    total = df.agg(F.sum(column).alias("__total"))
-    return (df.crossJoin(F.broadcast(total))
-            .withColumn(name, F.try_divide(F.col(column).cast("double") * 100.0,
-                                           F.col("__total").cast("double")))
-            .drop("__total"))
+    total = F.sum(column).over(Window.partitionBy())
+    return df.withColumn(name, F.try_divide(F.col(column).cast("double") * 100.0, total.cast("double")))
 
 
 # DuckDB SQL stating the regression and histogram of raw delivery distances.
