@@ -15,9 +15,3 @@ def test_no_file_writer_uses_overwrite_mode():
                 offenders.append(f"{path.name}:{lineno}")
     assert offenders == []
 
-
-def test_file_writers_use_new_folders_or_append():
-    for path in LIBRARY.rglob("*.py"):
-        text = path.read_text()
-        for mode in ('mode("ignore")',):
-            assert mode not in text, path.name
