@@ -36,179 +36,221 @@ def _t(spark: SparkSession, folder: str) -> MarketTables:
 
 
 def business_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """One row over all orders of every status: counts, revenue, cancellations."""
     return sq.business_overview(_t(spark, folder).orders)
 
 
 def avg_delivery_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean delivery minutes over delivered orders paired with their delivery rows."""
     t = _t(spark, folder)
     return sq.avg_delivery_time(t.orders, t.deliveries)
 
 
 def payment_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, revenue and share of orders per payment method, every status."""
     return sq.payment_breakdown(_t(spark, folder).orders)
 
 
 def top_restaurants_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The n restaurants with the most delivered revenue."""
     t = _t(spark, folder)
     return sq.top_restaurants_by_revenue(t.orders, t.restaurants)
 
 
 def cuisine_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered orders, revenue and mean order value per cuisine."""
     t = _t(spark, folder)
     return sq.cuisine_performance(t.orders, t.restaurants)
 
 
 def restaurant_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank restaurants by delivered revenue and order count (ties share a rank)."""
     t = _t(spark, folder)
     return sq.restaurant_ranking(t.orders, t.restaurants, t.deliveries)
 
 
 def most_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The n customers with the most delivered orders."""
     t = _t(spark, folder)
     return sq.most_active_customers(t.orders, t.customers)
 
 
 def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-customer delivered count, spend, first and last dates, span and segment."""
     t = _t(spark, folder)
     return sq.customer_lifetime_value(t.orders, t.customers)
 
 
 def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency (from the latest delivered date overall), frequency and monetary."""
     t = _t(spark, folder)
     return sq.customer_rfm(t.orders, t.customers)
 
 
 def churn_risk(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Customers whose last delivered order is more than ``days`` before ``as_of``."""
     t = _t(spark, folder)
     return sq.churn_risk(t.orders, t.customers, as_of=as_of)
 
 
 def partner_efficiency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-partner counts and means over all deliveries, with minutes per km."""
     t = _t(spark, folder)
     return sq.partner_efficiency(t.deliveries, t.partners)
 
 
 def vehicle_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery count and means per vehicle type over all deliveries."""
     t = _t(spark, folder)
     return sq.vehicle_performance(t.deliveries, t.partners)
 
 
 def city_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered orders, revenue, order value and delivery time per customer city."""
     t = _t(spark, folder)
     return sq.city_performance(t.orders, t.customers, t.deliveries)
 
 
 def busiest_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered orders and revenue per hour of day (bad or NULL times left out)."""
     return sq.busiest_hours(_t(spark, folder).orders)
 
 
 def weekday_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered orders and revenue per weekday, Sunday first."""
     return sq.weekday_revenue(_t(spark, folder).orders)
 
 
 def monthly_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered revenue per month with the previous row's revenue and growth %."""
     return sq.monthly_revenue_growth(_t(spark, folder).orders)
 
 
 def peak_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered orders and revenue per month, ranked by unrounded revenue."""
     return sq.peak_months(_t(spark, folder).orders)
 
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, columns, and (for orders and deliveries) identical repeats removed."""
     t = _t(spark, folder)
     return ex.table_profile({name: t[name] for name in CORE_TABLES})
 
 
 def headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: order count and cancel rate over all cleaned orders; revenue, mean delivery time
+    and active customers over the cleaned fact.
+    """
     t = _t(spark, folder)
     return ex.headline_kpis(t.orders, t.deliveries)
 
 
 def monthly_revenue_normalized(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered revenue per month, and scaled to a 30-day month."""
     t = _t(spark, folder)
     return ex.monthly_revenue_normalized(t.orders, t.deliveries)
 
 
 def hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders of every status per hour, flagging hours within peak_ratio of the busiest."""
     return ex.hourly_volume(_t(spark, folder).orders)
 
 
 def city_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered revenue per customer city from the cleaned fact, smallest first."""
     t = _t(spark, folder)
     return ex.city_revenue(t.orders, t.deliveries, t.customers)
 
 
 def cuisine_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered order count per cuisine from the cleaned fact, with its share."""
     t = _t(spark, folder)
     return ex.cuisine_popularity(t.orders, t.deliveries, t.restaurants)
 
 
 def delivery_time_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Equal-width histogram of the fact's delivery minutes, with mean and median."""
     t = _t(spark, folder)
     return ex.delivery_time_distribution(t.orders, t.deliveries)
 
 
 def top_restaurants_labeled(spark: SparkSession, folder: str) -> DataFrame:
+    """The n largest restaurants by delivered revenue, smallest first, labelled."""
     t = _t(spark, folder)
     return ex.top_restaurants_labeled(t.orders, t.deliveries, t.restaurants)
 
 
 def weekday_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders of every status per weekday, Monday first, always seven rows."""
     return ex.weekday_volume(_t(spark, folder).orders)
 
 
 def partner_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-partner delivery count, mean minutes and mean rating over cleaned deliveries."""
     t = _t(spark, folder)
     return ex.partner_performance(t.deliveries, t.partners)
 
 
 def distance_time_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares line of minutes on distance over cleaned deliveries, at even steps."""
     return ex.distance_time_trend(_t(spark, folder).deliveries)
 
 
 def payment_method_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Order count of every status per non-null payment method, largest first."""
     return ex.payment_method_counts(_t(spark, folder).orders)
 
 
 def order_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored order rows and rows of the raw delivered-order fact."""
     t = _t(spark, folder)
     return adv.order_counts(t.orders, t.deliveries)
 
 
 def restaurant_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score restaurants by weighted min-max scaled rating, orders, revenue and speed."""
     t = _t(spark, folder)
     return adv.restaurant_scores(t.orders, t.deliveries, t.restaurants)
 
 
 def top_scored_restaurants(spark: SparkSession, folder: str) -> DataFrame:
+    """The n best-scored restaurants, listed from n-th to first, labelled 'name (city)'."""
     t = _t(spark, folder)
     return adv.top_scored_restaurants(t.orders, t.deliveries, t.restaurants)
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency (from the latest fact date plus one day), frequency, monetary, segment."""
     t = _t(spark, folder)
     return adv.customer_segments(t.orders, t.deliveries, t.customers)
 
 
 def segment_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and share of customers per value segment, largest first."""
     t = _t(spark, folder)
     return adv.segment_distribution(t.orders, t.deliveries, t.customers)
 
 
 def demand_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekday × hour order counts of every status, Monday first, zero-filled."""
     return adv.demand_heatmap(_t(spark, folder).orders)
 
 
 def monthly_order_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored order rows of every status per month."""
     return adv.monthly_order_volume(_t(spark, folder).orders)
 
 
 def partner_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-partner efficiency over raw deliveries, deliveries per hour and rating tier."""
     t = _t(spark, folder)
     return adv.partner_tiers(t.deliveries, t.partners)
 
 
 def city_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer city: fact orders, revenue and order value, mean delivery time over all
+    deliveries, and a min-max scaled demand score.
+    """
     t = _t(spark, folder)
     return adv.city_hotspots(t.orders, t.deliveries, t.customers)
 
@@ -228,18 +270,22 @@ def _core(t: MarketTables) -> dict[str, DataFrame]:
 
 
 def deduplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep one row of each group of rows identical in every column."""
     return cleaning.deduplicate(_t(spark, folder).orders)
 
 
 def impute_median(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries with repeats kept once and NULL minutes set to the exact median."""
     return ex.clean_deliveries(_t(spark, folder).deliveries)
 
 
 def order_time_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Hour, month number, month key and weekday name of every distinct order."""
     return dm.order_time_features(_t(spark, folder).orders)
 
 
 def delivered_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered orders left-joined to deliveries on ``order_id``."""
     t = _t(spark, folder)
     return facts.delivered_fact(t.orders, t.deliveries)
 
@@ -251,10 +297,12 @@ def min_max_scale(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def linear_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: n_points, slope, intercept, x_min, x_max of y = slope·x + intercept."""
     return stats.linear_trend(_t(spark, folder).deliveries, "distance_km", "delivery_time_minutes")
 
 
 def histogram(spark: SparkSession, folder: str, bins: int = 10) -> DataFrame:
+    """Equal-width histogram of the non-null values of ``column``, empty bins kept."""
     return stats.histogram(_t(spark, folder).deliveries, "distance_km", bins)
 
 
@@ -266,10 +314,12 @@ def cut_bins(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per table and key value that is NULL or held by two or more rows."""
     return quality.primary_key_violations(_core(_t(spark, folder)))
 
 
 def foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per relation and non-null child value that names no parent row."""
     return quality.foreign_key_violations(_core(_t(spark, folder)))
 
 
@@ -300,87 +350,123 @@ def quarantine_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_delivery_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of six mismatches between distinct orders and distinct deliveries."""
     t = _t(spark, folder)
     return quality.order_delivery_reconciliation(t.orders, t.deliveries)
 
 
 def city_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored city values that differ from another stored value only in case or surrounding white
+    space, with the rows of each dimension table using each.
+    """
     t = _t(spark, folder)
     return quality.city_name_variants(t.customers, t.restaurants, t.partners)
 
 
 def loyalty_tier_order_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Order count and mean order value per loyalty tier, every status."""
     t = _t(spark, folder)
     return ins.loyalty_tier_order_value(t.orders, t.customers)
 
 
 def rating_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean stored partner rating beside mean stored restaurant rating, and the gap."""
     t = _t(spark, folder)
     return ins.rating_comparison(t.partners, t.restaurants)
 
 
 def city_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer city's share of delivered revenue and the running share from the largest city
+    down (one row per city, so the ordered window over cities is small).
+    """
     t = _t(spark, folder)
     return ins.city_revenue_share(t.orders, t.customers)
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers by month of first delivered order: size and share active in each later month, up
+    to the last month in the data.
+    """
     return ins.cohort_retention(_t(spark, folder).orders)
 
 
 def customer_360(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """One profile row per customer: delivered orders, spend, last order, segment and churn flag
+    (customers without orders included).
+    """
     t = _t(spark, folder)
     return ins.customer_360(t.customers, t.orders, as_of)
 
 
 def repeat_rate_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer city: customers with a delivered order, and the share of them whose next
+    delivered order came within ``within_days`` of their first.
+    """
     t = _t(spark, folder)
     return ins.repeat_rate_by_city(t.orders, t.customers)
 
 
 def partner_utilization(spark: SparkSession, folder: str) -> DataFrame:
+    """Per partner city and order date: deliveries, active partners and deliveries per active
+    partner (distinct rows; deliveries matched to their order for the date and to their partner
+    for the city).
+    """
     t = _t(spark, folder)
     return ins.partner_utilization(t.deliveries, t.orders, t.partners)
 
 
 def late_delivery_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer city and order hour: timed deliveries and the share over ``late_minutes`` and
+    over ``very_late_minutes`` (distinct rows; orders with a malformed time are left out).
+    Counts are pre-aggregated per customer before the city is looked up.
+    """
     t = _t(spark, folder)
     return ins.late_delivery_hotspots(t.deliveries, t.orders, t.customers)
 
 
 def delivery_time_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 95th percentile of delivery minutes per partner city, from a
+    mergeable quantile sketch (rank error ≤ n / accuracy).
+    """
     t = _t(spark, folder)
     return ins.delivery_time_quantiles_approx(t.deliveries, t.partners)
 
 
 def active_customers_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact delivered orders and a sketch estimate of distinct customers per month."""
     return ins.active_customers_approx(_t(spark, folder).orders)
 
 
 def event_calendar_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct order with the name and multiplier of its covering event."""
     t = _t(spark, folder)
     return dm.event_calendar_enrich(t.orders, t.event_calendar)
 
 
 def expected_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily actual orders beside a demand weight and the expected count it implies."""
     t = _t(spark, folder)
     return dm.expected_demand(t.orders, t.event_calendar, t.rainy_days)
 
 
 def peak_period_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Peak-hour and weekend flags of every distinct order."""
     return dm.peak_period_flags(_t(spark, folder).orders)
 
 
 def expected_delivery_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected delivery minutes from preparation, distance, speed, traffic and rain."""
     t = _t(spark, folder)
     return dm.expected_delivery_time(t.deliveries, t.orders, t.restaurants, t.partners, t.rainy_days)
 
 
 def delivery_band_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery count and mean rating per distance band and lateness class."""
     return dm.delivery_band_summary(_t(spark, folder).deliveries)
 
 
 def disambiguate_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the city to every holder of a (cuisine, name) pair but the first by id."""
     return assignment.disambiguate_names(_t(spark, folder).restaurants)
 
 
@@ -408,6 +494,7 @@ def assign_partner(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def format_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Add ``name`` = prefix + key zero-padded to ``width`` digits."""
     cal = _t(spark, folder).event_calendar.select("entry_no")
     return assignment.format_ids(cal, "entry_no", "EVT", 6, "event_id")
 
@@ -422,17 +509,25 @@ def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each table as headed CSV into a new run folder under ``folder`` (logged as the latest
+    run, which replaces earlier output without deleting it) and read it back.
+    """
     t = _t(spark, folder)
     names = list(CORE_TABLES) + ["event_calendar", "rainy_days"]
     return csv_io.csv_roundtrip(spark, {n: t[n] for n in names}, _out(spark, "csv", folder))
 
 
 def register_tables(spark: SparkSession, folder: str, namespace: str = "food_delivery") -> DataFrame:
+    """Row count of each registered table, read back by its qualified name."""
     catalog.register_tables(spark, folder, namespace, _out(spark, "catalog", folder) + f"/{namespace}.db")
     return catalog.scan_registered(spark, namespace)
 
 
 def load_marketplace_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each table's distinct rows into a new run folder under ``out_folder`` (parents first;
+    the run is logged as latest once all five are written, which replaces earlier output without
+    deleting it) and report what the load found.
+    """
     t = _t(spark, folder)
     return loading.load_summary(spark, _core(t), _out(spark, "marketplace", folder))
 
