@@ -55,8 +55,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDO
     grams = windows.select("window", "window_hash").distinct()
     lengths = [row[0] for row in grams.select(F.size("window")).distinct().collect()]
     size = grams.agg(F.sum(F.octet_length(F.concat_ws(" ", "window")) + 16)).first()[0] or 0
-    if size <= BROADCAST_BYTES:
-        grams = F.broadcast(grams)
+    grams = F.broadcast(grams) if size <= BROADCAST_BYTES else grams.hint("merge")
 
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), normalised_words(F.col("text")).alias("words"))
     places = texts.select("doc_id", "text_hash", "words", F.posexplode("words").alias("begin", "word"))

@@ -59,9 +59,9 @@ class RollingHash:
         return mix((self.sums[end] - self.sums[begin]) * back[begin])
 
 
-def text_blocks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_blocks(texts: pa.Array, rows: int = 1 << 16) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield (first row, row after the last, their bytes, offsets of each row in
-    these). A null text is an empty one."""
+    these), at most ``rows`` rows at a time. A null text is an empty one."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -73,7 +73,7 @@ def text_blocks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
     row = 0
     while row < len(texts):
         after = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, "right")) - 1)
-        after = min(after, len(texts))
+        after = min(after, row + rows, len(texts))
         yield row, after, data[offsets[row]:offsets[after]], offsets[row:after + 1] - offsets[row]
         row = after
 
