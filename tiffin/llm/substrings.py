@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tiffin.llm.frames import match_documents
+from tiffin.llm.frames import checkpointed, match_documents
 from tiffin.llm.words import RollingHash, text_blocks, word_hashes, word_spans
 
 WINDOW_WORDS = 50
@@ -131,18 +131,22 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFr
     nodes = paths.groupBy("node").agg(F.count("*").alias("ways"), F.min("first").alias("node_first"), F.max("last").alias("node_last")) \
         .where("node_first < node_last").select("node", "ways")
     shared = paths.join(nodes, "node").select("node", "path", "first", "ways")
-    met = runs.join(shared, ["node", "path"])
-    repeated = met.where("first < doc_id") \
+    met = runs.join(shared, ["node", "path"]).where("first < doc_id or ways > 1") \
+        .select("doc_id", "text_hash", "begin", "windows", "node", (F.col("first") < F.col("doc_id")).alias("whole"))
+    met = checkpointed(met)
+    repeated = met.where("whole") \
         .select("doc_id", "text_hash", "begin", (F.col("begin") + F.col("windows") + (window - 1)).alias("end"))
 
-    # Paths that branch: one document's windows stand for each path.
-    branching = met.where("first = doc_id and ways > 1").groupBy("doc_id", "text_hash") \
+    # Paths that branch: one document's windows stand for each path. The texts are
+    # dealt out once, here and for the result.
+    branching = met.where("not whole").groupBy("doc_id", "text_hash") \
         .agg(F.collect_list(F.struct("begin", "windows", "node")).alias("runs"))
     windows = match_documents(texts, branching, "inner") \
         .select("doc_id", "text_hash", F.explode(_window_hashes(window)("text", "runs")).alias("w")).select("doc_id", "text_hash", "w.*")
     earliest = windows.groupBy("node", "window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")) \
         .where("first < last").select("node", "window", "first")
-    parts = windows.join(earliest, ["node", "window"]).where("first < doc_id") \
+    # Without coalesce, a filter on doc_id would reach this scan alone, and the texts be dealt out again.
+    parts = windows.join(earliest, ["node", "window"]).where("coalesce(first < doc_id, false)") \
         .select("doc_id", "text_hash", "begin", (F.col("begin") + window).alias("end"))
 
     spans = repeated.union(parts).groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
