@@ -8,11 +8,12 @@ gets; the counts of all other words stay in a table and are joined in.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm.frames import checkpointed
@@ -70,16 +71,21 @@ class _Trie:
         return found
 
 
-_tries: dict[int, _Trie] = {}
+_tries: dict[str, _Trie] = {}
 
 
-def _shared_trie(shared, places, order: int) -> _Trie:
-    """This worker's trie, mapped once from the broadcast buffer."""
-    key = shared._jbroadcast.id() if getattr(shared, "_jbroadcast", None) else id(shared)
-    if key not in _tries:
-        _tries.clear()
-        _tries[key] = _Trie(map_arrays(shared.value, places), order)
-    return _tries[key]
+class _SharedTrie:
+    """A trie sent to every executor, where each worker maps it once."""
+
+    def __init__(self, spark: SparkSession, arrays: dict[str, np.ndarray], order: int):
+        buffer, self.places = pack_arrays(arrays)
+        self.buffer, self.order, self.name = spark.sparkContext.broadcast(buffer), order, uuid.uuid4().hex
+
+    def get(self) -> _Trie:
+        if self.name not in _tries:
+            _tries.clear()
+            _tries[self.name] = _Trie(map_arrays(self.buffer.value, self.places), self.order)
+        return _tries[self.name]
 
 
 def _sum_counts(texts: DataFrame, keys_of) -> DataFrame:
@@ -122,9 +128,9 @@ class LanguageModel:
         self.arrays["base"] = logs
         levels = [(keys, n, 10 ** logs)]
         for level in range(1, order):
-            self._share(level)
+            self.trie = _SharedTrie(self.spark, self.arrays, level)
             levels.append(self._next_level(texts, level, levels))
-        self._share(order)
+        self.trie = _SharedTrie(self.spark, self.arrays, order)
 
     def _frequent(self, counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         """Keys, in order, and counts of the frequent n-grams: 1 / least_share at most."""
@@ -138,17 +144,13 @@ class LanguageModel:
         self.arrays[f"{level}.log"] = np.round(logs / -_STEP).astype(np.uint16)
         self.arrays[f"{level}.back"] = np.zeros(len(keys), dtype=np.uint16)
 
-    def _share(self, order: int) -> None:
-        buffer, self.places = pack_arrays(self.arrays)
-        self.shared, self.levels = self.spark.sparkContext.broadcast(buffer), order
-
     def _next_level(self, texts: DataFrame, level: int, levels: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Count the n-grams whose context is in the trie, keep the frequent ones and
         smooth them: each context's discounts and rarer words fall to the shorter one."""
-        shared, places, known = self.shared, self.places, self.levels
+        shared = self.trie
 
         def keys_of(tokens, first):
-            trie = _shared_trie(shared, places, known)
+            trie = shared.get()
             nodes = list(trie.nodes(tokens, first))
             place = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
             return trie.child_keys(nodes[0], nodes[-1], place >= level)[1]
@@ -173,10 +175,10 @@ class LanguageModel:
         """``doc`` (each row of ``docs`` as a struct), n_tokens (words and the end), n_known
         (of these, in the learnt texts), base_score (log10 probability by add-one
         smoothed word counts) and score (log10 probability by the model)."""
-        shared, places, order = self.shared, self.places, self.order
+        shared, order = self.trie, self.order
 
         def scores(texts: pa.Array) -> pa.Array:
-            trie = _shared_trie(shared, places, order)
+            trie = shared.get()
             logs = [trie.arrays[f"{n}.log"] for n in range(order)]
             backs = [trie.arrays[f"{n}.back"] for n in range(order)]
             out = {"n_tokens": [], "base": [], "gain": []}
