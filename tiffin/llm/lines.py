@@ -89,8 +89,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         .select(F.explode(F.arrays_zip(F.col("wanted.print").alias("print"), _chosen("text", F.col("wanted.chunk")).alias("passage"))).alias("s")) \
         .select("s.*")
 
-    repeats = chunks.join(first, "print").where(~F.struct("doc_id", "text_hash", "chunk").eqNullSafe(F.col("first"))) \
-        .select("doc_id", "text_hash", "chunk", "print").distinct().join(sources, "print") \
+    # One join deals with all places of a passage, so that a very common one can be split.
+    repeats = chunks.join(first.join(sources.distinct(), "print"), "print") \
+        .where(~F.struct("doc_id", "text_hash", "chunk").eqNullSafe(F.col("first"))) \
         .groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("chunk", "passage")).alias("repeats"))
     found = match_documents(packed_rows(docs), repeats, "left")
     return found.select("doc_id", "doc", _without("doc.text", "repeats").alias("left")).select("doc_id", "doc", "left.*")
