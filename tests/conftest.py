@@ -13,6 +13,10 @@ import pytest
 
 from tiffin.session import build_session
 
+# Python workers import the library from the same place as the tests.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.environ.get("PYTHONPATH", "")]).rstrip(os.pathsep)
+
 TABLES = ("customers", "restaurants", "delivery_partners", "food_orders", "deliveries",
           "event_calendar", "rainy_days")
 
