@@ -6,6 +6,8 @@ malformed times, orphans) so the edge cases are exercised.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from tests.conftest import duck
@@ -56,11 +58,15 @@ CASES = {
     "format_ids": (jobs.format_ids, assignment.FORMAT_IDS_SQL),
 }
 
+# These depend on the day; their SQL states it for this one.
+AS_OF = {"churn_risk": dt.date(2026, 3, 1), "customer_360": dt.date(2026, 3, 1)}
+
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_sql(spark, odd, name):
     job, sql = CASES[name]
-    assert_same_rows(job(spark, odd), duck(odd).execute(sql).fetchdf())
+    options = {"as_of": AS_OF[name]} if name in AS_OF else {}
+    assert_same_rows(job(spark, odd, **options), duck(odd).execute(sql).fetchdf())
 
 
 def test_top_k_order_is_kept(spark, odd):

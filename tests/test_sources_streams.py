@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tiffin.operators.merge import committed_batches, merge_batch, merge_in_batches, read_target
@@ -51,11 +52,13 @@ def test_register_tables_twice_and_scan(spark, sf001, scratch):
 
 
 def test_conform_casts_and_fills_missing_columns(spark):
-    raw = spark.createDataFrame([("ORD1", "12.345", "2024-01-01")], "order_id string, order_value string, order_date string")
+    raw = spark.createDataFrame([("ORD1", "12.34", "2024-01-01"), ("ORD2", "12.345", None)],
+                                "order_id string, order_value string, order_date string")
     out = conform(raw, "food_orders")
     assert out.columns == [f.name for f in FOOD_ORDERS.fields]
-    r = out.first()
-    assert r.order_value == D("12.35") and r.order_date == dt.date(2024, 1, 1) and r.customer_id is None
+    r, inexact = out.orderBy("order_id").collect()
+    assert inexact.order_value is None
+    assert r.order_value == D("12.34") and r.order_date == dt.date(2024, 1, 1) and r.customer_id is None
 
 
 def test_merge_in_batches_equals_distinct_rows_and_replays(spark, scratch):
@@ -73,6 +76,47 @@ def test_merge_in_batches_equals_distinct_rows_and_replays(spark, scratch):
     assert sorted(map(tuple, final.select(*src.columns).collect())) == sorted(map(tuple, src.distinct().collect()))
 
 
+def test_merge_resumes_after_a_stop_with_other_partitions(spark, scratch, monkeypatch):
+    from tiffin.operators import merge
+    rows = [_order(i, dt.date(2024, 1, 1 + i % 20)) for i in range(80)]
+    target, merged, real = os.path.join(scratch, "orders"), [], merge.merge_batch
+
+    def stops(*args, **kwargs):
+        if len(merged) == 2:
+            raise RuntimeError("stopped for the test")
+        merged.append(args[5])
+        real(*args, **kwargs)
+
+    monkeypatch.setattr(merge, "merge_batch", stops)
+    with pytest.raises(RuntimeError):
+        merge_in_batches(spark, _orders(spark, rows).repartition(5), target, "order_id", batches=8)
+    monkeypatch.undo()
+    out = merge_in_batches(spark, _orders(spark, rows).repartition(2), target, "order_id", batches=8)
+    assert sorted(r.order_id for r in out.collect()) == sorted(r[0] for r in rows)
+    assert committed_batches(spark, target) == set(range(8))
+
+
+def test_merge_keeps_the_later_version_of_a_row(spark, scratch):
+    first, later = _order(1, dt.date(2024, 1, 1)), _order(1, dt.date(2024, 1, 9))
+    for batches in (1, 2):
+        out = merge_in_batches(spark, _orders(spark, [first, later]).coalesce(1), os.path.join(scratch, f"v{batches}"), "order_id", batches)
+        assert [r.order_date for r in out.collect()] == [dt.date(2024, 1, 9)]
+
+
+def test_register_tables_leaves_foreign_tables_alone(spark, sf001, scratch):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS tiffin_owned LOCATION '{scratch}/owned.db'")
+    spark.range(3).write.saveAsTable("tiffin_owned.customers")
+    with pytest.raises(ValueError):
+        register_tables(spark, sf001, "tiffin_owned")
+    assert spark.table("tiffin_owned.customers").count() == 3
+
+
+def test_a_time_followed_by_a_line_feed_is_malformed(spark):
+    from tiffin.functions.time import order_hour
+    times = spark.createDataFrame([("12:30:00",), ("12:30:00\n",)], "order_time string")
+    assert [r[0] for r in times.select(order_hour()).collect()] == [12, None]
+
+
 def test_stream_counts_late_and_repeated_rows_once_across_restart(spark, scratch):
     source = os.path.join(scratch, "source")
     first = [_order(i, dt.date(2024, 3, 1 + i % 5)) for i in range(30)] + [_order(31, None)]

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Strict HH:mm:ss with hour 00-23, minute and second 00-59.
-TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 # Full English weekday names, Monday first.
 WEEKDAYS_MONDAY_FIRST = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday",

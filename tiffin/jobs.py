@@ -26,9 +26,7 @@ from tiffin.plans import sql_analyses as sq
 from tiffin.session import shared_dir
 from tiffin.sources import catalog, csv_io, loading, runs
 from tiffin.sources.tables import CORE_TABLES, MarketTables, conform
-
-# As-of date used by the churn and customer-profile jobs when none is passed.
-DEFAULT_AS_OF = dt.date(2026, 3, 1)
+from tiffin.streaming import running_tables
 
 
 def _t(spark: SparkSession, folder: str) -> MarketTables:
@@ -87,8 +85,8 @@ def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
     return sq.customer_rfm(t.orders, t.customers)
 
 
-def churn_risk(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Customers whose last delivered order is more than ``days`` before ``as_of``."""
+def churn_risk(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
+    """Customers whose last delivered order is more than 60 days before ``as_of``, by default today."""
     t = _t(spark, folder)
     return sq.churn_risk(t.orders, t.customers, as_of=as_of)
 
@@ -133,8 +131,7 @@ def peak_months(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, columns, and (for orders and deliveries) identical repeats removed."""
-    t = _t(spark, folder)
-    return ex.table_profile({name: t[name] for name in CORE_TABLES})
+    return ex.table_profile({name: spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet") for name in CORE_TABLES})
 
 
 def headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -390,7 +387,7 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return ins.cohort_retention(_t(spark, folder).orders)
 
 
-def customer_360(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def customer_360(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
     """One profile row per customer: delivered orders, spend, last order, segment and churn flag
     (customers without orders included).
     """
@@ -532,18 +529,36 @@ def load_marketplace_tables(spark: SparkSession, folder: str) -> DataFrame:
     return loading.load_summary(spark, _core(t), _out(spark, "marketplace", folder))
 
 
-def orders_upsert_merge(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
-    """Merge the stored orders, in up to ``batches`` stored-order batches, into a new target."""
-    orders = _t(spark, folder).orders
-    target = _out(spark, "orders_merge", folder) + f"/{uuid.uuid4().hex}"
-    return merge.merge_in_batches(spark, orders, target, "order_id", batches)
+def orders_upsert_merge(spark: SparkSession, folder: str, batches: int = 4, target: str | None = None) -> DataFrame:
+    """Merge the stored orders in ``batches`` stored-order batches into ``target``, by default
+    a new one. After a stop, a rerun with the same target goes on from its last committed batch.
+    """
+    target = target or _out(spark, "orders_merge", folder) + f"/{uuid.uuid4().hex}"
+    return merge.merge_in_batches(spark, _t(spark, folder).orders, target, "order_id", batches)
+
+
+def deliveries_upsert_merge(spark: SparkSession, folder: str, batches: int = 4, target: str | None = None) -> DataFrame:
+    """Merge the stored deliveries in ``batches`` stored-order batches into ``target``, by default
+    a new one. After a stop, a rerun with the same target goes on from its last committed batch.
+    """
+    target = target or _out(spark, "deliveries_merge", folder) + f"/{uuid.uuid4().hex}"
+    return merge.merge_in_batches(spark, _t(spark, folder).deliveries, target, "delivery_id", batches)
+
+
+def delivered_orders_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the stored orders into a new daily table of delivered orders.
+
+    A file stream takes no single file, but a pattern that matches it, or the
+    part files of a folder of that name.
+    """
+    out = _out(spark, "delivered_orders_stream", folder) + f"/{uuid.uuid4().hex}"
+    return running_tables.delivered_orders_stream(spark, f"{folder.rstrip('/')}/food_orders.parque[t]", f"{out}/table", f"{out}/checkpoint")
 
 
-def deliveries_upsert_merge(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
-    """Merge the stored deliveries, in ``batches`` stored-order batches, into a new target."""
-    deliveries = _t(spark, folder).deliveries
-    target = _out(spark, "deliveries_merge", folder) + f"/{uuid.uuid4().hex}"
-    return merge.merge_in_batches(spark, deliveries, target, "delivery_id", batches)
+def partner_rating_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the stored deliveries into a new table of each partner's ratings."""
+    out = _out(spark, "partner_rating_stream", folder) + f"/{uuid.uuid4().hex}"
+    return running_tables.partner_rating_stream(spark, f"{folder.rstrip('/')}/deliveries.parque[t]", f"{out}/table", f"{out}/checkpoint")
 
 
 EXPLORATORY_OUTPUTS = ("headline_kpis", "monthly_revenue_normalized", "hourly_volume", "city_revenue",
@@ -588,7 +603,7 @@ SQL_ANALYSES = ("business_overview", "avg_delivery_time", "payment_breakdown", "
                 "monthly_revenue_growth", "peak_months")
 
 
-def sql_analysis_report(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+def sql_analysis_report(spark: SparkSession, folder: str, as_of: dt.date | None = None,
                         namespace: str = "food_delivery") -> DataFrame:
     """Register the tables by name, run the seventeen SQL analyses over the
     registered tables and write each result."""

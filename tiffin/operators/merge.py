@@ -11,13 +11,16 @@ and a resumed run skips batches already logged.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.sources.runs import new_run_id, run_log
+from tiffin.sources.runs import new_run_id, record_run, run_log
 
 BUCKET = "key_bucket"
 VERSION = "version"
+POSITION = "stored_position"  # grows with the stored order of staged rows
 
 
 def _log(spark: SparkSession, target: str) -> DataFrame | None:
@@ -48,15 +51,16 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target: str, key: str, bu
                 batch_id: int | None = None, staged: bool = False) -> None:
     """Insert rows with new keys and replace rows with existing keys.
 
-    The batch is read three times (touched buckets, replaced keys, new rows),
-    so unless ``staged`` says it already reads back identically, it is first
+    Of rows that share a key, the one that comes last in the batch counts. The
+    batch is read three times (touched buckets, replaced keys, new rows), so
+    unless ``staged`` says it already reads back identically, it is first
     written once to a new staging folder under the target.
     """
     if not staged:
-        stage = f"{target.rstrip('/')}/_staging/{new_run_id()}"
-        batch.write.mode("errorifexists").parquet(stage)
-        batch = spark.read.schema(batch.schema).parquet(stage)
-    b = batch.dropDuplicates([key]).withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
+        batch = _stage(spark, batch, f"{target.rstrip('/')}/_staging/{new_run_id()}")
+    columns = [c for c in batch.columns if c != POSITION]
+    b = batch.groupBy(F.col(key).alias("merge_key")).agg(F.max_by(F.struct(*columns), POSITION).alias("row")) \
+        .select("row.*").withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
     current = read_target(spark, target)
     if current is not None:
         touched = b.select(BUCKET).distinct()
@@ -73,39 +77,49 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target: str, key: str, bu
         .parquet(f"{target.rstrip('/')}/_runs")
 
 
-def number_batches(rows: DataFrame, batches: int) -> tuple[DataFrame, int]:
-    """Tag rows with ``batch_id`` 0 … batches-1 by input partition.
+def _stage(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` once with their position, and read them back."""
+    placed = rows.withColumn(POSITION, F.monotonically_increasing_id())
+    placed.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(placed.schema).parquet(path)
 
-    Input partitions of a file scan follow the stored order, so consecutive
-    partitions form each batch; no sort of the rows is needed. Returns the
-    tagged rows and the number of batches (at most the partition count).
-    """
-    parts = rows.rdd.getNumPartitions()
-    n = max(1, min(batches, parts))
-    tagged = rows.withColumn("batch_id", (F.spark_partition_id() * F.lit(n) / F.lit(parts)).cast("int"))
-    return tagged, n
+
+def _batch_bounds(staged: DataFrame, batches: int) -> list[int]:
+    """First position of each batch, of nearly equal numbers of rows; none is empty."""
+    part = F.shiftright(POSITION, 33)  # positions count from zero in each input partition
+    sizes = staged.groupBy(part.alias("part")).count().orderBy("part").collect()
+    total = sum(n for _, n in sizes)
+    bounds, before = [], 0
+    starts = [k * total // min(batches, total) for k in range(min(batches, total))]
+    for number, n in sizes:
+        bounds += [(number << 33) + start - before for start in starts if before <= start < before + n]
+        before += n
+    return bounds
 
 
 def merge_in_batches(spark: SparkSession, rows: DataFrame, target: str, key: str,
                      batches: int, buckets: int = 16) -> DataFrame:
-    """Merge ``rows`` into ``target`` in up to ``batches`` stored-order batches,
-    skipping batches already committed, and return the current target.
+    """Merge ``rows`` into ``target`` in ``batches`` stored-order batches (fewer only
+    if there are fewer rows) and return the current target.
 
-    The tagged rows are staged once, partitioned by batch, in a new folder
-    under the target, so every batch reads exactly its own rows (partition
-    pruning) even if ``rows`` would not recompute identically.
+    The first run on a target stages the rows and logs the bounds of the
+    batches. A later run on it takes both from there, whatever the partitions of
+    ``rows`` are by then, and goes on after the last committed batch.
     """
-    tagged, n_batches = number_batches(rows, batches)
-    stage = f"{target.rstrip('/')}/_staging/{new_run_id()}"
-    tagged.write.mode("errorifexists").partitionBy("batch_id").parquet(stage)
-    staged = spark.read.schema(tagged.schema).parquet(stage)
-    done = committed_batches(spark, target)
-    for batch_id in range(n_batches):
-        if batch_id in done:
-            continue
-        merge_batch(spark, staged.filter(F.col("batch_id") == batch_id).drop("batch_id"),
-                    target, key, buckets, batch_id, staged=True)
-    return read_target(spark, target).select(*rows.columns)
+    log = f"{target.rstrip('/')}/_batches"
+    if run_log(spark, log) is None:
+        stage = new_run_id()
+        staged = _stage(spark, rows, f"{target.rstrip('/')}/_staging/{stage}")
+        record_run(spark, log, stage, json.dumps(_batch_bounds(staged, batches)))
+    stage, bounds = run_log(spark, log).orderBy("run_id").select("run_id", "tag").first()
+    staged = spark.read.parquet(f"{target.rstrip('/')}/_staging/{stage}")
+    bounds, done = json.loads(bounds), committed_batches(spark, target)
+    for batch_id, (begin, end) in enumerate(zip(bounds, [*bounds[1:], None], strict=True)):
+        if batch_id not in done:
+            batch = staged.where((F.col(POSITION) >= begin) & (F.lit(True) if end is None else F.col(POSITION) < end))
+            merge_batch(spark, batch, target, key, buckets, batch_id, staged=True)
+    merged = read_target(spark, target)
+    return rows.limit(0) if merged is None else merged.select(*rows.columns)
 
 
 # DuckDB SQL stating the merged targets: one row per key, which under the

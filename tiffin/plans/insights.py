@@ -99,7 +99,7 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     ).orderBy("cohort_month", "month_offset")
 
 
-def customer_360(customers: DataFrame, orders: DataFrame, as_of: dt.date | str,
+def customer_360(customers: DataFrame, orders: DataFrame, as_of: dt.date | str | None = None,
                  churn_days: int = 60) -> DataFrame:
     """One profile row per customer: delivered orders, spend, last order,
     segment and churn flag (customers without orders included)."""
@@ -111,7 +111,8 @@ def customer_360(customers: DataFrame, orders: DataFrame, as_of: dt.date | str,
     j = c.join(per, "customer_id", "left")
     n = F.coalesce(F.col("n"), F.lit(0))
     spent = F.coalesce(F.col("s"), F.lit(0).cast("decimal(20,2)"))
-    gap = F.datediff(F.lit(str(as_of)).cast("date"), F.col("last_order_date"))
+    today = F.current_date() if as_of is None else F.lit(str(as_of)).cast("date")
+    gap = F.datediff(today, F.col("last_order_date"))
     return j.select("customer_id", "city", "loyalty_tier", n.alias("delivered_orders"),
                     spent.cast("double").alias("total_spent"), "last_order_date",
                     value_segment(n, spent).alias("segment"), (gap > churn_days).alias("churn_risk"))
@@ -133,12 +134,16 @@ def delivery_time_quantiles_approx(deliveries: DataFrame, partners: DataFrame,
 
 
 def active_customers_approx(orders: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Exact delivered orders and a sketch estimate of distinct customers per month."""
+    """Exact delivered orders and a sketch estimate of distinct customers per month.
+
+    The two are aggregated apart: together, Spark would group by order first and
+    carry a sketch for each.
+    """
     o = delivered(orders).filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-    g = o.groupBy(month_key().alias("month")).agg(
-        F.count_distinct("order_id").alias("delivered_orders"),
+    exact = o.groupBy(month_key().alias("month")).agg(F.count_distinct("order_id").alias("delivered_orders"))
+    sketch = o.groupBy(month_key().alias("month")).agg(
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("active_customers_est"))
-    return g.orderBy("month")
+    return exact.join(sketch, "month").orderBy("month")
 
 
 def repeat_rate_by_city(orders: DataFrame, customers: DataFrame, within_days: int = 30) -> DataFrame:

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DateType, DecimalType, DoubleType, IntegerType,
-                               LongType, StringType, StructField, StructType)
+from pyspark.sql.types import (DataType, DateType, DecimalType, DoubleType, IntegerType,
+                               LongType, NumericType, StringType, StructField, StructType)
 
 
 def _schema(*cols: tuple[str, object]) -> StructType:
@@ -90,11 +90,20 @@ FOREIGN_KEYS = (
 )
 
 
+def _cast_exactly(value: Column, stored: DataType, declared: DataType) -> Column:
+    """``value`` in its declared type, or NULL where a number would change."""
+    cast = value.try_cast(declared)
+    if not isinstance(declared, NumericType):
+        return cast
+    full = value.try_cast("decimal(38,18)") if isinstance(stored, StringType) else value
+    return F.when(cast == full, cast)
+
+
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Give ``df`` the declared column names, order and types of ``table``.
 
-    Values are cast with ``try_cast`` semantics, so a value that cannot take
-    its type becomes NULL instead of failing the job.
+    A value that its declared type cannot hold exactly becomes NULL, rather than
+    being rounded or failing the job.
     """
     schema = SCHEMAS[table]
     present = set(df.columns)
@@ -103,7 +112,7 @@ def conform(df: DataFrame, table: str) -> DataFrame:
         if f.name in present:
             src = F.col(f.name)
             cols.append(src if df.schema[f.name].dataType == f.dataType
-                        else src.try_cast(f.dataType).alias(f.name))
+                        else _cast_exactly(src, df.schema[f.name].dataType, f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return df.select(*cols)

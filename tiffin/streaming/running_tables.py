@@ -109,3 +109,17 @@ def partner_rating_stream(spark: SparkSession, source_path: str, out_path: str,
                max_files_per_trigger)
     return partner_ratings_output(read_snapshot(spark, out_path))
 
+
+# DuckDB SQL stating what the tables hold once every stored row has arrived.
+DELIVERED_ORDERS_STREAM_SQL = """
+WITH o AS (SELECT DISTINCT * FROM food_orders WHERE order_status = 'Delivered' AND order_date IS NOT NULL)
+SELECT order_date, count(DISTINCT order_id) AS delivered_orders, CAST(round(sum(order_value), 2) AS DOUBLE) AS revenue
+FROM o GROUP BY order_date
+"""
+
+PARTNER_RATING_STREAM_SQL = """
+WITH d AS (SELECT DISTINCT * FROM deliveries WHERE partner_id IS NOT NULL)
+SELECT partner_id, count(DISTINCT delivery_id) AS deliveries, count(delivery_rating) AS rated,
+       CAST(sum(delivery_rating) AS DOUBLE) / CAST(NULLIF(count(delivery_rating), 0) AS DOUBLE) AS avg_rating
+FROM d GROUP BY partner_id
+"""
