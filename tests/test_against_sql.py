@@ -48,6 +48,8 @@ CASES = {
     "repeat_rate_by_city": (jobs.repeat_rate_by_city, ins.REPEAT_RATE_BY_CITY_SQL),
     "partner_utilization": (jobs.partner_utilization, ins.PARTNER_UTILIZATION_SQL),
     "late_delivery_hotspots": (jobs.late_delivery_hotspots, ins.LATE_DELIVERY_HOTSPOTS_SQL),
+    "payment_method_trend": (jobs.payment_method_trend, ins.PAYMENT_METHOD_TREND_SQL),
+    "restaurant_rating_drift": (jobs.restaurant_rating_drift, ins.RESTAURANT_RATING_DRIFT_SQL),
     "order_time_features": (jobs.order_time_features, dm.ORDER_TIME_FEATURES_SQL),
     "peak_period_flags": (jobs.peak_period_flags, dm.PEAK_PERIOD_FLAGS_SQL),
     "event_calendar_enrich": (jobs.event_calendar_enrich, dm.EVENT_CALENDAR_ENRICH_SQL),

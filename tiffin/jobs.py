@@ -387,6 +387,17 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return ins.cohort_retention(_t(spark, folder).orders)
 
 
+def payment_method_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly share of orders per payment method."""
+    return ins.payment_method_trend(_t(spark, folder).orders)
+
+
+def restaurant_rating_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each restaurant's stored rating beside the mean rating given on its deliveries, by month."""
+    t = _t(spark, folder)
+    return ins.restaurant_rating_drift(t.restaurants, t.orders, t.deliveries)
+
+
 def customer_360(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
     """One profile row per customer: delivered orders, spend, last order, segment and churn flag
     (customers without orders included).

@@ -246,6 +246,37 @@ FROM j GROUP BY city, order_date
 """
 
 
+def payment_method_trend(orders: DataFrame) -> DataFrame:
+    """Orders of every status by month and payment method, as a share of the month.
+
+    Every method found in any month has a row in each month, 0 where it was not
+    used; a missing method is one of its own.
+    """
+    o = distinct_columns(orders.filter(F.col("order_date").isNotNull()), "order_id", ["payment_method", "order_date"])
+    counts = o.groupBy(month_key().alias("month"), "payment_method").agg(F.count(F.lit(1)).alias("n"))
+    months = counts.groupBy("month").agg(F.sum("n").alias("all_orders"))
+    grid = months.crossJoin(counts.select(F.col("payment_method").alias("method")).distinct())  # months by methods: small
+    same = (F.col("m") == F.col("month")) & F.col("payment_method").eqNullSafe(F.col("method"))
+    n = F.coalesce("n", F.lit(0))
+    return grid.join(counts.withColumnRenamed("month", "m"), same, "left").select(
+        "month", F.col("method").alias("payment_method"), n.alias("total_orders"),
+        round_half_up(exact_mean((100 * n).cast("decimal(20,0)"), "all_orders"), 2).alias("pct_of_orders")).orderBy("month")
+
+
+def restaurant_rating_drift(restaurants: DataFrame, orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each restaurant's stored rating beside the mean rating given on its
+    deliveries, by month of the order."""
+    o = distinct_columns(orders.filter(F.col("order_date").isNotNull() & F.col("restaurant_id").isNotNull()), "order_id",
+                         ["restaurant_id", "order_date"])
+    d = distinct_columns(deliveries.filter(F.col("restaurant_rating").isNotNull()), "delivery_id", ["order_id", "restaurant_rating"])
+    given = d.join(o, "order_id").groupBy("restaurant_id", month_key().alias("month")).agg(
+        F.count(F.lit(1)).alias("rated_deliveries"), F.sum("restaurant_rating").alias("total"))
+    mean = exact_mean("total", "rated_deliveries")
+    return given.join(restaurants.select("restaurant_id", "restaurant_name", "rating").distinct(), "restaurant_id").select(
+        "restaurant_id", "month", "restaurant_name", F.col("rating").cast("double").alias("stored_rating"), "rated_deliveries",
+        round_half_up(mean, 2).alias("avg_given_rating"), round_half_up(mean - F.col("rating"), 2).alias("rating_drift"))
+
+
 LOYALTY_TIER_ORDER_VALUE_SQL = """
 WITH o AS (SELECT DISTINCT * FROM food_orders),
 g AS (SELECT c.loyalty_tier, count(*) AS n, sum(o.order_value) AS s, count(o.order_value) AS nv
@@ -301,3 +332,29 @@ SELECT customer_id, city, loyalty_tier, n AS delivered_orders, CAST(s AS DOUBLE)
        DATE '2026-03-01' - l > 60 AS churn_risk
 FROM j
 """
+
+# Shares and means are rounded half away from zero in whole numbers.
+PAYMENT_METHOD_TREND_SQL = """
+WITH o AS (SELECT strftime(order_date, '%Y-%m') AS month, payment_method
+           FROM (SELECT DISTINCT * FROM food_orders WHERE order_date IS NOT NULL)),
+     m AS (SELECT month, count(*) AS total FROM o GROUP BY month),
+     p AS (SELECT DISTINCT payment_method FROM o),
+     c AS (SELECT month, payment_method, count(*) AS n FROM o GROUP BY month, payment_method)
+SELECT m.month, p.payment_method, coalesce(c.n, 0) AS total_orders,
+       ((20000 * coalesce(c.n, 0) + m.total) // (2 * m.total)) / 100 AS pct_of_orders
+FROM m CROSS JOIN p LEFT JOIN c ON c.month = m.month AND c.payment_method IS NOT DISTINCT FROM p.payment_method
+"""
+
+RESTAURANT_RATING_DRIFT_SQL = """
+WITH o AS (SELECT DISTINCT * FROM food_orders WHERE order_date IS NOT NULL),
+     d AS (SELECT DISTINCT * FROM deliveries WHERE restaurant_rating IS NOT NULL),
+     r AS (SELECT DISTINCT * FROM restaurants),
+     g AS (SELECT r.restaurant_id, strftime(o.order_date, '%Y-%m') AS month, any_value(r.restaurant_name) AS restaurant_name,
+                  any_value(r.rating) AS rating, count(*) AS n, CAST(sum(d.restaurant_rating) * 10 AS BIGINT) AS tenths
+           FROM d JOIN o USING (order_id) JOIN r ON r.restaurant_id = o.restaurant_id GROUP BY ALL),
+     h AS (SELECT *, 10 * tenths - CAST(rating * 100 AS BIGINT) * n AS gap FROM g)
+SELECT restaurant_id, month, restaurant_name, CAST(rating AS DOUBLE) AS stored_rating, n AS rated_deliveries,
+       ((20 * tenths + n) // (2 * n)) / 100 AS avg_given_rating,
+       sign(gap) * ((2 * abs(gap) + n) // (2 * n)) / 100 AS rating_drift
+FROM h
+"""
