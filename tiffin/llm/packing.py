@@ -20,7 +20,7 @@ from tiffin.llm.frames import checkpointed
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
-_KNOWN_WORDS = 400_000  # a worker forgets its words beyond this number, to bound its memory
+_KNOWN_WORDS = 800_000  # a worker forgets its words beyond this number, to bound its memory
 _MARK = "|"
 
 
@@ -59,7 +59,7 @@ class WordTokenizer:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian bytes of ``dtype``."""
-        split = [(t or "").split(" ") for t in texts]
+        split = ((t or "").split(" ") for t in texts)
         out = []
         for some in itertools.batched(split, 256):
             new = {w for ws in some for w in ws}.difference(self.known)
