@@ -20,7 +20,7 @@ from tiffin.llm.frames import checkpointed
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
-_KNOWN_WORDS = 800_000  # a worker forgets its words beyond this number, to bound its memory
+_KNOWN_WORDS = 1_500_000  # a worker forgets its words beyond this number, to bound its memory
 _MARK = "|"
 
 
