@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import itertools
 import os
+import string
 import zlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +22,15 @@ from tiffin.llm.frames import checkpointed
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
-_KNOWN_WORDS = 1_500_000  # a worker forgets its words beyond this number, to bound its memory
+_KNOWN_WORDS = 600_000  # a worker remembers at most twice this number of words, to bound its memory
 _MARK = "|"
 
 
 class WordTokenizer:
     """Token ids of texts by a tokenizer that drops white space and never joins
     what it parts. So a text's ids are those of its words, and a word is encoded
-    once, however often it occurs."""
+    once, however often it occurs. Words are kept as UTF-8, with A-Z in lower
+    case where the tokenizer makes no difference."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -35,19 +38,22 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         self.mark = self._ids(_MARK)
+        letters = " ".join(string.ascii_uppercase)
+        self.caseless = self._ids(letters).tobytes() == self._ids(letters.lower()).tobytes()
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.dtype)
+        found, = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, dtype=self.dtype)
 
-    def _learn(self, new: list[str]) -> None:
+    def _encode_words(self, new: tuple[bytes, ...]) -> None:
         """Encode many words in one call, parted by a mark that none of them holds."""
-        if len(self.known) > _KNOWN_WORDS:
-            self.known.clear()
-        plain = [w for w in new if _MARK not in w]
+        mark = _MARK.encode()
+        plain = [w for w in new if mark not in w]
         if plain:
-            ids = self._ids(f" {_MARK} ".join(plain))
+            ids = self._ids((b" " + mark + b" ").join(plain).decode())
             cuts = np.flatnonzero(ids == self.mark[0])
             if len(self.mark) == 1 and len(cuts) == len(plain) - 1:
                 raw, width = ids.tobytes(), self.dtype.itemsize
@@ -55,20 +61,26 @@ class WordTokenizer:
                 self.known.update(zip(plain, map(raw.__getitem__, map(slice, begins, ends)), strict=True))
         for word in new:
             if word not in self.known:
-                self.known[word] = self._ids(word).tobytes()
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+                self.known[word] = self._ids(word.decode()).tobytes()
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Have all ``words`` in ``known``. When that is full it becomes ``older``, from
+        which words that occur again come back, so only rare ones are forgotten."""
+        missing = words.difference(self.known)
+        if len(self.known) + len(missing) > _KNOWN_WORDS:
+            self.older, self.known, missing = self.known, {}, words
+        again = missing.intersection(self.older)
+        self.known.update((w, self.older[w]) for w in again)
+        for new in itertools.batched(missing - again, 1024):
+            self._encode_words(new)
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Each text's ids as little-endian bytes of ``dtype``."""
-        split = ((t or "").split(" ") for t in texts)
-        out = []
-        for some in itertools.batched(split, 256):
-            new = {w for ws in some for w in ws}.difference(self.known)
-            if new:
-                self._learn(sorted(new))
-                if len(self.known) <= len(new):  # the words were forgotten before these were learnt
-                    self._learn(sorted({w for ws in some for w in ws}.difference(self.known)))
-            out += [b"".join(map(self.known.__getitem__, ws)) for ws in some]
-        return out
+        for some in itertools.batched(texts, 64):
+            raw = [(t or "").encode() for t in some]
+            split = [(t.lower() if self.caseless else t).split() for t in raw]
+            self._learn({w for ws in split for w in ws})
+            yield from [b"".join(map(self.known.__getitem__, ws)) for ws in split]
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -88,7 +100,7 @@ def tokenised(docs: DataFrame, tokenizer: str, end_token: int = END_TOKEN) -> Da
     def encode(texts: pa.Array) -> pa.Array:
         words = _tokenizer(tokenizer)
         end = np.array([end_token], dtype=words.dtype).tobytes()
-        return pa.array([ids + end for ids in words.encode(texts.to_pylist())], type=pa.binary())
+        return pa.array([ids + end for ids in words.encode(t.as_py() for t in texts)], type=pa.binary())
 
     return docs.select("doc_id", encode("text").alias("tokens"))
 
