@@ -22,7 +22,7 @@ from tiffin.llm.frames import checkpointed
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
-_KNOWN_WORDS = 600_000  # a worker remembers at most twice this number of words, to bound its memory
+_KNOWN_WORDS = 1_390_000  # a worker forgets its words beyond this number, to bound its memory
 _MARK = "|"
 
 
@@ -39,7 +39,6 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
         self.mark = self._ids(_MARK)
         letters = " ".join(string.ascii_uppercase)
         self.caseless = self._ids(letters).tobytes() == self._ids(letters.lower()).tobytes()
@@ -64,14 +63,11 @@ class WordTokenizer:
                 self.known[word] = self._ids(word.decode()).tobytes()
 
     def _learn(self, words: set[bytes]) -> None:
-        """Have all ``words`` in ``known``. When that is full it becomes ``older``, from
-        which words that occur again come back, so only rare ones are forgotten."""
+        """Have all ``words`` in ``known``, which starts anew when it is full."""
         missing = words.difference(self.known)
         if len(self.known) + len(missing) > _KNOWN_WORDS:
-            self.older, self.known, missing = self.known, {}, words
-        again = missing.intersection(self.older)
-        self.known.update((w, self.older[w]) for w in again)
-        for new in itertools.batched(missing - again, 1024):
+            self.known, missing = {}, words
+        for new in itertools.batched(missing, 1024):
             self._encode_words(new)
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
