@@ -199,6 +199,39 @@ def test_language_model_base_scores_and_order_of_pairs(spark, docs, texts, nothi
     assert empty.train_tokens == 0 and empty.score(docs).count() == docs.count()
 
 
+def test_language_model_keeps_every_pair_and_triple(docs, texts, monkeypatch):
+    """Against brute force, with one shard and with few common words and frequent ones split among many shards."""
+    lower = {i: [w.encode().lower() for w in words_of(t)] + [None] for i, t in enumerate(texts)}
+    learnt = [*lower.values(), lower[4], lower[5]]
+    grams = [collections.Counter(tuple(ws[k:k + n]) for ws in learnt for k in range(len(ws) - n + 1)) for n in (1, 2, 3)]
+    after = [collections.Counter(), *(collections.Counter(g[:-1] for g in level) for level in grams[1:])]
+    total = sum(grams[0].values()) + len(grams[0]) + 1
+
+    def chance(gram):
+        n = len(gram)
+        if n == 1:
+            return (grams[0][gram] + 1) / total
+        context, lesser = gram[:-1], chance(gram[1:])
+        if not after[n - 1][context]:
+            return lesser
+        return (max(grams[n - 1][gram] - 0.75, 0) + 0.75 * after[n - 1][context] * lesser) / grams[n - 2][context]
+
+    for size, share in ((language_model.SHARD_TOKENS, language_model.LEAST_SHARE), (150, 0.002)):
+        monkeypatch.setattr(language_model, "LEAST_SHARE", share)
+        found = by_id(language_model.LanguageModel(docs, shard_tokens=size).score(docs).select("doc.doc_id", "score"))
+        for i, ws in lower.items():
+            want = sum(np.log10(chance(tuple(ws[max(0, k - 2):k + 1]))) for k in range(len(ws)))
+            assert all(abs(r.score - want) < 1e-3 * len(ws) for r in found[i])
+
+
+def test_language_model_remembers_a_rare_pair_of_a_large_corpus(spark):
+    rows = [("a b",), ("c d",), ("x " * 1_500_000,)]
+    model = language_model.LanguageModel(spark.createDataFrame(rows, "text string"))
+    pairs = spark.createDataFrame([("a b",), ("a d",)], "key string").withColumn("text", F.col("key"))
+    scores = {r.key: r.score for r in model.score(pairs).select("doc.key", "score").collect()}
+    assert scores["a b"] > scores["a d"] + 1
+
+
 def test_text_measures_by_hand(docs, texts, nothing):
     found = by_id(quality.judge_quality(docs))
     for i, text in enumerate(texts):

@@ -1,221 +1,378 @@
 """Score whole texts with an n-gram language model of the corpus.
 
-All words are counted. Words and n-grams that make up a fixed share of the
-corpus, so at most that many of each length, form a trie which every executor
-gets; the counts of all other words stay in a table and are joined in.
+All words, pairs and triples of words are counted, however rare they are. They
+are dealt into shards by the word that a prediction follows, and each shard
+becomes a trie of its own. To score texts, their n-grams are sent to the shards
+that know them. So every part stays small, and only their number grows.
 """
 
 from __future__ import annotations
 
 import math
-import uuid
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.frames import checkpointed
-from tiffin.llm.ngram_trie import EliasFano, map_arrays, pack_arrays
-from tiffin.llm.words import LOWER, text_blocks, word_hashes, word_spans
+from tiffin.llm.ngram_trie import EliasFano
+from tiffin.llm.words import LOWER, mix, text_blocks, word_hashes, word_spans
 
 ORDER = 3
-# An n-gram is in the trie if it is at least this part of all tokens.
+# Tokens of the learnt texts for each shard, on average.
+SHARD_TOKENS = 1 << 21
+# Words that are at least this part of all tokens are known to every executor; the others are joined in.
 LEAST_SHARE = 1 / (1 << 20)
 DISCOUNT = 0.75
 _END = np.uint64(0x0123456789ABCDEF)  # stands for the end of a text
+_BEGIN = np.uint64(0x1123456789ABCDEF)  # stands before the first word of a text
+_ANY = np.uint64(0x2123456789ABCDEF)  # in place of a word: the count holds for all words there
 _STEP = 1 / 4096  # between quantised logarithms
+_HELD = 1 << 21  # numbers that a task gathers before it deals them out
 
+_Columns = tuple[np.ndarray, ...]
 
-def _streams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Token hashes of some texts, each followed by an end, and where each text begins."""
-    for _, _, data, offsets in text_blocks(texts):
+
+def _streams(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The first row of some texts, their token hashes, each text followed by an end, and where each begins."""
+    for row, _, data, offsets in text_blocks(texts):
         data = LOWER[data]
         begins, ends, first = word_spans(data, offsets)
-        yield np.insert(word_hashes(data, begins, ends), first[1:], _END), first + np.arange(len(first))
-
-
-def _find(keys: EliasFano, values: np.ndarray) -> np.ndarray:
-    """Index of each value, looked up once however often it occurs."""
-    distinct, back = np.unique(values, return_inverse=True)
-    return keys.find(distinct)[back]
-
-
-class _Trie:
-    """Levels of keys, with the logarithms of each node's probability and back-off."""
-
-    def __init__(self, arrays: dict[str, np.ndarray], order: int):
-        self.keys = [EliasFano({p: arrays[f"{n}.{p}"] for p in ("shape", "low", "high", "zeros")}) for n in range(order)]
-        self.arrays, self.words = arrays, max(1, self.keys[0].size)
-
-    def nodes(self, tokens: np.ndarray, first: np.ndarray) -> Iterator[np.ndarray]:
-        """For n = 1, 2, ... the node of the n tokens that end at each place, or -1."""
-        place = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
-        word = node = _find(self.keys[0], tokens)
-        yield node
-        for n, keys in enumerate(self.keys[1:], 1):
-            node = self.step(word, node, place >= n, keys)
-            yield node
-
-    def child_keys(self, word: np.ndarray, node: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where a known word follows a known context, and the key of the two."""
-        context = np.append(-1, node[:-1])
-        at = np.flatnonzero(inside & (context >= 0) & (word >= 0))
-        return at, context[at] * self.words + word[at]
-
-    def step(self, word: np.ndarray, node: np.ndarray, inside: np.ndarray, keys: EliasFano) -> np.ndarray:
-        at, wanted = self.child_keys(word, node, inside)
-        found = np.full(len(word), -1, dtype=np.int64)
-        found[at] = _find(keys, wanted)
-        return found
-
-
-_tries: dict[str, _Trie] = {}
-
+        yield row, np.insert(word_hashes(data, begins, ends), first[1:], _END), first + np.arange(len(first))
+
+
+def _gathered(pieces: Iterator[_Columns]) -> Iterator[_Columns]:
+    """The same columns in fewer, larger pieces."""
+    held, size = [], 0
+    for piece in pieces:
+        held.append(piece)
+        size += len(piece[0])
+        if size > _HELD:
+            yield tuple(map(np.concatenate, zip(*held, strict=True)))
+            held, size = [], 0
+    if size:
+        yield tuple(map(np.concatenate, zip(*held, strict=True)))
+
+
+def _grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[_Columns]:
+    """For each token after the first of a text: the word two before it, the word
+    before it, itself, and the text's hash if the batches have one."""
+    def pieces():
+        for batch in batches:
+            marks = batch["text_hash"].to_numpy() if "text_hash" in batch.schema.names else np.zeros(len(batch), np.int64)
+            for row, tokens, first in _streams(batch["text"]):
+                sizes = np.diff(first)
+                place = np.arange(len(tokens)) - np.repeat(first[:-1], sizes)
+                at = np.flatnonzero(place)
+                before = np.where((place[at] > 1) & (order > 2), tokens[at - 2], _BEGIN)
+                yield before, tokens[at - 1], tokens[at], np.repeat(marks[row:row + len(sizes)], sizes)[at]
+    return _gathered(pieces())
 
-class _SharedTrie:
-    """A trie sent to every executor, where each worker maps it once."""
 
-    def __init__(self, spark: SparkSession, arrays: dict[str, np.ndarray], order: int):
-        buffer, self.places = pack_arrays(arrays)
-        self.buffer, self.order, self.name = spark.sparkContext.broadcast(buffer), order, uuid.uuid4().hex
+def _distinct(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct row of the columns first stands, and how often it occurs."""
+    key = np.zeros(len(columns[0]), np.uint64)
+    for column in columns:
+        key = mix(key + column)
+    return np.unique(key, return_index=True, return_counts=True)[1:]
 
-    def get(self) -> _Trie:
-        if self.name not in _tries:
-            _tries.clear()
-            _tries[self.name] = _Trie(map_arrays(self.buffer.value, self.places), self.order)
-        return _tries[self.name]
 
+class _Shards:
+    """Deals n-grams out by their context. A word with more tokens than a shard
+    should have is dealt on by the word before it."""
 
-def _sum_counts(texts: DataFrame, keys_of) -> DataFrame:
-    """(key, n): how often ``keys_of(tokens, first)`` yields each key in all ``texts``."""
+    def __init__(self, number: int, frequent: list[tuple[int, int]]):
+        self.number = number
+        self.words = np.array([w for w, _ in frequent], dtype=np.int64).view(np.uint64)
+        order = np.argsort(self.words)
+        self.words, self.parts = self.words[order], np.array([n for _, n in frequent], dtype=np.uint64)[order]
+
+    def is_split(self, word: np.ndarray) -> np.ndarray:
+        return np.isin(word, self.words)
+
+    def of(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+        part = np.zeros(len(word), np.uint64)
+        at = np.flatnonzero(self.is_split(word))
+        part[at] = mix(before[at]) % self.parts[np.searchsorted(self.words, word[at])]
+        return self._place(word, part)
+
+    def all_of(self, word: np.uint64) -> np.ndarray:
+        """Every shard that a split word is dealt to."""
+        parts = np.arange(self.parts[np.searchsorted(self.words, word)], dtype=np.uint64)
+        return np.unique(self._place(np.full(len(parts), word), parts))
+
+    def _place(self, word: np.ndarray, part: np.ndarray) -> np.ndarray:
+        return (mix(word + mix(part + np.uint64(1))) % np.uint64(self.number)).astype(np.int32)
+
+
+def _packed(values: np.ndarray) -> tuple[str, tuple[int, ...], bytes]:
+    """Whole numbers in as few bytes as will do, compressed with like bytes side by side."""
+    values = np.ascontiguousarray(values, dtype=np.min_scalar_type(values.max(initial=0)))
+    raw = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return values.dtype.str, values.shape, pa.compress(raw, codec="zstd", asbytes=True)
+
+
+def _unpacked(kind: str, shape: tuple[int, ...], data: bytes) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    raw = np.frombuffer(pa.decompress(data, math.prod(shape) * size, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(raw.reshape(size, -1).T).view(kind).reshape(shape)
+
+
+def _places(common: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One more than the index of each word in the sorted common words, or 0."""
+    at = np.searchsorted(common, words)
+    known = at < len(common)
+    known[known] = common[at[known]] == words[known]
+    return np.where(known, at + 1, 0)
+
+
+def _encoded(grams: np.ndarray, values: np.ndarray, common: np.ndarray) -> bytes:
+    """N-grams by the numbers of their words, frequent words first; common words need no hash."""
+    words, index, n = np.unique(grams, return_inverse=True, return_counts=True)
+    order = np.argsort(-n)
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    places = _places(common, words[order])
+    distinct, at = np.unique(values, return_inverse=True)
+    return pickle.dumps((_packed(places), words[order][places == 0], _packed(rank[index.reshape(grams.shape)]), distinct, _packed(at)))
+
+
+def _decoded(data: bytes, common: np.ndarray) -> _Columns:
+    """Distinct words, the n-grams as indexes in these, distinct values, and each n-gram's index in these."""
+    places, rare, index, distinct, at = pickle.loads(data)
+    places = _unpacked(*places).astype(np.int64)
+    words = np.empty(len(places), np.uint64)
+    words[places > 0], words[places == 0] = common[places[places > 0] - 1], rare
+    return words, _unpacked(*index), distinct, _unpacked(*at)
+
+
+def _dealt(common: np.ndarray, shard: np.ndarray, before: np.ndarray, context: np.ndarray, word: np.ndarray,
+           value: np.ndarray) -> pa.RecordBatch:
+    """One row for each shard, with its n-grams and their values."""
+    order = np.argsort(shard, kind="stable")
+    grams, value, shard = np.stack([before, context, word])[:, order], value[order], shard[order]
+    edges = [0, *(np.flatnonzero(np.diff(shard)) + 1), len(shard)]
+    parts = [_encoded(grams[:, a:b], value[a:b], common) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+    return pa.record_batch({"shard": pa.array(shard[edges[:-1]]), "grams": pa.array(parts, pa.binary())})
+
+
+_DEALT = "shard int, grams binary"
+
+
+def _quantised(chance: np.ndarray) -> np.ndarray:
+    return np.round(np.log10(np.maximum(chance, 1e-15)) / -_STEP).astype(np.uint16)
+
+
+def _find(keys: EliasFano, values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Index of each known value, or -1; looked up once however often it occurs."""
+    found = np.full(len(values), -1, dtype=np.int64)
+    distinct, back = np.unique(values[known], return_inverse=True)
+    found[known] = keys.find(distinct)[back]
+    return found
+
+
+def _build_trie(grams: list[bytes], common: np.ndarray, counts: np.ndarray, base_total: int) -> bytes:
+    """The trie of a shard, smoothed by absolute discounting: what is taken from
+    the n-grams of a context falls to the shorter context."""
+    rows = [(distinct[index], values[at]) for distinct, index, values, at in (_decoded(g, common) for g in grams)]
+    words, index = np.unique(np.concatenate([g for g, _ in rows], axis=1), return_inverse=True)
+    before, context, word = index.reshape(3, -1)
+    n, size = np.concatenate([v for _, v in rows]), len(words)
+    marks = np.searchsorted(words, [_ANY, _BEGIN])
+    any_word, begin = (m if m < size and words[m] == w else -1 for m, w in zip(marks, (_ANY, _BEGIN), strict=True))
+
+    single = context == any_word
+    base, places = np.ones(size), _places(common, words)
+    base[places > 0] = (counts[places[places > 0] - 1] + 1) / base_total
+    base[word[single]] = (n[single] + 1) / base_total
+
+    whole = ~single & (before == any_word)  # pairs of split words, counted in all their shards
+    of_pairs = whole | ~single & ~np.isin(context, context[whole])
+    pairs, at = np.unique(context[of_pairs] * size + word[of_pairs], return_inverse=True)
+    n_pairs, first = np.bincount(at, weights=n[of_pairs], minlength=len(pairs)), pairs // size
+    total = np.maximum(np.bincount(first, weights=n_pairs, minlength=size), 1)
+    types = np.bincount(first, minlength=size)
+    back = np.where(types, DISCOUNT * types / total, 1)
+    chance = (n_pairs - DISCOUNT) / total[first] + back[first] * base[pairs % size]
+
+    long = ~single & (before != any_word) & (before != begin)
+    contexts, at = np.unique(context[long] * size + before[long], return_inverse=True)
+    triples, at = np.unique(at * size + word[long], return_inverse=True)
+    n_triples, first = np.bincount(at, weights=n[long], minlength=len(triples)), triples // size
+    total = np.bincount(first, weights=n_triples, minlength=len(contexts))
+    long_back = DISCOUNT * np.bincount(first, minlength=len(contexts)) / total
+    shorter = np.searchsorted(pairs, contexts[first] // size * size + triples % size)
+    long_chance = (n_triples - DISCOUNT) / total[first] + long_back[first] * chance[shorter]
+
+    keys = [EliasFano.of(x).parts for x in (words, pairs, contexts, triples)]
+    return pickle.dumps((keys, np.log10(base), *map(_quantised, (back, chance, long_back, long_chance))))
+
+
+def _gains(trie: bytes, grams: list[bytes], common: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Text hashes, and by how much the words before raise the log10 probability of each text's words."""
+    keys, base, back, chance, long_back, long_chance = pickle.loads(trie)
+    words, pairs, contexts, triples = map(EliasFano, keys)
+    for distinct, index, texts, text in (_decoded(g, common) for g in grams):
+        before, context, word = words.find(distinct)[index]
+        pair = _find(pairs, context * words.size + word, (context >= 0) & (word >= 0))
+        longer = _find(contexts, context * words.size + before, (context >= 0) & (before >= 0))
+        triple = _find(triples, longer * words.size + word, (longer >= 0) & (word >= 0))
+        gain = np.where(context >= 0, back[context] * -_STEP, 0)
+        on = pair >= 0
+        gain[on] = chance[pair[on]] * -_STEP - base[word[on]]
+        on = longer >= 0
+        gain[on] -= long_back[longer[on]] * _STEP
+        on = triple >= 0
+        gain[on] = long_chance[triple[on]] * -_STEP - base[word[on]]
+        yield texts, np.bincount(text, weights=gain, minlength=len(texts))
+
+
+def _sum_counts(texts: DataFrame) -> DataFrame:
+    """(key, n): how often each token occurs in all ``texts``."""
 
     def count(batches):
-        held, size = [], 0
-
-        def flush():
-            keys, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.record_batch({"key": keys.view(np.int64), "n": n})
-
-        for batch in batches:
-            for tokens, first in _streams(batch["text"]):
-                held.append(keys_of(tokens, first))
-                size += len(held[-1])
-                if size > 1 << 22:
-                    yield flush()
-                    held, size = [], 0
-        if size:
-            yield flush()
+        for (tokens,) in _gathered((tokens,) for batch in batches for _, tokens, _ in _streams(batch["text"])):
+            keys, n = np.unique(tokens, return_counts=True)
+            yield pa.record_batch({"key": keys.view(np.int64), "n": n})
 
     return texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
 class LanguageModel:
-    """Counts of all words, and a trie of frequent n-grams with absolute discounting."""
+    """Counts of all words, and tries of all n-grams with absolute discounting."""
 
-    def __init__(self, texts: DataFrame, order: int = ORDER, least_share: float = LEAST_SHARE):
+    def __init__(self, texts: DataFrame, order: int = ORDER, shard_tokens: int = SHARD_TOKENS):
         """Learn from the column text of ``texts``; a null text is an empty one."""
-        self.spark, self.order = texts.sparkSession, order
-        self.counts = checkpointed(_sum_counts(texts, lambda tokens, first: tokens))
+        if order not in (2, 3):
+            raise ValueError("the model knows pairs, or pairs and triples: order must be 2 or 3")
+        self.order = order
+        self.counts = checkpointed(_sum_counts(texts))
         total, distinct = self.counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         self.train_tokens, self.base_total = total, total + distinct + 1
-        self.least = max(1, math.ceil(total * least_share))
-        self.arrays: dict[str, np.ndarray] = {}
-        keys, n = self._frequent(self.counts)
-        logs = np.log10((n + 1) / self.base_total)
-        self._add_level(0, keys, logs)
-        self.arrays["base"] = logs
-        levels = [(keys, n, 10 ** logs)]
-        for level in range(1, order):
-            self.trie = _SharedTrie(self.spark, self.arrays, level)
-            levels.append(self._next_level(texts, level, levels))
-        self.trie = _SharedTrie(self.spark, self.arrays, order)
-
-    def _frequent(self, counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        """Keys, in order, and counts of the frequent n-grams: 1 / least_share at most."""
-        table = counts.where(F.col("n") >= self.least).toArrow()
+        frequent = self.counts.where(F.col("n") > shard_tokens).select("key", F.ceil(F.col("n") / shard_tokens)).collect()
+        self.shards = _Shards(1 + total // shard_tokens, frequent)
+        table = self.counts.where(F.col("n") >= total * LEAST_SHARE).toArrow()
         keys, n = table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()
-        order = np.argsort(keys)
-        return keys[order], n[order]
-
-    def _add_level(self, level: int, keys: np.ndarray, logs: np.ndarray) -> None:
-        self.arrays |= {f"{level}.{name}": part for name, part in EliasFano.of(keys).parts.items()}
-        self.arrays[f"{level}.log"] = np.round(logs / -_STEP).astype(np.uint16)
-        self.arrays[f"{level}.back"] = np.zeros(len(keys), dtype=np.uint16)
-
-    def _next_level(self, texts: DataFrame, level: int, levels: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Count the n-grams whose context is in the trie, keep the frequent ones and
-        smooth them: each context's discounts and rarer words fall to the shorter one."""
-        shared = self.trie
-
-        def keys_of(tokens, first):
-            trie = shared.get()
-            nodes = list(trie.nodes(tokens, first))
-            place = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
-            return trie.child_keys(nodes[0], nodes[-1], place >= level)[1]
-
-        keys, n = self._frequent(_sum_counts(texts, keys_of))
-        words = max(1, len(levels[0][0]))
-        context, word = (keys // np.uint64(words)).astype(np.int64), (keys % np.uint64(words)).astype(np.int64)
-        of_context = levels[-1][1]
-        kept = np.bincount(context, weights=n - DISCOUNT, minlength=len(of_context))
-        back = 1 - kept / np.maximum(of_context, 1)
-        self.arrays[f"{level - 1}.back"] = np.round(np.log10(np.maximum(back, 1e-9)) / -_STEP).astype(np.uint16)
-        shorter = word
-        if level > 1:  # the same word after the context without its first word; as frequent, so in the trie
-            before = (levels[-1][0][context] % np.uint64(words)).astype(np.uint64)
-            for lower in levels[1:level]:
-                shorter = np.searchsorted(lower[0], before * np.uint64(words) + word.astype(np.uint64))
-        chance = (n - DISCOUNT) / of_context[context] + back[context] * levels[level - 1][2][shorter]
-        self._add_level(level, keys, np.log10(chance))
-        return keys, n, chance
+        order_of_keys = np.argsort(keys)
+        self.common = texts.sparkSession.sparkContext.broadcast((keys[order_of_keys], n[order_of_keys]))
+        parts = self._dealt_grams(texts).unionAll(self._dealt_words(texts))
+        if frequent:
+            parts = parts.unionAll(self._dealt_pairs(texts))
+        common, base_total = self.common, self.base_total
+
+        def build(table: pa.Table) -> pa.Table:
+            trie = _build_trie(table["grams"].to_pylist(), *common.value, base_total)
+            return pa.table({"shard": table["shard"][:1], "trie": pa.array([trie], pa.binary())})
+
+        self.tries = checkpointed(parts.groupBy("shard").applyInArrow(build, "shard int, trie binary"))
+
+    def _dealt_grams(self, texts: DataFrame) -> DataFrame:
+        shards, order, common = self.shards, self.order, self.common
+
+        def deal(batches):
+            for before, context, word, _ in _grams(batches, order):
+                at, n = _distinct(before, context, word)
+                like = np.lexsort((before[at], context[at]))  # n-grams of one context together take less room
+                at, n = at[like], n[like]
+                yield _dealt(common.value[0], shards.of(before[at], context[at]), before[at], context[at], word[at], n)
+
+        return texts.select("text").mapInArrow(deal, _DEALT)
+
+    def _dealt_words(self, texts: DataFrame) -> DataFrame:
+        """The counts of words that are not common, for each shard that predicts them."""
+        shards, order, common = self.shards, self.order, self.common
+
+        def places(batches):
+            for before, context, word, _ in _grams(batches, order):
+                rare = _places(common.value[0], word) == 0
+                shard, word = shards.of(before[rare], context[rare]), word[rare]
+                at, _ = _distinct(shard.astype(np.uint64), word)
+                yield pa.record_batch({"key": word[at].view(np.int64), "shard": shard[at]})
+
+        def deal(batches):
+            for shard, key, n in _gathered(tuple(b[c].to_numpy() for c in ("shard", "key", "n")) for b in batches):
+                blank = np.full(len(key), _ANY)
+                yield _dealt(common.value[0], shard, blank, blank, key.view(np.uint64), n)
+
+        met = texts.select("text").mapInArrow(places, "key long, shard int").groupBy("key").agg(F.collect_set("shard").alias("shards"))
+        return met.join(self.counts, "key").select(F.explode("shards").alias("shard"), "key", "n").mapInArrow(deal, _DEALT)
+
+    def _dealt_pairs(self, texts: DataFrame) -> DataFrame:
+        """The counts of pairs that begin with a split word, for each of its shards."""
+        shards, order, common = self.shards, self.order, self.common
+
+        def count(batches):
+            for _, context, word, _ in _grams(batches, order):
+                on = shards.is_split(context)
+                context, word = context[on], word[on]
+                at, n = _distinct(context, word)
+                yield pa.record_batch({"context": context[at].view(np.int64), "word": word[at].view(np.int64), "n": n})
+
+        def deal(batches):
+            for context, word, n in _gathered(tuple(b[c].to_numpy() for c in ("context", "word", "n")) for b in batches):
+                context, word = context.view(np.uint64), word.view(np.uint64)
+                for one in np.unique(context):
+                    on = np.flatnonzero(context == one)
+                    for shard in shards.all_of(one):
+                        yield _dealt(common.value[0], np.full(len(on), shard), np.full(len(on), _ANY), context[on], word[on], n[on])
+
+        pairs = texts.select("text").mapInArrow(count, "context long, word long, n long")
+        return pairs.groupBy("context", "word").agg(F.sum("n").alias("n")).mapInArrow(deal, _DEALT)
+
+    def _text_gains(self, docs: DataFrame) -> DataFrame:
+        """(text_hash, gain): what the words before add to the score of all texts with this hash."""
+        shards, order, common = self.shards, self.order, self.common
+
+        def deal(batches):
+            for before, context, word, text in _grams(batches, order):
+                yield _dealt(common.value[0], shards.of(before, context), before, context, word, text)
+
+        def gains(grams: pa.Table, tries: pa.Table) -> pa.Table:
+            found = list(_gains(tries["trie"][0].as_py(), grams["grams"].to_pylist(), common.value[0])) if len(tries) and len(grams) else []
+            texts, gain = zip(*found, strict=True) if found else ([np.zeros(0, np.int64)], [np.zeros(0)])
+            return pa.table({"text_hash": np.concatenate(texts), "gain": np.concatenate(gain)})
+
+        asked = docs.select("text", F.xxhash64("text").alias("text_hash")).mapInArrow(deal, _DEALT)
+        return asked.groupBy("shard").cogroup(self.tries.groupBy("shard")).applyInArrow(gains, "text_hash long, gain double") \
+            .groupBy("text_hash").agg(F.sum("gain").alias("gain"))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc`` (each row of ``docs`` as a struct), n_tokens (words and the end), n_known
         (of these, in the learnt texts), base_score (log10 probability by add-one
         smoothed word counts) and score (log10 probability by the model)."""
-        shared, order = self.trie, self.order
+        common, base_total = self.common, self.base_total
 
         def scores(texts: pa.Array) -> pa.Array:
-            trie = shared.get()
-            logs = [trie.arrays[f"{n}.log"] for n in range(order)]
-            backs = [trie.arrays[f"{n}.back"] for n in range(order)]
-            out = {"n_tokens": [], "base": [], "gain": []}
-            rare, ends = [], [np.zeros(1, np.int64)]
-            for tokens, first in _streams(texts):
-                nodes = list(trie.nodes(tokens, first))
-                known = nodes[0] >= 0
-                base = np.zeros(len(tokens))
-                base[known] = trie.arrays["base"][nodes[0][known]]
-                # From the word alone to ever longer contexts: the n-gram's own chance, or its context's back-off.
-                chance = base.copy()
-                place = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
-                for n in range(1, order):
-                    context = np.where(place >= n, np.append(-1, nodes[n - 1][:-1]), -1)
-                    fallen = np.flatnonzero((context >= 0) & (nodes[n] < 0))
-                    chance[fallen] -= backs[n - 1][context[fallen]] * _STEP
-                    own = np.flatnonzero(nodes[n] >= 0)
-                    chance[own] = logs[n][nodes[n][own]] * -_STEP
+            words, n = common.value
+            logs = np.append(0, np.log10((n + 1) / base_total))
+            out, rare, ends = {"n_tokens": [], "base": []}, [], [np.zeros(1, np.int64)]
+            for _, tokens, first in _streams(texts):
+                places = _places(words, tokens)
+                known, base = places > 0, logs[places]
                 out["n_tokens"].append(np.diff(first))
                 out["base"].append(np.add.reduceat(base, first[:-1]))
-                out["gain"].append(np.add.reduceat(chance - base, first[:-1]))
                 rare.append(tokens[~known])
                 ends.append(ends[-1][-1] + np.cumsum(np.add.reduceat(~known, first[:-1], dtype=np.int64)))
-            columns = [np.concatenate([np.zeros(0, kind), *out[name]]) for name, kind in
-                       (("n_tokens", np.int64), ("base", np.float64), ("gain", np.float64))]
+            columns = [np.concatenate([np.zeros(0, kind), *out[name]]) for name, kind in (("n_tokens", np.int64), ("base", np.float64))]
             words = pa.array(np.concatenate([np.zeros(0, np.uint64), *rare]).view(np.int64))
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate(ends).astype(np.int32)), words)
-            return pa.StructArray.from_arrays([*map(pa.array, columns), lists], names=["n_tokens", "base", "gain", "rare"])
+            return pa.StructArray.from_arrays([*map(pa.array, columns), lists], names=["n_tokens", "base", "rare"])
 
-        kind = "n_tokens long, base double, gain double, rare array<long>"
-        own = checkpointed(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(
-            *[c for c in docs.columns if c != "text"]).alias("doc"), F.arrow_udf(scores, kind)("text").alias("own"))
-            .select("row", "doc", "own.*"))
+        own = checkpointed(docs.select(
+            F.monotonically_increasing_id().alias("row"), F.xxhash64("text").alias("text_hash"),
+            F.struct(*[c for c in docs.columns if c != "text"]).alias("doc"),
+            F.arrow_udf(scores, "n_tokens long, base double, rare array<long>")("text").alias("own"))
+            .select("row", "text_hash", "doc", "own.*"))
         rare = own.select("row", F.explode("rare").alias("key")).join(self.counts, "key") \
             .groupBy("row").agg(F.count("*").alias("met"), F.sum(F.log10(F.col("n") + 1)).alias("logs"))
+        # Equal texts have one hash, so each gets its part of their common gain.
+        gains = own.groupBy("text_hash").agg(F.count("*").alias("copies")).join(self._text_gains(docs), "text_hash") \
+            .select("text_hash", (F.col("gain") / F.col("copies")).alias("gain"))
         unmet = F.size("rare") * F.lit(math.log10(self.base_total))
         base = F.col("base") + F.coalesce("logs", F.lit(0.0)) - unmet
-        return own.join(rare, "row", "left").select(
+        return own.join(rare, "row", "left").join(gains, "text_hash", "left").select(
             "doc", "n_tokens", (F.col("n_tokens") - F.size("rare") + F.coalesce("met", F.lit(0))).alias("n_known"),
-            base.alias("base_score"), (base + F.col("gain")).alias("score"))
+            base.alias("base_score"), (base + F.coalesce("gain", F.lit(0.0))).alias("score"))

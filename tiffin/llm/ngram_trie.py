@@ -1,4 +1,4 @@
-"""A compact n-gram trie in flat arrays that can be memory-mapped.
+"""A compact code for the keys of an n-gram trie.
 
 A node's key is its parent's index times the number of words, plus its word. So
 the keys of a level grow from node to node, and an Elias-Fano code keeps them in
@@ -8,9 +8,6 @@ the successor of its key.
 
 from __future__ import annotations
 
-import mmap
-import tempfile
-
 import numpy as np
 
 _U = np.uint64
@@ -68,34 +65,14 @@ class EliasFano:
         parts = values.astype(_U) >> _U(self.low_bits)
         on = np.flatnonzero(parts < _U(self.zeros[-1])) if self.size else np.zeros(0, np.int64)
         part = parts[on].astype(np.int64)
-        place = np.where(part > 0, self._zero(np.maximum(part - 1, 0)) + 1, 0)
-        index = place - part
+        low = np.where(part > 0, self._zero(np.maximum(part - 1, 0)) + 1, 0) - part
+        high = after = self._zero(part) - part
         tail = values[on].astype(_U) & _U((1 << self.low_bits) - 1)
-        while len(on):  # on to the next number with the same high part
-            live = (self.high[place >> 6] >> (place & 63).astype(_U)) & _U(1) == 1
-            on, place, index, tail = on[live], place[live], index[live], tail[live]
-            low = self._low(index)
-            found[on[low == tail]] = index[low == tail]
-            more = low < tail
-            on, place, index, tail = on[more], place[more] + 1, index[more] + 1, tail[more]
+        while (low < high).any():  # halve the numbers with the same high part, of which there may be many
+            middle = (low + high) >> 1
+            less = (self._low(middle) < tail) & (low < high)
+            low, high = np.where(less, middle + 1, low), np.where(less, high, np.minimum(middle, high))
+        held = low < after
+        held[held] = self._low(low[held]) == tail[held]
+        found[on[held]] = low[held]
         return found
-
-
-def pack_arrays(arrays: dict[str, np.ndarray]) -> tuple[bytes, list[tuple[str, str, int, int]]]:
-    """All arrays in one buffer, and where each lies in it."""
-    at, places, parts = 0, [], []
-    for name, array in arrays.items():
-        raw = array.tobytes()
-        places.append((name, array.dtype.str, at, len(array)))
-        parts.append(raw + bytes(-len(raw) % 8))
-        at += len(parts[-1])
-    return b"".join(parts) or bytes(8), places
-
-
-def map_arrays(buffer: bytes, places: list[tuple[str, str, int, int]]) -> dict[str, np.ndarray]:
-    """The arrays of ``pack_arrays``, mapped from an unnamed scratch file of this process."""
-    with tempfile.TemporaryFile() as file:
-        file.write(buffer)
-        file.flush()
-        mapped = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-    return {name: np.frombuffer(mapped, dtype=kind, count=n, offset=at) for name, kind, at, n in places}
