@@ -83,25 +83,44 @@ def test_contamination_counts_words_in_benchmark_windows(spark, docs, texts, not
     assert decontamination.drop_contaminated(docs, bench.limit(0)).count() == docs.count()
 
 
+def without_repeated_runs(texts):
+    """Each text without the runs of lines that stand earlier, by a search for runs of every length up to six."""
+    seen, out = set(), []
+    for text in texts:
+        lines, gone = (text or "").split("\n"), set()
+        for a in range(len(lines)):
+            for b in range(a + 2, min(a + 6, len(lines)) + 1):
+                run = tuple(lines[a:b])
+                if run[0].strip() and run[-1].strip():
+                    if run in seen:
+                        gone |= set(range(a, b))
+                    seen.add(run)
+        out.append(None if text is None else "\n".join(x for i, x in enumerate(lines) if i not in gone))
+    return out
+
+
 def test_repeated_passages_leave_all_but_the_first_place(docs, texts, nothing):
-    found, seen = by_id(lines.remove_repeated_passages(docs)), set()
-    first = [(None, texts[5]), *enumerate(texts)]  # documents without an id come first
-    for i, text in first:
-        chunks = lines.line_chunks(text)
-        assert text is None or "\n".join(chunks) == text
-        kept = []
-        for chunk in chunks:
-            if sum(bool(line.strip()) for line in chunk.split("\n")) > 1:
-                if chunk in seen:
-                    continue
-                seen.add(chunk)
-            kept.append(chunk)
-        assert {r.text for r in found[i]} == {None if text is None else "\n".join(kept)}
+    found = by_id(lines.remove_repeated_passages(docs))
+    ids = [None, *range(len(texts))]  # documents without an id come first
+    for i, text, left in zip(ids, [texts[5], *texts], without_repeated_runs([texts[5], *texts]), strict=True):
+        n_lines = 0 if text is None else text.count("\n") + 1
+        assert {(r.text, r.n_lines) for r in found[i]} == {(left, n_lines)}
     out = lines.drop_repeated_passages(docs)
     assert out.columns == docs.columns and out.count() == docs.count()
     assert lines.drop_repeated_passages(nothing).count() == 0
 
 
+def test_short_passages_inside_texts_are_found(spark):
+    rnd = random.Random(11)  # invented lines; each text shares runs of two to five lines with earlier ones
+    runs = [[f"shared {i} {k}" if k != 2 else "" for k in range(rnd.randint(2, 5))] for i in range(30)]
+    runs = [[*run, f"end {i}"] if not run[-1] else run for i, run in enumerate(runs)]
+    texts = ["\n".join(x for k in range(4) for x in [f"own {i} {k}", *rnd.choice(runs)]) for i in range(40)]
+    found = by_id(lines.remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[i][0].text for i in range(40)] == without_repeated_runs(texts)
+    kept = "\n".join(found[i][0].text for i in range(40)).split("\n")
+    assert all(kept.count(line) <= 1 for run in runs for line in run if line)
+
+
 def test_repeated_spans_are_cut_from_later_documents(docs, texts, nothing):
     found, earliest = by_id(substrings.remove_repeated_spans(docs)), {}
     for i, text in enumerate(texts):

@@ -1,65 +1,47 @@
 """Remove passages of several lines that occur earlier in the corpus.
 
-Texts are cut into chunks of lines where a rolling hash over line hashes has a
-local minimum. The cuts depend on nearby lines only, so a passage is cut alike
-wherever it stands. A chunk goes if its bytes equal those of an earlier one.
+Every two neighbouring lines are looked up, blank lines between them included.
+A passage that stands earlier, however short and wherever in a text, consists of
+such pairs that stand earlier, so all of its lines are found and no others.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tiffin.llm.frames import checkpointed, match_documents, packed_rows
 
-_MASK = (1 << 64) - 1
-
-
-def line_chunks(text: str | None) -> list[str]:
-    """Cut a text into chunks, each of two lines or more unless the text has but
-    one; joined by line feeds they are the text again. A null text has none."""
-    if text is None:
-        return []
-    lines = text.split("\n")
-    hashes = [xxhash.xxh64_intdigest(line.encode()) for line in lines]
-    rolling = [(a * 0x9E3779B97F4A7C15 + b) * 0xC2B2AE3D27D4EB4F & _MASK for a, b in zip(hashes, hashes[1:], strict=False)]
-    cuts = [i + 1 for i in range(1, len(rolling) - 1) if rolling[i - 1] > rolling[i] < rolling[i + 1]]
-    return ["\n".join(lines[a:b]) for a, b in zip([0, *cuts], [*cuts, len(lines)], strict=True)]
 
+def line_pairs(lines: list[str]) -> list[tuple[int, int]]:
+    """Each line with a word and the next such line, by their places."""
+    full = [i for i, line in enumerate(lines) if line and not line.isspace()]
+    return list(zip(full, full[1:], strict=False))
 
-def _is_passage(chunk: str) -> bool:
-    return sum(bool(line.strip()) for line in chunk.split("\n")) > 1
 
-
-@F.arrow_udf(T.ArrayType(T.LongType()))
+@F.arrow_udf(T.ArrayType(T.BinaryType()))
 def _fingerprints(texts: pa.Array) -> pa.Array:
-    """Of each chunk, null where it has fewer than two lines with a word."""
-    return pa.array([[xxhash.xxh64_intdigest(c.encode()) - (1 << 63) if _is_passage(c) else None for c in line_chunks(t)]
-                     for t in texts.to_pylist()], type=pa.list_(pa.int64()))
-
-
-@F.arrow_udf(T.ArrayType(T.StringType()))
-def _chosen(texts: pa.Array, chosen: pa.Array) -> pa.Array:
+    """Of each pair of lines. They are cryptographic, so that equal ones mean equal bytes."""
     out = []
-    for text, places in zip(texts.to_pylist(), chosen.to_pylist(), strict=True):
-        chunks = line_chunks(text)
-        out.append([chunks[i] for i in places])
-    return pa.array(out, type=pa.list_(pa.string()))
+    for text in texts.to_pylist():
+        lines = (text or "").split("\n")
+        out.append([hashlib.blake2b("\n".join(lines[a:b + 1]).encode(), digest_size=16).digest() for a, b in line_pairs(lines)])
+    return pa.array(out, type=pa.list_(pa.binary()))
 
 
 @F.arrow_udf(T.StructType().add("text", "string").add("n_lines", "long").add("n_removed", "long"))
 def _without(texts: pa.Array, repeats: pa.Array) -> pa.Array:
     out = []
     for text, found in zip(texts.to_pylist(), repeats.to_pylist(), strict=True):
-        earlier = {r["chunk"]: r["passage"] for r in found or []}
-        chunks = line_chunks(text)
-        kept = [c for i, c in enumerate(chunks) if earlier.get(i) != c] if earlier else chunks
-        lines = 0 if text is None else text.count("\n") + 1
-        left = sum(c.count("\n") + 1 for c in kept)
-        out.append({"text": None if text is None else "\n".join(kept), "n_lines": lines, "n_removed": lines - left})
+        lines = [] if text is None else text.split("\n")
+        pairs = line_pairs(lines) if found else []
+        gone = {i for pair in found or [] for i in range(pairs[pair][0], pairs[pair][1] + 1)}
+        left = "\n".join(line for i, line in enumerate(lines) if i not in gone) if gone else text
+        out.append({"text": left, "n_lines": len(lines), "n_removed": len(gone)})
     return pa.array(out, type=pa.struct({"text": pa.string(), "n_lines": pa.int64(), "n_removed": pa.int64()}))
 
 
@@ -68,31 +50,20 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     text without passages that stand earlier in the corpus, and its number of
     lines before and removed.
 
-    The first place of a passage is that with the smallest doc_id, then text
-    hash, then position; documents without an id come first. So one copy of
-    each passage stays, and of equal documents the first stays whole. Rows equal
-    in doc_id and text are one document and stay alike. A document may be left
-    with an empty text; a null text stays null.
+    A passage has two lines with a word or more, and goes up to the last of them.
+    Its first place is that with the smallest doc_id, then text hash, then
+    position; documents without an id come first. So the first place of every
+    line stays, and of equal documents the first loses only what it repeats
+    itself. Rows equal in doc_id and text are one document and stay alike. A
+    document may be left with an empty text; a null text stays null.
     """
-    chunks = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(_fingerprints("text")).alias("chunk", "print")) \
-        .where("print is not null")
-    chunks = checkpointed(chunks)
-    first = chunks.groupBy("print").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_hash", "chunk")).alias("first")) \
+    pairs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(_fingerprints("text")).alias("pair", "print"))
+    first = pairs.groupBy("print").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_hash", "pair")).alias("first")) \
         .where("copies > 1").select("print", "first")
-    first = checkpointed(first)
-
-    # The bytes of each repeated passage, read from its first place.
-    wanted = first.select("first.*", "print").groupBy("doc_id", "text_hash") \
-        .agg(F.collect_list(F.struct("chunk", "print")).alias("wanted"))
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    sources = match_documents(texts, wanted, "inner") \
-        .select(F.explode(F.arrays_zip(F.col("wanted.print").alias("print"), _chosen("text", F.col("wanted.chunk")).alias("passage"))).alias("s")) \
-        .select("s.*")
-
-    # One join deals with all places of a passage, so that a very common one can be split.
-    repeats = chunks.join(first.join(sources.distinct(), "print"), "print") \
-        .where(~F.struct("doc_id", "text_hash", "chunk").eqNullSafe(F.col("first"))) \
-        .groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("chunk", "passage")).alias("repeats"))
+    # One join deals with all places of a pair, so that a very common one can be split.
+    repeats = pairs.join(checkpointed(first), "print") \
+        .where(~F.struct("doc_id", "text_hash", "pair").eqNullSafe(F.col("first"))) \
+        .groupBy("doc_id", "text_hash").agg(F.collect_set("pair").alias("repeats"))
     found = match_documents(packed_rows(docs), repeats, "left")
     return found.select("doc_id", "doc", _without("doc.text", "repeats").alias("left")).select("doc_id", "doc", "left.*")
 
