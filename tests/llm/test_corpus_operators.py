@@ -166,6 +166,14 @@ def test_fingerprint_links_split_large_buckets(spark):
     assert roots.count() == len(values) and roots.select("root").distinct().count() == 1
 
 
+@pytest.mark.parametrize("radius", [4, 8, 11])
+def test_fingerprints_a_full_radius_apart_are_linked(spark, radius):
+    """The bits that differ are spread as evenly as they can be."""
+    far = sum(1 << (64 * k // radius) for k in range(radius))
+    df = spark.createDataFrame([(0,), (far,)], "fingerprint long")
+    assert simhash.fingerprint_links(df, radius).count() == 1
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(8, 60)] + [(3, 3)]
     found = {r.node: r.root for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

@@ -111,9 +111,9 @@ def _bucket_links(radius: int):
 def fingerprint_links(distinct: DataFrame, radius: int = RADIUS, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints within ``radius`` bits,
     directly or through others."""
-    width = -(-64 // (radius + 1))
-    blocks = F.array(*[F.shiftrightunsigned("fingerprint", at).bitwiseAND((1 << min(width, 64 - at)) - 1)
-                       for at in range(0, 64, width)])
+    edges = [-(-64 * block // (radius + 1)) for block in range(radius + 2)]
+    blocks = F.array(*[F.shiftrightunsigned("fingerprint", at).bitwiseAND((1 << (end - at)) - 1)
+                       for at, end in zip(edges[:-1], edges[1:], strict=True)])
     keyed = distinct.select("fingerprint", F.posexplode(blocks).alias("block", "bits"))
     sizes = keyed.groupBy("block", "bits").agg(F.count("*").alias("rows")).where(F.col("rows") > tile_rows) \
         .select("block", "bits", F.ceil(F.col("rows") / tile_rows).cast("int").alias("tiles"))
