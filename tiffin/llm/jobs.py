@@ -8,7 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm import decontamination, language, language_model, licenses, lines, packing, quality, simhash, substrings, urls
+from tiffin.llm import (decontamination, exact, language, language_model, licenses, lines, packing, quality, resampling, search,
+                        simhash, substrings, urls)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,3 +83,20 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = N
     """Where each piece of each document lies in sequences of 2048 tokens."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack(_table(spark, folder, "documents"), tokenizer).drop("ids")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that share most with each benchmark item's terms."""
+    return search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def target_resample(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank if it is among the drawn twentieth."""
+    ranks = resampling.importance_ranks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return ranks.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of equal texts and whether it is the one that stays."""
+    groups = exact.exact_duplicates(_table(spark, folder, "documents"))
+    return groups.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))

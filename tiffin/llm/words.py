@@ -17,6 +17,10 @@ BLOCK_BYTES = 1 << 21
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+# All of ASCII but digits and letters part terms.
+IS_BREAK = np.zeros(256, dtype=bool)
+IS_BREAK[[*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = True
+
 # Bytes with A-Z in lower case; all other bytes stay.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -78,12 +82,12 @@ def text_blocks(texts: pa.Array, rows: int = 1 << 16) -> Iterator[tuple[int, int
         row = after
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, parts: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Begin and end of every word, and for each text the index of its first
-    word, with the number of words at the end."""
+    word, with the number of words at the end. ``parts`` tells which bytes part words."""
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
-    inside = ~IS_SPACE[data]
+    inside = ~parts[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
