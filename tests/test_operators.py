@@ -114,21 +114,19 @@ def test_histogram_constant_column_widens(spark):
     assert sum(r["count"] for r in rows) == 2
 
 
-@pytest.mark.parametrize("limit", [0, 1_000_000])
-def test_row_number_rank_and_running_sum_match_brute_force(spark, limit):
-    # limit 0 forces the distributed path; the default takes the one-task window.
+def test_row_number_rank_and_running_sum_match_brute_force(spark):
     vals = [5, 3, None, 5, 7, 3, 3, None, 1]
     df = spark.createDataFrame([(f"k{i}", v) for i, v in enumerate(vals)], "k string, v int").repartition(3)
     order = [F.col("v").desc_nulls_last(), F.col("k")]
-    numbered = {r.k: r.rn for r in add_row_number(df, order, "rn", single_task_limit=limit).collect()}
+    numbered = {r.k: r.rn for r in add_row_number(df, order, "rn").collect()}
     expected = sorted(range(len(vals)), key=lambda i: (vals[i] is None, -(vals[i] or 0), f"k{i}"))
     assert numbered == {f"k{i}": pos + 1 for pos, i in enumerate(expected)}
-    ranked = {r.k: r.rank for r in add_rank(df, "v", ["k"], single_task_limit=limit).collect()}
+    ranked = {r.k: r.rank for r in add_rank(df, "v", ["k"]).collect()}
     for i, v in enumerate(vals):
         better = sum(1 for w in vals if w is not None and (v is None or w > v))
         assert ranked[f"k{i}"] == 1 + better
     weighted = df.withColumn("w", F.coalesce("v", F.lit(0)))
-    sums = {r.k: r.s for r in add_running_sum(weighted, order, "w", "s", single_task_limit=limit).collect()}
+    sums = {r.k: r.s for r in add_running_sum(weighted, order, "w", "s").collect()}
     running = 0
     for i in expected:
         assert sums[f"k{i}"] == running

@@ -62,6 +62,6 @@ def test_quotas_sum_to_total_when_reachable(spark, weights, total):
 def test_numbering_ignores_partitioning(spark, values, parts):
     df = spark.createDataFrame([(f"k{i:03d}", v) for i, v in enumerate(values)], "k string, v int")
     order = [F.col("v").desc(), F.col("k")]
-    a = {r.k: r.n for r in add_row_number(df, order, "n", single_task_limit=0).collect()}
+    a = {r.k: r.n for r in add_row_number(df, order, "n").collect()}
     b = {r.k: r.n for r in add_row_number(df.repartition(parts), order, "n").collect()}
     assert a == b and sorted(a.values()) == list(range(1, len(values) + 1))

@@ -1,13 +1,11 @@
 """Global row numbers, ranks and running sums that scale past one task.
 
 A window with ``orderBy`` but no ``partitionBy`` moves every row to a single
-partition. That is fine for a few hundred months or cities, but not for a
-table with one row per restaurant or customer at cluster scale. Each function
-first checks (with a bounded count) whether the rows fit one task; if not, the rows
-are range-partitioned and sorted by Spark, the sorted partitions are written
-to the checkpoint folder (which also fixes their order for re-reads), and a
-row's number is its partition's offset plus its position inside the
-partition. Only one row per partition passes through a global window.
+partition. Here the rows are range-partitioned and sorted by Spark instead, and
+the sorted partitions are written to the checkpoint folder, which fixes their
+order for re-reads. A row's number is its partition's offset plus its position
+inside the partition, so only one row per partition passes through a global
+window.
 """
 
 from __future__ import annotations
@@ -22,87 +20,48 @@ from tiffin.session import shared_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
-# Up to this many rows, one task sorts the rows for a plain window; beyond it
-# the distributed path below is used. The check is a bounded count
-# (limit + 1), so it never scans more than needed to decide.
-SINGLE_TASK_ROW_LIMIT = 1_000_000
+
+def _sorted_partitions(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """``df`` in the global order, with each row's partition and place in it."""
+    shared_dir(df.sparkSession)
+    return df.orderBy(*order).checkpoint().withColumn("__mid", F.monotonically_increasing_id()) \
+        .withColumn("__pid", F.shiftright("__mid", _LOCAL_BITS))
 
 
-def _fits_one_task(df: DataFrame, limit: int, bound: DataFrame | None = None) -> bool:
-    """True when ``df`` has at most ``limit`` rows. ``bound`` is an optional
-    cheaper frame known to have at least as many rows (such as the dimension
-    table a grouped result was joined to), counted instead of ``df``."""
-    target = df if bound is None else bound
-    return limit > 0 and target.limit(limit + 1).count() <= limit
+def _with_offsets(placed: DataFrame, amount: Column) -> DataFrame:
+    """Add ``__offset``: the sum of ``amount`` over all earlier partitions."""
+    totals = placed.groupBy("__pid").agg(F.sum(amount).alias("__total"))
+    before = F.sum("__total").over(Window.orderBy("__pid")) - F.col("__total")
+    return placed.join(F.broadcast(totals.select("__pid", before.alias("__offset"))), "__pid")
 
 
-def add_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number",
-                   single_task_limit: int = SINGLE_TASK_ROW_LIMIT,
-                   bound: DataFrame | None = None) -> DataFrame:
+def add_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number") -> DataFrame:
     """Add ``name`` = 1 ... N in the global order ``order``.
 
-    The order should be total (end it with a unique key) for a repeatable
-    result. ``bound`` is as in the size check above.
+    The order should be total (end it with a unique key) for a repeatable result.
     """
-    if _fits_one_task(df, single_task_limit, bound):
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
-    shared_dir(df.sparkSession)
-    ordered = df.orderBy(*order).checkpoint(eager=True)
-    tagged = ordered.withColumn("__mid", F.monotonically_increasing_id())
-    pid = F.shiftright(F.col("__mid"), _LOCAL_BITS)
-    local = F.col("__mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    sizes = tagged.groupBy(pid.alias("__pid")).agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.select(
-        "__pid",
-        (F.sum("__n").over(Window.orderBy("__pid")) - F.col("__n")).alias("__offset"))
-    return (tagged.join(F.broadcast(offsets), pid == F.col("__pid"))
-            .select(*[F.col(c) for c in df.columns],
-                    (F.col("__offset") + local + F.lit(1)).cast("int").alias(name)))
-
-
-def add_rank(df: DataFrame, value: str, tiebreak: Sequence[str], descending: bool = True,
-             name: str = "rank", single_task_limit: int = SINGLE_TASK_ROW_LIMIT,
-             bound: DataFrame | None = None) -> DataFrame:
+    placed = _with_offsets(_sorted_partitions(df, order), F.lit(1))
+    place = F.col("__mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
+    return placed.select(*df.columns, (F.col("__offset") + place + 1).alias(name))
+
+
+def add_rank(df: DataFrame, value: str, tiebreak: Sequence[str], descending: bool = True, name: str = "rank") -> DataFrame:
     """Add ``name`` = 1 + the number of rows with a strictly better ``value``.
 
     Ties share a rank and leave gaps; NULL values rank after all others. The
     rank of a value is the row number of its first row, found with a grouped
     minimum (partial aggregation absorbs a hot value) joined back null-safely.
     """
-    v = F.col(value)
-    by_value = v.desc_nulls_last() if descending else v.asc_nulls_last()
-    if _fits_one_task(df, single_task_limit, bound):
-        return df.withColumn(name, F.rank().over(Window.orderBy(by_value)))
-    order = [by_value] + [F.col(c).asc_nulls_last() for c in tiebreak]
-    numbered = add_row_number(df, order, "__rn", single_task_limit=0)
+    by_value = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
+    numbered = add_row_number(df, [by_value, *(F.col(c).asc_nulls_last() for c in tiebreak)], "__rn")
     firsts = numbered.groupBy(F.col(value).alias("__v")).agg(F.min("__rn").alias("__first"))
     return (numbered.join(firsts, numbered[value].eqNullSafe(firsts["__v"]))
             .select(*[numbered[c] for c in df.columns], F.col("__first").cast("int").alias(name)))
 
 
-def add_running_sum(df: DataFrame, order: Sequence[Column], weight: str,
-                    name: str = "running_sum", single_task_limit: int = SINGLE_TASK_ROW_LIMIT,
-                    bound: DataFrame | None = None) -> DataFrame:
+def add_running_sum(df: DataFrame, order: Sequence[Column], weight: str, name: str = "running_sum") -> DataFrame:
     """Add ``name`` = the sum of ``weight`` over all rows before this one in the
-    global order ``order`` (exclusive; 0 for the first row).
-
-    Rows are range-sorted and checkpointed as in :func:`add_row_number`; each
-    row's sum is its partition's offset plus a running sum inside its own
-    partition, so no window spans more than one sorted partition.
-    """
-    if _fits_one_task(df, single_task_limit, bound):
-        before = F.sum(weight).over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
-        return df.withColumn(name, F.coalesce(before, F.lit(0)))
-    shared_dir(df.sparkSession)
-    ordered = df.orderBy(*order).checkpoint(eager=True)
-    tagged = ordered.withColumn("__mid", F.monotonically_increasing_id()) \
-        .withColumn("__pid", F.shiftright(F.col("__mid"), _LOCAL_BITS))
-    inside = F.sum(weight).over(Window.partitionBy("__pid").orderBy("__mid")
-                                .rowsBetween(Window.unboundedPreceding, -1))
-    totals = tagged.groupBy("__pid").agg(F.sum(weight).alias("__t"))
-    offsets = totals.select("__pid", (F.sum("__t").over(Window.orderBy("__pid")) - F.col("__t"))
-                            .alias("__offset"))
-    return (tagged.withColumn("__inside", F.coalesce(inside, F.lit(0)))
-            .join(F.broadcast(offsets), "__pid")
-            .select(*[F.col(c) for c in df.columns],
-                    (F.col("__offset") + F.col("__inside")).alias(name)))
+    global order ``order`` (exclusive; 0 for the first row)."""
+    placed = _with_offsets(_sorted_partitions(df, order), F.col(weight))
+    inside = F.sum(weight).over(Window.partitionBy("__pid").orderBy("__mid").rowsBetween(Window.unboundedPreceding, -1))
+    return placed.select(*df.columns, (F.col("__offset") + F.coalesce(inside, F.lit(0))).alias(name))

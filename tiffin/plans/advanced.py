@@ -69,8 +69,8 @@ def restaurant_scores(orders: DataFrame, deliveries: DataFrame, restaurants: Dat
         *[c for c in _SCORE_COLUMNS if c not in ("total_revenue", "rating")],
         F.col("revenue_exact").cast("double").alias("total_revenue"),
         F.col("rating").cast("double").alias("rating"))
-    ranked = add_row_number(s.select(*_SCORE_COLUMNS), _score_order(), "rank", bound=restaurants)
-    return ranked.orderBy("rank")
+    ranked = add_row_number(s.select(*_SCORE_COLUMNS), _score_order(), "rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int")).orderBy("rank")
 
 
 def top_scored_restaurants(orders: DataFrame, deliveries: DataFrame, restaurants: DataFrame,
