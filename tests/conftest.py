@@ -17,7 +17,7 @@ from tiffin.session import build_session
 os.environ["PYTHONPATH"] = os.pathsep.join(
     [os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.environ.get("PYTHONPATH", "")]).rstrip(os.pathsep)
 
-TABLES = ("customers", "restaurants", "delivery_partners", "food_orders", "deliveries",
+TABLES = ("customers", "restaurants", "delivery_partners", "food_orders", "deliveries", "delivery_times",
           "event_calendar", "rainy_days")
 
 

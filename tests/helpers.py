@@ -17,7 +17,7 @@ def _norm(v):
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
     if isinstance(v, (pd.Timestamp, dt.datetime, dt.date)):
-        return v.isoformat()[:10]
+        return v.isoformat().removesuffix("T00:00:00")
     if hasattr(v, "item"):
         return _norm(v.item())
     return v

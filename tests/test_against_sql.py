@@ -16,10 +16,12 @@ from tiffin import jobs
 from tiffin.functions import labels
 from tiffin.operators import assignment, cleaning, facts, quality, scaling, stats
 from tiffin.plans import advanced as adv
+from tiffin.plans import affinity, mart, service
 from tiffin.plans import demand as dm
 from tiffin.plans import exploratory as ex
 from tiffin.plans import insights as ins
 from tiffin.plans import sql_analyses as sq
+from tiffin.streaming import undelivered
 
 CASES = {
     **{name: (getattr(jobs, name), getattr(sq, name.upper() + "_SQL")) for name in jobs.SQL_ANALYSES},
@@ -50,6 +52,14 @@ CASES = {
     "late_delivery_hotspots": (jobs.late_delivery_hotspots, ins.LATE_DELIVERY_HOTSPOTS_SQL),
     "payment_method_trend": (jobs.payment_method_trend, ins.PAYMENT_METHOD_TREND_SQL),
     "restaurant_rating_drift": (jobs.restaurant_rating_drift, ins.RESTAURANT_RATING_DRIFT_SQL),
+    "rating_weighted_demand": (jobs.rating_weighted_demand, ins.RATING_WEIGHTED_DEMAND_SQL),
+    "similar_restaurants": (jobs.similar_restaurants, affinity.SIMILAR_RESTAURANTS_SQL),
+    "sales_cube": (jobs.sales_cube, mart.SALES_CUBE_SQL),
+    "order_mart": (jobs.order_mart, mart.ORDER_MART_SQL),
+    "promised_time_lateness": (jobs.promised_time_lateness, service.PROMISED_TIME_LATENESS_SQL),
+    "partner_shifts": (jobs.partner_shifts, service.PARTNER_SHIFTS_SQL),
+    "rolling_restaurant_rating": (jobs.rolling_restaurant_rating, service.ROLLING_RESTAURANT_RATING_SQL),
+    "undelivered_orders_stream": (jobs.undelivered_orders_stream, undelivered.UNDELIVERED_ORDERS_STREAM_SQL),
     "order_time_features": (jobs.order_time_features, dm.ORDER_TIME_FEATURES_SQL),
     "peak_period_flags": (jobs.peak_period_flags, dm.PEAK_PERIOD_FLAGS_SQL),
     "event_calendar_enrich": (jobs.event_calendar_enrich, dm.EVENT_CALENDAR_ENRICH_SQL),

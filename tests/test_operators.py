@@ -16,7 +16,7 @@ from tiffin.functions.numeric import round_half_even, round_half_up
 from tiffin.functions.time import order_hour
 from tiffin.operators.assignment import allocate_quota, assign_evenly, format_ids
 from tiffin.operators.cleaning import impute_median
-from tiffin.operators.ranking import add_rank, add_row_number, add_running_sum
+from tiffin.operators.ranking import add_rank, add_row_number
 from tiffin.operators.scaling import min_max_scale
 from tiffin.operators.stats import histogram, linear_trend
 
@@ -114,7 +114,7 @@ def test_histogram_constant_column_widens(spark):
     assert sum(r["count"] for r in rows) == 2
 
 
-def test_row_number_rank_and_running_sum_match_brute_force(spark):
+def test_row_number_and_rank_match_brute_force(spark):
     vals = [5, 3, None, 5, 7, 3, 3, None, 1]
     df = spark.createDataFrame([(f"k{i}", v) for i, v in enumerate(vals)], "k string, v int").repartition(3)
     order = [F.col("v").desc_nulls_last(), F.col("k")]
@@ -125,12 +125,6 @@ def test_row_number_rank_and_running_sum_match_brute_force(spark):
     for i, v in enumerate(vals):
         better = sum(1 for w in vals if w is not None and (v is None or w > v))
         assert ranked[f"k{i}"] == 1 + better
-    weighted = df.withColumn("w", F.coalesce("v", F.lit(0)))
-    sums = {r.k: r.s for r in add_running_sum(weighted, order, "w", "s").collect()}
-    running = 0
-    for i in expected:
-        assert sums[f"k{i}"] == running
-        running += vals[i] or 0
 
 
 def test_assign_evenly_stays_in_group_and_falls_back(spark):
@@ -174,20 +168,10 @@ def test_dates_stay_dates(spark):
     assert df.select(F.dayofmonth(F.last_day("d")).alias("n")).first().n == 29
 
 
-def test_weighted_match_stays_in_group_and_follows_weights(spark):
-    from tiffin.operators.assignment import weighted_match
-    cands = spark.createDataFrame([("r1", "north", D("1.0")), ("r2", "north", D("3.0")),
-                                   ("r3", "south", D("4.5")), ("r4", None, D("4.0"))],
-                                  "restaurant_id string, city string, rating decimal(3,1)")
-    reqs = spark.createDataFrame([(f"o{i}", "north" if i % 3 else "south") for i in range(3000)] +
-                                 [("o-x", "west")], "order_id string, city string")
-    out = weighted_match(reqs, "order_id", cands, "restaurant_id", "city", "rating").collect()
-    assert len(out) == 3000 and len({r.order_id for r in out}) == 3000
-    home = {"r1": "north", "r2": "north", "r3": "south"}
-    assert all(home[r.restaurant_id] == r.city for r in out)
-    north = [r.restaurant_id for r in out if r.city == "north"]
-    share = north.count("r2") / len(north)
-    assert abs(share - 0.75) < 0.05
+def test_histogram_of_floating_point_values(spark):
+    values = [0.0, 0.1, 0.25, 0.5, 0.99, 1.0, 1.0]
+    df = spark.createDataFrame([(v,) for v in [*values, None, float("nan")]], "v double")
+    assert [r["count"] for r in histogram(df, "v", 4).collect()] == list(np.histogram(values, bins=4)[0])
 
 
 def test_money_labels(spark):

@@ -66,12 +66,12 @@ def test_merge_in_batches_equals_distinct_rows_and_replays(spark, scratch):
     rows += rows[:5] + [rows[7]]           # repeated copies arrive later
     src = _orders(spark, rows).repartition(6)
     target = os.path.join(scratch, "orders")
-    out = merge_in_batches(spark, src, target, "order_id", batches=6, buckets=4)
+    out = merge_in_batches(spark, src, target, "order_id", batches=6)
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, src.distinct().collect()))
     assert len(committed_batches(spark, target)) == 6
-    again = merge_in_batches(spark, src, target, "order_id", batches=6, buckets=4)
+    again = merge_in_batches(spark, src, target, "order_id", batches=6)
     assert again.count() == 40
-    merge_batch(spark, src.limit(10), target, "order_id", 4)   # replaying a batch changes nothing
+    merge_batch(spark, src.limit(10), target, "order_id")   # replaying a batch changes nothing
     final = read_target(spark, target)
     assert sorted(map(tuple, final.select(*src.columns).collect())) == sorted(map(tuple, src.distinct().collect()))
 
@@ -84,7 +84,7 @@ def test_merge_resumes_after_a_stop_with_other_partitions(spark, scratch, monkey
     def stops(*args, **kwargs):
         if len(merged) == 2:
             raise RuntimeError("stopped for the test")
-        merged.append(args[5])
+        merged.append(args[4])
         real(*args, **kwargs)
 
     monkeypatch.setattr(merge, "merge_batch", stops)

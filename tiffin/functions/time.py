@@ -42,3 +42,10 @@ def weekday_index(date_col: str = "order_date") -> Column:
 def sunday_first_index(date_col: str = "order_date") -> Column:
     """1 for Sunday through 7 for Saturday."""
     return F.dayofweek(F.col(date_col))
+
+
+def clock_micros(time_col: str) -> Column:
+    """Microseconds from 1970 to a clock time without a zone, whatever the session's zone."""
+    t = F.col(time_col)
+    minutes = F.unix_date(t.cast("date")).cast("long") * 1440 + F.hour(t) * 60 + F.minute(t)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long")

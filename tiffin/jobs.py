@@ -18,15 +18,17 @@ from pyspark.sql import functions as F
 from tiffin.functions import labels
 from tiffin.operators import assignment, cleaning, facts, merge, quality, scaling, stats
 from tiffin.plans import advanced as adv
+from tiffin.plans import affinity
 from tiffin.plans import demand as dm
 from tiffin.plans import exploratory as ex
+from tiffin.plans import forecasts
 from tiffin.plans import insights as ins
-from tiffin.plans import reports
+from tiffin.plans import mart, reports, service
 from tiffin.plans import sql_analyses as sq
 from tiffin.session import shared_dir
 from tiffin.sources import catalog, csv_io, loading, runs
 from tiffin.sources.tables import CORE_TABLES, MarketTables, conform
-from tiffin.streaming import running_tables
+from tiffin.streaming import running_tables, undelivered
 
 
 def _t(spark: SparkSession, folder: str) -> MarketTables:
@@ -683,20 +685,70 @@ SQL_ANALYSIS_REPORT_SQL = reports.row_count_sql(
 
 
 def rating_weighted_demand(spark: SparkSession, folder: str) -> DataFrame:
-    """Actual orders per restaurant beside the orders it would get if each
-    order went to a restaurant of the customer's city with probability
-    proportional to rating (a seeded, repeatable draw per order)."""
-    t = _t(spark, folder)
-    o = cleaning.distinct_by_key(t.orders, "order_id").filter(F.col("customer_id").isNotNull())
-    requests = o.select("order_id", "customer_id").join(
-        t.customers.select("customer_id", "city"), "customer_id").select("order_id", "city")
-    cands = t.restaurants.select("restaurant_id", "city", "rating").filter(F.col("rating").isNotNull())
-    picks = assignment.weighted_match(requests, "order_id", cands, "restaurant_id", "city", "rating")
-    drawn = picks.groupBy("restaurant_id").agg(F.count(F.lit(1)).alias("rating_share_orders"))
-    actual = o.filter(F.col("restaurant_id").isNotNull()).groupBy("restaurant_id") \
-        .agg(F.count(F.lit(1)).alias("actual_orders"))
-    return (t.restaurants.select("restaurant_id", "city", F.col("rating").cast("double").alias("rating"))
-            .join(actual, "restaurant_id", "left").join(drawn, "restaurant_id", "left")
-            .select("restaurant_id", "city", "rating",
-                    F.coalesce("actual_orders", F.lit(0)).alias("actual_orders"),
-                    F.coalesce("rating_share_orders", F.lit(0)).alias("rating_share_orders")))
+    """Actual orders per restaurant beside its share, by rating, of the orders of its city's customers."""
+    t = _t(spark, folder)
+    return ins.rating_weighted_demand(t.orders, t.customers, t.restaurants)
+
+
+def similar_restaurants(spark: SparkSession, folder: str) -> DataFrame:
+    """For each restaurant, the five others that share most customers with it."""
+    return affinity.similar_restaurants(_t(spark, folder).orders)
+
+
+def undelivered_orders_stream(spark: SparkSession, folder: str, limit_minutes: int = 60) -> DataFrame:
+    """Stream the stored orders and deliveries into a new table of orders that did not arrive in time."""
+    out, source = _out(spark, "undelivered_orders_stream", folder) + f"/{uuid.uuid4().hex}", folder.rstrip("/")
+    return undelivered.undelivered_orders_stream(
+        spark, f"{source}/food_orders.parque[t]", f"{source}/deliveries.parque[t]", f"{source}/delivery_times.parque[t]",
+        out, f"{out}/checkpoint", limit_minutes)
+
+
+def cuisine_sequences(spark: SparkSession, folder: str, min_share: float = 0.1) -> DataFrame:
+    """Cuisines that at least ``min_share`` of all customers ordered one after another."""
+    t = _t(spark, folder)
+    return affinity.cuisine_sequences(t.orders, t.restaurants, min_share)
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered orders, revenue and customers by month, city and cuisine, with all subtotals."""
+    t = _t(spark, folder)
+    return mart.sales_cube(t.orders, t.customers, t.restaurants)
+
+
+def order_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the wide order table, divided by order month, in place of the last one, and read it."""
+    t = _t(spark, folder)
+    out = _out(spark, "order_mart", folder)
+    mart.write_order_mart(mart.order_mart(t.orders, t.deliveries, t.customers, t.restaurants, t.partners), out)
+    return mart.read_order_mart(spark, out)
+
+
+def promised_time_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour promised: how many deliveries came late, and by how much."""
+    return service.promised_time_lateness(_t(spark, folder).delivery_times)
+
+
+def partner_shifts(spark: SparkSession, folder: str, gap_minutes: int = 480) -> DataFrame:
+    """Each partner's deliveries grouped into shifts, parted by breaks of over ``gap_minutes``."""
+    t = _t(spark, folder)
+    return service.partner_shifts(t.deliveries, t.delivery_times, gap_minutes)
+
+
+def rolling_restaurant_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Per restaurant and day: the mean restaurant rating of the last 30 days."""
+    t = _t(spark, folder)
+    return service.rolling_restaurant_rating(t.deliveries, t.orders)
+
+
+def delivery_time_model(spark: SparkSession, folder: str, cutoff: dt.date) -> DataFrame:
+    """Predicted and actual minutes of deliveries from ``cutoff`` on, by a model of those
+    before it that is saved to a new folder."""
+    t = _t(spark, folder)
+    features = forecasts.delivery_features(t.deliveries, t.orders, t.restaurants, t.partners, t.rainy_days)
+    return forecasts.predict_later_deliveries(features, cutoff, f"{_out(spark, 'delivery_time_model', folder)}/{runs.new_run_id()}")
+
+
+def demand_forecast(spark: SparkSession, folder: str, cutoff: dt.date) -> DataFrame:
+    """Each city's daily orders in the four weeks from ``cutoff`` on, forecast and actual."""
+    t = _t(spark, folder)
+    return forecasts.demand_forecast(t.orders, t.customers, t.event_calendar, cutoff)

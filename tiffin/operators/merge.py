@@ -1,12 +1,10 @@
-"""Keyed upsert merge of arriving batches into a versioned Parquet table.
-
-The target keeps its rows in hash buckets of the key, and every merged batch
-writes a new version of only the buckets it touches: their current rows minus
-the batch's keys, plus the batch rows. A version becomes visible when it is
-appended to the target's log, and a bucket's current content is its latest
-logged version. Nothing is deleted or overwritten, so a failed merge leaves
-the previous state readable, replaying a batch writes an identical version,
-and a resumed run skips batches already logged.
+"""Keyed upsert merge of arriving batches into a Parquet table.
+
+Each batch is joined with the last finished table, and the result is written as
+one plain Parquet table, which takes its place once it is complete. Nothing is
+deleted or overwritten, so a failed merge leaves the table before it readable,
+replaying a batch writes the same rows again, and a resumed run skips batches
+that are already merged.
 """
 
 from __future__ import annotations
@@ -16,72 +14,39 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.sources.runs import new_run_id, record_run, run_log
+from tiffin.sources.runs import latest_run, new_run_id, record_run, run_log, run_path
 
-BUCKET = "key_bucket"
-VERSION = "version"
 POSITION = "stored_position"  # grows with the stored order of staged rows
 
 
-def _log(spark: SparkSession, target: str) -> DataFrame | None:
-    return run_log(spark, target)
-
-
 def committed_batches(spark: SparkSession, target: str) -> set[int]:
     """Batch ids already merged into ``target``."""
-    log = _log(spark, target)
-    if log is None:
-        return set()
-    return {int(r.tag) for r in log.filter(F.col("tag") != "").select("tag").distinct().collect()}
+    log = run_log(spark, target)
+    return set() if log is None else {int(r.tag) for r in log.where("tag != ''").select("tag").distinct().collect()}
 
 
 def read_target(spark: SparkSession, target: str) -> DataFrame | None:
-    """Current rows of ``target``: each bucket's latest logged version."""
-    log = _log(spark, target)
-    if log is None:
-        return None
-    data = spark.read.parquet(f"{target.rstrip('/')}/data")
-    versions = log.select(F.col("run_id").alias(VERSION))
-    logged = data.join(F.broadcast(versions), VERSION, "left_semi")
-    latest = logged.groupBy(BUCKET).agg(F.max(VERSION).alias(VERSION))
-    return logged.join(F.broadcast(latest), [BUCKET, VERSION], "left_semi").drop(VERSION)
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, target: str, key: str, buckets: int,
-                batch_id: int | None = None, staged: bool = False) -> None:
+    """The last finished table of ``target``."""
+    run = latest_run(spark, target)
+    return None if run is None else spark.read.parquet(run_path(target, run))
+
+
+def merge_batch(spark: SparkSession, batch: DataFrame, target: str, key: str, batch_id: int | None = None) -> None:
     """Insert rows with new keys and replace rows with existing keys.
 
-    Of rows that share a key, the one that comes last in the batch counts. The
-    batch is read three times (touched buckets, replaced keys, new rows), so
-    unless ``staged`` says it already reads back identically, it is first
-    written once to a new staging folder under the target.
+    Of rows that share a key, the one with the highest ``stored_position`` counts;
+    without that column, rows that share a key must be copies.
     """
-    if not staged:
-        batch = _stage(spark, batch, f"{target.rstrip('/')}/_staging/{new_run_id()}")
     columns = [c for c in batch.columns if c != POSITION]
-    b = batch.groupBy(F.col(key).alias("merge_key")).agg(F.max_by(F.struct(*columns), POSITION).alias("row")) \
-        .select("row.*").withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
-    current = read_target(spark, target)
-    if current is not None:
-        touched = b.select(BUCKET).distinct()
-        kept = (current.join(F.broadcast(touched), BUCKET, "left_semi")
-                .join(b.select(key), key, "left_anti"))
-        merged = kept.unionByName(b.select(*current.columns))
+    if POSITION in batch.columns:
+        batch = batch.groupBy(F.col(key).alias("merge_key")).agg(F.max_by(F.struct(*columns), POSITION).alias("row")).select("row.*")
     else:
-        merged = b
-    version = new_run_id()
-    merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(
-        f"{target.rstrip('/')}/data/{VERSION}={version}")
-    spark.createDataFrame([(version, "" if batch_id is None else str(batch_id))],
-                          "run_id string, tag string").coalesce(1).write.mode("append") \
-        .parquet(f"{target.rstrip('/')}/_runs")
-
-
-def _stage(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` once with their position, and read them back."""
-    placed = rows.withColumn(POSITION, F.monotonically_increasing_id())
-    placed.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(placed.schema).parquet(path)
+        batch = batch.dropDuplicates([key])
+    current = read_target(spark, target)
+    merged = batch if current is None else current.join(batch.select(key), key, "left_anti").unionByName(batch)
+    run = new_run_id()
+    merged.write.parquet(run_path(target, run))
+    record_run(spark, target, run, "" if batch_id is None else str(batch_id))
 
 
 def _batch_bounds(staged: DataFrame, batches: int) -> list[int]:
@@ -97,27 +62,26 @@ def _batch_bounds(staged: DataFrame, batches: int) -> list[int]:
     return bounds
 
 
-def merge_in_batches(spark: SparkSession, rows: DataFrame, target: str, key: str,
-                     batches: int, buckets: int = 16) -> DataFrame:
+def merge_in_batches(spark: SparkSession, rows: DataFrame, target: str, key: str, batches: int) -> DataFrame:
     """Merge ``rows`` into ``target`` in ``batches`` stored-order batches (fewer only
     if there are fewer rows) and return the current target.
 
-    The first run on a target stages the rows and logs the bounds of the
-    batches. A later run on it takes both from there, whatever the partitions of
-    ``rows`` are by then, and goes on after the last committed batch.
+    The first run on a target writes the rows down with their order and logs the
+    bounds of the batches. A later run on it takes both from there, whatever the
+    partitions of ``rows`` are by then, and goes on after the last merged batch.
     """
-    log = f"{target.rstrip('/')}/_batches"
-    if run_log(spark, log) is None:
-        stage = new_run_id()
-        staged = _stage(spark, rows, f"{target.rstrip('/')}/_staging/{stage}")
-        record_run(spark, log, stage, json.dumps(_batch_bounds(staged, batches)))
-    stage, bounds = run_log(spark, log).orderBy("run_id").select("run_id", "tag").first()
-    staged = spark.read.parquet(f"{target.rstrip('/')}/_staging/{stage}")
+    arrived = f"{target.rstrip('/')}/arrived"
+    if run_log(spark, arrived) is None:
+        run, placed = new_run_id(), rows.withColumn(POSITION, F.monotonically_increasing_id())
+        placed.write.parquet(run_path(arrived, run))
+        record_run(spark, arrived, run, json.dumps(_batch_bounds(spark.read.parquet(run_path(arrived, run)), batches)))
+    run, bounds = run_log(spark, arrived).orderBy("run_id").select("run_id", "tag").first()
+    staged = spark.read.parquet(run_path(arrived, run))
     bounds, done = json.loads(bounds), committed_batches(spark, target)
     for batch_id, (begin, end) in enumerate(zip(bounds, [*bounds[1:], None], strict=True)):
         if batch_id not in done:
             batch = staged.where((F.col(POSITION) >= begin) & (F.lit(True) if end is None else F.col(POSITION) < end))
-            merge_batch(spark, batch, target, key, buckets, batch_id, staged=True)
+            merge_batch(spark, batch, target, key, batch_id)
     merged = read_target(spark, target)
     return rows.limit(0) if merged is None else merged.select(*rows.columns)
 

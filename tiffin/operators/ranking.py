@@ -1,4 +1,4 @@
-"""Global row numbers, ranks and running sums that scale past one task.
+"""Global row numbers and ranks that scale past one task.
 
 A window with ``orderBy`` but no ``partitionBy`` moves every row to a single
 partition. Here the rows are range-partitioned and sorted by Spark instead, and
@@ -21,28 +21,18 @@ from tiffin.session import shared_dir
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
-def _sorted_partitions(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """``df`` in the global order, with each row's partition and place in it."""
-    shared_dir(df.sparkSession)
-    return df.orderBy(*order).checkpoint().withColumn("__mid", F.monotonically_increasing_id()) \
-        .withColumn("__pid", F.shiftright("__mid", _LOCAL_BITS))
-
-
-def _with_offsets(placed: DataFrame, amount: Column) -> DataFrame:
-    """Add ``__offset``: the sum of ``amount`` over all earlier partitions."""
-    totals = placed.groupBy("__pid").agg(F.sum(amount).alias("__total"))
-    before = F.sum("__total").over(Window.orderBy("__pid")) - F.col("__total")
-    return placed.join(F.broadcast(totals.select("__pid", before.alias("__offset"))), "__pid")
-
-
 def add_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number") -> DataFrame:
     """Add ``name`` = 1 ... N in the global order ``order``.
 
     The order should be total (end it with a unique key) for a repeatable result.
     """
-    placed = _with_offsets(_sorted_partitions(df, order), F.lit(1))
+    shared_dir(df.sparkSession)
+    placed = df.orderBy(*order).checkpoint().withColumn("__mid", F.monotonically_increasing_id()) \
+        .withColumn("__pid", F.shiftright("__mid", _LOCAL_BITS))
+    sizes = placed.groupBy("__pid").agg(F.count("*").alias("__n"))
+    offsets = sizes.select("__pid", (F.sum("__n").over(Window.orderBy("__pid")) - F.col("__n")).alias("__offset"))
     place = F.col("__mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    return placed.select(*df.columns, (F.col("__offset") + place + 1).alias(name))
+    return placed.join(F.broadcast(offsets), "__pid").select(*df.columns, (F.col("__offset") + place + 1).alias(name))
 
 
 def add_rank(df: DataFrame, value: str, tiebreak: Sequence[str], descending: bool = True, name: str = "rank") -> DataFrame:
@@ -57,11 +47,3 @@ def add_rank(df: DataFrame, value: str, tiebreak: Sequence[str], descending: boo
     firsts = numbered.groupBy(F.col(value).alias("__v")).agg(F.min("__rn").alias("__first"))
     return (numbered.join(firsts, numbered[value].eqNullSafe(firsts["__v"]))
             .select(*[numbered[c] for c in df.columns], F.col("__first").cast("int").alias(name)))
-
-
-def add_running_sum(df: DataFrame, order: Sequence[Column], weight: str, name: str = "running_sum") -> DataFrame:
-    """Add ``name`` = the sum of ``weight`` over all rows before this one in the
-    global order ``order`` (exclusive; 0 for the first row)."""
-    placed = _with_offsets(_sorted_partitions(df, order), F.col(weight))
-    inside = F.sum(weight).over(Window.partitionBy("__pid").orderBy("__mid").rowsBetween(Window.unboundedPreceding, -1))
-    return placed.select(*df.columns, (F.col("__offset") + F.coalesce(inside, F.lit(0))).alias(name))

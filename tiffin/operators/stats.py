@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 from pyspark.sql.window import Window
 
 
@@ -45,13 +46,16 @@ def linear_trend(df: DataFrame, x: str, y: str) -> DataFrame:
         F.col("x_max").cast("double").alias("x_max"))
 
 
-def bin_index(value: str, lo: str, hi: str, bins: int):
+def bin_index(value: str, lo: str, hi: str, bins: int, exact: bool = True):
     """Equal-width bin 0 … bins-1 of column ``value`` over [lo, hi], the last bin closed.
 
-    Integral division of exact decimals, ((v - lo) · bins) div (hi - lo), so a
-    value on an edge always falls in the bin that starts there.
+    For whole numbers and decimals this is the integral division
+    ((v - lo) · bins) div (hi - lo), so a value on an edge always falls in the bin
+    that starts there. Floating-point values (``exact`` false) are divided and
+    rounded down.
     """
-    idx = F.expr(f"(({value} - {lo}) * {int(bins)}) div ({hi} - {lo})").cast("int")
+    scaled = f"({value} - {lo}) * {int(bins)}"
+    idx = F.expr(f"({scaled}) div ({hi} - {lo})" if exact else f"floor(({scaled}) / ({hi} - {lo}))").cast("int")
     return F.least(idx, F.lit(bins - 1))
 
 
@@ -62,9 +66,13 @@ def histogram(df: DataFrame, column: str, bins: int = 10, extra_aggs=()) -> Data
     bin also holds hi. When every value is equal the range is widened by 0.5
     on each side. The data is read twice: one aggregate finds lo and hi (and
     any ``extra_aggs``, which are repeated on every output row), then a
-    partial aggregate counts rows per bin. No rows when there are no values.
+    partial aggregate counts rows per bin. No rows when there are no values. NaN is
+    not a value.
     """
+    exact = not isinstance(df.schema[column].dataType, (DoubleType, FloatType))
     vals = df.select(F.col(column).alias("v")).filter(F.col("v").isNotNull())
+    if not exact:
+        vals = vals.filter(~F.isnan("v"))
     extra = [e for e in extra_aggs]
     rng = vals.agg(F.min("v").alias("mn"), F.max("v").alias("mx"), *extra) \
         .filter(F.col("mn").isNotNull())
@@ -75,7 +83,7 @@ def histogram(df: DataFrame, column: str, bins: int = 10, extra_aggs=()) -> Data
         F.when(F.col("mn") == F.col("mx"), F.col("mx") + half).otherwise(F.col("mx")).alias("hi"),
         *extra_names)
     binned = vals.crossJoin(F.broadcast(rng.select("lo", "hi"))).select(
-        bin_index("v", "lo", "hi", bins).alias("bin"))
+        bin_index("v", "lo", "hi", bins, exact).alias("bin"))
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
     spine = df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
     width = (F.col("hi").cast("double") - F.col("lo").cast("double")) / F.lit(float(bins))

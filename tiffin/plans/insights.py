@@ -358,3 +358,33 @@ SELECT restaurant_id, month, restaurant_name, CAST(rating AS DOUBLE) AS stored_r
        sign(gap) * ((2 * abs(gap) + n) // (2 * n)) / 100 AS rating_drift
 FROM h
 """
+
+
+def rating_weighted_demand(orders: DataFrame, customers: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Actual orders per restaurant beside those it would have if each city's orders
+    were shared among its restaurants in proportion to their ratings.
+
+    A city's orders are those of its customers, of every status. A restaurant without
+    a city or rating has a share of 0.
+    """
+    o = distinct_columns(orders, "order_id", ["customer_id", "restaurant_id"])
+    of_city = o.groupBy("customer_id").agg(F.count("*").alias("n")).join(customers.select("customer_id", "city"), "customer_id") \
+        .groupBy("city").agg(F.sum("n").alias("city_orders"))
+    ratings = restaurants.groupBy("city").agg(F.sum("rating").cast("double").alias("city_rating"))
+    actual = o.groupBy("restaurant_id").agg(F.count("*").alias("actual_orders"))
+    rating = F.col("rating").cast("double")
+    return restaurants.select("restaurant_id", "city", rating.alias("rating")).join(actual, "restaurant_id", "left") \
+        .join(ratings.join(of_city, "city"), "city", "left").select(
+            "restaurant_id", "city", "rating", F.coalesce("actual_orders", F.lit(0)).alias("actual_orders"),
+            F.coalesce(F.try_divide(F.col("city_orders") * F.col("rating"), "city_rating"), F.lit(0.0)).alias("rating_share_orders"))
+
+
+RATING_WEIGHTED_DEMAND_SQL = """
+WITH o AS (SELECT DISTINCT order_id, customer_id, restaurant_id FROM food_orders),
+c AS (SELECT city, count(*) AS city_orders FROM o JOIN customers USING (customer_id) GROUP BY city),
+a AS (SELECT restaurant_id, count(*) AS actual_orders FROM o GROUP BY restaurant_id),
+r AS (SELECT *, sum(rating) OVER (PARTITION BY city) AS city_rating FROM restaurants)
+SELECT restaurant_id, city, CAST(rating AS DOUBLE) AS rating, coalesce(actual_orders, 0) AS actual_orders,
+       coalesce(CAST(city_orders AS DOUBLE) * CAST(rating AS DOUBLE) / nullif(CAST(city_rating AS DOUBLE), 0), 0) AS rating_share_orders
+FROM r LEFT JOIN a USING (restaurant_id) LEFT JOIN c USING (city)
+"""

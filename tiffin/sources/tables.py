@@ -14,7 +14,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DataType, DateType, DecimalType, DoubleType, IntegerType,
-                               LongType, NumericType, StringType, StructField, StructType)
+                               LongType, NumericType, StringType, StructField, StructType,
+                               TimestampNTZType)
 
 
 def _schema(*cols: tuple[str, object]) -> StructType:
@@ -53,6 +54,11 @@ DELIVERIES = _schema(
     ("delivery_rating", DecimalType(3, 1)),
     ("restaurant_rating", DecimalType(3, 1)))
 
+# Local clock times without a zone.
+DELIVERY_TIMES = _schema(
+    ("delivery_id", StringType()), ("promised_at", TimestampNTZType()),
+    ("delivered_at", TimestampNTZType()))
+
 EVENT_CALENDAR = _schema(
     ("entry_no", LongType()), ("event_name", StringType()),
     ("start_date", DateType()), ("end_date", DateType()),
@@ -66,6 +72,7 @@ SCHEMAS: dict[str, StructType] = {
     "delivery_partners": DELIVERY_PARTNERS,
     "food_orders": FOOD_ORDERS,
     "deliveries": DELIVERIES,
+    "delivery_times": DELIVERY_TIMES,
     "event_calendar": EVENT_CALENDAR,
     "rainy_days": RAINY_DAYS,
 }
@@ -156,6 +163,10 @@ class MarketTables:
     def deliveries(self) -> DataFrame:
         return self["deliveries"]
 
+    @property
+    def delivery_times(self) -> DataFrame:
+        return self["delivery_times"]
+
     @property
     def event_calendar(self) -> DataFrame:
         return self["event_calendar"]
