@@ -14,6 +14,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.session import shared_dir
 from tiffin.sources.runs import latest_run, new_run_id, record_run, run_log, run_path
 
 POSITION = "stored_position"  # grows with the stored order of staged rows
@@ -40,8 +41,9 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target: str, key: str, ba
     columns = [c for c in batch.columns if c != POSITION]
     if POSITION in batch.columns:
         batch = batch.groupBy(F.col(key).alias("merge_key")).agg(F.max_by(F.struct(*columns), POSITION).alias("row")).select("row.*")
-    else:
-        batch = batch.dropDuplicates([key])
+    else:  # written down, because it is read twice and must be the same each time
+        shared_dir(spark)
+        batch = batch.dropDuplicates([key]).checkpoint()
     current = read_target(spark, target)
     merged = batch if current is None else current.join(batch.select(key), key, "left_anti").unionByName(batch)
     run = new_run_id()

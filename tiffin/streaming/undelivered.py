@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.time import TIME_PATTERN, clock_micros
+from tiffin.session import shared_dir
 from tiffin.sources.runs import new_run_id, record_run, run_log, run_path
 from tiffin.sources.tables import DELIVERIES, DELIVERY_TIMES, FOOD_ORDERS
 
@@ -59,7 +60,8 @@ def _update(out_path: str, limit_minutes: int):
 
     def write(changed: DataFrame, _: int) -> None:
         spark = changed.sparkSession
-        changed = changed.persist()
+        shared_dir(spark)
+        changed = changed.checkpoint()
         last = _latest(spark, out_path)
         newest = changed.agg(F.max(clock_micros("placed_at"))).first()[0]
         newest = max(x for x in (newest, last and last[1], -1 << 62) if x is not None)
@@ -69,7 +71,6 @@ def _update(out_path: str, limit_minutes: int):
         run = new_run_id()
         table.write.parquet(run_path(out_path, run))
         record_run(spark, out_path, run, str(newest))
-        changed.unpersist()
 
     return write
 
