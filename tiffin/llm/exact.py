@@ -8,14 +8,18 @@ cuckoo filter of the digests they hold and compare the texts behind every hit.
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 from array import array
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tiffin.llm import words
 from tiffin.llm.frames import match_documents, packed_rows
 
 # Bytes of text that a task holds for comparison, besides the latest text.
@@ -85,9 +89,31 @@ class CuckooIndex:
             self._clear(2 * self.buckets)
 
 
-def normalised_text(text: Column) -> Column:
-    """The text with each run of white space as one space; a null text is empty."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
+def normalised_texts(texts: pa.Array) -> Iterator[bytes]:
+    """Each text as UTF-8 with every run of white space as one space; a null text is empty."""
+    for _, _, data, offsets in words.text_blocks(texts):
+        space = words.IS_SPACE[data]
+        kept = ~space
+        kept[1:] |= ~space[:-1]
+        kept[offsets[:-1][offsets[:-1] < len(data)]] = True
+        ends = np.concatenate([[0], np.cumsum(kept)])[offsets].tolist()
+        raw = np.where(space, np.uint8(0x20), data)[kept].tobytes()
+        yield from (raw[a:b] for a, b in itertools.pairwise(ends))
+
+
+@F.arrow_udf(T.BinaryType())
+def text_digest(texts: pa.Array) -> pa.Array:
+    """SHA-256 of each normalised text."""
+    return pa.array([hashlib.sha256(text).digest() for text in normalised_texts(texts)], pa.binary())
+
+
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of one copy each from (doc_id, text)."""
+    for batch in batches:
+        texts = list(normalised_texts(batch["text"]))
+        yield pa.record_batch({"digest": pa.array([hashlib.sha256(text).digest() for text in texts], pa.binary()),
+                               "text": pa.array(texts, pa.binary()), "first_id": batch["doc_id"],
+                               "copies": pa.array([1] * len(texts), pa.int64())})
 
 
 def _merge_copies(held_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -131,12 +157,11 @@ def _rows(rows: list[list], schema: pa.Schema) -> pa.RecordBatch:
 def distinct_texts(docs: DataFrame, held_bytes: int = HELD_BYTES) -> DataFrame:
     """One row per distinct text: digest (SHA-256 of the normalised text), text
     (its UTF-8), first_id (the least doc_id that is not null) and copies."""
-    text = normalised_text(F.col("text"))
-    rows = docs.select(F.unhex(F.sha2(text, 256)).alias("digest"), text.cast("binary").alias("text"),
-                       F.col("doc_id").alias("first_id"), F.lit(1).cast("long").alias("copies"))
-    merged = rows.mapInArrow(_merge_copies(held_bytes), rows.schema)
+    merge = _merge_copies(held_bytes)
+    columns = f"digest binary, text binary, first_id {docs.schema['doc_id'].dataType.simpleString()}, copies long"
+    merged = docs.select("doc_id", "text").mapInArrow(lambda batches: merge(_read(batches)), columns)
     # Once sorted, equal texts are neighbours, so none leaves the index between two copies.
-    return merged.repartition("digest").sortWithinPartitions("digest").mapInArrow(_merge_copies(held_bytes), rows.schema)
+    return merged.repartition("digest").sortWithinPartitions("digest").mapInArrow(merge, columns)
 
 
 def exact_duplicates(docs: DataFrame, held_bytes: int = HELD_BYTES) -> DataFrame:
@@ -149,8 +174,7 @@ def exact_duplicates(docs: DataFrame, held_bytes: int = HELD_BYTES) -> DataFrame
     an id. Repeated rows count each and are kept or dropped alike.
     """
     groups = distinct_texts(docs, held_bytes).select("digest", F.col("first_id").alias("keep_id"), F.col("copies").alias("group_size"))
-    marks = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                        F.unhex(F.sha2(normalised_text(F.col("text")), 256)).alias("digest"))
+    marks = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), text_digest("text").alias("digest"))
     return marks.join(groups, "digest").select("doc_id", "text_hash", "digest", "keep_id", "group_size",
                                                F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"))
 
