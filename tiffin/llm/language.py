@@ -116,15 +116,16 @@ def fit(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS, centroids: int =
 
     Feature weights count all rows. The centroids are clustered from a sample
     of about ``sample_texts`` texts of each language, drawn by hash. Languages
-    are taken to be few: their names and counts pass through the driver.
+    are taken to be few: their names and counts pass through the driver. Without a
+    labelled text the model calls every text ``und`` and rejects those without a letter.
     """
     rows = labelled.where("lang is not null and text is not null and text rlike '\\\\p{L}'")
     counts = {lang: n for lang, n in rows.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("no labelled text to learn from")
+        return LanguageModel([UNDETERMINED], np.zeros((1, FEATURES), np.float32), np.zeros(1), np.zeros(FEATURES, np.float32))
     weights = feature_weights(rows)
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample_texts / n))])
-    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
     sample = rows.where(place < share[F.col("lang")]).select("lang", "text")
 
     def cluster(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
