@@ -281,6 +281,36 @@ def test_rules_that_agree_weigh_more():
     assert weights[0][1] > 0 > weights[0][-1] and abs(weights[0][-1]) > abs(weights[2][1])
 
 
+def test_estimate_equals_one_over_single_documents_and_finds_the_faulty():
+    """Invented votes: two rules see one fault and two another, and a fifth rule errs at random."""
+    rnd = random.Random(6)
+    kinds = [rnd.choices((0, 1, 2), (90, 6, 4))[0] for _ in range(3000)]
+    votes = [tuple(-1 if rnd.random() < share else rnd.choice((0, 1, 1, 1)) for share in (
+        0.9 * (k == 1), 0.8 * (k == 1), 0.9 * (k == 2), 0.8 * (k == 2), 0.03)) for k in kinds]
+    prior, weights = quality.estimate_weights(list(collections.Counter(votes).items()))
+    marks = np.array(votes)
+    good = np.where((marks == -1).any(axis=1), 0.3, 0.95)
+    for _ in range(200):
+        odds = np.full(len(votes), np.log((good.sum() + 1) / ((1 - good).sum() + 1)))
+        for rule in marks.T:
+            bad_share = [(p[rule == -1].sum() + 1) / (p[rule != 0].sum() + 2) for p in (good, 1 - good)]
+            odds += np.select([rule == -1, rule == 1], [np.log(bad_share[0] / bad_share[1]), np.log((1 - bad_share[0]) / (1 - bad_share[1]))], 0.0)
+        good = 1 / (1 + np.exp(-odds))
+    own = np.array([prior + sum(w.get(v, 0.0) for v, w in zip(vs, weights, strict=True)) for vs in votes])
+    assert np.abs(1 / (1 + np.exp(-own)) - good).max() < 1e-6
+    assert np.mean((own > 0) == (np.array(kinds) == 0)) > 0.97
+    lone = [o > 0 for o, vs in zip(own, votes, strict=True) if vs[4] == -1 and vs.count(-1) == 1]
+    assert lone and all(lone)  # one vote that others do not share is not enough
+
+
+def test_languages_without_labels_or_texts(spark, nothing):
+    unlabelled = spark.createDataFrame([(1, "some words", None, "d", 1, "f"), (2, "12 !", None, None, None, None), (3, None, "xx", None, None, None)], SCHEMA)
+    assert [r.doc_id for r in language.drop_unknown_languages(unlabelled).collect()] == [1]
+    assert language.drop_unknown_languages(nothing).count() == 0
+    found = unlabelled.select(language.fit(unlabelled).detect(F.col("text")).alias("f")).select("f.*").collect()
+    assert {(r.lang, r.score) for r in found} == {("und", 0.0)}
+
+
 def test_licenses_are_found_anywhere(spark, docs, texts, nothing):
     filler = " ".join(words_of(texts[6]))
     rows = [(i, f"{filler[:40 * i]} ({notice}). {filler}") for i, notice in enumerate(licenses.NOTICES.values())]

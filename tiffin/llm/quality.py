@@ -3,7 +3,8 @@
 Simple rules vote good or bad on each document, or abstain. How often each rule
 is right about good and about bad documents is estimated from their agreement
 alone, by expectation-maximisation, and gives each document a probability of
-being good.
+being good. So a fault that two rules see weighs much, and a lone vote of a rule
+that others seldom share weighs little.
 """
 
 from __future__ import annotations
@@ -16,15 +17,12 @@ from pyspark.sql import functions as F
 from tiffin.llm.frames import checkpointed
 
 WINDOW_WORDS = 5
-# No rule is taken to call more than this share of good documents bad. Without it,
-# faults that rarely meet in one document would pass for a habit of good ones.
-FALSE_ALARMS = 0.001
 _SPACES = r"[\x20\x09-\x0D]+"
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: doc_id and n_words, word_chars (code points in
-    words), n_symbols (of ``#*$%&|<>``), n_lines (with a word), n_dup_lines (equal to
+    words), n_symbols (of ``#*$%&|<>``), n_marks (all ASCII punctuation), n_lines (with a word), n_dup_lines (equal to
     an earlier line), n_ended (lines that end in ``.``, ``!``, ``?`` or ``:``), n_capitals (A-Z) and
     n_repeat_words (words in windows of five words found twice or more in the
     text). A null text has none of these."""
@@ -37,6 +35,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
     df = df.select(
         "doc_id", F.size("words").cast("long").alias("n_words"), F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
+        F.length(F.regexp_replace("text", r"[^!-/:-@\[-`{-~]+", "")).cast("long").alias("n_marks"),
         F.size("lines").cast("long").alias("n_lines"), (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.size(F.filter("lines", lambda line: line.rlike(r"[.!?:][\x20\x09-\x0D]*$"))).cast("long").alias("n_ended"),
         F.length(F.regexp_replace("text", r"[^A-Z]+", "")).cast("long").alias("n_capitals"), windows.alias("windows"))
@@ -68,6 +67,7 @@ def rule_votes() -> dict[str, Column]:
         "length": _vote(words >= 50, words < 10),
         "word_length": _vote(F.col("word_chars").between(3 * words, 9 * words), ~F.col("word_chars").between(2 * words, 14 * words)),
         "symbols": _vote(50 * F.col("n_symbols") <= words, 10 * F.col("n_symbols") > words),
+        "punctuation": _vote(10 * F.col("n_marks") <= 3 * words, 5 * F.col("n_marks") > 2 * words),
         "repeated_lines": _vote(F.col("n_dup_lines") == 0, 10 * F.col("n_dup_lines") > 3 * lines),
         "repeated_words": _vote(50 * F.col("n_repeat_words") <= words, 5 * F.col("n_repeat_words") > words),
         "capitals": _vote(5 * F.col("n_capitals") <= F.col("word_chars"), 2 * F.col("n_capitals") > F.col("word_chars")),
@@ -75,13 +75,13 @@ def rule_votes() -> dict[str, Column]:
     }
 
 
-def estimate_weights(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50) -> tuple[float, list[dict[int, float]]]:
+def estimate_weights(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 200) -> tuple[float, list[dict[int, float]]]:
     """The log odds of a good document before any vote, and what each rule's vote
     of 1 or -1 adds to them, from (votes, number of documents).
 
     Documents that no rule calls bad start out as good. Each round counts how
     often each rule, where it votes, calls good and bad documents good, and judges
-    the documents anew by that.
+    the documents anew by that, until nothing changes.
     """
     good = [0.3 if -1 in votes else 0.95 for votes, _ in patterns]
     prior, weights = 0.0, [{1: 0.0, -1: 0.0} for _ in patterns[0][0]] if patterns else []
@@ -97,11 +97,12 @@ def estimate_weights(patterns: list[tuple[tuple[int, ...], int]], rounds: int =
                     seen[votes[rule], 0] += n * (1 - g)
             for vote in (1, -1):
                 called_bad = [seen[-1, kind] / (seen[1, kind] + seen[-1, kind]) for kind in (0, 1)]
-                called_bad[1] = min(called_bad[1], FALSE_ALARMS)
                 right = called_bad if vote < 0 else [1 - share for share in called_bad]
                 weight[vote] = math.log(right[1] / right[0])
         odds = [prior + sum(w.get(v, 0.0) for v, w in zip(votes, weights, strict=True)) for votes, _ in patterns]
-        good = [1 / (1 + math.exp(-max(-500.0, o))) for o in odds]
+        before, good = good, [1 / (1 + math.exp(-max(-500.0, o))) for o in odds]
+        if max(abs(a - b) for a, b in zip(before, good, strict=True)) < 1e-9:
+            break
     return prior, weights
 
 
@@ -110,7 +111,7 @@ def judge_quality(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     rules' votes, and good, whether that reaches ``threshold``.
 
     The votes of all documents are counted by pattern; there are at most
-    3 ** 7 patterns, whatever the number of documents.
+    3 ** 8 patterns, whatever the number of documents.
     """
     measures = checkpointed(text_measures(docs))
     votes = rule_votes()
