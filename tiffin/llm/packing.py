@@ -11,26 +11,29 @@ import itertools
 import os
 import string
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.llm import words
 from tiffin.llm.frames import checkpointed
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
-_KNOWN_WORDS = 600_000  # a worker remembers at most twice this number of words, to bound its memory
+_KNOWN_WORDS = 2_000_000  # a worker remembers at most this number of words, to bound its memory
 _MARK = "|"
 
 
 class WordTokenizer:
     """Token ids of texts by a tokenizer that drops white space and never joins
     what it parts. So a text's ids are those of its words, and a word is encoded
-    once, however often it occurs. Words are kept as UTF-8, with A-Z in lower
-    case where the tokenizer makes no difference."""
+    once, however often it occurs. Words are found by fingerprint, a block of
+    texts at a time, and their bytes are compared. A-Z are in lower case where
+    the tokenizer makes no difference."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -38,49 +41,84 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
         self.mark = self._ids(_MARK)
         letters = " ".join(string.ascii_uppercase)
         self.caseless = self._ids(letters).tobytes() == self._ids(letters.lower()).tobytes()
+        self._forget()
+
+    def _forget(self) -> None:
+        self.prints, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int32)  # of each word, by fingerprint
+        self.ids, self.id_ends = np.zeros(0, self.dtype), np.zeros(1, np.int64)
+        self.spelling, self.spelling_ends = np.zeros(0, np.uint8), np.zeros(1, np.int64)
 
     def _ids(self, text: str) -> np.ndarray:
         found, = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(found.ids, dtype=self.dtype)
 
-    def _encode_words(self, new: tuple[bytes, ...]) -> None:
+    def _encode_words(self, new: tuple[bytes, ...]) -> list[np.ndarray]:
         """Encode many words in one call, parted by a mark that none of them holds."""
         mark = _MARK.encode()
-        plain = [w for w in new if mark not in w]
-        if plain:
-            ids = self._ids((b" " + mark + b" ").join(plain).decode())
+        if not any(mark in word for word in new):
+            ids = self._ids((b" " + mark + b" ").join(new).decode())
             cuts = np.flatnonzero(ids == self.mark[0])
-            if len(self.mark) == 1 and len(cuts) == len(plain) - 1:
-                raw, width = ids.tobytes(), self.dtype.itemsize
-                begins, ends = [0, *((cuts + 1) * width).tolist()], [*(cuts * width).tolist(), len(raw)]
-                self.known.update(zip(plain, map(raw.__getitem__, map(slice, begins, ends)), strict=True))
-        for word in new:
-            if word not in self.known:
-                self.known[word] = self._ids(word.decode()).tobytes()
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Have all ``words`` in ``known``. When that is full it becomes ``older``, from
-        which words that occur again come back, so only rare ones are forgotten."""
-        missing = words.difference(self.known)
-        if len(self.known) + len(missing) > _KNOWN_WORDS:
-            self.older, self.known, missing = self.known, {}, words
-        again = missing.intersection(self.older)
-        self.known.update((w, self.older[w]) for w in again)
-        for new in itertools.batched(missing - again, 1024):
-            self._encode_words(new)
-
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+            if len(self.mark) == 1 and len(cuts) == len(new) - 1:
+                return [ids[a:b] for a, b in zip([0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)], strict=True)]
+        return [self._ids(word.decode()) for word in new]
+
+    def _learn(self, prints: np.ndarray, spelled: list[bytes]) -> None:
+        marked = [mark for mark in spelled if _MARK.encode() in mark]
+        odd = dict(zip(marked, self._encode_words(tuple(marked)), strict=True)) if marked else {}
+        plain = [word for word in spelled if word not in odd]
+        ids = iter([x for some in itertools.batched(plain, 1024) for x in self._encode_words(some)])
+        found = [odd[word] if word in odd else next(ids) for word in spelled]
+        all_prints = np.concatenate([self.prints, prints])
+        order = np.argsort(all_prints, kind="stable")
+        self.numbers = np.concatenate([self.numbers, np.arange(len(self.prints), len(order), dtype=np.int32)])[order]
+        self.prints = all_prints[order]
+        self.ids = np.concatenate([self.ids, *found])
+        self.id_ends = np.concatenate([self.id_ends, self.id_ends[-1] + np.cumsum([len(x) for x in found])])
+        self.spelling = np.concatenate([self.spelling, np.frombuffer(b"".join(spelled), np.uint8)])
+        self.spelling_ends = np.concatenate([self.spelling_ends, self.spelling_ends[-1] + np.cumsum([len(x) for x in spelled])])
+
+    def _numbers(self, data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The number of each word, those included that are learnt now. When too many
+        would be known, all are forgotten first."""
+        codes, distinct = pd.factorize(words.word_hashes(data, begins, ends))
+        found, order = np.full(len(distinct), -1), np.argsort(distinct)
+        if len(self.prints):
+            at = np.minimum(np.searchsorted(self.prints, distinct[order]), len(self.prints) - 1)
+            found[order] = np.where(self.prints[at] == distinct[order], self.numbers[at], -1)
+        if (found < 0).any():
+            if len(self.prints) + int((found < 0).sum()) > _KNOWN_WORDS:
+                self._forget()
+                found[:] = -1
+            new = np.flatnonzero(found < 0)
+            first = np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))[new]
+            found[new] = len(self.prints) + np.arange(len(new))
+            self._learn(distinct[new], [data[a:b].tobytes() for a, b in zip(begins[first], ends[first], strict=True)])
+        return found[codes]
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """Each text's ids as little-endian bytes of ``dtype``."""
-        for some in itertools.batched(texts, 64):
-            raw = [(t or "").encode() for t in some]
-            split = [(t.lower() if self.caseless else t).split() for t in raw]
-            self._learn({w for ws in split for w in ws})
-            yield from [b"".join(map(self.known.__getitem__, ws)) for ws in split]
+        for _, _, data, offsets in words.text_blocks(texts):
+            data = words.LOWER[data] if self.caseless else data
+            begins, ends, first = words.word_spans(data, offsets)
+            number = self._numbers(data, begins, ends)
+            spelling = _joined(self.spelling, self.spelling_ends, number)[0]
+            if not np.array_equal(spelling, data[~words.IS_SPACE[data]]):  # two words share a fingerprint
+                yield from (self._ids(data[a:b].tobytes().decode()).tobytes() for a, b in itertools.pairwise(offsets))
+                continue
+            ids, edges = _joined(self.ids, self.id_ends, number)
+            yield from (ids[a:b].tobytes() for a, b in itertools.pairwise(edges[first]))
+
+
+def _joined(values: np.ndarray, ends: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of many entries one after another, and where each entry's begin;
+    entry k has those from ``ends[k]`` to ``ends[k + 1]``."""
+    begins = ends[numbers]
+    sizes = ends[numbers + 1] - begins
+    edges = np.concatenate([[0], np.cumsum(sizes)])
+    return values[np.repeat(begins - edges[:-1], sizes) + np.arange(edges[-1])], edges
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -98,9 +136,9 @@ def tokenised(docs: DataFrame, tokenizer: str, end_token: int = END_TOKEN) -> Da
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        words = _tokenizer(tokenizer)
-        end = np.array([end_token], dtype=words.dtype).tobytes()
-        return pa.array([ids + end for ids in words.encode(t.as_py() for t in texts)], type=pa.binary())
+        known = _tokenizer(tokenizer)
+        end = np.array([end_token], dtype=known.dtype).tobytes()
+        return pa.array([ids + end for ids in known.encode(texts)], type=pa.binary())
 
     return docs.select("doc_id", encode("text").alias("tokens"))
 
