@@ -27,7 +27,7 @@ TOP = 20
 # Terms of the queries that are searched for at once, repeats included.
 BLOCK_TERMS = 1 << 15
 # Bytes of the value table that a task holds: one number for each document and term.
-TABLE_BYTES = 64 << 20
+TABLE_BYTES = 32 << 20
 _MOST_DOCS = 4096
 _PIVOTS = 64
 
@@ -96,7 +96,8 @@ class _Segment:
     """Some documents, with the value of each term (rows) in each of them (columns)."""
 
     def __init__(self, values: np.ndarray, weights: np.ndarray):
-        vectors = weights[:, None] * values.astype(np.float32)
+        vectors = values.astype(np.float32)
+        vectors *= weights[:, None].astype(np.float32)
         vectors /= np.maximum(np.linalg.norm(vectors, axis=0), np.float32(1e-9))
         pivots = vectors[:, ::max(1, vectors.shape[1] // _PIVOTS)]
         nearest = np.argmax(pivots.T @ vectors, axis=0)
