@@ -24,6 +24,7 @@ from tiffin.llm.frames import match_documents, packed_rows
 
 # Bytes of text that a task holds for comparison, besides the latest text.
 HELD_BYTES = 32 << 20
+_ROWS = 1024  # rows that are normalised at once
 _SLOTS = 4
 _MOST_MOVES = 200
 
@@ -109,7 +110,7 @@ def text_digest(texts: pa.Array) -> pa.Array:
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of one copy each from (doc_id, text)."""
-    for batch in batches:
+    for batch in (whole.slice(at, _ROWS) for whole in batches for at in range(0, whole.num_rows, _ROWS)):
         texts = list(normalised_texts(batch["text"]))
         yield pa.record_batch({"digest": pa.array([hashlib.sha256(text).digest() for text in texts], pa.binary()),
                                "text": pa.array(texts, pa.binary()), "first_id": batch["doc_id"],
