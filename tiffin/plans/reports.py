@@ -7,6 +7,7 @@ behind the latest pointer, and a rerun replaces every table at once.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,9 @@ def write_run(spark: SparkSession, out_folder: str, outputs: dict[str, Callable[
     for name, build in outputs.items():
         build().write.mode("errorifexists").parquet(f"{base}/{name}")
     record_run(spark, out_folder, run)
-    return latest_counts(spark, out_folder, list(outputs), name_column)
+    counts = [spark.read.parquet(f"{base}/{name}").agg(F.count("*").alias("row_count")).select(F.lit(name).alias(name_column), "row_count")
+              for name in outputs]
+    return functools.reduce(DataFrame.unionByName, counts)
 
 
 def read_latest(spark: SparkSession, out_folder: str, name: str) -> DataFrame:
@@ -35,17 +38,6 @@ def read_latest(spark: SparkSession, out_folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{run_path(out_folder, run)}/{name}")
 
 
-def latest_counts(spark: SparkSession, out_folder: str, names: list[str],
-                  name_column: str = "table_name") -> DataFrame:
-    """Row counts of the latest run's outputs, read from the written files."""
-    parts = [read_latest(spark, out_folder, n).agg(F.count(F.lit(1)).alias("row_count"))
-             .select(F.lit(n).alias(name_column), "row_count") for n in names]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def row_count_sql(queries: dict[str, str], name_column: str) -> str:
     """DuckDB SQL listing the row count of each named query."""
     return "\nUNION ALL\n".join(
