@@ -24,7 +24,7 @@ from tiffin.llm.frames import checkpointed
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
-_KNOWN_WORDS = 2_000_000  # a worker remembers at most this number of words, to bound its memory
+_KNOWN_WORDS = 1_000_000  # a worker remembers at most this number of words, to bound its memory
 _MARK = "|"
 
 
