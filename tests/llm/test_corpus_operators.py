@@ -207,23 +207,27 @@ def test_elias_fano_finds_what_it_holds():
     assert ngram_trie.EliasFano.of(np.zeros(0, np.uint64)).find(np.array([3], np.uint64)).tolist() == [-1]
 
 
+def scores_after(spark, learnt, asked, **options):
+    """The scores of some texts by a model of others."""
+    df = spark.createDataFrame([*((t, t, True) for t in learnt), *((t, t, False) for t in asked)], "key string, text string, learnt boolean")
+    found = language_model.score_texts(df, F.col("learnt"), **options)
+    return {r.key: r.score for r in found.where("not doc.learnt").select("doc.key", "score").collect()}
+
+
 def test_language_model_base_scores_and_order_of_pairs(spark, docs, texts, nothing):
-    model = language_model.LanguageModel(docs)
-    found = by_id(model.score(docs).select("doc.doc_id", "n_tokens", "n_known", "base_score", "score"))
+    found = by_id(language_model.score_texts(docs, F.lit(True)).select("doc.doc_id", "n_tokens", "n_known", "train_tokens", "base_score"))
     lower = [[w.encode().lower() for w in words_of(t)] + [None] for t in [*texts, texts[4], texts[5]]]
     counts = collections.Counter(w for ws in lower for w in ws)
     total = sum(counts.values())
-    assert model.train_tokens == total
     for i in range(len(texts)):
         base = sum(np.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in lower[i])
-        assert all((r.n_tokens, r.n_known) == (len(lower[i]), len(lower[i])) and abs(r.base_score - base) < 1e-6 for r in found[i])
+        assert all((r.n_tokens, r.n_known, r.train_tokens) == (len(lower[i]), len(lower[i]), total) and abs(r.base_score - base) < 1e-6 for r in found[i])
     # A frequent pair is likelier than a rare one, and that than an unknown word.
-    small = language_model.LanguageModel(spark.createDataFrame([("a b a c a b",), ("b a",)], "text string"), order=2)
-    after = spark.createDataFrame([(t,) for t in ("a", "a a", "a b", "a c", "a zz")], "key string").withColumn("text", F.col("key"))
-    scores = {r.key: r.score for r in small.score(after).select("doc.key", "score").collect()}
+    scores = scores_after(spark, ["a b a c a b", "b a"], ["a", "a a", "a b", "a c", "a zz"], order=2)
     assert scores["a b"] > scores["a c"] > scores["a zz"]
-    empty = language_model.LanguageModel(nothing)
-    assert empty.train_tokens == 0 and empty.score(docs).count() == docs.count()
+    unlearnt = language_model.score_texts(docs, F.lit(None).cast("boolean")).collect()
+    assert len(unlearnt) == docs.count() and {(r.train_tokens, r.n_known) for r in unlearnt} == {(0, 0)}
+    assert language_model.score_texts(nothing, F.lit(True)).count() == 0
 
 
 def test_language_model_keeps_every_pair_and_triple(docs, texts, monkeypatch):
@@ -245,20 +249,27 @@ def test_language_model_keeps_every_pair_and_triple(docs, texts, monkeypatch):
 
     for size, share in ((language_model.SHARD_TOKENS, language_model.LEAST_SHARE), (150, 0.002)):
         monkeypatch.setattr(language_model, "LEAST_SHARE", share)
-        found = by_id(language_model.LanguageModel(docs, shard_tokens=size).score(docs).select("doc.doc_id", "score"))
+        found = by_id(language_model.score_texts(docs, F.lit(True), shard_tokens=size).select("doc.doc_id", "score"))
         for i, ws in lower.items():
             want = sum(np.log10(chance(tuple(ws[max(0, k - 2):k + 1]))) for k in range(len(ws)))
             assert all(abs(r.score - want) < 1e-3 * len(ws) for r in found[i])
 
 
 def test_language_model_remembers_a_rare_pair_of_a_large_corpus(spark):
-    rows = [("a b",), ("c d",), ("x " * 1_500_000,)]
-    model = language_model.LanguageModel(spark.createDataFrame(rows, "text string"))
-    pairs = spark.createDataFrame([("a b",), ("a d",)], "key string").withColumn("text", F.col("key"))
-    scores = {r.key: r.score for r in model.score(pairs).select("doc.key", "score").collect()}
+    scores = scores_after(spark, ["a b", "c d", "x " * 1_500_000], ["a b", "a d"])
     assert scores["a b"] > scores["a d"] + 1
 
 
+def test_language_model_spreads_a_pair_that_fills_half_the_corpus(spark):
+    """Dealt to many shards by text, with the same scores as from one shard."""
+    learnt = [f"of the w{i % 7} of the v{i}" for i in range(300)]
+    asked = ["of the w1 of", "of the w1 of the", "on the w1", "of the new of", "the of"]
+    whole = scores_after(spark, learnt, asked)
+    split = scores_after(spark, learnt, asked, shard_tokens=100)
+    assert whole.keys() == split.keys() and all(abs(whole[t] - split[t]) < 1e-3 for t in asked)
+    assert whole["of the w1 of"] > whole["of the new of"]
+
+
 def test_text_measures_by_hand(docs, texts, nothing):
     found = by_id(quality.judge_quality(docs))
     for i, text in enumerate(texts):

@@ -44,9 +44,8 @@ def detected_languages(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The probability of each document by a model that never saw the held-out seventh."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", (_id_hash(7) == 2).alias("held_out"))
-    model = language_model.LanguageModel(docs.where("not held_out"))
-    return model.score(docs).select("doc.*", "n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens"),
-                                    "base_score", "score")
+    scored = language_model.score_texts(docs, ~F.col("held_out"))
+    return scored.select("doc.*", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

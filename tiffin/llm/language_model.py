@@ -1,9 +1,10 @@
 """Score whole texts with an n-gram language model of the corpus.
 
-All words, pairs and triples of words are counted, however rare they are. They
-are dealt into shards by the word that a prediction follows, and each shard
-becomes a trie of its own. To score texts, their n-grams are sent to the shards
-that know them. So every part stays small, and only their number grows.
+All words, pairs and triples of words are counted, however rare they are. Every
+token is dealt out once, with the two before it and its text, into shards by the
+word that it follows. A shard builds a trie of what is learnt and looks up the
+tokens of all its texts in it. So every part stays small, and only their number
+grows.
 """
 
 from __future__ import annotations
@@ -14,18 +15,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.frames import checkpointed
-from tiffin.llm.ngram_trie import EliasFano
+from tiffin.llm.ngram_trie import EliasFano, mapped
 from tiffin.llm.words import LOWER, mix, text_blocks, word_hashes, word_spans
 
 ORDER = 3
-# Tokens of the learnt texts for each shard, on average.
+# Tokens for each shard, on average.
 SHARD_TOKENS = 1 << 21
 # Words that are at least this part of all tokens are known to every executor; the others are joined in.
-LEAST_SHARE = 1 / (1 << 20)
+LEAST_SHARE = 1 / (1 << 22)
 DISCOUNT = 0.75
 _END = np.uint64(0x0123456789ABCDEF)  # stands for the end of a text
 _BEGIN = np.uint64(0x1123456789ABCDEF)  # stands before the first word of a text
@@ -57,47 +60,60 @@ def _gathered(pieces: Iterator[_Columns]) -> Iterator[_Columns]:
         yield tuple(map(np.concatenate, zip(*held, strict=True)))
 
 
-def _grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[_Columns]:
-    """For each token after the first of a text: the word two before it, the word
-    before it, itself, and the text's hash if the batches have one."""
+def _tokens(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[_Columns]:
+    """For each token: the word two before it, the word before it, itself, and the mark of its text."""
     def pieces():
         for batch in batches:
-            marks = batch["text_hash"].to_numpy() if "text_hash" in batch.schema.names else np.zeros(len(batch), np.int64)
+            marks = batch["mark"].to_numpy().view(np.uint64)
             for row, tokens, first in _streams(batch["text"]):
                 sizes = np.diff(first)
                 place = np.arange(len(tokens)) - np.repeat(first[:-1], sizes)
-                at = np.flatnonzero(place)
-                before = np.where((place[at] > 1) & (order > 2), tokens[at - 2], _BEGIN)
-                yield before, tokens[at - 1], tokens[at], np.repeat(marks[row:row + len(sizes)], sizes)[at]
+                context = np.where(place > 0, np.roll(tokens, 1), _BEGIN)
+                before = np.where((place > 1) & (order > 2), np.roll(tokens, 2), _BEGIN)
+                yield before, context, tokens, np.repeat(marks[row:row + len(sizes)], sizes)
     return _gathered(pieces())
 
 
 def _distinct(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each distinct row of the columns first stands, and how often it occurs."""
+    return np.unique(_joint(*columns), return_index=True, return_counts=True)[1:]
+
+
+def _joint(*columns: np.ndarray) -> np.ndarray:
+    """One hash for each row of the columns."""
     key = np.zeros(len(columns[0]), np.uint64)
     for column in columns:
         key = mix(key + column)
-    return np.unique(key, return_index=True, return_counts=True)[1:]
+    return key
 
 
 class _Shards:
-    """Deals n-grams out by their context. A word with more tokens than a shard
-    should have is dealt on by the word before it."""
+    """Deals tokens out by the word before them. Where a word comes before more
+    tokens than a shard should have, they are dealt on by the word before that,
+    and those after a frequent pair by their text."""
 
     def __init__(self, number: int, frequent: list[tuple[int, int]]):
         self.number = number
         self.words = np.array([w for w, _ in frequent], dtype=np.int64).view(np.uint64)
         order = np.argsort(self.words)
         self.words, self.parts = self.words[order], np.array([n for _, n in frequent], dtype=np.uint64)[order]
+        self.pairs = np.zeros(0, np.uint64)
+
+    def split_pairs(self, pairs: list[tuple[int, int]]) -> None:
+        self.pairs = _joint(*np.array(pairs, dtype=np.int64).reshape(-1, 2).T.copy().view(np.uint64))
 
     def is_split(self, word: np.ndarray) -> np.ndarray:
-        return np.isin(word, self.words)
+        return np.isin(word, self.words) if len(self.words) else np.zeros(len(word), bool)
 
-    def of(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
-        part = np.zeros(len(word), np.uint64)
-        at = np.flatnonzero(self.is_split(word))
-        part[at] = mix(before[at]) % self.parts[np.searchsorted(self.words, word[at])]
-        return self._place(word, part)
+    def is_split_pair(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+        return np.isin(_joint(before, word), self.pairs) if len(self.pairs) else np.zeros(len(word), bool)
+
+    def of(self, before: np.ndarray, context: np.ndarray, word: np.ndarray, text: np.ndarray) -> np.ndarray:
+        context = np.where(context == _BEGIN, word, context)  # first words follow nothing, so any shard will do
+        part, at = np.zeros(len(word), np.uint64), np.flatnonzero(self.is_split(context))
+        by_text = (before[at] == _BEGIN) | self.is_split_pair(before[at], context[at])
+        part[at] = mix(np.where(by_text, text[at], before[at])) % self.parts[np.searchsorted(self.words, context[at])]
+        return self._place(context, part)
 
     def all_of(self, word: np.uint64) -> np.ndarray:
         """Every shard that a split word is dealt to."""
@@ -150,229 +166,228 @@ def _decoded(data: bytes, common: np.ndarray) -> _Columns:
 
 
 def _dealt(common: np.ndarray, shard: np.ndarray, before: np.ndarray, context: np.ndarray, word: np.ndarray,
-           value: np.ndarray) -> pa.RecordBatch:
-    """One row for each shard, with its n-grams and their values."""
-    order = np.argsort(shard, kind="stable")
+           value: np.ndarray, summed: bool) -> pa.RecordBatch:
+    """One row for each shard, with its n-grams and their values: counts summed
+    over all texts, or the mark of the text where each occurs."""
+    # N-grams of one context together take less room.
+    like = shard.astype(np.uint64) << np.uint64(40) | mix(context) >> np.uint64(44) << np.uint64(20) | mix(before) >> np.uint64(44)
+    order = np.argsort(like)
     grams, value, shard = np.stack([before, context, word])[:, order], value[order], shard[order]
-    edges = [0, *(np.flatnonzero(np.diff(shard)) + 1), len(shard)]
+    edges = [0, *(np.flatnonzero(np.diff(shard)) + 1), len(shard)] if len(shard) else [0]
     parts = [_encoded(grams[:, a:b], value[a:b], common) for a, b in zip(edges[:-1], edges[1:], strict=True)]
-    return pa.record_batch({"shard": pa.array(shard[edges[:-1]]), "grams": pa.array(parts, pa.binary())})
+    return pa.record_batch({"shard": pa.array(shard[edges[:-1]]), "summed": pa.array([summed] * len(parts), pa.bool_()),
+                            "grams": pa.array(parts, pa.binary())})
 
 
-_DEALT = "shard int, grams binary"
+_DEALT = "shard int, summed boolean, grams binary"
 
 
 def _quantised(chance: np.ndarray) -> np.ndarray:
     return np.round(np.log10(np.maximum(chance, 1e-15)) / -_STEP).astype(np.uint16)
 
 
-def _find(keys: EliasFano, values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Index of each known value, or -1; looked up once however often it occurs."""
-    found = np.full(len(values), -1, dtype=np.int64)
-    distinct, back = np.unique(values[known], return_inverse=True)
-    found[known] = keys.find(distinct)[back]
-    return found
-
-
-def _build_trie(grams: list[bytes], common: np.ndarray, counts: np.ndarray, base_total: int) -> bytes:
-    """The trie of a shard, smoothed by absolute discounting: what is taken from
-    the n-grams of a context falls to the shorter context."""
-    rows = [(distinct[index], values[at]) for distinct, index, values, at in (_decoded(g, common) for g in grams)]
-    words, index = np.unique(np.concatenate([g for g, _ in rows], axis=1), return_inverse=True)
-    before, context, word = index.reshape(3, -1)
-    n, size = np.concatenate([v for _, v in rows]), len(words)
-    marks = np.searchsorted(words, [_ANY, _BEGIN])
-    any_word, begin = (m if m < size and words[m] == w else -1 for m, w in zip(marks, (_ANY, _BEGIN), strict=True))
-
-    single = context == any_word
-    base, places = np.ones(size), _places(common, words)
-    base[places > 0] = (counts[places[places > 0] - 1] + 1) / base_total
-    base[word[single]] = (n[single] + 1) / base_total
-
-    whole = ~single & (before == any_word)  # pairs of split words, counted in all their shards
-    of_pairs = whole | ~single & ~np.isin(context, context[whole])
-    pairs, at = np.unique(context[of_pairs] * size + word[of_pairs], return_inverse=True)
-    n_pairs, first = np.bincount(at, weights=n[of_pairs], minlength=len(pairs)), pairs // size
-    total = np.maximum(np.bincount(first, weights=n_pairs, minlength=size), 1)
-    types = np.bincount(first, minlength=size)
-    back = np.where(types, DISCOUNT * types / total, 1)
-    chance = (n_pairs - DISCOUNT) / total[first] + back[first] * base[pairs % size]
-
-    long = ~single & (before != any_word) & (before != begin)
-    contexts, at = np.unique(context[long] * size + before[long], return_inverse=True)
-    triples, at = np.unique(at * size + word[long], return_inverse=True)
-    n_triples, first = np.bincount(at, weights=n[long], minlength=len(triples)), triples // size
-    total = np.bincount(first, weights=n_triples, minlength=len(contexts))
-    long_back = DISCOUNT * np.bincount(first, minlength=len(contexts)) / total
-    shorter = np.searchsorted(pairs, contexts[first] // size * size + triples % size)
-    long_chance = (n_triples - DISCOUNT) / total[first] + long_back[first] * chance[shorter]
-
-    keys = [EliasFano.of(x).parts for x in (words, pairs, contexts, triples)]
-    return pickle.dumps((keys, np.log10(base), *map(_quantised, (back, chance, long_back, long_chance))))
-
-
-def _gains(trie: bytes, grams: list[bytes], common: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Text hashes, and by how much the words before raise the log10 probability of each text's words."""
-    keys, base, back, chance, long_back, long_chance = pickle.loads(trie)
-    words, pairs, contexts, triples = map(EliasFano, keys)
-    for distinct, index, texts, text in (_decoded(g, common) for g in grams):
-        before, context, word = words.find(distinct)[index]
-        pair = _find(pairs, context * words.size + word, (context >= 0) & (word >= 0))
-        longer = _find(contexts, context * words.size + before, (context >= 0) & (before >= 0))
-        triple = _find(triples, longer * words.size + word, (longer >= 0) & (word >= 0))
-        gain = np.where(context >= 0, back[context] * -_STEP, 0)
-        on = pair >= 0
-        gain[on] = chance[pair[on]] * -_STEP - base[word[on]]
-        on = longer >= 0
-        gain[on] -= long_back[longer[on]] * _STEP
-        on = triple >= 0
-        gain[on] = long_chance[triple[on]] * -_STEP - base[word[on]]
-        yield texts, np.bincount(text, weights=gain, minlength=len(texts))
-
-
-def _sum_counts(texts: DataFrame) -> DataFrame:
-    """(key, n): how often each token occurs in all ``texts``."""
+class _Trie:
+    """The learnt n-grams of a shard, smoothed by absolute discounting: what is
+    taken from the n-grams of a context falls to the shorter context. Words are
+    numbers below ``len(base)``, the chances of the words by themselves."""
+
+    def __init__(self, pairs: _Columns, triples: _Columns, base: np.ndarray):
+        """``pairs`` and ``triples`` hold the words, nearest to the predicted one first, that one, and counts."""
+        size = self.size = len(base)
+        context, word, n = pairs
+        keys, at = np.unique(context * size + word, return_inverse=True)
+        n_pairs, first = np.bincount(at, weights=n, minlength=len(keys)), keys // size
+        total = np.maximum(np.bincount(first, weights=n_pairs, minlength=size), 1)
+        types = np.bincount(first, minlength=size)
+        back = np.where(types, DISCOUNT * types / total, 1)
+        chance = (n_pairs - DISCOUNT) / total[first] + back[first] * base[keys % size]
+
+        context, before, word, n = triples
+        contexts, at = np.unique(context * size + before, return_inverse=True)
+        long_keys, at = np.unique(at * size + word, return_inverse=True)
+        n_triples, first = np.bincount(at, weights=n, minlength=len(long_keys)), long_keys // size
+        total = np.bincount(first, weights=n_triples, minlength=len(contexts))
+        long_back = DISCOUNT * np.bincount(first, minlength=len(contexts)) / total
+        shorter = np.searchsorted(keys, contexts[first] // size * size + long_keys % size)
+        long_chance = (n_triples - DISCOUNT) / total[first] + long_back[first] * chance[shorter]
+
+        levels = [EliasFano.of(x).parts for x in (keys, contexts, long_keys)]
+        names = [(i, name) for i, level in enumerate(levels) for name in level]
+        *arrays, self.back, self.chance, self.long_back, self.long_chance = mapped(
+            [levels[i][name] for i, name in names] + [_quantised(x) for x in (back, chance, long_back, long_chance)])
+        levels = [{name: a for (j, name), a in zip(names, arrays, strict=True) if i == j} for i in range(3)]
+        self.pairs, self.contexts, self.triples = map(EliasFano, levels)
+
+    def logs(self, context: np.ndarray, before: np.ndarray, word: np.ndarray, base: np.ndarray) -> np.ndarray:
+        """The log10 probability of each word after the two others; ``base`` holds that of the word by itself."""
+        pair, (longer, at) = self.pairs.find(context * self.size + word), np.unique(context * self.size + before, return_inverse=True)
+        longer = self.contexts.find(longer)[at]
+        found = np.where(pair >= 0, self.chance[pair] * -_STEP if len(self.chance) else 0, base - self.back[context] * _STEP)
+        on = np.flatnonzero(longer >= 0)
+        triple = self.triples.find(longer[on] * self.size + word[on])
+        found[on] = np.where(triple >= 0, self.long_chance[triple] * -_STEP, found[on] - self.long_back[longer[on]] * _STEP) if len(on) else 0
+        return found
+
+
+def _numbered(parts: list[_Columns], words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of all parts by the places of their words in ``words``, and their values."""
+    grams = [np.searchsorted(words, own)[index] for own, index, _, _ in parts]
+    values = [distinct[at] for _, _, distinct, at in parts]
+    return np.concatenate([np.zeros((3, 0), np.int64), *grams], axis=1), np.concatenate(values) if values else np.zeros(0, np.int64)
+
+
+def _score_shard(texts: list[bytes], sums: list[bytes], common: np.ndarray, counts: np.ndarray, base_total: int) -> pa.Table:
+    """What the tokens of one shard add to the scores of their texts."""
+    texts, sums = ([_decoded(g, common) for g in grams] for grams in (texts, sums))
+    words = np.unique(np.concatenate([[_ANY, _BEGIN], *(part[0] for part in texts + sums)]))
+    size, (any_word, begin) = len(words), np.searchsorted(words, [_ANY, _BEGIN])
+
+    (before, context, word), n = _numbered(sums, words)
+    single, places, known = context == any_word, _places(common, words), np.zeros(size)
+    known[places > 0] = counts[places[places > 0] - 1]
+    known[word[single]] = n[single]
+    base = (known + 1) / base_total
+    pair, triple = ~single & (before == any_word), before != any_word
+    all_pairs, all_triples = (context[pair], word[pair], n[pair]), (context[triple], before[triple], word[triple], n[triple])
+
+    (before, context, word), text = _numbered(texts, words)
+    contexts, at = np.unique(context * size + before, return_inverse=True)
+    grams, at = np.unique(at * size + word, return_inverse=True)
+    n = np.bincount(at, weights=text & np.uint64(1), minlength=len(grams))
+    (context, before), word, first = np.divmod(contexts[grams // size], size), grams % size, context == begin
+
+    # What this shard counts itself, but for words and pairs whose texts are dealt to several shards.
+    own = (n > 0) & (context != begin)
+    pair = own & ~np.isin(context, all_pairs[0])
+    triple = own & (before != begin) & ~np.isin(context * size + before, all_triples[0] * size + all_triples[1])
+    trie = _Trie(tuple(map(np.append, all_pairs, (context[pair], word[pair], n[pair]))),
+                 tuple(map(np.append, all_triples, (context[triple], before[triple], word[triple], n[triple]))), base)
+    by_itself = np.log10(base)[word]
+    score = trie.logs(context, before, word, by_itself)
+
+    marks, text = np.unique(text, return_inverse=True)
+    sums = {"copies": first, "n_tokens": None, "n_known": (known > 0)[word][at], "base_score": by_itself[at], "score": score[at]}
+    sums = {name: np.bincount(text, weights=x, minlength=len(marks)) for name, x in sums.items()}
+    return pa.table({"mark": marks.view(np.int64)} | {k: x if "score" in k else x.astype(np.int64) for k, x in sums.items()})
+
+
+def _count_words(texts: DataFrame) -> DataFrame:
+    """(key, n, met): how often each token occurs in the learnt texts, and in all."""
+
+    def count(batches):
+        for _, _, word, text in _tokens(batches, 2):
+            keys, at, met = np.unique(word, return_inverse=True, return_counts=True)
+            n = np.bincount(at, weights=text & np.uint64(1)).astype(np.int64)
+            yield pa.record_batch({"key": keys.view(np.int64), "n": n, "met": met})
+
+    return texts.mapInArrow(count, "key long, n long, met long").groupBy("key").agg(F.sum("n").alias("n"), F.sum("met").alias("met"))
+
+
+def _frequent_pairs(texts: DataFrame, shards: _Shards, least: int) -> list[tuple[int, int]]:
+    """Pairs of split words that come before more than ``least`` tokens."""
+
+    def count(batches):
+        for before, context, _, _ in _tokens(batches, ORDER):
+            on = shards.is_split(context)
+            on[on] = shards.is_split(before[on])
+            before, context = before[on], context[on]
+            at, n = _distinct(before, context)
+            yield pa.record_batch({"before": before[at].view(np.int64), "context": context[at].view(np.int64), "n": n})
+
+    pairs = texts.mapInArrow(count, "before long, context long, n long").groupBy("before", "context").agg(F.sum("n").alias("n"))
+    return [(r.before, r.context) for r in pairs.where(F.col("n") > least).collect()]
+
+
+def _summed_words(texts: DataFrame, counts: DataFrame, shards: _Shards, order: int, common: Broadcast) -> DataFrame:
+    """The counts of words that are not common, for each shard where they occur."""
+
+    def places(batches):
+        for columns in _tokens(batches, order):
+            rare = _places(common.value[0], columns[2]) == 0
+            columns = [c[rare] for c in columns]
+            shard, word = shards.of(*columns), columns[2]
+            at, _ = _distinct(shard.astype(np.uint64), word)
+            yield pa.record_batch({"key": word[at].view(np.int64), "shard": shard[at]})
+
+    def deal(batches):
+        for shard, key, n in _gathered(tuple(b[c].to_numpy() for c in ("shard", "key", "n")) for b in batches):
+            at, _ = _distinct(shard.astype(np.uint64), key.view(np.uint64))
+            blank = np.full(len(at), _ANY)
+            yield _dealt(common.value[0], shard[at], blank, blank, key[at].view(np.uint64), n[at], True)
+
+    return texts.mapInArrow(places, "key long, shard int").join(counts.where("n > 0"), "key") \
+        .select("shard", "key", "n").mapInArrow(deal, _DEALT)
+
+
+def _summed_pairs(texts: DataFrame, shards: _Shards, order: int, common: Broadcast) -> DataFrame:
+    """The counts of what follows split words and split pairs, for each of their shards."""
 
     def count(batches):
-        for (tokens,) in _gathered((tokens,) for batch in batches for _, tokens, _ in _streams(batch["text"])):
-            keys, n = np.unique(tokens, return_counts=True)
-            yield pa.record_batch({"key": keys.view(np.int64), "n": n})
-
-    return texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-class LanguageModel:
-    """Counts of all words, and tries of all n-grams with absolute discounting."""
-
-    def __init__(self, texts: DataFrame, order: int = ORDER, shard_tokens: int = SHARD_TOKENS):
-        """Learn from the column text of ``texts``; a null text is an empty one."""
-        if order not in (2, 3):
-            raise ValueError("the model knows pairs, or pairs and triples: order must be 2 or 3")
-        self.order = order
-        self.counts = checkpointed(_sum_counts(texts))
-        total, distinct = self.counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-        self.train_tokens, self.base_total = total, total + distinct + 1
-        frequent = self.counts.where(F.col("n") > shard_tokens).select("key", F.ceil(F.col("n") / shard_tokens)).collect()
-        self.shards = _Shards(1 + total // shard_tokens, frequent)
-        table = self.counts.where(F.col("n") >= total * LEAST_SHARE).toArrow()
-        keys, n = table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()
-        order_of_keys = np.argsort(keys)
-        self.common = texts.sparkSession.sparkContext.broadcast((keys[order_of_keys], n[order_of_keys]))
-        parts = self._dealt_grams(texts).unionAll(self._dealt_words(texts))
-        if frequent:
-            parts = parts.unionAll(self._dealt_pairs(texts))
-        common, base_total = self.common, self.base_total
-
-        def build(table: pa.Table) -> pa.Table:
-            trie = _build_trie(table["grams"].to_pylist(), *common.value, base_total)
-            return pa.table({"shard": table["shard"][:1], "trie": pa.array([trie], pa.binary())})
-
-        self.tries = checkpointed(parts.groupBy("shard").applyInArrow(build, "shard int, trie binary"))
-
-    def _dealt_grams(self, texts: DataFrame) -> DataFrame:
-        shards, order, common = self.shards, self.order, self.common
-
-        def deal(batches):
-            for before, context, word, _ in _grams(batches, order):
-                at, n = _distinct(before, context, word)
-                like = np.lexsort((before[at], context[at]))  # n-grams of one context together take less room
-                at, n = at[like], n[like]
-                yield _dealt(common.value[0], shards.of(before[at], context[at]), before[at], context[at], word[at], n)
-
-        return texts.select("text").mapInArrow(deal, _DEALT)
-
-    def _dealt_words(self, texts: DataFrame) -> DataFrame:
-        """The counts of words that are not common, for each shard that predicts them."""
-        shards, order, common = self.shards, self.order, self.common
-
-        def places(batches):
-            for before, context, word, _ in _grams(batches, order):
-                rare = _places(common.value[0], word) == 0
-                shard, word = shards.of(before[rare], context[rare]), word[rare]
-                at, _ = _distinct(shard.astype(np.uint64), word)
-                yield pa.record_batch({"key": word[at].view(np.int64), "shard": shard[at]})
-
-        def deal(batches):
-            for shard, key, n in _gathered(tuple(b[c].to_numpy() for c in ("shard", "key", "n")) for b in batches):
-                blank = np.full(len(key), _ANY)
-                yield _dealt(common.value[0], shard, blank, blank, key.view(np.uint64), n)
-
-        met = texts.select("text").mapInArrow(places, "key long, shard int").groupBy("key").agg(F.collect_set("shard").alias("shards"))
-        return met.join(self.counts, "key").select(F.explode("shards").alias("shard"), "key", "n").mapInArrow(deal, _DEALT)
-
-    def _dealt_pairs(self, texts: DataFrame) -> DataFrame:
-        """The counts of pairs that begin with a split word, for each of its shards."""
-        shards, order, common = self.shards, self.order, self.common
-
-        def count(batches):
-            for _, context, word, _ in _grams(batches, order):
-                on = shards.is_split(context)
-                context, word = context[on], word[on]
-                at, n = _distinct(context, word)
-                yield pa.record_batch({"context": context[at].view(np.int64), "word": word[at].view(np.int64), "n": n})
-
-        def deal(batches):
-            for context, word, n in _gathered(tuple(b[c].to_numpy() for c in ("context", "word", "n")) for b in batches):
-                context, word = context.view(np.uint64), word.view(np.uint64)
-                for one in np.unique(context):
-                    on = np.flatnonzero(context == one)
-                    for shard in shards.all_of(one):
-                        yield _dealt(common.value[0], np.full(len(on), shard), np.full(len(on), _ANY), context[on], word[on], n[on])
-
-        pairs = texts.select("text").mapInArrow(count, "context long, word long, n long")
-        return pairs.groupBy("context", "word").agg(F.sum("n").alias("n")).mapInArrow(deal, _DEALT)
-
-    def _text_gains(self, docs: DataFrame) -> DataFrame:
-        """(text_hash, gain): what the words before add to the score of all texts with this hash."""
-        shards, order, common = self.shards, self.order, self.common
-
-        def deal(batches):
-            for before, context, word, text in _grams(batches, order):
-                yield _dealt(common.value[0], shards.of(before, context), before, context, word, text)
-
-        def gains(grams: pa.Table, tries: pa.Table) -> pa.Table:
-            found = list(_gains(tries["trie"][0].as_py(), grams["grams"].to_pylist(), common.value[0])) if len(tries) and len(grams) else []
-            texts, gain = zip(*found, strict=True) if found else ([np.zeros(0, np.int64)], [np.zeros(0)])
-            return pa.table({"text_hash": np.concatenate(texts), "gain": np.concatenate(gain)})
-
-        asked = docs.select("text", F.xxhash64("text").alias("text_hash")).mapInArrow(deal, _DEALT)
-        return asked.groupBy("shard").cogroup(self.tries.groupBy("shard")).applyInArrow(gains, "text_hash long, gain double") \
-            .groupBy("text_hash").agg(F.sum("gain").alias("gain"))
-
-    def score(self, docs: DataFrame) -> DataFrame:
-        """``doc`` (each row of ``docs`` as a struct), n_tokens (words and the end), n_known
-        (of these, in the learnt texts), base_score (log10 probability by add-one
-        smoothed word counts) and score (log10 probability by the model)."""
-        common, base_total = self.common, self.base_total
-
-        def scores(texts: pa.Array) -> pa.Array:
-            words, n = common.value
-            logs = np.append(0, np.log10((n + 1) / base_total))
-            out, rare, ends = {"n_tokens": [], "base": []}, [], [np.zeros(1, np.int64)]
-            for _, tokens, first in _streams(texts):
-                places = _places(words, tokens)
-                known, base = places > 0, logs[places]
-                out["n_tokens"].append(np.diff(first))
-                out["base"].append(np.add.reduceat(base, first[:-1]))
-                rare.append(tokens[~known])
-                ends.append(ends[-1][-1] + np.cumsum(np.add.reduceat(~known, first[:-1], dtype=np.int64)))
-            columns = [np.concatenate([np.zeros(0, kind), *out[name]]) for name, kind in (("n_tokens", np.int64), ("base", np.float64))]
-            words = pa.array(np.concatenate([np.zeros(0, np.uint64), *rare]).view(np.int64))
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate(ends).astype(np.int32)), words)
-            return pa.StructArray.from_arrays([*map(pa.array, columns), lists], names=["n_tokens", "base", "rare"])
-
-        own = checkpointed(docs.select(
-            F.monotonically_increasing_id().alias("row"), F.xxhash64("text").alias("text_hash"),
-            F.struct(*[c for c in docs.columns if c != "text"]).alias("doc"),
-            F.arrow_udf(scores, "n_tokens long, base double, rare array<long>")("text").alias("own"))
-            .select("row", "text_hash", "doc", "own.*"))
-        rare = own.select("row", F.explode("rare").alias("key")).join(self.counts, "key") \
-            .groupBy("row").agg(F.count("*").alias("met"), F.sum(F.log10(F.col("n") + 1)).alias("logs"))
-        # Equal texts have one hash, so each gets its part of their common gain.
-        gains = own.groupBy("text_hash").agg(F.count("*").alias("copies")).join(self._text_gains(docs), "text_hash") \
-            .select("text_hash", (F.col("gain") / F.col("copies")).alias("gain"))
-        unmet = F.size("rare") * F.lit(math.log10(self.base_total))
-        base = F.col("base") + F.coalesce("logs", F.lit(0.0)) - unmet
-        return own.join(rare, "row", "left").join(gains, "text_hash", "left").select(
-            "doc", "n_tokens", (F.col("n_tokens") - F.size("rare") + F.coalesce("met", F.lit(0))).alias("n_known"),
-            base.alias("base_score"), (base + F.coalesce("gain", F.lit(0.0))).alias("score"))
+        for before, context, word, text in _tokens(batches, order):
+            on = shards.is_split(context) & (text & np.uint64(1) > 0)
+            before, context, word = before[on], context[on], word[on]
+            pair = shards.is_split_pair(before, context)
+            columns = [np.append(np.full(len(word), _ANY), before[pair]), np.append(context, context[pair]), np.append(word, word[pair])]
+            at, n = _distinct(*columns)
+            yield pa.record_batch({k: c[at].view(np.int64) for k, c in zip(("before", "context", "word"), columns, strict=True)} | {"n": n})
+
+    def deal(batches):
+        names = ("before", "context", "word", "n")
+        for before, context, word, n in _gathered(tuple(b[c].to_numpy() for c in names) for b in batches):
+            before, context, word = (c.view(np.uint64) for c in (before, context, word))
+            for one in np.unique(context):
+                on = np.flatnonzero(context == one)
+                for shard in shards.all_of(one):
+                    yield _dealt(common.value[0], np.full(len(on), shard), before[on], context[on], word[on], n[on], True)
+
+    return texts.mapInArrow(count, "before long, context long, word long, n long") \
+        .groupBy("before", "context", "word").agg(F.sum("n").alias("n")).mapInArrow(deal, _DEALT)
+
+
+def score_texts(docs: DataFrame, learnt: Column, order: int = ORDER, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
+    """Learn from the column text of the rows of ``docs`` where ``learnt`` is true, and score all rows.
+
+    Returns ``doc`` (each row as a struct, without its text), n_tokens (words and
+    the end), n_known (of these, in the learnt texts), train_tokens (tokens of the
+    learnt texts), base_score (log10 probability by add-one smoothed word counts)
+    and score (log10 probability by the model). A null text is an empty one, and
+    a null ``learnt`` is false. With ``order`` 2 the model knows no triples.
+    """
+    if order not in (2, 3):
+        raise ValueError("the model knows pairs, or pairs and triples: order must be 2 or 3")
+    # The last bit of a text's mark tells whether it is learnt. Equal texts share a mark, and later the sum of their scores.
+    mark = F.xxhash64("text").bitwiseAND(F.lit(-2)).bitwiseOR(F.coalesce(learnt, F.lit(False)).cast("long"))
+    texts = docs.select("text", mark.alias("mark"))
+    counts = checkpointed(_count_words(texts))
+    total, distinct, met = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in (F.col("n"), F.when(F.col("n") > 0, 1), F.col("met")))).first()
+    base_total = total + distinct + 1
+    frequent = counts.where(F.col("met") > shard_tokens).select("key", F.ceil(F.col("met") / shard_tokens)).collect()
+    shards = _Shards(1 + met // shard_tokens, frequent)
+    table = counts.where(F.col("met") >= met * LEAST_SHARE).select("key", "n").toArrow()
+    keys, n = table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()
+    by_key = np.argsort(keys)
+    common = docs.sparkSession.sparkContext.broadcast((keys[by_key], n[by_key]))
+
+    if frequent and order > 2:
+        shards.split_pairs(_frequent_pairs(texts, shards, shard_tokens))
+
+    def deal(batches):
+        for columns in _tokens(batches, order):
+            yield _dealt(common.value[0], shards.of(*columns), *columns, False)
+
+    parts = texts.mapInArrow(deal, _DEALT).unionAll(_summed_words(texts, counts, shards, order, common))
+    if frequent:
+        parts = parts.unionAll(_summed_pairs(texts, shards, order, common))
+
+    def score(table: pa.Table) -> pa.Table:
+        grams = [table.filter(x)["grams"].to_pylist() for x in (pc.invert(table["summed"]), table["summed"])]
+        return _score_shard(*grams, *common.value, base_total)
+
+    names = ("copies", "n_tokens", "n_known", "base_score", "score")
+    sums = parts.groupBy("shard").applyInArrow(score, "mark long, copies long, n_tokens long, n_known long, base_score double, score double") \
+        .groupBy("mark").agg(*(F.sum(c).alias(c) for c in names))
+    each = {c: F.col(c) / F.col("copies") for c in names[1:]}
+    rows = docs.select(mark.alias("mark"), F.struct(*[c for c in docs.columns if c != "text"]).alias("doc"))
+    return rows.join(sums, "mark").select(
+        "doc", each["n_tokens"].cast("long").alias("n_tokens"), each["n_known"].cast("long").alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"), each["base_score"].alias("base_score"), each["score"].alias("score"))

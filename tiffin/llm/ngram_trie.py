@@ -8,11 +8,27 @@ the successor of its key.
 
 from __future__ import annotations
 
+import mmap
+import tempfile
+
 import numpy as np
 
 _U = np.uint64
 
 
+def mapped(arrays: list[np.ndarray]) -> list[np.ndarray]:
+    """The same arrays, mapped from a file that has no name and goes with them."""
+    with tempfile.TemporaryFile() as file:
+        begins = []
+        for array in arrays:
+            begins.append(file.tell())
+            file.write(array.tobytes() + bytes(-array.nbytes % 8))
+        file.write(bytes(8))  # nothing at all could not be mapped
+        file.flush()
+        data = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
+    return [np.frombuffer(data, a.dtype, a.size, at).reshape(a.shape) for a, at in zip(arrays, begins, strict=True)]
+
+
 class EliasFano:
     """Growing 64-bit numbers: packed low bits, and high parts in unary."""
 
