@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -145,15 +145,37 @@ def _places(common: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.where(known, at + 1, 0)
 
 
-def _encoded(grams: np.ndarray, values: np.ndarray, common: np.ndarray) -> bytes:
-    """N-grams by the numbers of their words, frequent words first; common words need no hash."""
-    words, index, n = np.unique(grams, return_inverse=True, return_counts=True)
-    order = np.argsort(-n)
+def _find_hashes(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The place of each value in the sorted hashes, which hold them all. As
+    hashes are spread evenly, their first bits nearly tell the place."""
+    shift = np.uint64(62 - len(hashes).bit_length())
+    begins = np.searchsorted(hashes, np.arange(1 << (64 - int(shift)), dtype=np.uint64) << shift)
+    at = begins[values >> shift].ravel()
+    values = values.ravel()
+    off = np.flatnonzero(hashes[at] != values) if len(hashes) else at
+    while len(off):
+        at[off] += 1
+        off = off[hashes[at[off]] != values[off]]
+    return at
+
+
+def _numbers(values: np.ndarray, find: Callable = np.searchsorted) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, frequent ones first, and the place of each value among them."""
+    every = np.sort(values, axis=None)
+    begins = np.flatnonzero(np.append(True, every[1:] != every[:-1])[:len(every)])
+    order = np.argsort(-np.diff(np.append(begins, len(every))), kind="stable")
     rank = np.empty_like(order)
     rank[order] = np.arange(len(order))
-    places = _places(common, words[order])
-    distinct, at = np.unique(values, return_inverse=True)
-    return pickle.dumps((_packed(places), words[order][places == 0], _packed(rank[index.reshape(grams.shape)]), distinct, _packed(at)))
+    return every[begins][order], rank[find(every[begins], values)].reshape(values.shape)
+
+
+def _present(numbers: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some numbers below ``size``, ascending, and the place of each number among them."""
+    if size > 8 * numbers.size:
+        return np.unique(numbers, return_inverse=True)
+    there = np.zeros(size, bool)
+    there[numbers] = True
+    return np.flatnonzero(there), (np.cumsum(there) - 1)[numbers]
 
 
 def _decoded(data: bytes, common: np.ndarray) -> _Columns:
@@ -172,9 +194,15 @@ def _dealt(common: np.ndarray, shard: np.ndarray, before: np.ndarray, context: n
     # N-grams of one context together take less room.
     like = shard.astype(np.uint64) << np.uint64(40) | mix(context) >> np.uint64(44) << np.uint64(20) | mix(before) >> np.uint64(44)
     order = np.argsort(like)
-    grams, value, shard = np.stack([before, context, word])[:, order], value[order], shard[order]
-    edges = [0, *(np.flatnonzero(np.diff(shard)) + 1), len(shard)] if len(shard) else [0]
-    parts = [_encoded(grams[:, a:b], value[a:b], common) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+    shard = shard[order]
+    words, grams = _numbers(np.stack([before[order], context[order], word[order]]), _find_hashes)
+    values, value = _numbers(value[order])
+    places = _places(common, words)
+    edges, parts = [0, *(np.flatnonzero(np.diff(shard)) + 1), len(shard)] if len(shard) else [0], []
+    for a, b in zip(edges[:-1], edges[1:], strict=True):
+        (own, index), (distinct, at) = _present(grams[:, a:b], len(words)), _present(value[a:b], len(values))
+        # Common words are known by their places and need no hash.
+        parts.append(pickle.dumps((_packed(places[own]), words[own][places[own] == 0], _packed(index), values[distinct], _packed(at))))
     return pa.record_batch({"shard": pa.array(shard[edges[:-1]]), "summed": pa.array([summed] * len(parts), pa.bool_()),
                             "grams": pa.array(parts, pa.binary())})
 
@@ -218,10 +246,13 @@ class _Trie:
         levels = [{name: a for (j, name), a in zip(names, arrays, strict=True) if i == j} for i in range(3)]
         self.pairs, self.contexts, self.triples = map(EliasFano, levels)
 
+    def _find(self, keys: EliasFano, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        distinct, at = np.unique(context * self.size + word, return_inverse=True)
+        return keys.find(distinct)[at]
+
     def logs(self, context: np.ndarray, before: np.ndarray, word: np.ndarray, base: np.ndarray) -> np.ndarray:
         """The log10 probability of each word after the two others; ``base`` holds that of the word by itself."""
-        pair, (longer, at) = self.pairs.find(context * self.size + word), np.unique(context * self.size + before, return_inverse=True)
-        longer = self.contexts.find(longer)[at]
+        pair, longer = self._find(self.pairs, context, word), self._find(self.contexts, context, before)
         found = np.where(pair >= 0, self.chance[pair] * -_STEP if len(self.chance) else 0, base - self.back[context] * _STEP)
         on = np.flatnonzero(longer >= 0)
         triple = self.triples.find(longer[on] * self.size + word[on])
@@ -239,7 +270,8 @@ def _numbered(parts: list[_Columns], words: np.ndarray) -> tuple[np.ndarray, np.
 def _score_shard(texts: list[bytes], sums: list[bytes], common: np.ndarray, counts: np.ndarray, base_total: int) -> pa.Table:
     """What the tokens of one shard add to the scores of their texts."""
     texts, sums = ([_decoded(g, common) for g in grams] for grams in (texts, sums))
-    words = np.unique(np.concatenate([[_ANY, _BEGIN], *(part[0] for part in texts + sums)]))
+    words = np.sort(np.concatenate([[_ANY, _BEGIN], *(part[0] for part in texts + sums)]))
+    words = words[np.append(True, words[1:] != words[:-1])]
     size, (any_word, begin) = len(words), np.searchsorted(words, [_ANY, _BEGIN])
 
     (before, context, word), n = _numbered(sums, words)

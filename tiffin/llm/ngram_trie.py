@@ -82,12 +82,16 @@ class EliasFano:
         on = np.flatnonzero(parts < _U(self.zeros[-1])) if self.size else np.zeros(0, np.int64)
         part = parts[on].astype(np.int64)
         low = np.where(part > 0, self._zero(np.maximum(part - 1, 0)) + 1, 0) - part
-        high = after = self._zero(part) - part
+        after = self._zero(part) - part
+        high = after.copy()
         tail = values[on].astype(_U) & _U((1 << self.low_bits) - 1)
-        while (low < high).any():  # halve the numbers with the same high part, of which there may be many
-            middle = (low + high) >> 1
-            less = (self._low(middle) < tail) & (low < high)
-            low, high = np.where(less, middle + 1, low), np.where(less, high, np.minimum(middle, high))
+        wide = np.flatnonzero(low < high)
+        while len(wide):  # halve the numbers with the same high part, of which there may be many
+            below, above = low[wide], high[wide]
+            middle = (below + above) >> 1
+            less = self._low(middle) < tail[wide]
+            low[wide], high[wide] = np.where(less, middle + 1, below), np.where(less, above, middle)
+            wide = wide[low[wide] < high[wide]]
         held = low < after
         held[held] = self._low(low[held]) == tail[held]
         found[on[held]] = low[held]
