@@ -86,6 +86,9 @@ def test_city_name_variants(spark):
            for r in city_name_variants(t["customers"], t["restaurants"], t["delivery_partners"]).collect()}
     assert got == {"Northport": ("northport", 1, 0, 0), "NORTHPORT": ("northport", 2, 0, 0),
                    "Northport ": ("northport", 0, 1, 0)}
+    none, cities = spark.createDataFrame([], "city string"), ["Gießen", "GIESSEN", "Πάτρας", "ΠΆΤΡΑΣ", "Bonn"]
+    found = city_name_variants(spark.createDataFrame([(c,) for c in cities], "city string"), none, none)
+    assert {r.city: r.canonical_city for r in found.collect()} == dict(zip(cities[:4], ["giessen"] * 2 + ["πάτρασ"] * 2, strict=True))
 
 
 def test_disambiguate_names(spark):

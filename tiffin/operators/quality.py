@@ -153,6 +153,8 @@ def city_name_variants(customers: DataFrame, restaurants: DataFrame, partners: D
         for label, df in sources.items()])
     values = per_value.groupBy("city").agg(*[F.sum(k).cast("bigint").alias(k) for k in sources])
     canonical = F.lower(F.regexp_replace("city", r"(?U)^\s+|\s+$", ""))
+    # Lower case still tells these from SS and from the sigma within a word.
+    canonical = F.replace(F.replace(canonical, F.lit("ß"), F.lit("ss")), F.lit("ς"), F.lit("σ"))
     values = values.withColumn("canonical_city", canonical)
     shared = values.groupBy("canonical_city").agg(F.count(F.lit(1)).alias("__variants")) \
         .filter(F.col("__variants") > 1)
@@ -262,7 +264,7 @@ CITY_NAME_VARIANTS_SQL = """
 WITH u AS (SELECT city, 1 AS c, 0 AS r, 0 AS p FROM customers WHERE city IS NOT NULL
            UNION ALL SELECT city, 0, 1, 0 FROM restaurants WHERE city IS NOT NULL
            UNION ALL SELECT city, 0, 0, 1 FROM delivery_partners WHERE city IS NOT NULL),
-v AS (SELECT city, lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g')) AS canonical_city,
+v AS (SELECT city, replace(replace(lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g')), 'ß', 'ss'), 'ς', 'σ') AS canonical_city,
              CAST(sum(c) AS BIGINT) AS customer_rows, CAST(sum(r) AS BIGINT) AS restaurant_rows,
              CAST(sum(p) AS BIGINT) AS partner_rows FROM u GROUP BY city)
 SELECT * FROM v WHERE canonical_city IN (SELECT canonical_city FROM v GROUP BY 1 HAVING count(*) > 1)
