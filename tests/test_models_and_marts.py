@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.conftest import duck
 from tiffin import jobs
 from tiffin.plans import affinity, forecasts, mart, service
-from tiffin.sources.tables import DELIVERIES, FOOD_ORDERS, MarketTables
+from tiffin.sources.tables import DELIVERIES, DELIVERY_TIMES, FOOD_ORDERS, MarketTables
 from tiffin.streaming.undelivered import undelivered_orders_stream
 
 CUTOFF = dt.date(2025, 10, 1)
@@ -158,3 +158,14 @@ def test_a_late_arrival_withdraws_its_report(spark, scratch):
     add("deliveries", DELIVERIES, [delivery("d2", "b"), delivery("d3", "b")])
     add("times", times, [("d1", None, noon + dt.timedelta(minutes=60)), ("d2", None, noon + dt.timedelta(minutes=61)), ("d3", None, None)] * 2)
     assert report() == {"b": noon + dt.timedelta(minutes=61)}
+
+
+def test_watching_orders_keeps_nothing_in_stream_state(spark, scratch):
+    """State grows with every order ever seen; what is known must lie in stored rows instead."""
+    paths = [os.path.join(scratch, name) for name in ("orders", "deliveries", "times", "out", "checkpoint")]
+    row = ("a", "c", "r", dt.date(2025, 1, 1), "12:00:00", None, None, "Delivered")
+    spark.createDataFrame([row, ("b", *row[1:4], "13:00:00", *row[5:])], FOOD_ORDERS).write.parquet(paths[0])
+    spark.createDataFrame([("d", "a", "p", None, None, None, None)], DELIVERIES).write.parquet(paths[1])
+    spark.createDataFrame([("d", None, None)], DELIVERY_TIMES).write.parquet(paths[2])
+    assert [r.order_id for r in undelivered_orders_stream(spark, *paths).collect()] == ["a"]
+    assert not [folder for folder, _, _ in os.walk(paths[4]) if os.path.basename(folder) == "state"]
