@@ -72,6 +72,11 @@ def test_quarantine_reasons_in_order_and_complete(spark):
     assert classify_rows("deliveries", t).count() == t["deliveries"].count()
 
 
+def test_rows_are_classified_without_shuffling_them_whole(spark):
+    plan = classify_rows("food_orders", _tables(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_reconciliation_counts(spark):
     t = _tables(spark)
     got = {r.issue: r.rows for r in order_delivery_reconciliation(t["food_orders"], t["deliveries"]).collect()}

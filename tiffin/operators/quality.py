@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.time import TIME_PATTERN
 from tiffin.operators.facts import DELIVERED
+from tiffin.session import stored
 from tiffin.sources.tables import CORE_TABLES, FOREIGN_KEYS, PRIMARY_KEYS
 
 
@@ -66,12 +67,12 @@ def _with_orphan_flag(rows: DataFrame, name: str, tables: dict[str, DataFrame])
     for i, (child, col, parent, pcol) in enumerate(FOREIGN_KEYS):
         if child != name:
             continue
-        keys = tables[parent].select(F.col(pcol).alias(f"__pk{i}")).distinct() \
-            .withColumn(f"__hit{i}", F.lit(True))
-        rows = rows.join(keys, rows[col] == keys[f"__pk{i}"], "left").drop(f"__pk{i}")
-        flag = flag | (F.col(col).isNotNull() & F.col(f"__hit{i}").isNull())
-    return rows.withColumn("__orphan", flag).drop(
-        *[c for c in rows.columns if c.startswith("__hit")])
+        # Only ids meet here, and the few that name no parent are looked up in the rows.
+        missing = stored(tables[child].where(F.col(col).isNotNull()).select(col).distinct()
+                         .join(tables[parent].select(F.col(pcol).alias(col)), col, "left_anti"))
+        rows = rows.join(missing.select(F.col(col), F.lit(True).alias(f"__missing{i}")), col, "left")
+        flag = flag | F.col(f"__missing{i}").isNotNull()
+    return rows.withColumn("__orphan", flag)
 
 
 def classify_rows(name: str, tables: dict[str, DataFrame]) -> DataFrame:
@@ -82,15 +83,20 @@ def classify_rows(name: str, tables: dict[str, DataFrame]) -> DataFrame:
     rows), null_key, duplicate_key (a distinct row sharing its key with another
     distinct row), orphan (a non-null foreign key naming no parent), bad_time
     (an order_time that is not strict HH:mm:ss).
+
+    Keys that occur once and ids that name a parent are told from the id columns
+    alone. Whole rows are compared only where a key is NULL or repeated.
     """
     df = tables[name]
     cols = df.columns
     key = PRIMARY_KEYS[name]
-    distinct_rows = row_multiplicity(df)
-    key_counts = distinct_rows.filter(F.col(key).isNotNull()).groupBy(
-        F.col(key).alias("__k")).agg(F.count(F.lit(1)).alias("__kn"))
-    rows = distinct_rows.join(key_counts, distinct_rows[key] == key_counts["__k"], "left").drop("__k")
-    rows = _with_orphan_flag(rows, name, tables)
+    repeated = stored(df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key))
+    single = df.where(F.col(key).isNotNull()).join(repeated, key, "left_anti").select(
+        *cols, F.lit(1).cast("long").alias("copies"), F.lit(1).cast("long").alias("__kn"))
+    compared = row_multiplicity(df.join(repeated, key, "left_semi").select(*cols).unionAll(df.where(F.col(key).isNull())))
+    key_counts = compared.groupBy(F.col(key).alias("__k")).agg(F.count(F.lit(1)).alias("__kn"))
+    again = stored(compared.join(key_counts, F.col(key) == F.col("__k"), "left").drop("__k"))
+    rows = _with_orphan_flag(single.unionByName(again), name, tables)
     bad_time = (F.col("order_time").isNotNull() & ~F.col("order_time").rlike(TIME_PATTERN)) \
         if "order_time" in cols else F.lit(False)
     outcome = (F.when(F.col(key).isNull(), "null_key")
@@ -100,7 +106,7 @@ def classify_rows(name: str, tables: dict[str, DataFrame]) -> DataFrame:
                .otherwise("accepted"))
     firsts = rows.select(*cols, outcome.alias("outcome"))
     # Copies after the first are rejected as duplicate rows, one output row each.
-    copies = rows.filter(F.col("copies") > 1).select(
+    copies = again.filter(F.col("copies") > 1).select(
         *cols, F.explode(F.sequence(F.lit(2), F.col("copies"))).alias("__copy")) \
         .select(*cols, F.lit("duplicate_row").alias("outcome"))
     return firsts.unionByName(copies)
