@@ -65,14 +65,24 @@ def clean_fact(orders: DataFrame, deliveries: DataFrame, order_columns: Sequence
                           clean_deliveries(deliveries, ["order_id", *d_cols]), delivery_columns)
 
 
-def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows, columns, and (for orders and deliveries) identical repeats removed."""
+def _fact(fact: DataFrame | None, orders: DataFrame, deliveries: DataFrame, order_columns: Sequence[str],
+          delivery_columns: Sequence[str]) -> DataFrame:
+    """The given fact, if there is one, or :func:`clean_fact` of the tables."""
+    return clean_fact(orders, deliveries, order_columns, delivery_columns) if fact is None else fact
+
+
+def table_profile(tables: dict[str, DataFrame], cleaned: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Rows, columns, and (for orders and deliveries) identical repeats removed:
+    those missing from the ``cleaned`` table, if that is known."""
     parts = []
     for name, df in tables.items():
         agg = [F.count(F.lit(1)).alias("row_count")]
         prof = df.agg(*agg).select(F.lit(name).alias("table_name"), "row_count",
                                    F.lit(len(df.columns)).alias("column_count"))
-        if name in ("food_orders", "deliveries"):
+        if name in (cleaned or {}):
+            kept = cleaned[name].agg(F.count(F.lit(1)).alias("kept"))
+            prof = prof.crossJoin(kept).withColumn("duplicates_removed", F.col("row_count") - F.col("kept")).drop("kept")
+        elif name in ("food_orders", "deliveries"):
             dupes = df.groupBy(*df.columns).count().agg(
                 F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("duplicates_removed"))
             prof = prof.crossJoin(dupes)
@@ -85,14 +95,14 @@ def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def headline_kpis(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+def headline_kpis(orders: DataFrame, deliveries: DataFrame, fact: DataFrame | None = None) -> DataFrame:
     """One row: order count and cancel rate over all cleaned orders; revenue,
     mean delivery time and active customers over the cleaned fact."""
     o = clean_orders(orders, ["order_status"])
     overall = o.agg(F.count(F.lit(1)).alias("total_orders"),
                     F.count_if(F.col("order_status") == "Cancelled").alias("c"))
     overall = overall.select("total_orders", share_pct("c", "total_orders").alias("cancel_rate"))
-    fact = clean_fact(orders, deliveries, ["customer_id", "order_value"], ["delivery_time_minutes"])
+    fact = _fact(fact, orders, deliveries, ["customer_id", "order_value"], ["delivery_time_minutes"])
     fk = fact.agg(
         F.coalesce(F.sum("order_value"), F.lit(0)).cast("double").alias("total_revenue"),
         double_mean(F.sum("delivery_time_minutes"), F.count("delivery_time_minutes"))
@@ -101,9 +111,9 @@ def headline_kpis(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     return overall.crossJoin(fk)
 
 
-def monthly_revenue_normalized(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+def monthly_revenue_normalized(orders: DataFrame, deliveries: DataFrame, fact: DataFrame | None = None) -> DataFrame:
     """Delivered revenue per month, and scaled to a 30-day month."""
-    fact = clean_fact(orders, deliveries, ["order_date", "order_value"], ["delivery_time_minutes"]) \
+    fact = _fact(fact, orders, deliveries, ["order_date", "order_value"], ["delivery_time_minutes"]) \
         .filter(F.col("order_date").isNotNull())
     g = fact.groupBy(month_key().alias("order_month_str")).agg(
         F.coalesce(F.sum("order_value"), F.lit(0)).cast("double").alias("revenue"),
@@ -129,9 +139,9 @@ def hourly_volume(orders: DataFrame, peak_ratio: float = 0.8) -> DataFrame:
             .orderBy("order_hour"))
 
 
-def city_revenue(orders: DataFrame, deliveries: DataFrame, customers: DataFrame) -> DataFrame:
+def city_revenue(orders: DataFrame, deliveries: DataFrame, customers: DataFrame, fact: DataFrame | None = None) -> DataFrame:
     """Delivered revenue per customer city from the cleaned fact, smallest first."""
-    fact = clean_fact(orders, deliveries, ["customer_id", "order_value"], ["delivery_time_minutes"]) \
+    fact = _fact(fact, orders, deliveries, ["customer_id", "order_value"], ["delivery_time_minutes"]) \
         .filter(F.col("customer_id").isNotNull())
     per = fact.groupBy("customer_id").agg(F.sum("order_value").alias("s"))
     cities = customers.select("customer_id", "city").filter(F.col("city").isNotNull())
@@ -140,9 +150,9 @@ def city_revenue(orders: DataFrame, deliveries: DataFrame, customers: DataFrame)
         .orderBy("revenue", "city")
 
 
-def cuisine_popularity(orders: DataFrame, deliveries: DataFrame, restaurants: DataFrame) -> DataFrame:
+def cuisine_popularity(orders: DataFrame, deliveries: DataFrame, restaurants: DataFrame, fact: DataFrame | None = None) -> DataFrame:
     """Delivered order count per cuisine from the cleaned fact, with its share."""
-    fact = clean_fact(orders, deliveries, ["restaurant_id"], ["delivery_time_minutes"]) \
+    fact = _fact(fact, orders, deliveries, ["restaurant_id"], ["delivery_time_minutes"]) \
         .filter(F.col("restaurant_id").isNotNull())
     per = fact.groupBy("restaurant_id").agg(F.count(F.lit(1)).alias("n"))
     r = restaurants.select("restaurant_id", "cuisine").filter(F.col("cuisine").isNotNull())
@@ -150,18 +160,18 @@ def cuisine_popularity(orders: DataFrame, deliveries: DataFrame, restaurants: Da
     return share_of_total(g, "orders", "pct").orderBy("orders", "cuisine")
 
 
-def delivery_time_distribution(orders: DataFrame, deliveries: DataFrame, bins: int = 30) -> DataFrame:
+def delivery_time_distribution(orders: DataFrame, deliveries: DataFrame, bins: int = 30, fact: DataFrame | None = None) -> DataFrame:
     """Equal-width histogram of the fact's delivery minutes, with mean and median."""
-    mins = clean_fact(orders, deliveries, [], ["delivery_time_minutes"]).select("delivery_time_minutes")
+    mins = _fact(fact, orders, deliveries, [], ["delivery_time_minutes"]).select("delivery_time_minutes")
     stats = [double_mean(F.sum("v"), F.count("v")).alias("mean_minutes"),
              F.median(F.col("v").cast("double")).alias("median_minutes")]
     return histogram(mins, "delivery_time_minutes", bins, extra_aggs=stats)
 
 
 def top_restaurants_labeled(orders: DataFrame, deliveries: DataFrame, restaurants: DataFrame,
-                            n: int = 10) -> DataFrame:
+                            n: int = 10, fact: DataFrame | None = None) -> DataFrame:
     """The n largest restaurants by delivered revenue, smallest first, labelled."""
-    fact = clean_fact(orders, deliveries, ["restaurant_id", "order_value"], ["delivery_time_minutes"]) \
+    fact = _fact(fact, orders, deliveries, ["restaurant_id", "order_value"], ["delivery_time_minutes"]) \
         .filter(F.col("restaurant_id").isNotNull())
     per = fact.groupBy("restaurant_id").agg(
         F.coalesce(F.sum("order_value"), F.lit(0)).alias("s"))
