@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tiffin.operators.cleaning import distinct_by_key, distinct_columns, keep_once
+from tiffin.plans import affinity
 
 
 def _plan(df) -> str:
@@ -15,3 +16,10 @@ def test_rows_kept_once_are_not_shuffled_again(spark):
     assert sorted(map(tuple, once.collect()), key=str) == sorted(set(rows), key=str)
     for df in (distinct_by_key(once, "id"), distinct_columns(once.where("n > 0"), "id", ["n"])):
         assert "Exchange" not in _plan(df)
+
+
+def test_more_pairs_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(affinity, "_PAIRS", 1)
+    orders = spark.createDataFrame([("c", r, "Delivered") for r in "abc"], "customer_id string, restaurant_id string, order_status string")
+    similar = affinity.similar_restaurants(orders)
+    assert similar.count() == 6 and ", 4), REPARTITION_BY_NUM" in _plan(similar)

@@ -12,9 +12,11 @@ from pyspark.sql.window import Window
 
 from tiffin.operators.cleaning import distinct_columns
 from tiffin.operators.facts import delivered
-from tiffin.session import shared_dir
+from tiffin.session import shared_dir, stored
 
 _ANY_LENGTH = (1 << 31) - 1
+# Pairs of restaurants that a task counts at a time, on average.
+_PAIRS = 1 << 21
 
 
 def similar_restaurants(orders: DataFrame, top: int = 5) -> DataFrame:
@@ -25,13 +27,18 @@ def similar_restaurants(orders: DataFrame, top: int = 5) -> DataFrame:
     once. Restaurants meet in their customers' lists, and each pair is counted
     in one direction there, with a partial count before the shuffle. So a
     restaurant that most customers know is spread over its partners, and only
-    its best ones are ranked. The work grows with the square of the number of
+    its best ones are ranked. Customers are dealt out by the number of their
+    pairs, so more of them make more tasks and not larger ones. The work grows with the square of the number of
     restaurants that a single customer orders from.
     """
     visits = delivered(orders).where(F.col("customer_id").isNotNull() & F.col("restaurant_id").isNotNull()) \
         .select("customer_id", "restaurant_id").distinct()
+    visits = stored(visits)
     sizes = visits.groupBy("restaurant_id").agg(F.count("*").alias("customers"))
-    first, second = (visits.withColumnRenamed("restaurant_id", side) for side in ("a", "b"))
+    known = F.col("n")
+    pairs = visits.groupBy("customer_id").agg(F.count("*").alias("n")).agg(F.sum(known * (known - 1) / 2)).first()[0] or 0
+    lists = visits.repartition(1 + int(pairs) // _PAIRS, "customer_id")
+    first, second = (lists.withColumnRenamed("restaurant_id", side) for side in ("a", "b"))
     shared = first.join(second, "customer_id").where("a < b").groupBy("a", "b").agg(F.count("*").alias("shared_customers"))
     sized = shared.join(sizes.select(F.col("restaurant_id").alias("a"), F.col("customers").alias("of_a")), "a") \
         .join(sizes.select(F.col("restaurant_id").alias("b"), F.col("customers").alias("of_b")), "b")
