@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
 from tiffin.operators.cleaning import distinct_by_key, distinct_columns, keep_once
-from tiffin.plans import affinity
+from tiffin.plans import affinity, forecasts
 
 
 def _plan(df) -> str:
@@ -23,3 +27,18 @@ def test_more_pairs_make_more_tasks(spark, monkeypatch):
     orders = spark.createDataFrame([("c", r, "Delivered") for r in "abc"], "customer_id string, restaurant_id string, order_status string")
     similar = affinity.similar_restaurants(orders)
     assert similar.count() == 6 and ", 4), REPARTITION_BY_NUM" in _plan(similar)
+
+
+def test_features_are_computed_once_for_learning_and_predicting(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def minutes(km):
+        seen.add(1)
+        return 10 + 2 * km
+
+    rows = [(str(i), str(i), dt.date(2025, 1 + i % 2, 1), float(i % 7), float(i % 5), float(i % 3), 0.0, float(i % 2), 0.0) for i in range(40)]
+    names = "distance_km double, prep_minutes double, experience_years double, scooter double, peak double, rain double"
+    features = spark.createDataFrame(rows, f"delivery_id string, order_id string, order_date date, {names}") \
+        .withColumn("actual_minutes", F.udf(minutes, "double")("distance_km"))
+    assert forecasts.predict_later_deliveries(features, dt.date(2025, 2, 1), f"{scratch}/model").count() == 20
+    assert seen.value == 40

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.time import order_hour
 from tiffin.operators.cleaning import distinct_columns, distinct_deliveries_by_order, distinct_orders_by_id
 from tiffin.plans.demand import calendar_by_date, is_peak_hour
-from tiffin.session import shared_dir
+from tiffin.session import shared_dir, stored
 
 # Whole weeks, so that every weekday weighs the same.
 LEVEL_DAYS = 8 * 7
@@ -57,7 +57,9 @@ def fit_delivery_time(past: DataFrame) -> PipelineModel:
 
 def predict_later_deliveries(features: DataFrame, cutoff: dt.date, model_path: str) -> DataFrame:
     """Learn from deliveries of orders before ``cutoff``, save the model to the new
-    folder ``model_path``, and predict those from ``cutoff`` on with the saved model."""
+    folder ``model_path``, and predict those from ``cutoff`` on with the saved model.
+    Learning reads the features several times, so they are stored first."""
+    features = stored(features)
     fit_delivery_time(features.where(F.col("order_date") < F.lit(cutoff))).save(model_path)
     later = features.where(F.col("order_date") >= F.lit(cutoff))
     return PipelineModel.load(model_path).transform(later).select("delivery_id", "order_id", "predicted_minutes", "actual_minutes")
