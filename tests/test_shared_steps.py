@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.cleaning import distinct_by_key, distinct_columns, keep_once
 from tiffin.plans import affinity, forecasts
+from tiffin.sources.csv_io import compare_rows
 
 
 def _plan(df) -> str:
@@ -42,3 +43,11 @@ def test_features_are_computed_once_for_learning_and_predicting(spark, scratch):
         .withColumn("actual_minutes", F.udf(minutes, "double")("distance_km"))
     assert forecasts.predict_later_deliveries(features, dt.date(2025, 2, 1), f"{scratch}/model").count() == 20
     assert seen.value == 40
+
+
+def test_written_and_read_rows_are_compared_by_digest(spark):
+    left = spark.createDataFrame([("a", None), ("a", None), ("b", "c")], "x string, y string")
+    right = spark.createDataFrame([(None, "a"), ("a", None), ("b", "c"), ("b", "c")], "x string, y string")
+    found = compare_rows(left, right)
+    assert tuple(found.first()) == (3, 4, 3)
+    assert "hashpartitioning(digest_0" in _plan(found)
