@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tiffin.operators.cleaning import distinct_by_key, distinct_columns, keep_once
-from tiffin.plans import affinity, forecasts
+from tiffin.plans import affinity, forecasts, service
 from tiffin.sources.csv_io import compare_rows
 
 
@@ -51,3 +51,11 @@ def test_written_and_read_rows_are_compared_by_digest(spark):
     found = compare_rows(left, right)
     assert tuple(found.first()) == (3, 4, 3)
     assert "hashpartitioning(digest_0" in _plan(found)
+
+
+def test_more_deliveries_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(service, "_JOINED", 1)
+    deliveries = spark.createDataFrame([(d, "p", None) for d in "abc"], "delivery_id string, partner_id string, distance_km decimal(5,2)")
+    times = deliveries.select("delivery_id", F.lit(dt.datetime(2025, 1, 1)).cast("timestamp_ntz").alias("delivered_at"))
+    shifts = service.partner_shifts(deliveries, times)
+    assert shifts.first().deliveries == 3 and ", 4), REPARTITION_BY_NUM" in _plan(shifts)

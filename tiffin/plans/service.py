@@ -12,10 +12,12 @@ from pyspark.sql.window import Window
 
 from tiffin.functions.numeric import double_mean, share_pct
 from tiffin.functions.time import clock_micros
-from tiffin.operators.cleaning import distinct_columns, distinct_deliveries_by_order, distinct_orders_by_id
+from tiffin.operators.cleaning import distinct_columns, distinct_deliveries_by_order, distinct_orders_by_id, keep_once
 
 MINUTE = 60_000_000  # microseconds
 ROLLING_DAYS = 30
+# Deliveries that a task joins to their times, on average.
+_JOINED = 1 << 20
 
 
 def promised_time_lateness(delivery_times: DataFrame) -> DataFrame:
@@ -59,10 +61,13 @@ def partner_shifts(deliveries: DataFrame, delivery_times: DataFrame, gap_minutes
 
     Deliveries are joined within each day first, and then what is left across
     days, midnight included. So a partner's whole history is sorted only as a
-    few rows for each day, however many deliveries it has.
+    few rows for each day, however many deliveries it has. More deliveries make
+    more tasks, not larger ones.
     """
-    d = distinct_columns(deliveries.where(F.col("partner_id").isNotNull()), "delivery_id", ["partner_id", "distance_km"])
-    t = distinct_columns(delivery_times.where(F.col("delivered_at").isNotNull()), "delivery_id", ["delivered_at"])
+    d = keep_once(deliveries.where(F.col("partner_id").isNotNull()).select("delivery_id", "partner_id", "distance_km"), "delivery_id")
+    t = keep_once(delivery_times.where(F.col("delivered_at").isNotNull()).select("delivery_id", "delivered_at"), "delivery_id")
+    tasks = 1 + max(d.count(), t.count()) // _JOINED
+    d, t = (x.repartition(tasks, "delivery_id") for x in (d, t))
     moments = d.join(t, "delivery_id").groupBy("partner_id", F.col("delivered_at").alias("begin")).agg(
         F.count("*").alias("deliveries"), F.sum("distance_km").alias("km"))
     days = _by_breaks(moments.withColumn("end", F.col("begin")).withColumn("day", F.to_date("begin")), ["partner_id", "day"], gap_minutes)
