@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 import itertools
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.conftest import duck
 from tiffin import jobs
 from tiffin.plans import affinity, forecasts, mart, service
-from tiffin.sources.tables import DELIVERIES, DELIVERY_TIMES, FOOD_ORDERS, MarketTables
+from tiffin.sources.tables import DELIVERIES, DELIVERY_TIMES, FOOD_ORDERS, SCHEMAS, MarketTables, conform
 from tiffin.streaming.undelivered import undelivered_orders_stream
 
 CUTOFF = dt.date(2025, 10, 1)
@@ -91,6 +92,31 @@ def test_order_mart_is_replaced_and_read_by_month(spark, scratch):
     assert "PartitionFilters: [isnotnull(order_month" in january._jdf.queryExecution().toString()
 
 
+def test_order_mart_shuffles_only_ids_for_customers_and_no_orders_for_partners(spark):
+    """No table is small enough to broadcast. The made-up orders and deliveries hold copies, and one order has several deliveries."""
+    def table(name, *rows):
+        columns = SCHEMAS[name].names
+        return conform(spark.createDataFrame([tuple(r.get(c) for c in columns) for r in rows], ", ".join(f"{c} string" for c in columns)), name)
+
+    orders = table("food_orders", *[{"order_id": "o1", "customer_id": "c1", "restaurant_id": "r1", "order_value": "5.00"}] * 2,
+                   {"order_id": "o2", "customer_id": "c2"}, {"order_id": "o3"})
+    deliveries = table("deliveries", *[{"delivery_id": "d2", "order_id": "o1", "partner_id": "p2"}] * 3, {"delivery_id": "d1", "order_id": "o1", "partner_id": "p1"},
+                       *[{"delivery_id": "d3", "order_id": "o2"}] * 2, {"delivery_id": "d4", "partner_id": "p1"})
+    found = mart.order_mart(orders, deliveries, table("customers", {"customer_id": "c1", "city": "Riverton"}),
+                            table("restaurants", {"restaurant_id": "r1", "cuisine": "Wok"}),
+                            table("delivery_partners", {"partner_id": "p1", "vehicle_type": "Bike"}, {"partner_id": "p2", "vehicle_type": "Car"}))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted")
+        rows = found.select("order_id", "customer_city", "cuisine", "delivery_count", "delivery_id", "vehicle_type").collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(map(tuple, rows)) == [("o1", "Riverton", "Wok", 2, "d1", "Bike"), ("o2", None, None, 1, "d3", None), ("o3", None, None, 0, None, None)]
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((\w+)#", plan)
+    assert {"customer_id", "partner_id"} <= {key for _, key in shuffled}
+    assert not [key for columns, key in shuffled if key in ("customer_id", "partner_id") and "order_value" in columns]
+
+
 def test_clock_times_do_not_depend_on_the_session_zone(spark):
     """Around a change to summer time in Berlin, the local hour 02:30 does not exist."""
     rows = [("d1", dt.datetime(2025, 3, 30, 1, 50), dt.datetime(2025, 3, 30, 3, 20, 30)), ("d2", dt.datetime(2025, 3, 30, 2, 30), None)]

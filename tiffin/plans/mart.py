@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.time import month_key
-from tiffin.operators.cleaning import distinct_by_key, distinct_columns, distinct_deliveries_by_order
+from tiffin.operators.cleaning import distinct_by_key, distinct_columns
 from tiffin.operators.facts import delivered
 from tiffin.sources.runs import latest_run, new_run_id, record_run, run_path
 
@@ -19,16 +19,15 @@ def order_mart(orders: DataFrame, deliveries: DataFrame, customers: DataFrame, r
 
     Of several deliveries of an order, the one with the least delivery_id is
     shown. They are reduced to one row per order before the join, so no order
-    is doubled.
+    is doubled. Partners are joined to the deliveries alone, and customers to
+    the ids of orders, so that whole rows of the wide table are not shuffled
+    for them.
     """
     o = distinct_by_key(orders, "order_id")
-    d = distinct_deliveries_by_order(deliveries).groupBy("order_id").agg(
-        F.count("*").alias("delivery_count"), F.min(F.struct("delivery_id", *_DELIVERY)).alias("d")) \
-        .select("order_id", "delivery_count", "d.*")
     c = customers.select("customer_id", F.col("city").alias("customer_city"), "loyalty_tier")
+    c = distinct_by_key(orders.select("order_id", "customer_id").join(c, "customer_id").drop("customer_id"), "order_id")
     r = restaurants.select("restaurant_id", "restaurant_name", F.col("city").alias("restaurant_city"), "cuisine")
-    p = partners.select("partner_id", "vehicle_type")
-    wide = o.join(d, "order_id", "left").join(c, "customer_id", "left").join(r, "restaurant_id", "left").join(p, "partner_id", "left")
+    wide = o.join(_first_deliveries(deliveries, partners), "order_id", "left").join(c, "order_id", "left").join(r, "restaurant_id", "left")
     return wide.select(
         "order_id", "order_date", month_key().alias("order_month"), "order_time", "order_status", "order_value", "payment_method",
         "customer_id", "customer_city", "loyalty_tier", "restaurant_id", "restaurant_name", "restaurant_city", "cuisine",
@@ -36,6 +35,20 @@ def order_mart(orders: DataFrame, deliveries: DataFrame, customers: DataFrame, r
         *_DELIVERY[1:])
 
 
+def _first_deliveries(deliveries: DataFrame, partners: DataFrame) -> DataFrame:
+    """For each order its number of deliveries, and the one with the least delivery_id with its partner's vehicle.
+
+    Copies of a delivery do not change which one is least, so they are only
+    left out of the count, which needs no more than the ids.
+    """
+    d = deliveries.where(F.col("order_id").isNotNull())
+    copies = d.groupBy("order_id", "delivery_id").agg((F.count("*") - 1).alias("n")).where("n > 0") \
+        .groupBy("order_id").agg(F.sum("n").alias("copies"))
+    first = d.join(partners.select("partner_id", "vehicle_type"), "partner_id", "left").groupBy("order_id").agg(
+        F.count("*").alias("n"), F.min(F.struct("delivery_id", *_DELIVERY, "vehicle_type")).alias("d"))
+    return first.join(copies, "order_id", "left").select("order_id", (F.col("n") - F.coalesce("copies", F.lit(0))).alias("delivery_count"), "d.*")
+
+
 def write_order_mart(mart: DataFrame, folder: str) -> None:
     """Write ``mart`` under ``folder``, divided by order month. It takes the place of the
     last one once it is complete. Rows are dealt so that a busy month gets
