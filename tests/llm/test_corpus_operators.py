@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tiffin.llm import (components, decontamination, language, language_model, licenses, lines, ngram_trie, packing,
                         quality, simhash, substrings, urls)
+from tiffin.llm.words import mix
 
 SCHEMA = "doc_id long, text string, lang string, doc string, text_hash long, first string"
 
@@ -270,6 +272,29 @@ def test_language_model_spreads_a_pair_that_fills_half_the_corpus(spark):
     assert whole["of the w1 of"] > whole["of the new of"]
 
 
+def test_language_model_takes_little_memory_for_each_token():
+    """A task deals out and scores a million made-up tokens in a few times the room of their four numbers."""
+    rng, n = np.random.default_rng(5), 1_000_000
+    word = mix(rng.zipf(1.3, n).astype(np.uint64) % np.uint64(300_000))
+    text = np.repeat(rng.integers(1, 1 << 62, n // 500, dtype=np.uint64) | np.uint64(1), 500)
+    common, counts = np.unique(word, return_counts=True)
+
+    def peak(step, *args):
+        tracemalloc.reset_peak()
+        before = tracemalloc.get_traced_memory()[0]
+        found = step(*args)
+        return found, (tracemalloc.get_traced_memory()[1] - before) / n
+
+    tracemalloc.start()
+    try:
+        dealt, to_deal = peak(language_model._dealt, common, np.zeros(n, np.int32), np.roll(word, 2), np.roll(word, 1), word, text, False)
+        scored, to_score = peak(language_model._score_shard, dealt["grams"].to_pylist(), [], common, counts, n + len(common) + 1)
+    finally:
+        tracemalloc.stop()
+    assert sum(scored["n_tokens"].to_pylist()) == n
+    assert to_deal < 105 and to_score < 120, (to_deal, to_score)
+
+
 def test_text_measures_by_hand(docs, texts, nothing):
     found = by_id(quality.judge_quality(docs))
     for i, text in enumerate(texts):

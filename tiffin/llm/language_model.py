@@ -35,6 +35,8 @@ _BEGIN = np.uint64(0x1123456789ABCDEF)  # stands before the first word of a text
 _ANY = np.uint64(0x2123456789ABCDEF)  # in place of a word: the count holds for all words there
 _STEP = 1 / 4096  # between quantised logarithms
 _HELD = 1 << 21  # numbers that a task gathers before it deals them out
+_LOOKED_UP = 1 << 18  # n-grams that are looked up at once
+_SUMS = ("copies", "n_tokens", "n_known", "base_score", "score")
 
 _Columns = tuple[np.ndarray, ...]
 
@@ -54,10 +56,18 @@ def _gathered(pieces: Iterator[_Columns]) -> Iterator[_Columns]:
         held.append(piece)
         size += len(piece[0])
         if size > _HELD:
-            yield tuple(map(np.concatenate, zip(*held, strict=True)))
-            held, size = [], 0
+            del piece
+            yield _joined(held)
+            size = 0
     if size:
-        yield tuple(map(np.concatenate, zip(*held, strict=True)))
+        yield _joined(held)
+
+
+def _joined(held: list[_Columns]) -> _Columns:
+    """One piece of those held, which are let go before it is worked on."""
+    columns = tuple(map(np.concatenate, zip(*held, strict=True)))
+    held.clear()
+    return columns
 
 
 def _tokens(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[_Columns]:
@@ -145,28 +155,58 @@ def _places(common: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.where(known, at + 1, 0)
 
 
-def _find_hashes(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The place of each value in the sorted hashes, which hold them all. As
+def _hash_finder(hashes: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Tells the place of each value in the sorted hashes, which hold them all. As
     hashes are spread evenly, their first bits nearly tell the place."""
     shift = np.uint64(62 - len(hashes).bit_length())
-    begins = np.searchsorted(hashes, np.arange(1 << (64 - int(shift)), dtype=np.uint64) << shift)
-    at = begins[values >> shift].ravel()
-    values = values.ravel()
-    off = np.flatnonzero(hashes[at] != values) if len(hashes) else at
-    while len(off):
-        at[off] += 1
-        off = off[hashes[at[off]] != values[off]]
-    return at
-
-
-def _numbers(values: np.ndarray, find: Callable = np.searchsorted) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values, frequent ones first, and the place of each value among them."""
-    every = np.sort(values, axis=None)
-    begins = np.flatnonzero(np.append(True, every[1:] != every[:-1])[:len(every)])
-    order = np.argsort(-np.diff(np.append(begins, len(every))), kind="stable")
-    rank = np.empty_like(order)
-    rank[order] = np.arange(len(order))
-    return every[begins][order], rank[find(every[begins], values)].reshape(values.shape)
+    begins = np.searchsorted(hashes, np.arange(1 << (64 - int(shift)), dtype=np.uint64) << shift).astype(np.uint32)
+
+    def find(values: np.ndarray) -> np.ndarray:
+        at = begins[values >> shift]
+        off = np.flatnonzero(hashes[at] != values)
+        while len(off):
+            at[off] += np.uint32(1)
+            off = off[hashes[at[off]] != values[off]]
+        return at
+
+    return find
+
+
+def _numbers(columns: list[np.ndarray], order: np.ndarray, hashes: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of some columns, frequent ones first, and for each
+    column, put in order, the places of its values among them."""
+    own, counts = map(np.concatenate, zip(*(np.unique(column, return_counts=True) for column in columns), strict=True))
+    every, at = _ranked(own)
+    by_count = np.argsort(-np.bincount(at, weights=counts, minlength=len(every)), kind="stable")
+    rank = np.empty(len(every), np.uint32)
+    rank[by_count] = np.arange(len(every))
+    places, find = np.empty((len(columns), len(order)), np.uint32), _hash_finder(every) if hashes else every.searchsorted
+    for i in range(0, len(order), _LOOKED_UP):
+        on = slice(i, i + _LOOKED_UP)
+        for place, column in zip(places, columns, strict=True):
+            place[on] = rank[find(column[order[on]])]
+    return every[by_count], places
+
+
+def _ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, ascending, and the place of each value among them. np.unique would take twice the memory."""
+    order = np.argsort(values)
+    values = values[order]
+    new = np.append(True, values[1:] != values[:-1])[:len(values)]
+    values = values[new]
+    place = np.cumsum(new, dtype=np.uint32)
+    place -= np.uint32(1)
+    at = np.empty_like(place)
+    at[order] = place
+    return values, at
+
+
+def _keys(parent: np.ndarray, child: np.ndarray, size: int) -> np.ndarray:
+    """One number for each parent and child, where children are below ``size``."""
+    keys = parent.astype(np.int64)
+    keys *= size
+    keys += child
+    return keys
 
 
 def _present(numbers: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -192,11 +232,10 @@ def _dealt(common: np.ndarray, shard: np.ndarray, before: np.ndarray, context: n
     """One row for each shard, with its n-grams and their values: counts summed
     over all texts, or the mark of the text where each occurs."""
     # N-grams of one context together take less room.
-    like = shard.astype(np.uint64) << np.uint64(40) | mix(context) >> np.uint64(44) << np.uint64(20) | mix(before) >> np.uint64(44)
-    order = np.argsort(like)
+    order = np.argsort(shard.astype(np.uint64) << np.uint64(40) | mix(context) >> np.uint64(44) << np.uint64(20) | mix(before) >> np.uint64(44))
     shard = shard[order]
-    words, grams = _numbers(np.stack([before[order], context[order], word[order]]), _find_hashes)
-    values, value = _numbers(value[order])
+    words, grams = _numbers([before, context, word], order, hashes=True)
+    values, (value,) = _numbers([value], order)
     places = _places(common, words)
     edges, parts = [0, *(np.flatnonzero(np.diff(shard)) + 1), len(shard)] if len(shard) else [0], []
     for a, b in zip(edges[:-1], edges[1:], strict=True):
@@ -223,21 +262,26 @@ class _Trie:
         """``pairs`` and ``triples`` hold the words, nearest to the predicted one first, that one, and counts."""
         size = self.size = len(base)
         context, word, n = pairs
-        keys, at = np.unique(context * size + word, return_inverse=True)
+        keys, at = _ranked(_keys(context, word, size))
         n_pairs, first = np.bincount(at, weights=n, minlength=len(keys)), keys // size
         total = np.maximum(np.bincount(first, weights=n_pairs, minlength=size), 1)
         types = np.bincount(first, minlength=size)
         back = np.where(types, DISCOUNT * types / total, 1)
         chance = (n_pairs - DISCOUNT) / total[first] + back[first] * base[keys % size]
+        del n_pairs, first
 
         context, before, word, n = triples
-        contexts, at = np.unique(context * size + before, return_inverse=True)
-        long_keys, at = np.unique(at * size + word, return_inverse=True)
-        n_triples, first = np.bincount(at, weights=n, minlength=len(long_keys)), long_keys // size
+        contexts, at = _ranked(_keys(context, before, size))
+        long_keys, at = _ranked(_keys(at, word, size))
+        n_triples, first = np.bincount(at, weights=n, minlength=len(long_keys)), (long_keys // size).astype(np.uint32)
+        del at
         total = np.bincount(first, weights=n_triples, minlength=len(contexts))
         long_back = DISCOUNT * np.bincount(first, minlength=len(contexts)) / total
-        shorter = np.searchsorted(keys, contexts[first] // size * size + long_keys % size)
-        long_chance = (n_triples - DISCOUNT) / total[first] + long_back[first] * chance[shorter]
+        long_chance = n_triples - DISCOUNT
+        long_chance /= total[first]
+        shorter = np.searchsorted(keys, _keys(contexts[first] // size, long_keys % size, size))
+        long_chance += long_back[first] * chance[shorter]
+        del n_triples, first, shorter
 
         levels = [EliasFano.of(x).parts for x in (keys, contexts, long_keys)]
         names = [(i, name) for i, level in enumerate(levels) for name in level]
@@ -247,7 +291,7 @@ class _Trie:
         self.pairs, self.contexts, self.triples = map(EliasFano, levels)
 
     def _find(self, keys: EliasFano, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        distinct, at = np.unique(context * self.size + word, return_inverse=True)
+        distinct, at = _ranked(_keys(context, word, self.size))
         return keys.find(distinct)[at]
 
     def logs(self, context: np.ndarray, before: np.ndarray, word: np.ndarray, base: np.ndarray) -> np.ndarray:
@@ -255,16 +299,20 @@ class _Trie:
         pair, longer = self._find(self.pairs, context, word), self._find(self.contexts, context, before)
         found = np.where(pair >= 0, self.chance[pair] * -_STEP if len(self.chance) else 0, base - self.back[context] * _STEP)
         on = np.flatnonzero(longer >= 0)
-        triple = self.triples.find(longer[on] * self.size + word[on])
+        triple = self.triples.find(_keys(longer[on], word[on], self.size))
         found[on] = np.where(triple >= 0, self.long_chance[triple] * -_STEP, found[on] - self.long_back[longer[on]] * _STEP) if len(on) else 0
         return found
 
 
 def _numbered(parts: list[_Columns], words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of all parts by the places of their words in ``words``, and their values."""
-    grams = [np.searchsorted(words, own)[index] for own, index, _, _ in parts]
-    values = [distinct[at] for _, _, distinct, at in parts]
-    return np.concatenate([np.zeros((3, 0), np.int64), *grams], axis=1), np.concatenate(values) if values else np.zeros(0, np.int64)
+    """The n-grams of all parts by the places of their words in ``words``, and their values. Empties ``parts``."""
+    grams, values, end = np.empty((3, sum(len(part[3]) for part in parts)), np.uint32), [np.zeros(0, np.int64)] * (not parts), 0
+    while parts:
+        own, index, distinct, at = parts.pop(0)
+        begin, end = end, end + len(at)
+        grams[:, begin:end] = np.searchsorted(words, own)[index]
+        values.append(distinct[at])
+    return grams, np.concatenate(values)
 
 
 def _score_shard(texts: list[bytes], sums: list[bytes], common: np.ndarray, counts: np.ndarray, base_total: int) -> pa.Table:
@@ -283,24 +331,30 @@ def _score_shard(texts: list[bytes], sums: list[bytes], common: np.ndarray, coun
     all_pairs, all_triples = (context[pair], word[pair], n[pair]), (context[triple], before[triple], word[triple], n[triple])
 
     (before, context, word), text = _numbered(texts, words)
-    contexts, at = np.unique(context * size + before, return_inverse=True)
-    grams, at = np.unique(at * size + word, return_inverse=True)
-    n = np.bincount(at, weights=text & np.uint64(1), minlength=len(grams))
-    (context, before), word, first = np.divmod(contexts[grams // size], size), grams % size, context == begin
+    marks, text = _ranked(text)
+    contexts, at = _ranked(_keys(context, before, size))
+    grams, at = _ranked(_keys(at, word, size))
+    n = np.bincount(at[(marks & np.uint64(1) > 0)[text]], minlength=len(grams))
+    word = (grams % size).astype(np.uint32)
+    context, before = (x.astype(np.uint32)[grams // size] for x in np.divmod(contexts, size))
+    del contexts, grams
 
     # What this shard counts itself, but for words and pairs whose texts are dealt to several shards.
     own = (n > 0) & (context != begin)
     pair = own & ~np.isin(context, all_pairs[0])
-    triple = own & (before != begin) & ~np.isin(context * size + before, all_triples[0] * size + all_triples[1])
+    triple = own & (before != begin) & ~np.isin(_keys(context, before, size), _keys(*all_triples[:2], size))
     trie = _Trie(tuple(map(np.append, all_pairs, (context[pair], word[pair], n[pair]))),
                  tuple(map(np.append, all_triples, (context[triple], before[triple], word[triple], n[triple]))), base)
     by_itself = np.log10(base)[word]
-    score = trie.logs(context, before, word, by_itself)
+    score = np.empty(len(word))
+    for i in range(0, len(word), _LOOKED_UP):
+        on = slice(i, i + _LOOKED_UP)
+        score[on] = trie.logs(context[on], before[on], word[on], by_itself[on])
 
-    marks, text = np.unique(text, return_inverse=True)
-    sums = {"copies": first, "n_tokens": None, "n_known": (known > 0)[word][at], "base_score": by_itself[at], "score": score[at]}
-    sums = {name: np.bincount(text, weights=x, minlength=len(marks)) for name, x in sums.items()}
-    return pa.table({"mark": marks.view(np.int64)} | {k: x if "score" in k else x.astype(np.int64) for k, x in sums.items()})
+    sums = {"copies": context == begin, "n_known": (known > 0)[word], "base_score": by_itself, "score": score}
+    sums = {name: np.bincount(text, weights=x[at], minlength=len(marks)) for name, x in sums.items()}
+    sums["n_tokens"] = np.bincount(text, minlength=len(marks))
+    return pa.table({"mark": marks.view(np.int64)} | {k: sums[k] if "score" in k else sums[k].astype(np.int64) for k in _SUMS})
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
@@ -344,8 +398,10 @@ def _summed_words(texts: DataFrame, counts: DataFrame, shards: _Shards, order: i
     def deal(batches):
         for shard, key, n in _gathered(tuple(b[c].to_numpy() for c in ("shard", "key", "n")) for b in batches):
             at, _ = _distinct(shard.astype(np.uint64), key.view(np.uint64))
-            blank = np.full(len(at), _ANY)
-            yield _dealt(common.value[0], shard[at], blank, blank, key[at].view(np.uint64), n[at], True)
+            shard, key, n, blank = shard[at], key[at].view(np.uint64), n[at], np.full(len(at), _ANY)
+            dealt = _dealt(common.value[0], shard, blank, blank, key, n, True)
+            del shard, key, n, blank  # before the next ones are gathered
+            yield dealt
 
     return texts.mapInArrow(places, "key long, shard int").join(counts.where("n > 0"), "key") \
         .select("shard", "key", "n").mapInArrow(deal, _DEALT)
@@ -405,7 +461,9 @@ def score_texts(docs: DataFrame, learnt: Column, order: int = ORDER, shard_token
 
     def deal(batches):
         for columns in _tokens(batches, order):
-            yield _dealt(common.value[0], shards.of(*columns), *columns, False)
+            dealt = _dealt(common.value[0], shards.of(*columns), *columns, False)
+            del columns  # before the next ones are gathered
+            yield dealt
 
     parts = texts.mapInArrow(deal, _DEALT).unionAll(_summed_words(texts, counts, shards, order, common))
     if frequent:
@@ -415,10 +473,9 @@ def score_texts(docs: DataFrame, learnt: Column, order: int = ORDER, shard_token
         grams = [table.filter(x)["grams"].to_pylist() for x in (pc.invert(table["summed"]), table["summed"])]
         return _score_shard(*grams, *common.value, base_total)
 
-    names = ("copies", "n_tokens", "n_known", "base_score", "score")
     sums = parts.groupBy("shard").applyInArrow(score, "mark long, copies long, n_tokens long, n_known long, base_score double, score double") \
-        .groupBy("mark").agg(*(F.sum(c).alias(c) for c in names))
-    each = {c: F.col(c) / F.col("copies") for c in names[1:]}
+        .groupBy("mark").agg(*(F.sum(c).alias(c) for c in _SUMS))
+    each = {c: F.col(c) / F.col("copies") for c in _SUMS[1:]}
     rows = docs.select(mark.alias("mark"), F.struct(*[c for c in docs.columns if c != "text"]).alias("doc"))
     return rows.join(sums, "mark").select(
         "doc", each["n_tokens"].cast("long").alias("n_tokens"), each["n_known"].cast("long").alias("n_known"),
