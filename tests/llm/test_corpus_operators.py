@@ -8,6 +8,7 @@ import re
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -291,10 +292,29 @@ def test_language_model_takes_little_memory_for_each_token():
         scored, to_score = peak(language_model._score_shard, dealt["grams"].to_pylist(), [], common, counts, n + len(common) + 1)
     finally:
         tracemalloc.stop()
-    assert sum(scored["n_tokens"].to_pylist()) == n
+    whole = language_model._score_block(dealt["texts"].drop_null().to_pylist(), scored, n + len(common) + 1)
+    assert sum(whole["n_tokens"].to_pylist()) == n
     assert to_deal < 105 and to_score < 120, (to_deal, to_score)
 
 
+def test_language_model_shards_answer_for_n_grams_not_for_texts():
+    """What shards return about made-up texts stays about as large when their words are spread over 16 times the shards."""
+    rng, n = np.random.default_rng(6), 200_000
+    word = mix(rng.zipf(1.3, n).astype(np.uint64) % np.uint64(3_000))
+    text = np.repeat(rng.integers(1, 1 << 62, n // 100, dtype=np.uint64) | np.uint64(1), 100)
+    common, counts = np.unique(word, return_counts=True)
+    total, before, context, sizes, scores = n + len(common) + 1, np.roll(word, 2), np.roll(word, 1), [], []
+    for shards in (4, 64):
+        shard = (mix(context) % np.uint64(shards)).astype(np.int32)
+        dealt = language_model._dealt(common, shard, before, context, word, text, False)
+        answers = [language_model._score_shard([grams], [], common, counts, total) for grams in dealt["grams"].to_pylist()]
+        sizes.append(sum(pa.array(answer).nbytes for answer in answers))
+        whole = language_model._score_block(dealt["texts"].drop_null().to_pylist(), [a for answer in answers for a in answer], total)
+        scores.append(dict(zip(whole["mark"].to_pylist(), whole["score"].to_pylist(), strict=True)))
+    assert sizes[1] < 1.3 * sizes[0], sizes
+    assert scores[1] == pytest.approx(scores[0]) and len(scores[0]) == n // 100
+
+
 def test_text_measures_by_hand(docs, texts, nothing):
     found = by_id(quality.judge_quality(docs))
     for i, text in enumerate(texts):

@@ -1,22 +1,25 @@
 """Score whole texts with an n-gram language model of the corpus.
 
-All words, pairs and triples of words are counted, however rare they are. Every
-token is dealt out once, with the two before it and its text, into shards by the
-word that it follows. A shard builds a trie of what is learnt and looks up the
-tokens of all its texts in it. So every part stays small, and only their number
-grows.
+All words, pairs and triples of words are counted, however rare they are. The
+corpus is worked through in blocks of whole texts. The distinct n-grams of a
+block are dealt out into shards by the word before the last. A shard builds a
+trie of what is learnt, looks up the n-grams of all blocks in it, and sends each
+block an answer for each of its n-grams. There they are summed for each text. So
+every part stays small, and what is sent grows in step with the corpus, over
+however many shards the words of a text are spread.
 """
 
 from __future__ import annotations
 
 import math
 import pickle
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -220,33 +223,53 @@ def _present(numbers: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _decoded(data: bytes, common: np.ndarray) -> _Columns:
     """Distinct words, the n-grams as indexes in these, distinct values, and each n-gram's index in these."""
-    places, rare, index, distinct, at = pickle.loads(data)
-    places = _unpacked(*places).astype(np.int64)
-    words = np.empty(len(places), np.uint64)
-    words[places > 0], words[places == 0] = common[places[places > 0] - 1], rare
+    rare, steps, index, distinct, at = pickle.loads(data)
+    words = np.append(rare, common[np.cumsum(_unpacked(*steps), dtype=np.int64) - 1])
     return words, _unpacked(*index), distinct, _unpacked(*at)
 
 
 def _dealt(common: np.ndarray, shard: np.ndarray, before: np.ndarray, context: np.ndarray, word: np.ndarray,
-           value: np.ndarray, summed: bool) -> pa.RecordBatch:
-    """One row for each shard, with its n-grams and their values: counts summed
-    over all texts, or the mark of the text where each occurs."""
-    # N-grams of one context together take less room.
-    order = np.argsort(shard.astype(np.uint64) << np.uint64(40) | mix(context) >> np.uint64(44) << np.uint64(20) | mix(before) >> np.uint64(44))
+           value: np.ndarray, summed: bool, counts: np.ndarray | None = None) -> pa.RecordBatch:
+    """One row for each shard, with its n-grams and their counts. These are the
+    values, summed over all texts, or else the values are the marks of the texts
+    where the n-grams occur. One of the rows then tells which n-grams each text has,
+    and what its common words add to its sums, by their ``counts``."""
+    # N-grams of one context together take less room, and equal ones become neighbours.
+    order = np.argsort(shard.astype(np.uint64) << np.uint64(40) | mix(context) >> np.uint64(46) << np.uint64(22)
+                       | mix(before) >> np.uint64(53) << np.uint64(11) | mix(word) >> np.uint64(53))
     shard = shard[order]
     words, grams = _numbers([before, context, word], order, hashes=True)
     values, (value,) = _numbers([value], order)
-    places = _places(common, words)
+    places, texts = _places(common, words), None
+    if not summed:
+        copies = np.bincount(value[(context == _BEGIN)[order]], minlength=len(values))
+        del order
+        new = np.append(True, shard[1:] != shard[:-1])
+        for column in grams:
+            new[1:] |= column[1:] != column[:-1]
+        new = np.flatnonzero(new)
+        known = np.append(0, np.zeros(len(common)) if counts is None else counts)[places]
+        n_known, logs = (np.bincount(value, weights=x[grams[2]], minlength=len(values)) for x in (known > 0, np.log10(known + 1)))
+        texts = pickle.dumps((values, copies, n_known, logs, _packed(value), _packed(np.diff(new, append=len(value)))))
+        learnt = np.add.reduceat((values & np.uint64(1)).astype(np.uint8)[value], new, dtype=np.int64)
+        shard, grams = shard[new], grams[:, new]
+        values, value = np.unique(learnt, return_inverse=True)
     edges, parts = [0, *(np.flatnonzero(np.diff(shard)) + 1), len(shard)] if len(shard) else [0], []
     for a, b in zip(edges[:-1], edges[1:], strict=True):
         (own, index), (distinct, at) = _present(grams[:, a:b], len(words)), _present(value[a:b], len(values))
-        # Common words are known by their places and need no hash.
-        parts.append(pickle.dumps((_packed(places[own]), words[own][places[own] == 0], _packed(index), values[distinct], _packed(at))))
+        # Rare words come first. Common ones are known by the steps between their places and need no hash.
+        by_place = np.argsort(places[own])
+        own, index = own[by_place], np.argsort(by_place).astype(np.uint32)[index]
+        rare, common_places = words[own[places[own] == 0]], places[own[places[own] > 0]]
+        parts.append(pickle.dumps((rare, _packed(np.diff(common_places, prepend=0)), _packed(index), values[distinct], _packed(at))))
+    # The shards take turns to pass on what belongs to the texts.
+    turn = zlib.crc32(texts) % len(parts) if texts else None
     return pa.record_batch({"shard": pa.array(shard[edges[:-1]]), "summed": pa.array([summed] * len(parts), pa.bool_()),
-                            "grams": pa.array(parts, pa.binary())})
+                            "grams": pa.array(parts, pa.binary()), "part": pa.array(range(len(parts)), pa.int32()),
+                            "texts": pa.array([texts if i == turn else None for i in range(len(parts))], pa.binary())})
 
 
-_DEALT = "shard int, summed boolean, grams binary"
+_DEALT = "shard int, summed boolean, grams binary, part int, texts binary"
 
 
 def _quantised(chance: np.ndarray) -> np.ndarray:
@@ -294,14 +317,18 @@ class _Trie:
         distinct, at = _ranked(_keys(context, word, self.size))
         return keys.find(distinct)[at]
 
-    def logs(self, context: np.ndarray, before: np.ndarray, word: np.ndarray, base: np.ndarray) -> np.ndarray:
-        """The log10 probability of each word after the two others; ``base`` holds that of the word by itself."""
+    def steps(self, context: np.ndarray, before: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The negative log10 probability of each word after the two others, in
+        steps, and whether that of the word by itself is to be added."""
         pair, longer = self._find(self.pairs, context, word), self._find(self.contexts, context, before)
-        found = np.where(pair >= 0, self.chance[pair] * -_STEP if len(self.chance) else 0, base - self.back[context] * _STEP)
+        steps, alone = self.back[context].astype(np.uint32), pair < 0
+        steps[~alone] = self.chance[pair[~alone]]
         on = np.flatnonzero(longer >= 0)
         triple = self.triples.find(_keys(longer[on], word[on], self.size))
-        found[on] = np.where(triple >= 0, self.long_chance[triple] * -_STEP, found[on] - self.long_back[longer[on]] * _STEP) if len(on) else 0
-        return found
+        steps[on] += self.long_back[longer[on]]
+        on, triple = on[triple >= 0], triple[triple >= 0]
+        steps[on], alone[on] = self.long_chance[triple], False
+        return steps, alone
 
 
 def _numbered(parts: list[_Columns], words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -315,26 +342,27 @@ def _numbered(parts: list[_Columns], words: np.ndarray) -> tuple[np.ndarray, np.
     return grams, np.concatenate(values)
 
 
-def _score_shard(texts: list[bytes], sums: list[bytes], common: np.ndarray, counts: np.ndarray, base_total: int) -> pa.Table:
-    """What the tokens of one shard add to the scores of their texts."""
-    texts, sums = ([_decoded(g, common) for g in grams] for grams in (texts, sums))
-    words = np.sort(np.concatenate([[_ANY, _BEGIN], *(part[0] for part in texts + sums)]))
+def _score_shard(asked: list[bytes], sums: list[bytes], common: np.ndarray, counts: np.ndarray, base_total: int) -> list[bytes]:
+    """For each n-gram of each part that is asked about: how often its last word is
+    learnt, if that is not a common one, its probability in steps, and one more than
+    the count of its last word where the probability of that is to be added."""
+    asked, sums = ([_decoded(g, common) for g in grams] for grams in (asked, sums))
+    words = np.sort(np.concatenate([[_ANY, _BEGIN], *(part[0] for part in asked + sums)]))
     words = words[np.append(True, words[1:] != words[:-1])]
     size, (any_word, begin) = len(words), np.searchsorted(words, [_ANY, _BEGIN])
 
     (before, context, word), n = _numbered(sums, words)
-    single, places, known = context == any_word, _places(common, words), np.zeros(size)
+    single, places, known = context == any_word, _places(common, words), np.zeros(size, np.int64)
     known[places > 0] = counts[places[places > 0] - 1]
     known[word[single]] = n[single]
-    base = (known + 1) / base_total
     pair, triple = ~single & (before == any_word), before != any_word
     all_pairs, all_triples = (context[pair], word[pair], n[pair]), (context[triple], before[triple], word[triple], n[triple])
 
-    (before, context, word), text = _numbered(texts, words)
-    marks, text = _ranked(text)
+    ends = np.cumsum([len(part[3]) for part in asked], dtype=np.int64)
+    (before, context, word), n = _numbered(asked, words)
     contexts, at = _ranked(_keys(context, before, size))
     grams, at = _ranked(_keys(at, word, size))
-    n = np.bincount(at[(marks & np.uint64(1) > 0)[text]], minlength=len(grams))
+    n = np.bincount(at, weights=n, minlength=len(grams))
     word = (grams % size).astype(np.uint32)
     context, before = (x.astype(np.uint32)[grams // size] for x in np.divmod(contexts, size))
     del contexts, grams
@@ -344,16 +372,30 @@ def _score_shard(texts: list[bytes], sums: list[bytes], common: np.ndarray, coun
     pair = own & ~np.isin(context, all_pairs[0])
     triple = own & (before != begin) & ~np.isin(_keys(context, before, size), _keys(*all_triples[:2], size))
     trie = _Trie(tuple(map(np.append, all_pairs, (context[pair], word[pair], n[pair]))),
-                 tuple(map(np.append, all_triples, (context[triple], before[triple], word[triple], n[triple]))), base)
-    by_itself = np.log10(base)[word]
-    score = np.empty(len(word))
+                 tuple(map(np.append, all_triples, (context[triple], before[triple], word[triple], n[triple]))), (known + 1) / base_total)
+    steps, alone = np.empty(len(word), np.uint32), np.empty(len(word), bool)
     for i in range(0, len(word), _LOOKED_UP):
         on = slice(i, i + _LOOKED_UP)
-        score[on] = trie.logs(context[on], before[on], word[on], by_itself[on])
-
-    sums = {"copies": context == begin, "n_known": (known > 0)[word], "base_score": by_itself, "score": score}
-    sums = {name: np.bincount(text, weights=x[at], minlength=len(marks)) for name, x in sums.items()}
-    sums["n_tokens"] = np.bincount(text, minlength=len(marks))
+        steps[on], alone[on] = trie.steps(context[on], before[on], word[on])
+    found = np.where(places == 0, known, 0)[word], steps, np.where(alone, known[word] + 1, 0)
+    return [pickle.dumps([_packed(x[at[a:b]]) for x in found]) for a, b in zip(np.append(0, ends), ends, strict=False)]
+
+
+def _score_block(texts: list[bytes], answers: list[bytes], base_total: int) -> pa.Table:
+    """The sums for each text of a block, from the answers of all shards in the order of its parts."""
+    rare, steps, alone = (np.concatenate([_unpacked(*x) for x in column]) for column in zip(*map(pickle.loads, answers), strict=True))
+    marks, copies, n_known, logs, text, times = pickle.loads(texts[0]) if texts else [None] * 6
+    if not texts or times[1] != steps.shape:
+        raise RuntimeError("the texts came in another order when a task was repeated: checkpoint them first")
+    text, times, log_total = _unpacked(*text), _unpacked(*times), np.log10(base_total)
+
+    def summed(x: np.ndarray) -> np.ndarray:
+        return np.bincount(text, weights=np.repeat(x, times), minlength=len(marks))
+
+    n_tokens = np.bincount(text, minlength=len(marks))
+    sums = {"copies": copies, "n_tokens": n_tokens, "n_known": n_known + summed(rare > 0),
+            "base_score": logs + summed(np.log10(rare + 1.0)) - n_tokens * log_total,
+            "score": summed(np.where(alone > 0, np.log10(np.maximum(alone, 1.0)) - log_total, 0) - steps * _STEP)}
     return pa.table({"mark": marks.view(np.int64)} | {k: sums[k] if "score" in k else sums[k].astype(np.int64) for k in _SUMS})
 
 
@@ -460,20 +502,30 @@ def score_texts(docs: DataFrame, learnt: Column, order: int = ORDER, shard_token
         shards.split_pairs(_frequent_pairs(texts, shards, shard_tokens))
 
     def deal(batches):
-        for columns in _tokens(batches, order):
-            dealt = _dealt(common.value[0], shards.of(*columns), *columns, False)
+        for i, columns in enumerate(_tokens(batches, order)):
+            dealt = _dealt(common.value[0], shards.of(*columns), *columns, False, common.value[1])
             del columns  # before the next ones are gathered
-            yield dealt
+            # Texts that come in another order when a task is repeated make another block.
+            block = f"{TaskContext.get().partitionId()} {i} {zlib.crc32(dealt['texts'].drop_null()[0].as_buffer())}"
+            yield dealt.append_column("block", pa.array([block] * len(dealt)))
 
-    parts = texts.mapInArrow(deal, _DEALT).unionAll(_summed_words(texts, counts, shards, order, common))
+    parts = texts.mapInArrow(deal, _DEALT + ", block string")
+    summed = _summed_words(texts, counts, shards, order, common)
     if frequent:
-        parts = parts.unionAll(_summed_pairs(texts, shards, order, common))
+        summed = summed.unionAll(_summed_pairs(texts, shards, order, common))
+    parts = parts.unionAll(summed.withColumn("block", F.lit(None).cast("string")))
+
+    def answer(table: pa.Table) -> pa.Table:
+        asked, sums = (table.filter(x) for x in (pc.invert(table["summed"]), table["summed"]))
+        answers = _score_shard(asked["grams"].to_pylist(), sums["grams"].to_pylist(), *common.value, base_total)
+        return asked.select(["block", "part", "texts"]).append_column("answers", pa.array(answers, pa.binary()))
 
     def score(table: pa.Table) -> pa.Table:
-        grams = [table.filter(x)["grams"].to_pylist() for x in (pc.invert(table["summed"]), table["summed"])]
-        return _score_shard(*grams, *common.value, base_total)
+        answers = table["answers"].take(pc.sort_indices(table["part"])).to_pylist()
+        return _score_block(table["texts"].drop_null().to_pylist(), answers, base_total)
 
-    sums = parts.groupBy("shard").applyInArrow(score, "mark long, copies long, n_tokens long, n_known long, base_score double, score double") \
+    sums = parts.groupBy("shard").applyInArrow(answer, "block string, part int, texts binary, answers binary") \
+        .groupBy("block").applyInArrow(score, "mark long, copies long, n_tokens long, n_known long, base_score double, score double") \
         .groupBy("mark").agg(*(F.sum(c).alias(c) for c in _SUMS))
     each = {c: F.col(c) / F.col("copies") for c in _SUMS[1:]}
     rows = docs.select(mark.alias("mark"), F.struct(*[c for c in docs.columns if c != "text"]).alias("doc"))
