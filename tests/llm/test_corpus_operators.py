@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import random
 import re
+import time
 import tracemalloc
 
 import numpy as np
@@ -210,6 +211,22 @@ def test_elias_fano_finds_what_it_holds():
     assert ngram_trie.EliasFano.of(np.zeros(0, np.uint64)).find(np.array([3], np.uint64)).tolist() == [-1]
 
 
+def test_elias_fano_finds_many_neighbours_at_once():
+    """Looking up all numbers, a stretch at a time, takes no more than a few times as long as coding them."""
+    values = np.unique(np.random.default_rng(8).integers(0, 1 << 44, 500_000, dtype=np.uint64))
+    code, stretches = ngram_trie.EliasFano.of(values), range(0, len(values), 99_991)
+
+    def seconds(step):
+        begin = time.process_time()
+        found = step()
+        return time.process_time() - begin, found
+
+    to_code = min(seconds(lambda: ngram_trie.EliasFano.of(values))[0] for _ in range(3))
+    runs = [seconds(lambda: [code.find(values[i:i + 99_991]) for i in stretches]) for _ in range(3)]
+    assert np.array_equal(np.concatenate(runs[0][1]), np.arange(len(values)))
+    assert min(taken for taken, _ in runs) < 4 * to_code
+
+
 def scores_after(spark, learnt, asked, **options):
     """The scores of some texts by a model of others."""
     df = spark.createDataFrame([*((t, t, True) for t in learnt), *((t, t, False) for t in asked)], "key string, text string, learnt boolean")

@@ -140,7 +140,7 @@ class _Shards:
 def _packed(values: np.ndarray) -> tuple[str, tuple[int, ...], bytes]:
     """Whole numbers in as few bytes as will do, compressed with like bytes side by side."""
     values = np.ascontiguousarray(values, dtype=np.min_scalar_type(values.max(initial=0)))
-    raw = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    raw = b"".join((values >> values.dtype.type(8 * i)).astype(np.uint8).tobytes() for i in range(values.itemsize))
     return values.dtype.str, values.shape, pa.compress(raw, codec="zstd", asbytes=True)
 
 
@@ -150,50 +150,56 @@ def _unpacked(kind: str, shape: tuple[int, ...], data: bytes) -> np.ndarray:
     return np.ascontiguousarray(raw.reshape(size, -1).T).view(kind).reshape(shape)
 
 
-def _places(common: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """One more than the index of each word in the sorted common words, or 0."""
-    at = np.searchsorted(common, words)
+def _places(common: np.ndarray, words: np.ndarray, find: Callable[[np.ndarray], np.ndarray] | None = None) -> np.ndarray:
+    """One more than the index of each word in the sorted common words, or 0. Many
+    words in no order are found sooner by a ``find`` of the common words' hashes."""
+    at = find(words) if find else np.searchsorted(common, words)
     known = at < len(common)
     known[known] = common[at[known]] == words[known]
     return np.where(known, at + 1, 0)
 
 
 def _hash_finder(hashes: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    """Tells the place of each value in the sorted hashes, which hold them all. As
-    hashes are spread evenly, their first bits nearly tell the place."""
+    """Tells the place of each value among the sorted hashes, like a binary search.
+    As hashes are spread evenly, their first bits nearly tell the place."""
     shift = np.uint64(62 - len(hashes).bit_length())
     begins = np.searchsorted(hashes, np.arange(1 << (64 - int(shift)), dtype=np.uint64) << shift).astype(np.uint32)
+    hashes = np.append(hashes, ~np.uint64(0))
 
     def find(values: np.ndarray) -> np.ndarray:
         at = begins[values >> shift]
-        off = np.flatnonzero(hashes[at] != values)
+        off = np.flatnonzero(hashes[at] < values)
         while len(off):
             at[off] += np.uint32(1)
-            off = off[hashes[at[off]] != values[off]]
+            off = off[hashes[at[off]] < values[off]]
         return at
 
     return find
 
 
-def _numbers(columns: list[np.ndarray], order: np.ndarray, hashes: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values of some columns, frequent ones first, and for each
-    column, put in order, the places of its values among them."""
-    own, counts = map(np.concatenate, zip(*(np.unique(column, return_counts=True) for column in columns), strict=True))
-    every, at = _ranked(own)
-    by_count = np.argsort(-np.bincount(at, weights=counts, minlength=len(every)), kind="stable")
+def _numbers(columns: list[np.ndarray], order: np.ndarray, every: np.ndarray, by_rank: np.ndarray, hashes: bool) -> np.ndarray:
+    """For each column, put in order, the ranks of its values. ``every`` holds these
+    ascending, and ``by_rank`` their places there, from the first rank on."""
     rank = np.empty(len(every), np.uint32)
-    rank[by_count] = np.arange(len(every))
-    places, find = np.empty((len(columns), len(order)), np.uint32), _hash_finder(every) if hashes else every.searchsorted
+    rank[by_rank] = np.arange(len(every))
+    ranks, find = np.empty((len(columns), len(order)), np.uint32), _hash_finder(every) if hashes else every.searchsorted
     for i in range(0, len(order), _LOOKED_UP):
         on = slice(i, i + _LOOKED_UP)
-        for place, column in zip(places, columns, strict=True):
-            place[on] = rank[find(column[order[on]])]
-    return every[by_count], places
+        for own, column in zip(ranks, columns, strict=True):
+            own[on] = rank[find(column[order[on]])]
+    return ranks
 
 
-def _ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values, ascending, and the place of each value among them. np.unique would take twice the memory."""
-    order = np.argsort(values)
+def _once(values: np.ndarray) -> np.ndarray:
+    """The distinct values, ascending. np.unique would take far longer for many of them."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[:len(values)]]
+
+
+def _ranked(values: np.ndarray, kind: str | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, ascending, and the place of each value among them. np.unique would take twice the
+    memory. Values that are mostly in order already are sorted soonest by the ``kind`` stable."""
+    order = np.argsort(values, kind=kind)
     values = values[order]
     new = np.append(True, values[1:] != values[:-1])[:len(values)]
     values = values[new]
@@ -212,6 +218,12 @@ def _keys(parent: np.ndarray, child: np.ndarray, size: int) -> np.ndarray:
     return keys
 
 
+def _parts(keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The parents and children of such numbers. np.divmod would take far longer."""
+    parent = keys // size
+    return parent.astype(np.uint32), (keys - parent * size).astype(np.uint32)
+
+
 def _present(numbers: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ones of some numbers below ``size``, ascending, and the place of each number among them."""
     if size > 8 * numbers.size:
@@ -238,9 +250,13 @@ def _dealt(common: np.ndarray, shard: np.ndarray, before: np.ndarray, context: n
     order = np.argsort(shard.astype(np.uint64) << np.uint64(40) | mix(context) >> np.uint64(46) << np.uint64(22)
                        | mix(before) >> np.uint64(53) << np.uint64(11) | mix(word) >> np.uint64(53))
     shard = shard[order]
-    words, grams = _numbers([before, context, word], order, hashes=True)
-    values, (value,) = _numbers([value], order)
-    places, texts = _places(common, words), None
+    # Rare words come first. Common ones are known by the steps between their places and need no hash.
+    words, texts = _once(np.concatenate([_once(column) for column in (before, context, word)])), None
+    by_rank = np.argsort(_places(common, words) > 0, kind="stable")
+    grams, words = _numbers([before, context, word], order, words, by_rank, True), words[by_rank]
+    values, times = np.unique(value, return_counts=True)
+    by_rank = np.argsort(-times, kind="stable")
+    (value,), values, places = _numbers([value], order, values, by_rank, not summed), values[by_rank], _places(common, words)
     if not summed:
         copies = np.bincount(value[(context == _BEGIN)[order]], minlength=len(values))
         del order
@@ -257,9 +273,6 @@ def _dealt(common: np.ndarray, shard: np.ndarray, before: np.ndarray, context: n
     edges, parts = [0, *(np.flatnonzero(np.diff(shard)) + 1), len(shard)] if len(shard) else [0], []
     for a, b in zip(edges[:-1], edges[1:], strict=True):
         (own, index), (distinct, at) = _present(grams[:, a:b], len(words)), _present(value[a:b], len(values))
-        # Rare words come first. Common ones are known by the steps between their places and need no hash.
-        by_place = np.argsort(places[own])
-        own, index = own[by_place], np.argsort(by_place).astype(np.uint32)[index]
         rare, common_places = words[own[places[own] == 0]], places[own[places[own] > 0]]
         parts.append(pickle.dumps((rare, _packed(np.diff(common_places, prepend=0)), _packed(index), values[distinct], _packed(at))))
     # The shards take turns to pass on what belongs to the texts.
@@ -286,23 +299,23 @@ class _Trie:
         size = self.size = len(base)
         context, word, n = pairs
         keys, at = _ranked(_keys(context, word, size))
-        n_pairs, first = np.bincount(at, weights=n, minlength=len(keys)), keys // size
+        n_pairs, (first, word) = np.bincount(at, weights=n, minlength=len(keys)), _parts(keys, size)
         total = np.maximum(np.bincount(first, weights=n_pairs, minlength=size), 1)
         types = np.bincount(first, minlength=size)
         back = np.where(types, DISCOUNT * types / total, 1)
-        chance = (n_pairs - DISCOUNT) / total[first] + back[first] * base[keys % size]
+        chance = (n_pairs - DISCOUNT) / total[first] + back[first] * base[word]
         del n_pairs, first
 
         context, before, word, n = triples
-        contexts, at = _ranked(_keys(context, before, size))
-        long_keys, at = _ranked(_keys(at, word, size))
-        n_triples, first = np.bincount(at, weights=n, minlength=len(long_keys)), (long_keys // size).astype(np.uint32)
+        contexts, at = _ranked(_keys(context, before, size), "stable")
+        long_keys, at = _ranked(_keys(at, word, size), "stable")
+        n_triples, (first, word) = np.bincount(at, weights=n, minlength=len(long_keys)), _parts(long_keys, size)
         del at
         total = np.bincount(first, weights=n_triples, minlength=len(contexts))
         long_back = DISCOUNT * np.bincount(first, minlength=len(contexts)) / total
         long_chance = n_triples - DISCOUNT
         long_chance /= total[first]
-        shorter = np.searchsorted(keys, _keys(contexts[first] // size, long_keys % size, size))
+        shorter = np.searchsorted(keys, _keys((contexts // size)[first], word, size))
         long_chance += long_back[first] * chance[shorter]
         del n_triples, first, shorter
 
@@ -313,14 +326,10 @@ class _Trie:
         levels = [{name: a for (j, name), a in zip(names, arrays, strict=True) if i == j} for i in range(3)]
         self.pairs, self.contexts, self.triples = map(EliasFano, levels)
 
-    def _find(self, keys: EliasFano, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        distinct, at = _ranked(_keys(context, word, self.size))
-        return keys.find(distinct)[at]
-
     def steps(self, context: np.ndarray, before: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The negative log10 probability of each word after the two others, in
         steps, and whether that of the word by itself is to be added."""
-        pair, longer = self._find(self.pairs, context, word), self._find(self.contexts, context, before)
+        pair, longer = self.pairs.find(_keys(context, word, self.size)), self.contexts.find(_keys(context, before, self.size))
         steps, alone = self.back[context].astype(np.uint32), pair < 0
         steps[~alone] = self.chance[pair[~alone]]
         on = np.flatnonzero(longer >= 0)
@@ -347,8 +356,7 @@ def _score_shard(asked: list[bytes], sums: list[bytes], common: np.ndarray, coun
     learnt, if that is not a common one, its probability in steps, and one more than
     the count of its last word where the probability of that is to be added."""
     asked, sums = ([_decoded(g, common) for g in grams] for grams in (asked, sums))
-    words = np.sort(np.concatenate([[_ANY, _BEGIN], *(part[0] for part in asked + sums)]))
-    words = words[np.append(True, words[1:] != words[:-1])]
+    words = _once(np.concatenate([[_ANY, _BEGIN], *(part[0] for part in asked + sums)]))
     size, (any_word, begin) = len(words), np.searchsorted(words, [_ANY, _BEGIN])
 
     (before, context, word), n = _numbered(sums, words)
@@ -363,14 +371,14 @@ def _score_shard(asked: list[bytes], sums: list[bytes], common: np.ndarray, coun
     contexts, at = _ranked(_keys(context, before, size))
     grams, at = _ranked(_keys(at, word, size))
     n = np.bincount(at, weights=n, minlength=len(grams))
-    word = (grams % size).astype(np.uint32)
-    context, before = (x.astype(np.uint32)[grams // size] for x in np.divmod(contexts, size))
-    del contexts, grams
+    first, word = _parts(grams, size)
+    context, before = (x[first] for x in _parts(contexts, size))
+    del contexts, grams, first
 
     # What this shard counts itself, but for words and pairs whose texts are dealt to several shards.
     own = (n > 0) & (context != begin)
     pair = own & ~np.isin(context, all_pairs[0])
-    triple = own & (before != begin) & ~np.isin(_keys(context, before, size), _keys(*all_triples[:2], size))
+    triple = own & (before != begin) & (_places(_once(_keys(*all_triples[:2], size)), _keys(context, before, size)) == 0)
     trie = _Trie(tuple(map(np.append, all_pairs, (context[pair], word[pair], n[pair]))),
                  tuple(map(np.append, all_triples, (context[triple], before[triple], word[triple], n[triple]))), (known + 1) / base_total)
     steps, alone = np.empty(len(word), np.uint32), np.empty(len(word), bool)
@@ -404,8 +412,10 @@ def _count_words(texts: DataFrame) -> DataFrame:
 
     def count(batches):
         for _, _, word, text in _tokens(batches, 2):
-            keys, at, met = np.unique(word, return_inverse=True, return_counts=True)
-            n = np.bincount(at, weights=text & np.uint64(1)).astype(np.int64)
+            keys, met = np.unique(word, return_counts=True)
+            known, times = np.unique(word[(text & np.uint64(1)).astype(bool)], return_counts=True)
+            n = np.zeros(len(keys), np.int64)
+            n[np.searchsorted(keys, known)] = times
             yield pa.record_batch({"key": keys.view(np.int64), "n": n, "met": met})
 
     return texts.mapInArrow(count, "key long, n long, met long").groupBy("key").agg(F.sum("n").alias("n"), F.sum("met").alias("met"))
@@ -430,8 +440,9 @@ def _summed_words(texts: DataFrame, counts: DataFrame, shards: _Shards, order: i
     """The counts of words that are not common, for each shard where they occur."""
 
     def places(batches):
+        find = _hash_finder(common.value[0])
         for columns in _tokens(batches, order):
-            rare = _places(common.value[0], columns[2]) == 0
+            rare = _places(common.value[0], columns[2], find) == 0
             columns = [c[rare] for c in columns]
             shard, word = shards.of(*columns), columns[2]
             at, _ = _distinct(shard.astype(np.uint64), word)

@@ -2,8 +2,8 @@
 
 A node's key is its parent's index times the number of words, plus its word. So
 the keys of a level grow from node to node, and an Elias-Fano code keeps them in
-a few bits each. A child is looked up relative to its context, by a search for
-the successor of its key.
+a few bits each. Children are looked up many at a time, in the part of a level
+that their contexts span.
 """
 
 from __future__ import annotations
@@ -57,17 +57,11 @@ class EliasFano:
         zeros = np.append(0, np.cumsum(64 - np.bitwise_count(high).astype(np.int64)))
         return cls({"shape": np.array([bits, len(values)]), "low": low, "high": high, "zeros": zeros})
 
-    def _zero(self, rank: np.ndarray) -> np.ndarray:
+    def _zero(self, rank: int) -> int:
         """Place of the zero with ``rank`` zeros before it."""
-        word = np.searchsorted(self.zeros, rank, "right") - 1
-        left, bits, at = rank - self.zeros[word], ~self.high[word], np.zeros(len(rank), dtype=np.int64)
-        for width in (32, 16, 8, 4, 2, 1):
-            ones = np.bitwise_count(bits & _U((1 << width) - 1)).astype(np.int64)
-            on = ones <= left
-            left -= ones * on
-            at += width * on
-            bits = np.where(on, bits >> _U(width), bits)
-        return word * 64 + at
+        word = int(np.searchsorted(self.zeros, rank, "right")) - 1
+        bits = np.unpackbits(self.high[word:word + 1].view(np.uint8), bitorder="little")
+        return word * 64 + int(np.flatnonzero(bits == 0)[rank - int(self.zeros[word])])
 
     def _low(self, index: np.ndarray) -> np.ndarray:
         at = index.astype(_U) * _U(self.low_bits)
@@ -75,24 +69,25 @@ class EliasFano:
         both = (self.low[word] >> shift) | (self.low[word + 1] << _U(1) << (_U(63) - shift))
         return both & _U((1 << self.low_bits) - 1)
 
+    def _between(self, least: int, most: int) -> tuple[int, np.ndarray]:
+        """The index of the first number with a high part from ``least`` to ``most``, and all of these numbers."""
+        begin, end = self._zero(least - 1) + 1 if least else 0, self._zero(most)
+        word = begin // 64
+        bits = np.unpackbits(self.high[word:end // 64 + 1].view(np.uint8), count=end - word * 64, bitorder="little")
+        index = np.arange(begin - least, end - most)
+        high = np.flatnonzero(bits[begin - word * 64:].view(bool)) + begin - index
+        return begin - least, high.astype(_U) << _U(self.low_bits) | self._low(index)
+
     def find(self, values: np.ndarray) -> np.ndarray:
-        """Index of each value, or -1."""
-        found = np.full(len(values), -1, dtype=np.int64)
-        parts = values.astype(_U) >> _U(self.low_bits)
-        on = np.flatnonzero(parts < _U(self.zeros[-1])) if self.size else np.zeros(0, np.int64)
-        part = parts[on].astype(np.int64)
-        low = np.where(part > 0, self._zero(np.maximum(part - 1, 0)) + 1, 0) - part
-        after = self._zero(part) - part
-        high = after.copy()
-        tail = values[on].astype(_U) & _U((1 << self.low_bits) - 1)
-        wide = np.flatnonzero(low < high)
-        while len(wide):  # halve the numbers with the same high part, of which there may be many
-            below, above = low[wide], high[wide]
-            middle = (below + above) >> 1
-            less = self._low(middle) < tail[wide]
-            low[wide], high[wide] = np.where(less, middle + 1, below), np.where(less, above, middle)
-            wide = wide[low[wide] < high[wide]]
-        held = low < after
-        held[held] = self._low(low[held]) == tail[held]
-        found[on[held]] = low[held]
+        """Index of each value, or -1. The part of the code that they span is read
+        once, so it is best to ask for many values that lie close together."""
+        found, values = np.full(len(values), -1, dtype=np.int64), values.astype(_U)
+        parts = values >> _U(self.low_bits)
+        on = parts < _U(self.zeros[-1])
+        if not self.size or not on.any():
+            return found
+        first, keys = self._between(int(parts[on].min()), int(parts[on].max()))
+        if len(keys):
+            at = np.minimum(np.searchsorted(keys, values), len(keys) - 1)
+            found = np.where(keys[at] == values, at + first, -1)
         return found
